@@ -1,0 +1,73 @@
+"""The tracker: the one long-running job that keeps a store up to date."""
+
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from depthline.functions.times import EPOCH, MINUTE, bucket_number
+from depthline.jobs.ingest import ingest_books
+from depthline.jobs.upkeep import backfill_rollups, purge_store, recompute_rollups
+from depthline.operators.filters import TICK_RETENTION, lookback_start
+from depthline.sources.feeds import read_books
+from depthline.sources.store import Store
+from depthline.sources.table import Load
+from depthline.streaming.runner import start_stream
+
+PURGE_INTERVAL = timedelta(minutes=10)
+
+Clock = Callable[[], datetime]
+
+
+def utc_now() -> datetime:
+    """The wall clock."""
+    return datetime.now(UTC)
+
+
+def start_tracker(
+    source: str, store: Store, clock: Clock = utc_now, every: timedelta | None = None
+) -> StreamingQuery:
+    """Set the store up, backfill its last hour, and start following the snapshots in ``source``.
+
+    Each micro-batch stores its ticks and then recomputes the rollups from its earliest minute on,
+    so late ticks count. Both steps can be repeated, which makes a stop at any point harmless.
+    Purges run between micro-batches, because a table has one writer at a time.
+    """
+    started_at = clock()
+    store.create()
+    if store.ticks.complete_since is None:
+        # Whatever filled the store before may have purged anything beyond the retention.
+        store.ticks.trust_from(lookback_start(started_at, TICK_RETENTION))
+    backfill_rollups(store, started_at)
+    purged_at = started_at
+
+    def track(books: DataFrame, load: Load) -> None:
+        nonlocal purged_at
+        added = ingest_books(store, books, load)
+        (earliest,) = added.rows.agg(F.min(bucket_number("ts", MINUTE))).first()
+        if earliest is not None:
+            recompute_rollups(store, EPOCH + earliest * MINUTE)
+        if (now := clock()) - purged_at >= PURGE_INTERVAL:
+            purge_store(store, now)
+            purged_at = now
+
+    books = read_books(store.spark, source, streaming=True)
+    return start_stream(books, track, f"{store.root}/checkpoints/tracker", every)
+
+
+def run_tracker(
+    source: str,
+    store: Store,
+    clock: Clock = utc_now,
+    every: timedelta | None = None,
+    stopped_at: datetime | None = None,
+) -> None:
+    """Track until ``source`` is drained, or with ``every`` until stopped, and purge at the end.
+
+    To replay a recorded period, pass a clock that stands at its start, and its end as
+    ``stopped_at``.
+    """
+    start_tracker(source, store, clock, every).awaitTermination()
+    purge_store(store, stopped_at or clock(), grace=timedelta(0))
