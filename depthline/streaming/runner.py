@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from depthline.functions.times import micros
+from depthline.plans.shaping import shuffle_width
 from depthline.sources.table import Load
 
 BatchHandler = Callable[[DataFrame, Load], object]
@@ -46,8 +47,8 @@ def start_stateful_stream(
     """
 
     def handle_computed(batch: DataFrame, load: Load) -> None:
-        # The batch of a sorted aggregate cannot be cached until its columns are projected afresh.
-        batch = batch.toDF(*batch.columns).persist()
+        # Spark fails to cache a batch that claims a sort order, and coalescing drops the claim.
+        batch = batch.coalesce(shuffle_width(batch.sparkSession)).persist()
         try:
             if batch.count():
                 handle(batch, load)
