@@ -13,7 +13,8 @@ from depthline.functions.levels import level
 # JSON white space and numbers. All repeats are possessive: matching never backtracks, and needs
 # no stack however long a side is.
 _SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UNSIGNED = r"(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+"
+_NUMBER = rf"-?+{_UNSIGNED}(?:[eE][+-]?+[0-9]++)?+"
 
 
 def _array_of(item: str, more: str = "*+") -> str:
@@ -22,7 +23,9 @@ def _array_of(item: str, more: str = "*+") -> str:
 
 
 _EMPTY = rf"\[{_SPACE}\]"
-_PAIRS = _array_of(_array_of(_NUMBER, "{1}+"))
+# The usual spelling of a side is tried first, because it matches in half the time.
+_PLAIN_PAIR = rf"\[{_UNSIGNED}, ?+{_UNSIGNED}\]"
+_PAIRS = rf"\[{_PLAIN_PAIR}(?:, ?+{_PLAIN_PAIR})*+\]|{_array_of(_array_of(_NUMBER, '{1}+'))}"
 _TUPLES = _array_of(_array_of(_NUMBER, "++"))
 
 

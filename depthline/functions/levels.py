@@ -67,37 +67,57 @@ def is_best_first(side: ColumnOrName, falling: bool) -> Column:
     return prices == F.sort_array(prices, asc=not falling)
 
 
-def best_first(side: ColumnOrName, falling: Column) -> Column:
+def ranked_levels(side: ColumnOrName, falling: bool) -> Column:
     """The finite levels of a side sorted by price, each with its ``feed_position`` from 1.
 
-    Equal prices keep their feed order.
+    Equal prices keep their feed order. Most sides arrive in order, and skip the sort.
     """
-    direction = F.when(falling, -1.0).otherwise(1.0)
-    keyed = F.transform(
-        side,
-        lambda entry, index: F.struct(
-            (entry["price"] * direction).alias("rank"),
-            (index + 1).alias("feed_position"),
-            entry["price"].alias("price"),
-            entry["size"].alias("size"),
-        ),
-    )
+    side = as_column(side)
+    prices = side["price"]
+    numbered = F.arrays_zip(prices, F.sequence(F.lit(1), F.array_size(side), F.lit(1)), side["size"])
+    numbered = numbered.cast("array<struct<price:double,feed_position:int,size:double>>")
     finite = F.filter(
-        keyed,
+        numbered,
         lambda entry: (F.abs(entry["price"]) < _INFINITY) & (F.abs(entry["size"]) < _INFINITY),
     )
-    return F.sort_array(finite)
+
+    def by_price(first: Column, second: Column) -> Column:
+        gap = second["price"] - first["price"] if falling else first["price"] - second["price"]
+        return F.signum(gap).cast("int")
+
+    return (
+        F.when(F.array_size(side) == 0, F.array())
+        .when(all_finite(side) & is_best_first(side, falling), numbered)
+        .otherwise(F.array_sort(finite, by_price))
+    )
+
+
+def ranked_sides() -> dict[str, Column]:
+    """Both sides as :func:`ranked_levels`: bids by falling price and asks by rising price."""
+    return {side: ranked_levels(side, falling=side == "bids") for side in SIDES}
+
+
+def running_sums(numbers: ColumnOrName) -> Column:
+    """The sums of the first 1, 2, 3, ... doubles of an array."""
+
+    def extended(sums: Column, number: Column) -> Column:
+        return F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)) + number, number))
+
+    return F.aggregate(numbers, F.array().cast("array<double>"), extended)
 
 
 def merge_equal_prices(side: ColumnOrName, number_type: str = "double") -> Column:
     """A side with one level per price, holding the sum of the sizes quoted there."""
-    side = as_column(side)
-    prices = F.array_distinct(side["price"])
+    side, zero = as_column(side), F.lit(0).cast(number_type)
+    # array_distinct tells -0.0 from 0.0, which are one price.
+    nonzero = F.array_distinct(F.array_remove(side["price"], zero))
+    has_zero = F.array_contains(side["price"], zero)
+    prices = F.when(has_zero, F.array_append(nonzero, zero)).otherwise(nonzero)
 
     def size_at(price: Column) -> Column:
         return F.aggregate(
             F.filter(side, lambda entry: entry["price"] == price),
-            F.lit(0).cast(number_type),
+            zero,
             lambda total, entry: (total + entry["size"]).cast(number_type),
         )
 

@@ -4,6 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Spaces are part of a symbol, an empty one is not null, and JSON text may hold line breaks.
+_VERBATIM_CSV = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def export(
     rows: DataFrame, folder: str, fmt: str = "parquet", sorted_by: Sequence[str] = ()
@@ -13,10 +23,9 @@ def export(
     An existing folder is an error, never replaced. ``sorted_by`` orders each file, which lets a
     reader skip to one symbol without a folder per symbol or a shuffle that gathers the busiest.
     """
-    options = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     if fmt == "csv":
-        # Spaces are part of a symbol.
-        options |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        options |= _VERBATIM_CSV
     ordered = rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
     ordered.write.format(fmt).options(**options).save(folder)
     return rows.sparkSession.read.schema(rows.schema).format(fmt).options(**options).load(folder)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depthline.functions.metrics import imbalance_band
 from depthline.operators.signals import uncrossed_ticks
+from depthline.plans.shaping import shuffle_width
 from depthline.plans.timeline import TICK_ORDER, with_previous
 
 _NEGLIGIBLE = 1e-13
@@ -44,6 +45,7 @@ def fair_price_adjustment(ticks: DataFrame) -> DataFrame:
     adjustment = F.col("adjustment")
     return (
         band_transitions(ticks)
+        .repartition(shuffle_width(ticks.sparkSession), "symbol")
         .groupBy("symbol")
         .applyInPandas(_solve_symbol, "symbol string, band int, step_count long, adjustment double")
         .withColumn("adjustment", F.when(F.abs(adjustment) < _NEGLIGIBLE, 0.0).otherwise(adjustment))

@@ -27,7 +27,7 @@ _TOLERANCE = 1e-3
 
 
 def hidden_market_states(rollups: DataFrame) -> DataFrame:
-    """Label every priced rollup ``calm`` or ``stressed``.
+    """Label every rollup ``calm`` or ``stressed``.
 
     Each row has the probability of stress given the symbol's whole sequence, and the symbol's
     chances of switching state from one active minute to the next.

@@ -15,12 +15,15 @@ FEATURES = ("volatility", "spread", "imbalance")
 
 
 def minute_features(rollups: DataFrame) -> DataFrame:
-    """Volatility and spread on a log scale relative to price, and imbalance, per priced rollup."""
+    """Each rollup's imbalance, and its volatility and spread on a log scale relative to price.
+
+    The latter two are 0 where they, or the price, are not above 0.
+    """
 
     def log_relative(measure: str) -> Column:
         return F.log1p(F.greatest(basis_points(measure, "avg_micro_price"), F.lit(0.0)))
 
-    return rollups.where(F.col("avg_micro_price") > 0).select(
+    return rollups.select(
         *ROLLUP_KEY,
         log_relative("price_volatility").alias("volatility"),
         log_relative("max_spread").alias("spread"),
@@ -32,7 +35,7 @@ def liquidity_regimes(
     rollups: DataFrame, regimes: int = 4, seed: int = 7
 ) -> tuple[DataFrame, DataFrame]:
     """Each symbol-minute's ``regime``, numbered by rising volatility, and the regimes' centres."""
-    points = _standardized(minute_features(rollups))
+    points = _standardized(minute_features(rollups.where(F.col("avg_micro_price") > 0)))
     clustered = points.withColumn("cluster", _nearest(_fit_centres(points, regimes, seed)))
     centres = clustered.groupBy("cluster").agg(
         F.count("*").alias("minute_count"), *(F.avg(name).alias(name) for name in FEATURES)

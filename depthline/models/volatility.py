@@ -7,7 +7,7 @@ Realized Volatility" (2009), with one set of weights for all symbols.
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import basis_points
@@ -15,22 +15,30 @@ from depthline.models.linear import LinearModel
 from depthline.operators.history import along_minutes
 from depthline.schemas import ROLLUP_KEY
 
-# Each feature is the mean volatility of this many earlier rollups.
-SPANS = {"previous_bps": 1, "short_mean_bps": 5, "medium_mean_bps": 20, "long_mean_bps": 60}
+# Beside the previous volatility, the features are its means over this many earlier rollups.
+SPANS = {"short_mean_bps": 5, "medium_mean_bps": 20, "long_mean_bps": 60}
 
 _UNTRAINED = LinearModel(0.0, {"medium_mean_bps": 1.0})
 
 
 def volatility_features(rollups: DataFrame) -> DataFrame:
     """Each rollup's volatility in basis points, with features from earlier rollups only."""
-    means = {
-        name: F.avg("actual_bps").over(along_minutes().rowsBetween(-span, -1))
-        for name, span in SPANS.items()
-    }
+    earlier = along_minutes().rowsBetween(Window.unboundedPreceding, -1)
+
+    def mean_of_last(span: int) -> Column:
+        older = F.zeroifnull(F.lag("_sum", span).over(along_minutes()))
+        return F.try_divide(F.col("_sum") - older, F.least("_count", F.lit(span)))
+
     return (
         rollups.where(F.col("avg_micro_price") > 0)
-        .select(*ROLLUP_KEY, basis_points("price_volatility", "avg_micro_price").alias("actual_bps"))
-        .withColumns(means)
+        .withColumn("actual_bps", basis_points("price_volatility", "avg_micro_price"))
+        .withColumns({"_sum": F.sum("actual_bps").over(earlier), "_count": F.count("*").over(earlier)})
+        .select(
+            *ROLLUP_KEY,
+            "actual_bps",
+            F.lag("actual_bps").over(along_minutes()).alias("previous_bps"),
+            *(mean_of_last(span).alias(name) for name, span in SPANS.items()),
+        )
         .where(F.col("previous_bps").isNotNull())
     )
 
@@ -41,7 +49,7 @@ def fit_volatility(features: DataFrame, cutoff: datetime) -> LinearModel:
     if training.isEmpty():
         return _UNTRAINED
     estimator = LinearRegression(labelCol="actual_bps", solver="normal", regParam=1e-6)
-    return LinearModel.fit(estimator, training, list(SPANS))
+    return LinearModel.fit(estimator, training, ["previous_bps", *SPANS])
 
 
 def forecast_volatility(features: DataFrame, model: LinearModel, cutoff: datetime) -> DataFrame:

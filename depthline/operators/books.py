@@ -15,10 +15,10 @@ from depthline.functions.levels import (
     SIDES,
     all_finite,
     all_tradable,
-    best_first,
     depth_volume,
     each_side,
     first_levels,
+    ranked_sides,
 )
 from depthline.functions.metrics import BASIS_POINTS, imbalance, mid_price
 from depthline.functions.times import minute_bucket
@@ -37,21 +37,21 @@ def tradable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def sort_sides(books: DataFrame) -> DataFrame:
     """Books with the finite levels of each side best first, for feeds that send them unsorted."""
-
-    def in_order(side: str) -> Column:
-        ranked = best_first(side, falling=F.lit(side == "bids"))
-        return F.transform(ranked, lambda entry: entry.dropFields("rank", "feed_position"))
-
-    return books.withColumns({side: in_order(side) for side in SIDES})
+    return books.withColumns(
+        {
+            side: F.transform(ranked, lambda entry: entry.dropFields("feed_position"))
+            for side, ranked in ranked_sides().items()
+        }
+    )
 
 
 def sort_levels(snapshots: DataFrame) -> DataFrame:
     """One row per finite level, with its place in best-first order and its place in the feed."""
-    ranked = best_first("levels", falling=F.col("side") == "bid")
     return (
         snapshots.dropDuplicates(["seq"])
+        .withColumns(ranked_sides())
         .select("seq", each_side(levels=SIDES))
-        .select("seq", "side", F.posexplode(ranked).alias("index", "entry"))
+        .select("seq", "side", F.posexplode("levels").alias("index", "entry"))
         .select(
             "seq",
             "side",
@@ -93,29 +93,37 @@ def imbalance_by_depth(snapshots: DataFrame, depths: Sequence[int] = IMBALANCE_D
 
 def liquidity_bands(snapshots: DataFrame, bands: Sequence[int] = LIQUIDITY_BANDS_BPS) -> DataFrame:
     """The mean value quoted per minute within each distance, in basis points, of the mid-price."""
-    mid = F.col("mid")
+    mid, price, is_bid = F.col("mid"), F.col("entry.price"), F.col("index") < F.col("bid_levels")
 
-    def value_within(side: str, band: int) -> Column:
-        def add(value: Column, entry: Column) -> Column:
-            inside = F.abs(entry["price"] - mid) * BASIS_POINTS <= band * mid
-            return F.when(inside, value + entry["price"] * entry["size"]).otherwise(value)
-
-        return F.aggregate(side, F.lit(0.0), add).alias(f"{side}_{band}")
+    def values_within(band: int) -> list[Column]:
+        inside = F.abs(price - mid) * BASIS_POINTS <= band * mid
+        copies = F.count_if(F.col("index") == 0)
+        return [
+            (F.sum(F.when(inside & on_side, price * F.col("entry.size")).otherwise(0.0)) / copies)
+            .alias(f"{side}_{band}")
+            for side, on_side in (("bid", is_bid), ("ask", ~is_bid))
+        ]
 
     def means(band: int) -> Column:
         return F.struct(
             F.lit(band).alias("band_bps"),
             F.count("*").alias("snapshot_count"),
-            F.avg(f"bids_{band}").alias("bid_value"),
-            F.avg(f"asks_{band}").alias("ask_value"),
+            F.avg(f"bid_{band}").alias("bid_value"),
+            F.avg(f"ask_{band}").alias("ask_value"),
         )
 
-    values = [value_within(side, band) for band in bands for side in SIDES]
     return (
         tradable_snapshots(snapshots)
-        .withColumn("mid", mid_price(F.array_max("bids.price"), F.array_min("asks.price")))
-        .select("seq", "symbol", minute_bucket(), *values)
-        .distinct()
+        .withColumns(
+            {
+                "minute_bucket": minute_bucket(),
+                "mid": mid_price(F.array_max("bids.price"), F.array_min("asks.price")),
+                "bid_levels": F.array_size("bids"),
+            }
+        )
+        .select("*", F.posexplode(F.concat(*SIDES)).alias("index", "entry"))
+        .groupBy("seq", "symbol", "minute_bucket")
+        .agg(*(value for band in bands for value in values_within(band)))
         .groupBy("symbol", "minute_bucket")
         .agg(F.array(*map(means, bands)).alias("bands"))
         .select("symbol", "minute_bucket", F.inline("bands"))
@@ -131,10 +139,11 @@ def sweep_cost(snapshots: DataFrame, budgets: Sequence[int] = SWEEP_BUDGETS) ->
     def sweep(direction: str, side: str, budget: int) -> Column:
         def take(taken: Column, entry: Column) -> Column:
             left = budget - taken["filled_value"]
-            return fill(
+            more = fill(
                 F.least(taken["filled_value"] + entry["price"] * entry["size"], F.lit(budget)),
                 taken["quantity"] + F.least(entry["size"], left / entry["price"]),
             )
+            return F.when(left > 0, more).otherwise(taken)
 
         return F.struct(
             F.lit(direction).alias("direction"),
@@ -146,7 +155,7 @@ def sweep_cost(snapshots: DataFrame, budgets: Sequence[int] = SWEEP_BUDGETS) ->
     sweeps = [sweep(*taken, budget) for taken in takes.items() for budget in budgets]
     return (
         tradable_snapshots(snapshots)
-        .withColumns({"bids": F.sort_array("bids", asc=False), "asks": F.sort_array("asks")})
+        .withColumns(ranked_sides())
         .select("seq", "symbol", F.array(*sweeps).alias("sweeps"))
         .dropDuplicates(["seq"])
         .select("seq", "symbol", F.inline("sweeps"))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from depthline.functions.json_text import decode_side, first_pair, has_pairs, parse_pairs
-from depthline.functions.levels import SIDES, best_first, each_side, level, merge_equal_prices
+from depthline.functions.levels import (
+    SIDES,
+    each_side,
+    level,
+    merge_equal_prices,
+    ranked_sides,
+    running_sums,
+)
 from depthline.functions.times import minute_bucket
 from depthline.plans.shaping import computed_once
 from depthline.plans.timeline import TICK_ORDER, with_previous
@@ -43,24 +50,23 @@ def depth_profile(ticks: DataFrame) -> DataFrame:
 
     ``level`` counts outwards from the best price, and ``point`` along the price axis.
     """
-    is_bid = F.col("side") == "bid"
-
-    def curve_point(entry: Column, index: Column) -> Column:
-        through = F.slice("sizes", 1, index + 1)
-        return F.struct(
+    tick, index = ("tick_id", "symbol", "ts"), F.col("index")
+    point = F.when(F.col("side") == "bid", F.array_size("levels") - index).otherwise(index + 1)
+    return (
+        parsed_depth(ticks)
+        .withColumns(ranked_sides())
+        .withColumns({"bid_sums": running_sums("bids.size"), "ask_sums": running_sums("asks.size")})
+        .select(*tick, each_side(levels=SIDES, sums=("bid_sums", "ask_sums")))
+        .select("*", F.posexplode("sums").alias("index", "cum_size"))
+        .select(
+            *tick,
+            "side",
             (index + 1).alias("level"),
-            F.when(is_bid, F.array_size("sizes") - index).otherwise(index + 1).alias("point"),
-            entry["price"].alias("price"),
-            entry["size"].alias("size"),
-            F.aggregate(through, F.lit(0.0), lambda total, size: total + size).alias("cum_size"),
+            point.alias("point"),
+            F.get("levels", index)["price"].alias("price"),
+            F.get("levels", index)["size"].alias("size"),
+            "cum_size",
         )
-
-    tick = ("tick_id", "symbol", "ts")
-    sides = with_readable_depth(ticks).select(*tick, each_side(text=SIDES))
-    return (
-        computed_once(sides, levels=best_first(parse_pairs("text"), falling=is_bid))
-        .withColumn("sizes", F.col("levels.size"))
-        .select(*tick, "side", F.inline(F.transform("levels", curve_point)))
     )
 
 

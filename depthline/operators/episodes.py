@@ -101,8 +101,3 @@ def join_sessions(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFr
         )
         .drop("_session")
     )
-
-
-def feed_sessions(ticks: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """The stretches in which a symbol's feed never paused for longer than ``max_pause``."""
-    return join_sessions(session_pieces(ticks, max_pause), max_pause)

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.display import dollar_text, fixed_text, imbalance_text
-from depthline.functions.json_text import parse_document
+from depthline.functions.json_text import has_pairs, parse_document
 from depthline.functions.levels import SIDES
 from depthline.functions.metrics import health_status, latency_ms, pressure_side
 from depthline.functions.times import iso_text, time_of_day_text
 from depthline.operators.history import extremes, recent_rollups, rollup_extremes
 from depthline.operators.latest import latest_per_symbol
-from depthline.schemas import METRICS
+from depthline.schemas import MEASURES, METRICS
 
 
 def live_dashboard(ticks: DataFrame, as_of: datetime) -> DataFrame:
@@ -73,7 +73,8 @@ def tick_payload() -> Column:
     """The JSON message for a tick: its time, its metrics as numbers and its sides as stored."""
 
     def embedded(side: str) -> Column:
-        return F.when(parse_document(side).isNotNull(), F.col(side)).otherwise("null")
+        is_json = has_pairs(side) | parse_document(side).isNotNull()
+        return F.when(is_json, F.col(side)).otherwise("null")
 
     members = {
         "timestamp": F.concat(F.lit('"'), iso_text("ts"), F.lit('"')),
@@ -84,6 +85,12 @@ def tick_payload() -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
 
 
+def rollup_payload() -> Column:
+    """The JSON object for a rollup: its minute and its measures as numbers."""
+    measures = (F.col(name).cast("double").alias(name) for name in MEASURES)
+    return F.to_json(F.struct(iso_text("minute_bucket").alias("minute_bucket"), *measures))
+
+
 def tick_payloads(ticks: DataFrame) -> DataFrame:
     """The message for every tick that has a time, keyed by symbol."""
     return ticks.where(F.col("ts").isNotNull()).select(

@@ -118,8 +118,8 @@ def tick_metrics(books: DataFrame, levels: int = KEPT_LEVELS) -> DataFrame:
     return ticks
 
 
-def tick_summary(ticks: DataFrame, id_name: str = "tick_id") -> DataFrame:
-    """Stored ticks with the number of levels on each side in place of the JSON text."""
+def tick_summary(ticks: DataFrame, id_name: str) -> DataFrame:
+    """Ingested ticks with the number of levels on each side in place of the JSON text."""
     return ticks.select(
         F.col("tick_id").alias(id_name),
         "ts",

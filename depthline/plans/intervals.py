@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.functions.times import DAY, bucket_number
+from depthline.functions.times import bucket_number
 from depthline.plans.shaping import shuffle_width
 from depthline.plans.timeline import SLICE, Timeline, slice_width
 
+# A key's busy slices are listed in pages, so that a period skips most of them unread.
+_SLICES_PER_PAGE = 256
+
 
 def join_during(
     events: DataFrame, periods: DataFrame, timeline: Timeline, start: str, end: str
@@ -20,7 +23,7 @@ def join_during(
     """
     width = slice_width(events.sparkSession)
     sliced = timeline.sliced(events)
-    busy_days = sliced.groupBy(timeline.key, bucket_number(timeline.time, DAY).alias("_day")).agg(
+    calendar = sliced.groupBy(timeline.key, F.floor(F.col(SLICE) / _SLICES_PER_PAGE)).agg(
         F.collect_set(SLICE).alias("_slices"),
         F.min(SLICE).alias("_first"),
         F.max(SLICE).alias("_last"),
@@ -31,7 +34,7 @@ def join_during(
         return (bucket_number(start, width) <= last) & reaches
 
     covered = (
-        periods.join(busy_days, timeline.key)
+        periods.join(calendar, timeline.key)
         .where(overlaps(F.col("_first"), F.col("_last")))
         .select(*periods.columns, F.explode("_slices").alias(SLICE))
         .where(overlaps(F.col(SLICE), F.col(SLICE)))

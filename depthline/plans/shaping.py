@@ -19,3 +19,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come straight from a source, if it has fewer splits than there are cores.
+
+    A small delivery is often one file, whose books would otherwise be parsed on a single core. A
+    large one is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -44,7 +44,7 @@ def encode_levels(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def decode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON depth of every stored tick as typed levels."""
-    decoded = depth.decode_levels(DataFolder(spark, data_dir).ticks)
+    decoded = depth.decode_levels(DataFolder(spark, data_dir).ticks_to_parse)
     return decoded.select("tick_id", "symbol", "ts", "bids", "asks")
 
 
@@ -53,7 +53,7 @@ DECODE_LEVELS_SQL = f"SELECT tick_id, symbol, ts, bids, asks FROM {sql.DECODED_T
 
 def depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative depth curve of every stored tick."""
-    return depth.depth_profile(DataFolder(spark, data_dir).ticks)
+    return depth.depth_profile(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 DEPTH_PROFILE_SQL = f"""
@@ -182,7 +182,7 @@ FROM steps WHERE moved IS NOT NULL GROUP BY 1, 2
 
 def depth_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price-by-time map of resting size for every symbol."""
-    return depth.depth_heatmap(DataFolder(spark, data_dir).ticks)
+    return depth.depth_heatmap(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 DEPTH_HEATMAP_SQL = f"""

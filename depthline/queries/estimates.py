@@ -17,7 +17,7 @@ from depthline.models import (
 )
 from depthline.operators import sketches
 from depthline.queries.defaults import MIDNIGHT, ROLLUP_TRAINING_END
-from depthline.session import new_folder
+from depthline.session import cut_lineage, new_folder
 from depthline.sources.landed import DataFolder
 
 
@@ -33,7 +33,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different prices quoted per symbol, by hour and overall."""
-    return sketches.approx_distinct_prices(DataFolder(spark, data_dir).ticks)
+    return sketches.approx_distinct_prices(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 def approx_frequent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def volatility_forecast(
     folder: str | None = None,
 ) -> DataFrame:
     """Learn from rollups before ``cutoff`` how volatility persists, save that, and forecast."""
-    features = volatility.volatility_features(DataFolder(spark, data_dir).rollups)
+    features = cut_lineage(volatility.volatility_features(DataFolder(spark, data_dir).rollups))
     model = volatility.fit_volatility(features, cutoff)
     model.save(spark, folder or new_folder(spark, "volatility"))
     return volatility.forecast_volatility(features, model, cutoff)
@@ -87,12 +87,12 @@ def liquidity_regimes(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def depth_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main patterns in how size is spread over the twenty stored levels."""
-    return depth_shapes.depth_shape_components(DataFolder(spark, data_dir).ticks)
+    return depth_shapes.depth_shape_components(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 def book_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick scored for walls, vanishing liquidity and bad quotes, by its symbol's norms."""
-    return anomalies.book_anomaly_scores(DataFolder(spark, data_dir).ticks)
+    return anomalies.book_anomaly_scores(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 def hidden_market_states(spark: SparkSession, data_dir: str) -> DataFrame:

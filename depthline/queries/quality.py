@@ -100,7 +100,7 @@ FROM {sql.rolled_up("stored_ticks")} f LEFT JOIN stored_rollups s USING (symbol,
 
 def tick_metric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics that disagree with their own tick's levels."""
-    return quality.tick_metric_audit(DataFolder(spark, data_dir).ticks)
+    return quality.tick_metric_audit(DataFolder(spark, data_dir).ticks_to_parse)
 
 
 TICK_METRIC_AUDIT_SQL = f"""

@@ -233,5 +233,5 @@ SELECT symbol, recency AS position, {_ROLLUP_TEXTS} FROM {sql.last_sixty()}
 
 def tick_payloads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write every tick's JSON message to a table sorted by symbol."""
-    messages = presentation.tick_payloads(DataFolder(spark, data_dir).ticks)
+    messages = presentation.tick_payloads(DataFolder(spark, data_dir).ticks_to_parse)
     return export(messages, folder or new_folder(spark, "messages"), sorted_by=["symbol"])

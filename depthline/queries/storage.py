@@ -11,7 +11,7 @@ from depthline.jobs import ingest, upkeep
 from depthline.jobs.tracker import run_tracker
 from depthline.operators import filters, rollups
 from depthline.operators.filters import ROLLUP_RETENTION, TICK_RETENTION
-from depthline.operators.ticks import tick_metrics, tick_summary
+from depthline.operators.ticks import tick_metrics
 from depthline.queries import sql_parts as sql
 from depthline.queries.defaults import (
     LAST_UPKEEP,
@@ -20,7 +20,7 @@ from depthline.queries.defaults import (
     open_store,
     store_with_history,
 )
-from depthline.schemas import MEASURES, ROLLUP_KEY
+from depthline.schemas import MEASURES, METRICS, ROLLUP_KEY
 from depthline.sources import store as stored
 from depthline.sources.feeds import read_books
 from depthline.sources.landed import DataFolder
@@ -94,15 +94,13 @@ def append_ticks(spark: SparkSession, data_dir: str, folder: str | None = None)
     store = store_with_history(spark, data_dir, folder)
     path = DataFolder(spark, data_dir).path_of("book_snapshots")
     ingest.append_ticks(store, tick_metrics(read_books(spark, path)), Load(path))
-    return tick_summary(store.ticks.read())
+    return store.ticks.read().select("source", "tick_id", "ts", "symbol", *METRICS)
 
 
 APPEND_TICKS_SQL = f"""
-SELECT tick_id, ts, symbol, {sql.METRICS}, len(TRY_CAST(bids AS JSON[]))::INT AS bid_levels,
-    len(TRY_CAST(asks AS JSON[]))::INT AS ask_levels
-FROM stored_ticks
+SELECT NULL AS source, tick_id, ts, symbol, {sql.METRICS} FROM stored_ticks
 UNION ALL
-SELECT seq, ts, symbol, {sql.METRICS}, bid_levels, ask_levels FROM {sql.SNAPSHOT_TICKS}
+SELECT 'parquet', seq, ts, symbol, {sql.METRICS} FROM {sql.SNAPSHOT_TICKS}
 """
 
 

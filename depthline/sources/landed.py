@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from depthline import schemas
+from depthline.plans.shaping import on_all_cores
 
 FILES_PER_BATCH = "spark.depthline.filesPerBatch"
 
@@ -74,6 +75,11 @@ class DataFolder:
         """Stored books with their metrics."""
         return self.read("stored_ticks")
 
+    @property
+    def ticks_to_parse(self) -> DataFrame:
+        """The ticks, spread over all cores for a job that works through their JSON depth."""
+        return on_all_cores(self.ticks)
+
     @property
     def rollups(self) -> DataFrame:
         """Stored measures per symbol and minute."""

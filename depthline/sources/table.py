@@ -12,9 +12,10 @@ A table has one writer at a time and any number of readers.
 
 import json
 import time
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +74,16 @@ class _Version:
     def file(self) -> str:
         return f"versions/{self.number:012d}.json"
 
+    @property
+    def periods(self) -> set[Period]:
+        return set(map(_period, self.folders))
+
+    def folders_in(self, periods: Collection[Period]) -> list[str]:
+        return [folder for folder in self.folders if _period(folder) in periods]
+
+    def without(self, periods: Collection[Period]) -> "_Version":
+        return replace(self, folders=self.folders_in(self.periods - set(periods)))
+
     def has(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, (-1,))[0] >= load.number
 
@@ -99,18 +110,14 @@ class Table:
         self, since: datetime | None = None, periods: Collection[Period] | None = None
     ) -> DataFrame:
         """The rows, optionally only those from ``since`` on or those in some partitions."""
-        folders = self._current().folders
-        if periods is not None:
-            folders = [folder for folder in folders if _period(folder) in periods]
-        if since is None:
-            return self._scan(folders)
-        recent = self._scan(self._from_period(folders, since))
-        return recent.where(F.col(self.layout.time) >= F.lit(since))
+        version = self._current()
+        wanted = self._periods_since(version, since)
+        rows = self._scan(version.folders_in(wanted if periods is None else wanted & set(periods)))
+        return rows.where(F.col(self.layout.time) >= F.lit(since)) if since else rows
 
     def periods(self, since: datetime | None = None) -> set[Period]:
         """The partitions that have rows, optionally from the one that holds ``since`` on."""
-        folders = self._current().folders
-        return set(map(_period, folders if since is None else self._from_period(folders, since)))
+        return self._periods_since(self._current(), since)
 
     @property
     def complete_since(self) -> datetime | None:
@@ -120,25 +127,19 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Added:
         """Add rows, without a shuffle. A repeated load adds nothing and reports its first result."""
-        version = self._current()
-        if version.has(load):
-            _, write = version.last_loads[load.writer]
-            folders = [folder for folder in version.folders if folder.startswith(write)]
-        else:
-            folders = self._write(version, rows, load=load)
-        return Added(self._scan(folders), set(map(_period, folders)))
+        return self._append(self._current(), rows, load)
 
     def append_new(self, rows: DataFrame, load: Load | None = None) -> Added:
         """Add one row for each key that is not stored yet. Rows with one key must be copies.
 
         Copies share their time, so only the keys in the same partitions are read.
         """
-        key = list(self.layout.key)
+        version, key = self._current(), list(self.layout.key)
         unique = rows.dropDuplicates(key)
-        if self.periods():
-            stored = self.read(periods=self._periods_of(rows))
+        if version.folders:
+            stored = self._scan(version.folders_in(self._periods_of(rows)))
             unique = unique.join(stored.select(key), key, "left_anti")
-        return self.append(unique, load)
+        return self._append(version, unique, load)
 
     def upsert(
         self,
@@ -150,38 +151,41 @@ class Table:
 
         By default an update replaces the stored row with its key, or is added.
         """
-        merge = merge or (lambda stored, fresh: upsert_rows(stored, fresh, self.layout.key))
-        if not self.periods():
-            self.overwrite((), updates, load)
+        merge = merge or partial(upsert_rows, key=self.layout.key)
+        version = self._current()
+        if version.has(load):
+            return
+        if not version.folders:
+            self._write(version, updates, load, rebalance=True)
             return
         updates.persist()
         try:
             if periods := self._periods_of(updates):
-                self.overwrite(periods, merge(self.read(periods=periods), updates), load)
+                self.rewrite(periods, lambda stored: merge(stored, updates), load)
         finally:
             updates.unpersist()
 
-    def overwrite(
-        self, periods: Collection[Period], rows: DataFrame, load: Load | None = None
+    def rewrite(
+        self,
+        periods: Collection[Period],
+        change: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
     ) -> None:
-        """Swap the content of some partitions for ``rows``, in one step."""
+        """Swap the rows of some partitions for ``change(rows)``, in one step."""
         version = self._current()
         if not version.has(load):
-            kept = [folder for folder in version.folders if _period(folder) not in periods]
-            self._write(replace(version, folders=kept), rows, load=load, rebalance=True)
+            changed = change(self._scan(version.folders_in(periods)))
+            self._write(version.without(periods), changed, load, rebalance=True)
 
     def expire(self, cutoff: datetime) -> None:
         """Remove the rows before ``cutoff``. Only the partition that holds it is rewritten."""
         self.trust_from(cutoff)
-        edge = self.layout.period_of(cutoff)
-        version = self._current()
-        kept = [name for name in version.folders if _period(name) is None or _period(name) >= edge]
-        if kept != version.folders:
-            self._publish(replace(version, folders=kept))
-        straddling = self.read(periods=[edge])
-        expired = F.col(self.layout.time) < F.lit(cutoff)
-        if not straddling.where(expired).isEmpty():
-            self.overwrite([edge], straddling.where(~expired))
+        version, edge = self._current(), [self.layout.period_of(cutoff)]
+        if expired := version.periods - self._periods_since(version, cutoff) - {None}:
+            self._publish(version.without(expired))
+        survives = F.col(self.layout.time) >= F.lit(cutoff)
+        if version.folders_in(edge) and not self.read(periods=edge).where(~survives).isEmpty():
+            self.rewrite(edge, lambda stored: stored.where(survives))
 
     def trust_from(self, instant: datetime) -> None:
         """Record that rows before ``instant`` may be missing. The limit never moves back."""
@@ -209,9 +213,11 @@ class Table:
             return _Version()
         return _Version(**json.loads(self._files.read_text(f"versions/{names[-1]}")))
 
-    def _from_period(self, folders: Iterable[str], since: datetime) -> list[str]:
+    def _periods_since(self, version: _Version, since: datetime | None) -> set[Period]:
+        if since is None:
+            return version.periods
         first = self.layout.period_of(since)
-        return [name for name in folders if _period(name) is not None and _period(name) >= first]
+        return {period for period in version.periods - {None} if period >= first}
 
     def _periods_of(self, rows: DataFrame) -> set[Period]:
         # One number per partition, so the result follows the time span and not the row count.
@@ -223,6 +229,14 @@ class Table:
             return self.spark.range(0).select(*_in_schema(schema, present=()))
         return self.spark.read.schema(schema).parquet(*map(self._files.path_of, folders))
 
+    def _append(self, version: _Version, rows: DataFrame, load: Load | None) -> Added:
+        if version.has(load):
+            _, write = version.last_loads[load.writer]
+            folders = [folder for folder in version.folders if folder.startswith(write)]
+        else:
+            folders = self._write(version, rows, load)
+        return Added(self._scan(folders), set(map(_period, folders)))
+
     def _write(
         self, base: _Version, rows: DataFrame, load: Load | None, rebalance: bool = False
     ) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
 from depthline.functions.times import EPOCH
-from depthline.operators.episodes import feed_sessions, join_sessions
+from depthline.operators.episodes import join_sessions, session_pieces
 from depthline.operators.latest import conflate_ticks, latest_per_symbol
 from depthline.operators.quality import MAX_PAUSE
 from depthline.operators.signals import pressure_flips, strong_ticks
@@ -54,8 +54,10 @@ def stream_feed_sessions(
         if earliest is None:
             return
         within_reach = sessions.periods(since=EPOCH + timedelta(microseconds=earliest) - max_pause)
-        pieces = sessions.read(periods=within_reach).unionByName(feed_sessions(batch, max_pause))
-        sessions.overwrite(within_reach, join_sessions(pieces, max_pause), load)
+        pieces = session_pieces(batch, max_pause)
+        sessions.rewrite(
+            within_reach, lambda stored: join_sessions(stored.unionByName(pieces), max_pause), load
+        )
 
     sessions.create()
     return start_stream(ticks.select("symbol", "ts", "mid_price"), extend, checkpoint, every)
@@ -87,7 +89,7 @@ def stream_pressure_flips(
         alerts = pressure_flips(strong.read(periods=affected).unionByName(lead_in))
         concurrently(
             flips.spark,
-            lambda: flips.overwrite(affected, alerts, load),
+            lambda: flips.rewrite(affected, lambda _: alerts, load),
             lambda: closers.upsert(
                 last_per_hour(added.rows),
                 load,

@@ -82,6 +82,7 @@ def stream_rollups(
     newest tick is that far past its end, and ticks for closed minutes are left to a backfill.
     """
     rollups.create()
+    ticks = ticks.select("symbol", "ts", "micro_price", "spread", "imbalance")
     if lateness is None:
         return start_stream(ticks, partial(fold_into_rollups, rollups), checkpoint, every)
     open_minutes = (
