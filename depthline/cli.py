@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -22,6 +23,8 @@ from depthline.sources.store import Store
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("depthline").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -90,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     track = command(_track, "source", "store")
-    track.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running at this pace")
+    track.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling this often")
 
     load = command(_ingest, "source", "store")
     load.add_argument("--messages", action="store_true", help="the rows hold raw JSON payloads")
@@ -99,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(_backfill, "store")
     backfill.add_argument("--lookback", type=_seconds, metavar="SECONDS", default="3600")
     for timed in (backfill, command(_purge, "store")):
-        timed.add_argument("--as-of", type=_instant, default=utc_now(), help="ISO time; default now")
+        timed.add_argument("--as-of", type=_instant, default=utc_now(), metavar="ISO_TIME")
 
     latest = command(_latest, "store")
     latest.add_argument("--symbol", default=DEFAULT_SYMBOL)

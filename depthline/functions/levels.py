@@ -21,6 +21,11 @@ def level_count(side: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(side), F.lit(0))
 
 
+def level_counts() -> list[Column]:
+    """The depth of a book, as ``bid_levels`` and ``ask_levels``."""
+    return [level_count("bids").alias("bid_levels"), level_count("asks").alias("ask_levels")]
+
+
 def first_levels(side: ColumnOrName, levels: int = KEPT_LEVELS) -> Column:
     """The first levels of a side, in feed order and without padding."""
     return F.slice(side, 1, levels)
@@ -73,9 +78,10 @@ def ranked_levels(side: ColumnOrName, falling: bool) -> Column:
     Equal prices keep their feed order. Most sides arrive in order, and skip the sort.
     """
     side = as_column(side)
-    prices = side["price"]
-    numbered = F.arrays_zip(prices, F.sequence(F.lit(1), F.array_size(side), F.lit(1)), side["size"])
-    numbered = numbered.cast("array<struct<price:double,feed_position:int,size:double>>")
+    positions = F.sequence(F.lit(1), F.array_size(side))
+    numbered = F.arrays_zip(side["price"], positions, side["size"]).cast(
+        "array<struct<price:double,feed_position:int,size:double>>"
+    )
     finite = F.filter(
         numbered,
         lambda entry: (F.abs(entry["price"]) < _INFINITY) & (F.abs(entry["size"]) < _INFINITY),

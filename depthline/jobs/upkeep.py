@@ -42,7 +42,11 @@ def purge_store(
 
     Files that this run wrote are deleted once they have been out of use for ``grace``.
     """
-    retention = {store.ticks: keep_ticks, store.rollups: keep_rollups, store.quarantine: keep_rollups}
+    retention = {
+        store.ticks: keep_ticks,
+        store.rollups: keep_rollups,
+        store.quarantine: keep_rollups,
+    }
     concurrently(
         store.spark, *(partial(table.expire, as_of - keep) for table, keep in retention.items())
     )

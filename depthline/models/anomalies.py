@@ -3,80 +3,83 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthline.functions.json_text import decode_side
 from depthline.functions.levels import SIDES, depth_volume
 from depthline.functions.metrics import basis_points, clamp
-from depthline.operators.depth import decode_levels
 from depthline.plans.lookups import join_lookup
 from depthline.plans.shaping import computed_once
+from depthline.schemas import PRICE
 from depthline.session import cut_lineage
 
+KINDS = ("wall", "drain", "quote")
 ALERT_SCORE = 4.0
 MAX_SCORE = 20.0
-KINDS = ("wall", "drain", "quote")
 
-# The 10% and 90% quantiles of a normal distribution lie this many standard deviations apart.
-_DECILE_RANGE = 2.563
+# The 95% quantile of a normal distribution lies this many standard deviations above its median.
+_UPPER_TAIL = 1.645
 # On the log scale of the features, a symbol is assumed to vary by a quarter at least.
 _MIN_DEVIATION = 0.25
 
 
+def book_anomaly_scores(ticks: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Score every tick for walls, vanishing liquidity and bad quotes.
+
+    A score is the number of deviations by which a feature exceeds its symbol's median, from 0 to
+    20. ``anomaly_score`` is the highest of the three, and ``anomaly`` names its kind if it reaches
+    ``alert_score``.
+    """
+
+    def score(kind: str) -> Column:
+        usual = F.col(f"usual_{kind}")
+        excess = (F.col(kind) - usual["median"]) / usual["deviation"]
+        if_missing = 0.0 if kind == "wall" else MAX_SCORE
+        return clamp(F.coalesce(excess, F.lit(if_missing)), 0.0, MAX_SCORE).alias(f"{kind}_score")
+
+    def finding(kind: str) -> Column:
+        return F.struct(F.col(f"{kind}_score").alias("score"), F.lit(kind).alias("kind"))
+
+    # The features are read twice, and are far cheaper to keep than to parse again.
+    features = cut_lineage(book_features(ticks))
+    worst = F.greatest(*map(finding, KINDS))
+    return (
+        join_lookup(features, normal_behaviour(features), "symbol", spread_by="tick_id")
+        .select("tick_id", "symbol", "ts", *map(score, KINDS))
+        .withColumn("anomaly_score", worst["score"])
+        .withColumn("anomaly", F.when(worst["score"] >= alert_score, worst["kind"]))
+    )
+
+
 def book_features(ticks: DataFrame) -> DataFrame:
     """Three log-scale features per tick. Each rises with one kind of trouble.
 
     ``wall`` is the largest single size, ``drain`` the inverse of the thinner side's volume, and
-    ``quote`` the relative spread. ``drain`` is null if a side is unreadable or has no size, and
-    ``quote`` if the book is locked, crossed or unpriced.
+    ``quote`` the relative spread. ``drain`` is null if a side is unreadable or has no size.
+    ``quote`` is null if the book is locked, crossed or unpriced, or contradicts its own levels.
     """
-    decoded = decode_levels(ticks)
-    volumes = [F.zeroifnull(depth_volume(side, None)) for side in SIDES]
+
+    def contradicts(side: str, best: str) -> Column:
+        return F.zeroifnull(F.abs(F.get(side, 0)["price"] - F.col(best))) > 10**-PRICE.scale
+
     largest = F.greatest(*(F.array_max(f"{side}.size") for side in SIDES))
-    relative_spread = F.when(F.col("best_bid") > 0, basis_points("spread", "mid_price"))
-    return computed_once(decoded, **{side: F.col(side) for side in SIDES}).select(
+    thinner = F.least(*(F.zeroifnull(depth_volume(side, None)) for side in SIDES))
+    is_bad = contradicts("bids", "best_bid") | contradicts("asks", "best_ask")
+    spread = F.when((F.col("best_bid") > 0) & ~is_bad, basis_points("spread", "mid_price"))
+    return computed_once(ticks, **{side: decode_side(side) for side in SIDES}).select(
         "tick_id",
         "symbol",
         "ts",
         F.log(largest).alias("wall"),
-        (-F.log(F.least(*volumes))).alias("drain"),
-        F.log(relative_spread).alias("quote"),
+        (-F.log(thinner)).alias("drain"),
+        F.log(spread).alias("quote"),
     )
 
 
 def normal_behaviour(features: DataFrame) -> DataFrame:
-    """Per symbol and feature, a centre and a deviation that outliers do not distort."""
+    """Per symbol and feature, the median and an upward deviation that outliers do not distort."""
 
     def usual(kind: str) -> Column:
-        deciles = F.percentile_approx(kind, [0.1, 0.5, 0.9], 1000)
-        deviation = F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(_MIN_DEVIATION))
-        return F.struct(deciles[1].alias("centre"), deviation.alias("deviation"))
+        quantiles = F.percentile_approx(kind, [0.5, 0.95], 1000)
+        deviation = F.greatest((quantiles[1] - quantiles[0]) / _UPPER_TAIL, F.lit(_MIN_DEVIATION))
+        return F.struct(quantiles[0].alias("median"), deviation.alias("deviation"))
 
     return features.groupBy("symbol").agg(*(usual(kind).alias(f"usual_{kind}") for kind in KINDS))
-
-
-def book_anomaly_scores(ticks: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """Score every tick for walls, vanishing liquidity and bad quotes.
-
-    A score is the number of deviations by which a feature exceeds its symbol's centre, from 0 to
-    20. ``anomaly_score`` is the highest of the three, and ``anomaly`` names it if it reaches
-    ``alert_score``.
-    """
-
-    def score(kind: str) -> Column:
-        usual = F.col(f"usual_{kind}")
-        excess = (F.col(kind) - usual["centre"]) / usual["deviation"]
-        if_missing = 0.0 if kind == "wall" else MAX_SCORE
-        return clamp(F.coalesce(excess, F.lit(if_missing)), 0.0, MAX_SCORE)
-
-    # The features are read twice, and are far cheaper to keep than to parse again.
-    features = cut_lineage(book_features(ticks))
-    scored = join_lookup(features, normal_behaviour(features), "symbol", spread_by="tick_id").select(
-        "tick_id", "symbol", "ts", *(score(kind).alias(f"{kind}_score") for kind in KINDS)
-    )
-    worst = F.greatest(
-        *(F.struct(F.col(f"{kind}_score").alias("score"), F.lit(kind).alias("kind")) for kind in KINDS)
-    )
-    return scored.withColumns(
-        {
-            "anomaly_score": worst["score"],
-            "anomaly": F.when(worst["score"] >= alert_score, worst["kind"]),
-        }
-    )

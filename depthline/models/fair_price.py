@@ -42,13 +42,13 @@ def band_transitions(ticks: DataFrame) -> DataFrame:
 
 def fair_price_adjustment(ticks: DataFrame) -> DataFrame:
     """Per symbol and band, the number of steps from it and the expected next move."""
-    adjustment = F.col("adjustment")
+    cleaned = F.when(F.abs("adjustment") < _NEGLIGIBLE, 0.0).otherwise(F.col("adjustment"))
     return (
         band_transitions(ticks)
         .repartition(shuffle_width(ticks.sparkSession), "symbol")
         .groupBy("symbol")
         .applyInPandas(_solve_symbol, "symbol string, band int, step_count long, adjustment double")
-        .withColumn("adjustment", F.when(F.abs(adjustment) < _NEGLIGIBLE, 0.0).otherwise(adjustment))
+        .withColumn("adjustment", cleaned)
     )
 
 

@@ -7,7 +7,6 @@ one symbol that it is connected to. Spark then joins those up into families.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,9 @@ _ROUNDING_SHARE = 1e-12
 
 
 def correlation_clusters(
-    rollups: DataFrame, min_correlation: float = MIN_CORRELATION, min_minutes: int = MIN_OBSERVATIONS
+    rollups: DataFrame,
+    min_correlation: float = MIN_CORRELATION,
+    min_minutes: int = MIN_OBSERVATIONS,
 ) -> DataFrame:
     """Each symbol's family, named by its smallest symbol, with its size and the symbol's links."""
     links = cut_lineage(_tile_links(rollups, min_correlation, min_minutes))
@@ -59,9 +60,13 @@ def _block_count(rollups: DataFrame) -> int:
 
 
 def _tile_links(rollups: DataFrame, min_correlation: float, min_minutes: int) -> DataFrame:
+    """Hash the symbols into blocks, and compare each block with itself and with every other."""
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        return _link_tile(tile, min_correlation, min_minutes)
+
     blocks = _block_count(rollups)
     point = F.struct(F.pmod(minute_number(), F.lit(_MINUTES_PER_DAY)).alias("minute"), "log_return")
-    link = partial(_link_tile, min_correlation=min_correlation, min_minutes=min_minutes)
     return (
         minute_changes(rollups)
         .groupBy("symbol", bucket_number("minute_bucket", DAY).alias("day"))
@@ -76,43 +81,46 @@ def _tile_links(rollups: DataFrame, min_correlation: float, min_minutes: int) ->
         )
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .groupBy("left", "right")
-        .applyInPandas(lambda tile: link(tile), "symbol string, peer string, link_count long")
+        .applyInPandas(link, "symbol string, peer string, link_count long")
     )
 
 
 def _link_tile(tile: pd.DataFrame, min_correlation: float, min_minutes: int) -> pd.DataFrame:
     """The links between the symbols of two blocks, or within one, reduced to a row per symbol."""
     number, symbols = pd.factorize(tile["symbol"], sort=True)
-    tile = tile.assign(number=number)
     left, right = (np.unique(number[tile["block"] == tile[side]]) for side in ("left", "right"))
+    minutes, correlations = _correlations(tile.assign(number=number), left, right)
+
+    linked = np.zeros((len(symbols), len(symbols)), dtype=bool)
+    linked[np.ix_(left, right)] = (minutes >= min_minutes) & (correlations >= min_correlation)
+    linked |= linked.T
+    np.fill_diagonal(linked, False)
+
+    peers = symbols[_first_reachable(linked)]
+    found = pd.DataFrame({"symbol": symbols, "peer": peers, "link_count": linked.sum(axis=1)})
+    return found[found["link_count"] > 0]
+
 
-    # Sums over shared minutes of 1, x, y, x * x, y * y and x * y, one day at a time.
+def _correlations(
+    tile: pd.DataFrame, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices of shared minutes and of correlations over them; NaN where a series is constant."""
+    # Missing minutes are zeros in every power, so each product sums over shared minutes only.
     powers = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
     sums = np.zeros((len(powers), len(left), len(right)))
     for _, day in tile.groupby("day"):
-        grid = np.zeros((3, len(symbols), _MINUTES_PER_DAY))
+        grid = np.zeros((3, tile["number"].max() + 1, _MINUTES_PER_DAY))
         for row in day.itertuples():
             grid[:, row.number, row.minute] = row.log_return ** np.arange(3)[:, None]
         for total, (own, other) in zip(sums, powers):
             total += grid[own, left] @ grid[other, right].T
-
     count, x, y, xx, yy, xy = sums
-    x_spread, y_spread = count * xx - x * x, count * yy - y * y
-    linked = (
-        (count >= min_minutes)
-        & (x_spread > _ROUNDING_SHARE * count * xx)
-        & (y_spread > _ROUNDING_SHARE * count * yy)
-        & (count * xy - x * y >= min_correlation * np.sqrt(np.abs(x_spread * y_spread)))
-    )
-    adjacent = np.zeros((len(symbols), len(symbols)), dtype=bool)
-    adjacent[np.ix_(left, right)] = linked
-    adjacent |= adjacent.T
-    np.fill_diagonal(adjacent, False)
 
-    found = pd.DataFrame(
-        {"symbol": symbols, "peer": symbols[_first_reachable(adjacent)], "link_count": adjacent.sum(1)}
-    )
-    return found[found["link_count"] > 0]
+    def deviation(plain: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        variance = count * squares - plain**2
+        return np.sqrt(np.where(variance > _ROUNDING_SHARE * count * squares, variance, np.nan))
+
+    return count, (count * xy - x * y) / (deviation(x, xx) * deviation(y, yy))
 
 
 def _first_reachable(adjacent: np.ndarray) -> np.ndarray:

@@ -18,6 +18,9 @@ from depthline.schemas import ROLLUP_KEY
 # Beside the previous volatility, the features are its means over this many earlier rollups.
 SPANS = {"short_mean_bps": 5, "medium_mean_bps": 20, "long_mean_bps": 60}
 
+# The features are so alike that weights fitted to fewer rows would mostly follow noise.
+MIN_TRAINING_ROWS = 500
+
 _UNTRAINED = LinearModel(0.0, {"medium_mean_bps": 1.0})
 
 
@@ -32,7 +35,8 @@ def volatility_features(rollups: DataFrame) -> DataFrame:
     return (
         rollups.where(F.col("avg_micro_price") > 0)
         .withColumn("actual_bps", basis_points("price_volatility", "avg_micro_price"))
-        .withColumns({"_sum": F.sum("actual_bps").over(earlier), "_count": F.count("*").over(earlier)})
+        .withColumn("_sum", F.sum("actual_bps").over(earlier))
+        .withColumn("_count", F.count("*").over(earlier))
         .select(
             *ROLLUP_KEY,
             "actual_bps",
@@ -44,16 +48,16 @@ def volatility_features(rollups: DataFrame) -> DataFrame:
 
 
 def fit_volatility(features: DataFrame, cutoff: datetime) -> LinearModel:
-    """Fit to the minutes before ``cutoff``; a plain trailing mean if there are none."""
+    """Fit to the minutes before ``cutoff``; a plain trailing mean if there are too few."""
     training = features.where(F.col("minute_bucket") < F.lit(cutoff))
-    if training.isEmpty():
+    if training.count() < MIN_TRAINING_ROWS:
         return _UNTRAINED
     estimator = LinearRegression(labelCol="actual_bps", solver="normal", regParam=1e-6)
     return LinearModel.fit(estimator, training, ["previous_bps", *SPANS])
 
 
 def forecast_volatility(features: DataFrame, model: LinearModel, cutoff: datetime) -> DataFrame:
-    """The forecast, beside the actual and the previous value, for the minutes from ``cutoff`` on."""
+    """The forecast, the actual and the previous value for each minute from ``cutoff`` on."""
     forecast = F.greatest(model.score(), F.lit(0.0))
     return features.where(F.col("minute_bucket") >= F.lit(cutoff)).select(
         *ROLLUP_KEY, "actual_bps", "previous_bps", forecast.alias("forecast_bps")

@@ -81,8 +81,9 @@ def level_changes(ticks: DataFrame) -> DataFrame:
     parsed = computed_once(sides, old=parse_pairs("old", _EXACT), new=parse_pairs("new", _EXACT))
 
     def size_by_price(side: str) -> Column:
-        priced = F.filter(merge_equal_prices(side, _EXACT), lambda entry: entry["price"].isNotNull())
-        return F.map_from_entries(priced)
+        # A price too large for the decimal type is null, which a map refuses as a key.
+        levels = merge_equal_prices(side, _EXACT)
+        return F.map_from_entries(F.filter(levels, lambda entry: entry["price"].isNotNull()))
 
     sizes = F.map_zip_with(
         size_by_price("old"),
@@ -121,6 +122,7 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
             .otherwise(-old["size"])
         ).cast(AMOUNT)
 
+    mid_change = F.col("mid_price") - F.col("previous.mid_price")
     return (
         with_previous(tops, TICK_ORDER, "mid_price", "bid", "ask")
         .where(F.col("previous").isNotNull())
@@ -130,7 +132,7 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
             flow("bid").alias("bid_flow"),
             flow("ask").alias("ask_flow"),
             (flow("bid") - flow("ask")).cast(AMOUNT).alias("net_flow"),
-            F.sum(F.col("mid_price") - F.col("previous.mid_price")).cast(AMOUNT).alias("mid_change"),
+            F.sum(mid_change).cast(AMOUNT).alias("mid_change"),
         )
     )
 

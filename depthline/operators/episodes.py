@@ -101,3 +101,24 @@ def join_sessions(pieces: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFr
         )
         .drop("_session")
     )
+
+
+def frozen_books(ticks: DataFrame) -> DataFrame:
+    """The runs in which a feed sent the very same depth again and again.
+
+    Ticks keep coming, so the health light stays green although the book may be stuck.
+    """
+    with_depth = ticks.where(F.col("bids").isNotNull() & F.col("asks").isNotNull())
+    # A digest stands in for the two texts, which would make up most of the shuffle.
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("bids"), "bids", "asks"), 256))
+    return (
+        collapse_runs(with_depth.withColumn("book", digest), TICK_ORDER, "book")
+        .where(F.col("row_count") > 1)
+        .select(
+            F.col("first.tick_id").alias("first_tick_id"),
+            "symbol",
+            F.col("first.ts").alias("started_at"),
+            F.col("last.ts").alias("ended_at"),
+            F.col("row_count").alias("tick_count"),
+        )
+    )

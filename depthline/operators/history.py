@@ -65,19 +65,18 @@ def rollup_extremes(rollups: DataFrame, count: int = HISTORY_ROWS) -> DataFrame:
 
 def rollup_series(rollups: DataFrame, count: int = HISTORY_ROWS) -> DataFrame:
     """Each symbol's recent rollups as aligned lists for a chart, oldest first."""
-    point = F.struct(
-        F.col("minute_bucket").alias("buckets"),
-        F.col("avg_micro_price").alias("micro_prices"),
-        F.col("avg_imbalance").alias("imbalances"),
-        pressure_side("avg_imbalance").alias("pressures"),
-    )
+    series = {
+        "buckets": F.col("minute_bucket"),
+        "micro_prices": F.col("avg_micro_price"),
+        "imbalances": F.col("avg_imbalance"),
+        "pressures": pressure_side("avg_imbalance"),
+    }
+    point = F.struct(*(value.alias(name) for name, value in series.items()))
+    points = F.sort_array(F.collect_list(point))
     return (
         recent_rollups(rollups, count=count, newest_first=True)
         .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select(
-            "symbol", "points.buckets", "points.micro_prices", "points.imbalances", "points.pressures"
-        )
+        .agg(*(points[name].alias(name) for name in series))
     )
 
 

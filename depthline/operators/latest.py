@@ -30,7 +30,9 @@ def latest_ticks(
     )
 
 
-def tick_envelope(ticks: DataFrame, symbol: Symbols = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def tick_envelope(
+    ticks: DataFrame, symbol: Symbols = None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """One row per symbol, with its newest ticks nested in ``data``, newest first."""
     entry = F.struct("position", F.struct("ts", *METRICS, *SIDES).alias("tick"))
     return (

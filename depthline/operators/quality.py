@@ -66,7 +66,10 @@ def feed_outages(ticks: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFram
     buckets = (
         TICK_ORDER.timed(ticks)
         .groupBy(floor_time("ts", max_pause).alias("bucket"), "symbol")
-        .agg(TICK_ORDER.first("mid_price").alias("first"), TICK_ORDER.last("mid_price").alias("last"))
+        .agg(
+            TICK_ORDER.first("mid_price").alias("first"),
+            TICK_ORDER.last("mid_price").alias("last"),
+        )
     )
     before = F.lag("last").over(Window.partitionBy("symbol").orderBy("bucket"))
     return (

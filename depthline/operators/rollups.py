@@ -12,9 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.aggregates import varies
-from depthline.functions.times import MINUTE, floor_time, micros_between, minute_bucket, shifted
+from depthline.functions.times import (
+    MINUTE,
+    bucket_number,
+    floor_time,
+    micros_between,
+    minute_bucket,
+    shifted,
+)
 from depthline.plans.merging import upsert_rows
-from depthline.plans.timeline import TICK_ORDER
+from depthline.plans.timeline import TICK_ORDER, with_next
 from depthline.schemas import AMOUNT, MEASURES, PRICE, RATIO, ROLLUP_KEY
 
 CHART_WIDTHS = (1, 10, 300, 3600)
@@ -124,16 +131,13 @@ def time_weighted_rollups(
 ) -> DataFrame:
     """Minute means in which a tick weighs as long as it stood, so that bursts do not dominate.
 
-    A tick stands until the next one, for ``max_standing`` at most. It is copied to every minute
-    that it could reach, so each minute can be worked out on its own.
+    A tick stands until the next one, for ``max_standing`` at most, and that time is split among
+    the minutes that it falls in.
     """
     weighed = ("micro_price", "spread", "imbalance")
-    expires = shifted("ts", max_standing)
-    reach = micros_between(minute_bucket(), minute_bucket(expires)) / MINUTE.total_seconds() / 1e6
-    following = F.lead("ts").over(Window.partitionBy(*ROLLUP_KEY).orderBy(*TICK_ORDER.order))
+    reach = bucket_number("_until", MINUTE) - bucket_number("ts", MINUTE)
     stood = micros_between(
-        F.greatest("ts", "minute_bucket"),
-        F.least(following, expires, shifted("minute_bucket", MINUTE)),
+        F.greatest("ts", "minute_bucket"), F.least("_until", shifted("minute_bucket", MINUTE))
     )
 
     def weighted_mean(name: str) -> Column:
@@ -141,12 +145,12 @@ def time_weighted_rollups(
         return (weighted / F.sum("_stood")).alias(f"weighted_{name}")
 
     return (
-        TICK_ORDER.timed(ticks)
-        .withColumn("_later", F.explode(F.sequence(F.lit(0), reach.cast("int"))))
+        with_next(ticks.select("symbol", *TICK_ORDER.order, *weighed), TICK_ORDER, "ts")
+        .withColumn("_until", F.least("next.ts", shifted("ts", max_standing)))
+        .withColumn("_later", F.explode(F.sequence(F.lit(0), reach)))
         .withColumn("minute_bucket", shifted(minute_bucket(), MINUTE, F.col("_later")))
-        .withColumn("_stood", stood)
+        .withColumn("_stood", stood.cast("int"))
         .where(F.col("_stood") > 0)
-        .withColumn("_stood", F.col("_stood").cast("int"))
         .groupBy(*ROLLUP_KEY)
         .agg(F.sum("_stood").alias("covered_us"), *map(weighted_mean, weighed))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import pressure_side
-from depthline.functions.times import MINUTE, bucket_number, floor_time, micros_into, minute_bucket
+from depthline.functions.times import MINUTE, bucket_number, floor_time, minute_bucket, shifted
 from depthline.operators.history import minute_number
-from depthline.plans.running import Fold, highest, total, with_position
-from depthline.plans.timeline import TICK_ORDER, so_far, with_previous
+from depthline.plans.running import highest, total, with_position, with_running
+from depthline.plans.timeline import TICK_ORDER, Timeline, so_far, with_previous
 from depthline.schemas import ROLLUP_KEY
 
 STRONG_IMBALANCE = Decimal("0.5")
@@ -44,42 +44,40 @@ def trailing_tick_stats(ticks: DataFrame, span: timedelta = MINUTE) -> DataFrame
     the next, and each of those is a running aggregate.
     """
     own = F.col("_own")
-    block = Window.partitionBy("_block", "symbol")
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def over_span(fold: Fold) -> Column:
-        return fold.combine(
-            fold.aggregate(F.when(own, fold.value)).over(head),
-            fold.aggregate(F.when(~own, fold.value)).over(tail),
-        )
+    folds = {
+        "tick_count": total(F.lit(1)),
+        "micro_price": total("micro_price"),
+        "imbalance": total("imbalance"),
+        "max_spread": highest("spread"),
+    }
+    # Each tick appears again at the instant, one block later, at which it drops out of the span.
+    doubled = (
+        ticks.select("symbol", *TICK_ORDER.order, "micro_price", "imbalance", "spread")
+        .withColumn("_own", F.explode(F.lit([True, False])))
+        .withColumn("_at", F.when(own, F.col("ts")).otherwise(shifted("ts", span)))
+        .withColumn("_block", F.struct(bucket_number("_at", span), "symbol"))
+    )
+    halves = with_running(
+        doubled,
+        Timeline("_block", "_at", ("_own",)),
+        **{f"head_{name}": fold.only(own) for name, fold in folds.items()},
+        **{f"tail_{name}": fold.only(~own).ahead() for name, fold in folds.items()},
+    )
 
-    def mean(name: str) -> Column:
-        return (F.col(name).cast("double") / F.col("tick_count")).alias(f"mean_{name}")
+    def whole(name: str) -> Column:
+        return folds[name].combine(F.col(f"head_{name}"), F.col(f"tail_{name}"))
 
-    return (
-        TICK_ORDER.timed(ticks)
-        .withColumn("_own", F.explode(F.lit([True, False])))
-        .withColumn("_block", bucket_number("ts", span) + (~own).cast("int"))
-        .withColumn("_offset", micros_into("ts", span))
-        .withColumns(
-            {
-                "tick_count": over_span(total(F.lit(1))),
-                "micro_price": over_span(total("micro_price")),
-                "imbalance": over_span(total("imbalance")),
-                "max_spread": over_span(highest("spread")),
-            }
-        )
-        .where(own)
-        .select(
-            "tick_id",
-            "symbol",
-            "ts",
-            "tick_count",
-            mean("micro_price"),
-            mean("imbalance"),
-            "max_spread",
-        )
+    def mean(name: str) -> Column:
+        return (whole(name).cast("double") / whole("tick_count")).alias(f"mean_{name}")
+
+    return halves.where(own).select(
+        "tick_id",
+        "symbol",
+        "ts",
+        whole("tick_count").alias("tick_count"),
+        mean("micro_price"),
+        mean("imbalance"),
+        whole("max_spread").alias("max_spread"),
     )
 
 

@@ -6,10 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depthline.functions.levels import each_side
 from depthline.functions.times import HOUR, floor_time
 from depthline.operators.depth import parsed_depth
 from depthline.operators.sockets import feed_latency
-from depthline.functions.levels import each_side
 from depthline.plans.timeline import TICK_ORDER
 
 # Quantile sketches are off by at most 1 / QUANTILE_ACCURACY of a group's rows.
@@ -46,7 +46,7 @@ def approx_latency_percentiles(reports: DataFrame) -> DataFrame:
 
 def imbalance_summaries(ticks: DataFrame, points: int = SUMMARY_POINTS) -> DataFrame:
     """Per symbol and hour, the tick count and ``points`` evenly spaced quantiles of imbalance."""
-    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
+    ranks = [(point + 0.5) / points for point in range(points)]
     return (
         TICK_ORDER.timed(ticks)
         .groupBy("symbol", _hour_start())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depthline.functions.metrics import health_status, latency_ms
 from depthline.functions.times import micros_between, parse_iso
+from depthline.plans.lookups import join_lookup
 from depthline.plans.shaping import computed_once
 from depthline.plans.timeline import Timeline, with_previous
 
@@ -50,3 +51,29 @@ def socket_health_summary(reports: DataFrame) -> DataFrame:
             F.sum(F.when(was_error, waited).otherwise(0)).alias("error_us"),
         )
     )
+
+
+def subscriber_clock_offsets(reports: DataFrame) -> DataFrame:
+    """Per subscriber, how far the browser's clock is off, and how many errors that alone explains.
+
+    The health light cannot tell a slow feed from a wrong clock. The quickest message that a
+    browser ever saw took next to no time, so its apparent delay is taken as the clock's offset.
+    """
+    delay = F.col("delay_ms")
+    delays = (
+        feed_latency(reports)
+        .withColumn("delay_ms", F.unix_millis("observed_at") - F.unix_millis("tick_ts"))
+        .where(delay.isNotNull())
+    )
+    offsets = delays.groupBy("subscriber_id").agg(F.min(delay).alias("offset_ms"))
+    corrected = health_status(delay - F.col("offset_ms"))
+    return (
+        join_lookup(delays, offsets, "subscriber_id", spread_by="report_id")
+        .withColumn("corrected", corrected)
+        .groupBy("subscriber_id", "offset_ms")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(is_error()).alias("shown_errors"),
+            F.count_if(is_error() & ~is_error("corrected")).alias("clock_errors"),
+        )
+    )

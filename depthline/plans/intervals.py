@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.functions.times import bucket_number
+from depthline.functions.times import HOUR, micros
 from depthline.plans.shaping import shuffle_width
-from depthline.plans.timeline import SLICE, Timeline, slice_width
+from depthline.plans.timeline import SLICE, Timeline
 
-# A key's busy slices are listed in pages, so that a period skips most of them unread.
-_SLICES_PER_PAGE = 256
+# A key's slices are listed in pages of this span, so that a period skips most of them unread.
+_PAGE = 6 * HOUR
 
 
 def join_during(
@@ -17,34 +17,34 @@ def join_during(
     """Pair events with the periods of their key for which ``start <= time < end``.
 
     A null ``end`` never comes. Joining on the key alone would test every event against every
-    period in one task. Instead a period is copied to each slice that it overlaps and that has
-    events, and the join runs on key and slice. Pairs are rejected only in a period's two outer
-    slices, and an endless period costs nothing while its key is silent.
+    period in one task. Instead a period is copied to each slice whose events it overlaps, and the
+    join runs on key and slice. Pairs are rejected only in a period's two outer slices, and an
+    endless period costs nothing while its key is silent.
     """
-    width = slice_width(events.sparkSession)
-    sliced = timeline.sliced(events)
-    calendar = sliced.groupBy(timeline.key, F.floor(F.col(SLICE) / _SLICES_PER_PAGE)).agg(
-        F.collect_set(SLICE).alias("_slices"),
-        F.min(SLICE).alias("_first"),
-        F.max(SLICE).alias("_last"),
-    )
+    key, time = timeline.key, timeline.time
 
-    def overlaps(first: Column, last: Column) -> Column:
-        reaches = F.col(end).isNull() | (first <= bucket_number(end, width))
-        return (bucket_number(start, width) <= last) & reaches
+    def overlaps(first: str, last: str) -> Column:
+        return (F.col(start) <= F.col(last)) & (F.col(end).isNull() | (F.col(first) < F.col(end)))
 
+    sliced = timeline.sliced(events)
+    pages = (
+        sliced.groupBy(key, SLICE)
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .groupBy(key, F.floor(F.col(SLICE) / micros(_PAGE)))
+        .agg(
+            F.collect_list(F.struct(SLICE, "_first", "_last")).alias("_slices"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+        )
+    )
     covered = (
-        periods.join(calendar, timeline.key)
-        .where(overlaps(F.col("_first"), F.col("_last")))
-        .select(*periods.columns, F.explode("_slices").alias(SLICE))
-        .where(overlaps(F.col(SLICE), F.col(SLICE)))
+        periods.join(pages, key)
+        .where(overlaps("_first", "_last"))
+        .select(*periods.columns, F.inline("_slices"))
+        .where(overlaps("_first", "_last"))
+        .select(*periods.columns, SLICE)
         # The output is far larger than either input, so the tasks must not be sized by the input.
-        .repartition(shuffle_width(events.sparkSession), SLICE, timeline.key)
-    )
-    time = F.col(timeline.time)
-    return (
-        covered.hint("shuffle_merge")
-        .join(sliced, [SLICE, timeline.key])
-        .where((F.col(start) <= time) & (F.col(end).isNull() | (time < F.col(end))))
-        .drop(SLICE)
+        .repartition(shuffle_width(events.sparkSession), SLICE, key)
+        .hint("merge")
     )
+    return covered.join(sliced, [SLICE, key]).where(overlaps(time, time)).drop(SLICE)

@@ -47,11 +47,8 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     middle_bins = (
         binned.groupBy(key, "_bin")
         .agg(F.count("*").alias("_count"), F.min(value).alias("_low"))
-        .select(
-            "*",
-            (F.sum("_count").over(so_far(by_key.orderBy("_low"))) - F.col("_count")).alias("_below"),
-            F.sum("_count").over(by_key).alias("_total"),
-        )
+        .withColumn("_below", F.sum("_count").over(by_key.orderBy("_low")) - F.col("_count"))
+        .withColumn("_total", F.sum("_count").over(by_key))
         .where(holds_middle(F.col("_below")))
         .select(key, "_bin", "_below", "_total")
     )

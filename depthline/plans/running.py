@@ -6,6 +6,7 @@ slice what came before it, and a window inside the slice adds the rest.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,10 @@ class Fold:
     combine: Callable[[Column, Column], Column]
     reach: Literal["behind", "ahead", "overall"] = "behind"
 
+    def only(self, condition: Column) -> "Fold":
+        """The same aggregate over just the rows that meet a condition."""
+        return replace(self, value=F.when(condition, self.value))
+
     def ahead(self) -> "Fold":
         """The same aggregate over what follows a row instead of what precedes it."""
         return replace(self, reach="ahead")
@@ -49,13 +54,13 @@ def lowest(value: ColumnOrName) -> Fold:
 
 
 def with_running(rows: DataFrame, timeline: Timeline, **folds: Fold) -> DataFrame:
-    """Add one column per fold, taken along the key's history through the row itself."""
-    return _running(rows, timeline, folds, wanted=F.lit(True))
+    """Add one column per fold, along the key's history through the row and any that tie with it."""
+    return _running(rows, timeline, folds, wanted=F.lit(True), with_ties=True)
 
 
 def with_position(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``position``, the row's place in its key's history, from 1."""
-    return with_running(rows, timeline, position=total(F.lit(1)))
+    return _running(rows, timeline, {"position": total(F.lit(1))}, wanted=F.lit(True))
 
 
 def as_of(
@@ -82,30 +87,36 @@ def as_of(
 
 
 def _running(
-    rows: DataFrame, timeline: Timeline, folds: dict[str, Fold], wanted: Column
+    rows: DataFrame,
+    timeline: Timeline,
+    folds: dict[str, Fold],
+    wanted: Column,
+    with_ties: bool = False,
 ) -> DataFrame:
     """The wanted rows with their folds. Slices without a wanted row are summed but not sorted."""
+    sliced = timeline.sliced(rows)
+    summaries = sliced.groupBy(SLICE, timeline.key).agg(
+        F.bool_or(wanted).alias("_wanted"),
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()),
+    )
 
     def outside(name: str, fold: Fold) -> Column:
         end = Window.unboundedFollowing if fold.reach == "overall" else -1
         others = timeline.across_slices(backwards=fold.reach == "ahead")
         frame = others.rowsBetween(Window.unboundedPreceding, end)
-        return fold.aggregate(F.col(name)).over(frame).alias(name)
+        folded = fold.aggregate(F.col(name)).over(frame)
+        # A sum of decimal sums would be so wide that adding to it costs a place.
+        return folded.cast(summaries.schema[name].dataType).alias(name)
 
     def result(name: str, fold: Fold) -> Column:
         if fold.reach == "overall":
             return F.col("_outside")[name]
-        inside = so_far(timeline.within_slice(backwards=fold.reach == "ahead"))
-        return fold.combine(F.col("_outside")[name], fold.aggregate(fold.value).over(inside))
+        inside = timeline.within_slice(backwards=fold.reach == "ahead")
+        frame = inside.rangeBetween(Window.unboundedPreceding, 0) if with_ties else so_far(inside)
+        return fold.combine(F.col("_outside")[name], fold.aggregate(fold.value).over(frame))
 
-    sliced = timeline.sliced(rows)
     carried = (
-        sliced.groupBy(SLICE, timeline.key)
-        .agg(
-            F.bool_or(wanted).alias("_wanted"),
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()),
-        )
-        .withColumn("_outside", F.struct(*(outside(name, fold) for name, fold in folds.items())))
+        summaries.withColumn("_outside", F.struct(*starmap(outside, folds.items())))
         .where("_wanted")
         .select(SLICE, timeline.key, "_outside")
     )

@@ -1,4 +1,4 @@
-"""Small nudges for plans in which the work per row is much larger than the row."""
+"""Small helpers for fitting a plan to its input."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of a result's size, as ``explain("cost")`` shows it. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,31 +1,27 @@
 """Ordered work along a key's history, without giving the whole history to one task.
 
 One symbol can hold a third of all ticks, so no window over ticks is partitioned by symbol alone.
-A history is cut into time slices, which are sorted and processed independently. Only a row or two
-per slice then meets in a window over the whole key, to carry results from slice to slice. The
-size of that window follows the calendar, not the traffic. Results do not depend on the width of
-the slices.
+A history is cut into slices of a minute, or less where a minute is crowded, and the slices are
+sorted and processed independently. Only a row or two per slice then meets in a window over the
+whole key, to carry results from slice to slice. Results do not depend on where the cuts fall.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depthline.functions import ColumnOrName
-from depthline.functions.times import bucket_number
+from depthline.functions.times import MINUTE, micros_into
+from depthline.plans.shaping import estimated_bytes
 
 SLICE = "_slice"
-SLICE_SECONDS = "spark.depthline.sliceSeconds"
+ROWS_PER_SLICE = "spark.depthline.rowsPerSlice"
 
-
-def slice_width(spark: SparkSession) -> timedelta:
-    """The session's slice width: a minute, unless ``spark.depthline.sliceSeconds`` is set."""
-    seconds = int(spark.conf.get(SLICE_SECONDS, "60"))
-    if seconds < 1:
-        raise ValueError(f"{SLICE_SECONDS} must be at least 1, not {seconds}")
-    return timedelta(seconds=seconds)
+# The list of crowded minutes is broadcast, so it has a fixed length. A minute that misses the list
+# stays in one piece, but then holds less than a hundred-thousandth of the rows.
+_MAX_CROWDED_MINUTES = 100_000
+_MIN_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -46,9 +42,33 @@ class Timeline:
         return rows.where(F.col(self.time).isNotNull())
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The timed rows, each with the number of its slice."""
-        number = bucket_number(self.time, slice_width(rows.sparkSession))
-        return self.timed(rows).withColumn(SLICE, number)
+        """The timed rows, each with the microsecond at which its slice begins.
+
+        A key's minute with more than ``spark.depthline.rowsPerSlice`` rows is cut into equal
+        shorter spans. Finding those takes a count, which is skipped if the input is too small to
+        hold one.
+        """
+        limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, "4000000"))
+        instant, count = F.unix_micros(self.time), F.col("_rows")
+        by_minute = self.timed(rows).withColumn(SLICE, instant - micros_into(self.time, MINUTE))
+        if estimated_bytes(rows) <= limit * _MIN_BYTES_PER_ROW:
+            return by_minute
+        crowded = (
+            by_minute.groupBy(SLICE, self.key)
+            .agg(
+                F.count("*").alias("_rows"),
+                F.min(instant).alias("_from"),
+                (F.max(instant) - F.min(instant) + 1).alias("_span"),
+            )
+            .where(count > limit)
+            .orderBy(count.desc(), SLICE, self.key)
+            .limit(_MAX_CROWDED_MINUTES)
+            .withColumn("_width", F.ceil(limit / count * F.col("_span")))
+        )
+        finer = instant - (instant - F.col("_from")) % F.col("_width")
+        return by_minute.join(F.broadcast(crowded), [SLICE, self.key], "left").select(
+            *rows.columns, F.coalesce(finer, SLICE).alias(SLICE)
+        )
 
     def within_slice(self, backwards: bool = False) -> WindowSpec:
         """A window along one slice of one key."""
@@ -78,25 +98,34 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def with_previous(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` from the row before; null for a key's first row.
+    """Add ``previous``, a struct of ``columns`` from the row before; null for a key's first row."""
+    return _with_neighbour(rows, timeline, F.struct(*columns), "previous", backwards=False)
 
-    The input is read and shuffled once: both halves of the union reuse the same exchange.
-    """
-    value = F.struct(*columns)
-    inside = timeline.within_slice()
+
+def with_next(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` from the row after; null for a key's last row."""
+    return _with_neighbour(rows, timeline, F.struct(*columns), "next", backwards=True)
+
+
+def _with_neighbour(
+    rows: DataFrame, timeline: Timeline, value: Column, name: str, backwards: bool
+) -> DataFrame:
+    """The input is read and shuffled once: both halves of the union reuse the same exchange."""
+    inside = timeline.within_slice(backwards)
+    across = timeline.across_slices("_closes", backwards=backwards)
     marked = timeline.sliced(rows).select(
         "*",
-        F.lag(value).over(inside).alias("previous"),
+        F.lag(value).over(inside).alias(name),
         F.lead(timeline.time).over(inside).isNull().alias("_closes"),
     )
-    opens = F.col("previous").isNull()
+    opens = F.col(name).isNull()
     openers = (
         marked.where(opens | F.col("_closes"))
-        .withColumn("_carried", F.lag(value).over(timeline.across_slices("_closes")))
+        .withColumn("_carried", F.lag(value).over(across))
         .where(opens)
-        .select(*rows.columns, F.col("_carried").alias("previous"))
+        .select(*rows.columns, F.col("_carried").alias(name))
     )
-    return marked.where(~opens).select(*rows.columns, "previous").unionByName(openers)
+    return marked.where(~opens).select(*rows.columns, name).unionByName(openers)
 
 
 def with_next_change(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:

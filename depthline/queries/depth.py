@@ -86,7 +86,8 @@ IMBALANCE_BY_DEPTH_SQL = f"""
 SELECT seq, symbol, ts, {sql.lean("bids[:1]", "asks[:1]")} AS imbalance_1,
     {sql.lean("bids[:3]", "asks[:3]")} AS imbalance_3,
     {sql.lean("bids[:5]", "asks[:5]")} AS imbalance_5,
-    {sql.lean("bids[:10]", "asks[:10]")} AS imbalance_10, {sql.lean("bids", "asks")} AS imbalance_all
+    {sql.lean("bids[:10]", "asks[:10]")} AS imbalance_10,
+    {sql.lean("bids", "asks")} AS imbalance_all
 FROM {_TRADABLE_SNAPSHOTS}
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.functions.levels import level_count
+from depthline.functions.levels import level_counts
 from depthline.jobs import ingest
 from depthline.operators import history, ticks
 from depthline.operators.rollups import minute_rollups
@@ -13,15 +13,6 @@ from depthline.sources import feeds
 from depthline.sources.landed import DataFolder
 from depthline.sources.table import Load
 
-_MESSAGE_BOOKS = f"""(
-    SELECT message_id, symbol, received_at, {sql.instant("(document ->> 'timestamp')")} AS ts,
-        {sql.json_levels("(document -> 'bids')", ">= 2")} AS bids,
-        {sql.json_levels("(document -> 'asks')", ">= 2")} AS asks
-    FROM (SELECT *, TRY_CAST(payload AS JSON) AS document FROM feed_messages)
-    WHERE json_type(document) = 'OBJECT'
-        AND (bids IS NOT NULL OR coalesce(json_type(document, '$.bids'), 'NULL') = 'NULL')
-        AND (asks IS NOT NULL OR coalesce(json_type(document, '$.asks'), 'NULL') = 'NULL'))"""
-
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the snapshots into a store's tick table, and list its ticks."""
@@ -35,7 +26,9 @@ SELECT seq, ts, symbol, {sql.METRICS}, bid_levels, ask_levels FROM {sql.SNAPSHOT
 """
 
 
-def ingest_feed_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def ingest_feed_messages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the raw JSON messages into a store's tick table, and list its ticks."""
     store = open_store(spark, folder)
     ingest.ingest_feed_messages(store, DataFolder(spark, data_dir).path_of("feed_messages"))
@@ -44,7 +37,7 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str, folder: str | None
 
 INGEST_FEED_MESSAGES_SQL = f"""
 SELECT message_id, ts, symbol, {sql.METRICS}, bid_levels, ask_levels
-FROM {sql.screened(_MESSAGE_BOOKS)} WHERE reason IS NULL
+FROM {sql.screened(sql.MESSAGE_BOOKS)} WHERE reason IS NULL
 """
 
 
@@ -69,14 +62,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.read_books(spark, data.path_of("book_snapshots")),
         feeds.read_message_books(spark, data.path_of("feed_messages")),
     )
-    return ticks.stamp_ticks(books).select(
-        "source",
-        "source_id",
-        "symbol",
-        "ts",
-        level_count("bids").alias("bid_levels"),
-        level_count("asks").alias("ask_levels"),
-    )
+    return ticks.stamp_ticks(books).select("source", "source_id", "symbol", "ts", *level_counts())
 
 
 MERGE_FEEDS_SQL = f"""
@@ -84,7 +70,7 @@ SELECT source, source_id, symbol, coalesce(ts, received_at) AS ts,
     coalesce(len(bids), 0)::INT AS bid_levels, coalesce(len(asks), 0)::INT AS ask_levels
 FROM (SELECT 'parquet' AS source, seq AS source_id, * FROM book_snapshots
       UNION ALL BY NAME
-      SELECT 'json' AS source, message_id AS source_id, * FROM {_MESSAGE_BOOKS})
+      SELECT 'json' AS source, message_id AS source_id, * FROM {sql.MESSAGE_BOOKS})
 """
 
 

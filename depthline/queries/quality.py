@@ -1,9 +1,13 @@
 """How far the feeds and the stored tables can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from depthline.operators import episodes, quality
+from depthline.operators import episodes, feed_checks, quality
+from depthline.operators.ticks import tick_metrics
 from depthline.queries import sql_parts as sql
+from depthline.session import cut_lineage
+from depthline.sources.feeds import merge_feeds, read_books, read_message_books
 from depthline.sources.landed import DataFolder
 
 
@@ -111,3 +115,84 @@ SELECT * FROM (
     FROM {sql.with_metrics("books")})
 WHERE abs(stored_value - recomputed_value) > if(metric = 'imbalance', 1e-4, 1e-8)
 """
+
+
+def frozen_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in which a symbol's feed kept repeating one book."""
+    return episodes.frozen_books(DataFolder(spark, data_dir).ticks)
+
+
+FROZEN_BOOKS_SQL = f"""
+SELECT first(tick_id ORDER BY ts, tick_id) AS first_tick_id, symbol, min(ts) AS started_at,
+    max(ts) AS ended_at, count(*) AS tick_count
+FROM {sql.runs_of("[bids, asks]", "bids IS NOT NULL AND asks IS NOT NULL")}
+GROUP BY symbol, run HAVING tick_count > 1
+"""
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many snapshots live rollups would miss for each choice of lookback."""
+    return feed_checks.lateness_profile(DataFolder(spark, data_dir).snapshots)
+
+
+LATENESS_PROFILE_SQL = f"""
+SELECT symbol, lookback_minutes, count(*) AS snapshot_count,
+    count(*) FILTER (ts < date_trunc('minute', received_at) - to_minutes(lookback_minutes))
+        AS missed_count,
+    missed_count / snapshot_count AS missed_share
+FROM (SELECT *, unnest([0, 1, 5, 15, 60]) AS lookback_minutes FROM {sql.UNIQUE_SNAPSHOTS})
+GROUP BY 1, 2
+"""
+
+
+def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the JSON feed's mid-prices follow those of the Parquet feed."""
+    data = DataFolder(spark, data_dir)
+    books = merge_feeds(
+        read_books(spark, data.path_of("book_snapshots")),
+        read_message_books(spark, data.path_of("feed_messages")),
+    )
+    mids = cut_lineage(
+        tick_metrics(books).select("source", "source_id", "symbol", "ts", "mid_price")
+    )
+    is_json = F.col("source") == "json"
+    return feed_checks.feed_agreement(mids.where(is_json), mids.where(~is_json))
+
+
+FEED_AGREEMENT_SQL = f"""
+WITH trusted AS (
+    SELECT symbol, ts, max_by(mid_price, seq) AS price
+    FROM {sql.SNAPSHOT_TICKS} WHERE mid_price > 0 GROUP BY ALL),
+compared AS (
+    SELECT c.symbol, c.ts, CASE WHEN c.ts <= t.ts + INTERVAL 5 SECOND
+        THEN 10000 * (mid_price - price)::DOUBLE / price END AS gap
+    FROM (FROM {sql.screened(sql.MESSAGE_BOOKS)} WHERE reason IS NULL AND mid_price > 0) c
+    ASOF LEFT JOIN trusted t ON c.symbol = t.symbol AND c.ts >= t.ts)
+SELECT symbol, date_trunc('hour', ts) AS hour_start, count(*) AS tick_count,
+    count(gap) AS compared_count, avg(gap) AS bias_bps, avg(abs(gap)) AS mean_gap_bps,
+    max(abs(gap)) AS max_gap_bps
+FROM compared GROUP BY 1, 2
+"""
+
+
+def misspelt_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of known symbols among the ticks, subscriptions and requests."""
+    data = DataFolder(spark, data_dir)
+    mentions = {"subscriptions": data.subscriptions, "requests": data.requests}
+    return feed_checks.misspelt_symbols(data.ticks, mentions)
+
+
+MISSPELT_SYMBOLS_SQL = r"""
+WITH spellings AS (
+    SELECT symbol, found_in, count(*) AS row_count,
+        upper(regexp_replace(symbol, '[^\p{L}\p{N}]', '', 'g')) AS bare
+    FROM (SELECT symbol, 'ticks' AS found_in FROM stored_ticks
+          UNION ALL SELECT symbol, 'subscriptions' FROM subscriptions
+          UNION ALL SELECT symbol, 'requests' FROM api_requests)
+    GROUP BY 1, 2)
+SELECT symbol, usual_symbol, found_in, row_count
+FROM spellings
+JOIN (SELECT bare, first(symbol ORDER BY row_count DESC, symbol) AS usual_symbol
+      FROM spellings WHERE found_in = 'ticks' GROUP BY bare) USING (bare)
+WHERE symbol <> usual_symbol
+"""

@@ -7,13 +7,6 @@ from depthline.queries import sql_parts as sql
 from depthline.sources.landed import DataFolder
 
 
-def _runs_of(state: str) -> str:
-    return f"""(
-    SELECT *, sum(starts::INT) OVER {sql.IN_TICK_ORDER} AS run
-    FROM (SELECT *, {state} IS DISTINCT FROM lag({state}) OVER {sql.IN_TICK_ORDER} AS starts
-          FROM {sql.TIMED_TICKS}))"""
-
-
 def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks compressed into best quotes, each with its period of validity."""
     return episodes.quote_history(DataFolder(spark, data_dir).ticks)
@@ -23,7 +16,7 @@ QUOTE_HISTORY_SQL = f"""
 SELECT first(tick_id ORDER BY ts, tick_id) AS first_tick_id, symbol, best_bid, best_ask,
     min(ts) AS valid_from, lead(min(ts)) OVER (PARTITION BY symbol ORDER BY run) AS valid_to,
     count(*) AS tick_count
-FROM {_runs_of("[best_bid, best_ask]")} GROUP BY symbol, run, best_bid, best_ask
+FROM {sql.runs_of("[best_bid, best_ask]")} GROUP BY symbol, run, best_bid, best_ask
 """
 
 
@@ -38,7 +31,7 @@ SELECT first(tick_id ORDER BY ts, tick_id) AS first_tick_id, symbol,
     count(*) AS tick_count, if(pressure = 'buy', max(imbalance), min(imbalance)) AS peak_imbalance,
     last(mid_price ORDER BY ts, tick_id)::DECIMAL(19, 8) - first(mid_price ORDER BY ts, tick_id)
         AS mid_change
-FROM {_runs_of(sql.pressure())} GROUP BY symbol, run
+FROM {sql.runs_of(sql.pressure())} GROUP BY symbol, run
 """
 
 

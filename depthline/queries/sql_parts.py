@@ -1,9 +1,9 @@
 """Pieces of DuckDB SQL that several queries' statements share. They assume the UTC time zone."""
 
-METRICS = "best_bid, best_ask, spread, mid_price, micro_price, imbalance"
-MEASURES = (
-    "avg_micro_price, price_volatility, max_spread, max_imbalance, min_imbalance, avg_imbalance"
-)
+from depthline import schemas
+
+METRICS = ", ".join(schemas.METRICS)
+MEASURES = ", ".join(schemas.MEASURES)
 EXTREMES = """
     max(price_volatility) AS max_volatility, max(max_spread) AS max_spread,
     max(max_imbalance) AS max_buy_pressure, min(min_imbalance) AS max_sell_pressure"""
@@ -56,7 +56,8 @@ def json_levels(text: str, numbers: str = "= 2") -> str:
     items = f"json_extract({value}, '$[*]')"
     unfit = f"""json_type(item) <> 'ARRAY' OR NOT json_array_length(item) {numbers}
         OR NOT list_has_all(['UBIGINT', 'BIGINT', 'DOUBLE'], json_type(item, '$[*]'))"""
-    return f"""CASE WHEN json_type({value}) = 'ARRAY' AND len([1 FOR item IN {items} IF {unfit}]) = 0
+    return f"""CASE
+        WHEN json_type({value}) = 'ARRAY' AND len([1 FOR item IN {items} IF {unfit}]) = 0
         THEN [{{'price': (item ->> 0)::DOUBLE, 'size': (item ->> 1)::DOUBLE}} FOR item IN {items}]
         END"""
 
@@ -87,8 +88,8 @@ def with_metrics(books: str) -> str:
 def screened(books: str) -> str:
     """Books with a time, rounded metrics, level counts and the reason to refuse them, if any."""
     rounded = ", ".join(
-        f"TRY_CAST({name}::VARCHAR AS DECIMAL{(8, 4) if name == 'imbalance' else (18, 8)}) AS {name}"
-        for name in METRICS.split(", ")
+        f"TRY_CAST({name}::VARCHAR AS {schemas.TICKS[name].dataType.simpleString()}) AS {name}"
+        for name in schemas.METRICS
     )
     return f"""(
     SELECT *, len(bids[:10])::INT AS bid_levels, len(asks[:10])::INT AS ask_levels, CASE
@@ -115,6 +116,14 @@ def rolled_up(ticks: str, condition: str = "ts IS NOT NULL") -> str:
     FROM {ticks} WHERE {condition} GROUP BY 1, 2)"""
 
 
+def runs_of(state: str, condition: str = "true") -> str:
+    """The stored ticks that meet a condition, each with the number of its ``run`` of one state."""
+    return f"""(
+    SELECT *, sum(starts::INT) OVER {IN_TICK_ORDER} AS run
+    FROM (SELECT *, {state} IS DISTINCT FROM lag({state}) OVER {IN_TICK_ORDER} AS starts
+          FROM stored_ticks WHERE ts IS NOT NULL AND {condition}))"""
+
+
 def last_sixty(rollups: str = "stored_rollups") -> str:
     """Each symbol's sixty newest rollups, with ``recency`` 1 for the newest."""
     return f"""(
@@ -125,7 +134,8 @@ def last_sixty(rollups: str = "stored_rollups") -> str:
 def newest_ticks(count: int) -> str:
     """Each symbol's newest stored ticks, with ``position`` 1 for the newest."""
     return f"""(
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, tick_id DESC)::INT AS position
+    SELECT *,
+        row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, tick_id DESC)::INT AS position
     FROM stored_ticks WHERE ts IS NOT NULL QUALIFY position <= {count})"""
 
 
@@ -135,6 +145,15 @@ UNCROSSED_TICKS = "(FROM stored_ticks WHERE ts IS NOT NULL AND spread > 0)"
 SNAPSHOT_TICKS = f"(FROM {screened('book_snapshots')} WHERE reason IS NULL)"
 UNIQUE_SNAPSHOTS = "(SELECT DISTINCT ON (seq) * FROM book_snapshots)"
 
+MESSAGE_BOOKS = f"""(
+    SELECT message_id, symbol, received_at, {instant("(document ->> 'timestamp')")} AS ts,
+        {json_levels("(document -> 'bids')", ">= 2")} AS bids,
+        {json_levels("(document -> 'asks')", ">= 2")} AS asks
+    FROM (SELECT *, TRY_CAST(payload AS JSON) AS document FROM feed_messages)
+    WHERE json_type(document) = 'OBJECT'
+        AND (bids IS NOT NULL OR coalesce(json_type(document, '$.bids'), 'NULL') = 'NULL')
+        AND (asks IS NOT NULL OR coalesce(json_type(document, '$.asks'), 'NULL') = 'NULL'))"""
+
 DECODED_TICKS = f"""(
     SELECT * REPLACE ({json_levels("bids")} AS bids, {json_levels("asks")} AS asks)
     FROM stored_ticks)"""

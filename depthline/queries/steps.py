@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline.functions import metrics, times
-from depthline.functions.levels import SIDES, level_count
+from depthline.functions.levels import SIDES, level_counts
 from depthline.operators import filters, ticks
 from depthline.queries import sql_parts as sql
 from depthline.queries.defaults import LAST_UPKEEP
@@ -22,7 +22,7 @@ WHERE len(bids) > 0 AND len(asks) > 0 AND {sql.finite("bids[:10]")} AND {sql.fin
 def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed snapshots as books, with the depth of each side."""
     books = feeds.read_books(spark, DataFolder(spark, data_dir).path_of("book_snapshots"))
-    return _with_depths(books, "source", "source_id", "symbol", "ts", "received_at")
+    return books.select("source", "source_id", "symbol", "ts", "received_at", *level_counts())
 
 
 READ_BOOKS_SQL = f"""
@@ -32,7 +32,8 @@ SELECT 'parquet' AS source, seq AS source_id, symbol, ts, received_at, {_DEPTHS}
 
 def drop_one_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that have both a bid and an ask."""
-    return _with_depths(ticks.drop_one_sided(DataFolder(spark, data_dir).snapshots), "seq", "symbol")
+    two_sided = ticks.drop_one_sided(DataFolder(spark, data_dir).snapshots)
+    return two_sided.select("seq", "symbol", *level_counts())
 
 
 DROP_ONE_SIDED_SQL = f"""
@@ -42,7 +43,8 @@ SELECT seq, symbol, {_DEPTHS} FROM book_snapshots WHERE len(bids) > 0 AND len(as
 
 def truncate_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many levels of each snapshot are kept."""
-    return _with_depths(ticks.truncate_depth(DataFolder(spark, data_dir).snapshots), "seq", "symbol")
+    truncated = ticks.truncate_depth(DataFolder(spark, data_dir).snapshots)
+    return truncated.select("seq", "symbol", *level_counts())
 
 
 TRUNCATE_DEPTH_SQL = f"""
@@ -145,7 +147,8 @@ SELECT tick_id, symbol, imbalance, {sql.pressure()} AS pressure FROM stored_tick
 
 def minute_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute that each stored tick is rolled up into."""
-    return DataFolder(spark, data_dir).ticks.select("tick_id", "symbol", "ts", times.minute_bucket())
+    stored = DataFolder(spark, data_dir).ticks
+    return stored.select("tick_id", "symbol", "ts", times.minute_bucket())
 
 
 MINUTE_BUCKET_SQL = """
@@ -186,12 +189,6 @@ def filter_lookback(
 FILTER_LOOKBACK_SQL = "SELECT * FROM stored_ticks WHERE ts >= '2024-03-04 23:30:00+00'"
 
 
-def _with_depths(books: DataFrame, *columns: str) -> DataFrame:
-    return books.select(
-        *columns, level_count("bids").alias("bid_levels"), level_count("asks").alias("ask_levels")
-    )
-
-
 def _unrounded(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     measured = ticks.with_metrics(ticks.usable_books(DataFolder(spark, data_dir).snapshots))
     return measured.select("seq", "symbol", "best_bid", "best_ask", metric)

@@ -4,11 +4,12 @@ Called again with the same ``folder``, each resumes from its checkpoint and take
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.functions.levels import level_count
+from depthline.functions.levels import level_counts
 from depthline.operators.latest import latest_per_symbol
 from depthline.operators.ticks import tick_summary
 from depthline.plans.ranking import newest_rows
@@ -60,14 +61,7 @@ def stream_unique_snapshots(
     unique = job.table("snapshots", ingest.UNIQUE_SNAPSHOTS)
     snapshots = job.data.stream("book_snapshots")
     ingest.stream_unique_snapshots(snapshots, unique, job.checkpoint).awaitTermination()
-    return unique.read().select(
-        "seq",
-        "symbol",
-        "ts",
-        "received_at",
-        level_count("bids").alias("bid_levels"),
-        level_count("asks").alias("ask_levels"),
-    )
+    return unique.read().select("seq", "symbol", "ts", "received_at", *level_counts())
 
 
 STREAM_UNIQUE_SNAPSHOTS_SQL = f"""
@@ -138,7 +132,7 @@ def broadcast_ticks(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Deliver each symbol's newest tick to its listeners, and return everyone's last message."""
     job = _Replay(spark, data_dir, folder)
     deliveries = job.table("deliveries", latest.DELIVERIES)
-    subscriptions = job.data.subscriptions
+    subscriptions = partial(job.data.read, "subscriptions")
     latest.broadcast_ticks(job.ticks, subscriptions, deliveries, job.checkpoint).awaitTermination()
     last = newest_rows(deliveries.read(), Timeline("subscriber_id", "ts", ("tick_id",)), 1)
     return last.select("subscriber_id", "symbol", "tick_id", "ts", "payload")
@@ -164,7 +158,9 @@ FROM {sql.newest_ticks(15)}
 """
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track the stretches in which each feed never pauses for more than five seconds."""
     job = _Replay(spark, data_dir, folder)
     sessions = job.table("sessions", episodes.SESSIONS)

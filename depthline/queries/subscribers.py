@@ -94,3 +94,19 @@ FROM (SELECT *, lead(status) OVER reports AS next_status,
       WINDOW reports AS (PARTITION BY subscriber_id ORDER BY observed_at, report_id))
 GROUP BY subscriber_id
 """
+
+
+def subscriber_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each browser's clock is off, and how many of its errors are due to that alone."""
+    return sockets.subscriber_clock_offsets(DataFolder(spark, data_dir).reports)
+
+
+SUBSCRIBER_CLOCK_OFFSETS_SQL = f"""
+SELECT subscriber_id, offset_ms, count(*) AS message_count,
+    count(*) FILTER (latency_ms > 5000) AS shown_errors,
+    count(*) FILTER (latency_ms > 5000 AND delay_ms - offset_ms <= 5000) AS clock_errors
+FROM (SELECT *, epoch_us(observed_at) // 1000 - epoch_us(tick_ts) // 1000 AS delay_ms,
+          min(delay_ms) OVER (PARTITION BY subscriber_id) AS offset_ms
+      FROM {sql.REPORT_LATENCIES} WHERE latency_ms IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -47,7 +50,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Using the new folder %s", folder)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

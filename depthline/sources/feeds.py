@@ -29,8 +29,16 @@ def read_books(
 def read_message_books(
     spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False
 ) -> DataFrame:
-    """Landed feed messages as books. With ``fmt="json"`` the files are JSON lines themselves."""
-    return books_from_messages(read_landed(spark, path, schemas.MESSAGES, fmt, streaming))
+    """Landed feed messages as books.
+
+    With ``fmt="json"`` the files are JSON lines. A line that cannot be read as a message becomes
+    its own payload, so that its text reaches the quarantine.
+    """
+    schema = schemas.record(*schemas.MESSAGES, _corrupt_record=schemas.TEXT)
+    messages = read_landed(spark, path, schema, fmt, streaming)
+    return books_from_messages(
+        messages.withColumn("payload", F.coalesce("payload", "_corrupt_record"))
+    )
 
 
 def books_from_snapshots(snapshots: DataFrame) -> DataFrame:

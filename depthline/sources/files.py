@@ -17,6 +17,10 @@ class Folder:
         """The full path of a file or subfolder."""
         return f"{self.path}/{name}"
 
+    def has_file(self, name: str) -> bool:
+        """Whether there is a plain file of that name."""
+        return self._files.isFile(self._at(name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder, hidden ones left out; none if it does not exist."""
         folder = self._at(name)

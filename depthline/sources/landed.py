@@ -1,5 +1,6 @@
 """Landed files, read as a batch or as a stream, always with a declared schema."""
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from depthline import schemas
 from depthline.plans.shaping import on_all_cores
+from depthline.sources.files import Folder
 
 FILES_PER_BATCH = "spark.depthline.filesPerBatch"
 
@@ -35,15 +37,13 @@ def read_landed(
     default, so a backlog stays in the source and is worked off in steps.
     """
     if not streaming:
-        return spark.read.schema(schema).format(fmt).load(path)
-    # The file stream refuses the path of a single file, but takes a pattern that matches one.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return (
-        spark.readStream.schema(schema)
-        .format(fmt)
-        .option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, "1000"))
-        .load(f"{parent}{slash}{{{name}}}")
-    )
+        return spark.read.load(path, fmt, schema)
+    parent, name = posixpath.split(path)
+    if name and Folder(spark, parent or ".").has_file(name):
+        # The file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = posixpath.join(parent, f"{{{name}}}")
+    files_per_batch = spark.conf.get(FILES_PER_BATCH, "1000")
+    return spark.readStream.load(path, fmt, schema, maxFilesPerTrigger=files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,9 @@ A table has one writer at a time and any number of readers.
 """
 
 import json
+import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
@@ -26,7 +28,10 @@ from depthline.functions.times import EPOCH, HOUR, bucket_number
 from depthline.plans.merging import upsert_rows
 from depthline.sources.files import OwnedFiles
 
+_log = logging.getLogger(__name__)
+
 READER_GRACE = timedelta(minutes=10)
+MAX_WRITES_PER_PERIOD = 100
 
 Period = int | None
 
@@ -126,20 +131,23 @@ class Table:
         return datetime.fromisoformat(text) if text else None
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Added:
-        """Add rows, without a shuffle. A repeated load adds nothing and reports its first result."""
-        return self._append(self._current(), rows, load)
+        """Add rows without a shuffle. A repeated load adds nothing and reports its first result."""
+        return self._append(lambda _: rows, load)
 
     def append_new(self, rows: DataFrame, load: Load | None = None) -> Added:
         """Add one row for each key that is not stored yet. Rows with one key must be copies.
 
         Copies share their time, so only the keys in the same partitions are read.
         """
-        version, key = self._current(), list(self.layout.key)
-        unique = rows.dropDuplicates(key)
-        if version.folders:
+        key = list(self.layout.key)
+
+        def unseen(version: _Version) -> DataFrame:
+            if not version.folders:
+                return rows.dropDuplicates(key)
             stored = self._scan(version.folders_in(self._periods_of(rows)))
-            unique = unique.join(stored.select(key), key, "left_anti")
-        return self._append(version, unique, load)
+            return rows.dropDuplicates(key).join(stored.select(key), key, "left_anti")
+
+        return self._append(unseen, load)
 
     def upsert(
         self,
@@ -229,14 +237,26 @@ class Table:
             return self.spark.range(0).select(*_in_schema(schema, present=()))
         return self.spark.read.schema(schema).parquet(*map(self._files.path_of, folders))
 
-    def _append(self, version: _Version, rows: DataFrame, load: Load | None) -> Added:
+    def _append(self, rows_for: Callable[[_Version], DataFrame], load: Load | None) -> Added:
+        version = self._current()
         if version.has(load):
             _, write = version.last_loads[load.writer]
             folders = [folder for folder in version.folders if folder.startswith(write)]
         else:
-            folders = self._write(version, rows, load)
+            version = self._compacted(version)
+            folders = self._write(version, rows_for(version), load)
         return Added(self._scan(folders), set(map(_period, folders)))
 
+    def _compacted(self, version: _Version) -> _Version:
+        """Merge the files of partitions that many small appends have built, except the newest."""
+        writes = Counter(map(_period, version.folders))
+        writes.pop(max(version.periods - {None}, default=0), None)
+        scattered = [period for period, count in writes.items() if count > MAX_WRITES_PER_PERIOD]
+        if not scattered:
+            return version
+        self.rewrite(scattered, lambda stored: stored)
+        return self._current()
+
     def _write(
         self, base: _Version, rows: DataFrame, load: Load | None, rebalance: bool = False
     ) -> list[str]:
@@ -263,6 +283,7 @@ class Table:
         """Publish the successor of a version. Fails if another writer has done so meanwhile."""
         version = replace(changed, number=changed.number + 1)
         self._files.create_text(version.file, json.dumps(asdict(version)))
+        _log.info("%s is now at version %d", self._files.path, version.number)
         writes = (folder.rpartition("/")[0] for folder in version.folders)
         for name in self._files.made - {version.file, *version.folders, *writes}:
             self._unused_since.setdefault(name, time.monotonic())

@@ -1,5 +1,6 @@
 """The newest ticks of each symbol, published as they change."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -58,19 +59,20 @@ def stream_latest(
 
 def broadcast_ticks(
     ticks: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: Callable[[], DataFrame],
     deliveries: Table,
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append a message to a ``DELIVERIES`` table for each listener of a symbol that changed.
 
-    A message is serialized once per symbol, before it is copied to the listeners.
+    ``subscriptions`` is called for every micro-batch, so that listeners can come and go. A message
+    is serialized once per symbol, before it is copied to them.
     """
     deliveries.create()
 
     def deliver(messages: DataFrame, load: Load) -> None:
-        deliveries.append(open_subscriptions(subscriptions).join(messages, "symbol"), load)
+        deliveries.append(open_subscriptions(subscriptions()).join(messages, "symbol"), load)
 
     changes = newest_tick_changes(ticks).select(*_TICK, tick_payload().alias("payload"))
     return start_stateful_stream(changes, deliver, checkpoint, every)

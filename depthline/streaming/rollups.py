@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
 from depthline.functions.metrics import is_late
-from depthline.functions.times import MINUTE, minute_bucket, shifted
+from depthline.functions.times import MINUTE, micros, minute_bucket, shifted
 from depthline.operators.rollups import merge_parts, part_aggregates, rollup_parts, with_measures
 from depthline.operators.ticks import tick_metrics
 from depthline.plans.timeline import TICK_ORDER
@@ -86,7 +86,7 @@ def stream_rollups(
     if lateness is None:
         return start_stream(ticks, partial(fold_into_rollups, rollups), checkpoint, every)
     open_minutes = (
-        ticks.withWatermark("ts", f"{lateness.total_seconds():f} seconds")
+        ticks.withWatermark("ts", f"{micros(lateness)} microseconds")
         .groupBy("symbol", F.window("ts", "1 minute"))
         .agg(*part_aggregates())
         .withColumn("minute_bucket", F.col("window.start"))

@@ -27,14 +27,12 @@ def start_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Load(query_id or checkpoint, number))
 
-    trigger = {"processingTime": f"{micros(every)} microseconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{micros(every)} microseconds")
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def start_stateful_stream(

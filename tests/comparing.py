@@ -57,7 +57,7 @@ def _agree(got, wanted) -> bool:
 
 
 def _in_order(values) -> list:
-    return [(value is not None, repr(value) if isinstance(value, list) else value) for value in values]
+    return [(x is not None, repr(x) if isinstance(x, list) else x) for x in values]
 
 
 def _doubles_last(row: dict) -> tuple:

@@ -25,9 +25,8 @@ def histories(ticks: list[dict]) -> dict[str, list[dict]]:
 
 def is_finite_side(levels: list) -> bool:
     """Whether every level has two finite numbers."""
-    return all(
-        level and all(x is not None and math.isfinite(x) for x in level.values()) for level in levels
-    )
+    numbers = (number for level in levels for number in (level.values() if level else [None]))
+    return all(number is not None and math.isfinite(number) for number in numbers)
 
 
 def message_of(tick: dict) -> dict:

@@ -166,7 +166,8 @@ def _ticks(dice: random.Random) -> list[dict]:
                 **sides,
             )
         )
-    return ticks + [tick(9000, None, "UNTIMED"), tick(9001, 7, "ONCE"), tick(9002, -9000, "ETH/USD")]
+    frozen = [tick(8000 + number, -9000 + 25 * number, "ETH/USD") for number in range(6)]
+    return [*ticks, *frozen, tick(9000, None, "UNTIMED"), tick(9001, 7, "ONCE")]
 
 
 def _rollups(dice: random.Random) -> list[dict]:
@@ -199,7 +200,8 @@ def _snapshots(dice: random.Random) -> list[dict]:
             for best, step in ((100, -0.01), (dice.choice([99.99, 100, 100.01, 100.04]), 0.01))
         )
         symbol = _symbol(dice, None, "", "𝔹" * 20, "X" * 21)
-        rows.append(snapshot(seq, None if delay is None else received - delay, symbol, bids, asks, received))
+        sent = None if delay is None else received - delay
+        rows.append(snapshot(seq, sent, symbol, bids, asks, received))
     return [*rows, snapshot(400, 1900, "BTC/USD")]
 
 

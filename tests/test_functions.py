@@ -57,7 +57,8 @@ def test_buckets_round_down_before_the_epoch_too(spark):
         times.EPOCH - timedelta(minutes=1),
         at(60),
     ]
-    assert applied(spark, lambda ts: times.bucket_number(ts, times.HOUR), "timestamp", [instant]) == [-1]
+    hours = applied(spark, lambda ts: times.bucket_number(ts, times.HOUR), "timestamp", [instant])
+    assert hours == [-1]
     assert times.ceil_instant(at(1), times.MINUTE) == times.ceil_instant(at(60), times.MINUTE)
 
 
@@ -103,8 +104,8 @@ def test_a_very_long_side_is_decoded_whole(spark):
 def test_encoded_sides_decode_to_the_same_doubles(spark):
     sides = [side([(0.1 + 0.2, 1e-300), (1e22, -5e-324), (-0.0, 123456789.123456789)]), [], None]
 
-    def round_trip(levels_):
-        return json_text.decode_side(json_text.encode_side(levels_))
+    def round_trip(original):
+        return json_text.decode_side(json_text.encode_side(original))
 
     assert applied(spark, round_trip, LEVELS, sides) == sides
 
@@ -112,7 +113,7 @@ def test_encoded_sides_decode_to_the_same_doubles(spark):
 def test_first_pair_reads_any_spelling(spark):
     texts = ["[[1.5,2]]", "\n[ [ 15e-1 ,\t2.0\r] , [3, 4]]"]
     expected = {"price": Decimal("1.5"), "size": Decimal(2)}
-    pairs = applied(spark, lambda text: json_text.first_pair(text, "decimal(28,8)"), "string", texts)
+    pairs = applied(spark, lambda x: json_text.first_pair(x, "decimal(28,8)"), "string", texts)
     assert pairs == [expected, expected]
 
 

@@ -42,7 +42,8 @@ def test_a_load_keeps_levels_quarantines_whole_books_and_happens_once(store, tmp
         ingest.ingest_snapshots(store, source)
     ingest.ingest_snapshots(store, source)
     ingest.ingest_snapshots(store, source)
-    assert values_of(decode_levels(store.ticks.read()), "tick_id", "bids") == [(1, side(deep[:10]))] * 2
+    ticks = decode_levels(store.ticks.read())
+    assert values_of(ticks, "tick_id", "bids") == [(1, side(deep[:10]))] * 2
     assert values_of(store.quarantine.read(), "source_id", "bids", "reason") == [
         (2, side(deep), "bad_level")
     ]
@@ -63,7 +64,9 @@ def test_every_message_ends_up_as_a_tick_or_in_quarantine(store, odd_dir, odd_ta
 def test_a_refresh_replaces_measures_but_keeps_the_rollups_id(spark, store):
     ticks = [tick(1, 59, mid=1), tick(2, 60, mid=2), tick(3, 500, mid=3)]
     rollups = [rollup(minute, rollup_id=10 + minute) for minute in range(3)]
-    store.import_history(frame(spark, "stored_ticks", ticks), frame(spark, "stored_rollups", rollups))
+    store.import_history(
+        frame(spark, "stored_ticks", ticks), frame(spark, "stored_rollups", rollups)
+    )
     for _ in range(2):
         upkeep.refresh_rollups(store, as_of=at(150))
         assert values_of(store.rollups.read(), "minute_bucket", "rollup_id", "avg_micro_price") == [
@@ -89,12 +92,15 @@ def test_the_archive_outlives_purges_and_follows_the_open_hour(spark, tmp_path):
         hours = archive_hourly_rollups(rollups, str(tmp_path)).read()
         return values_of(hours, "hour_start", "minute_count")
 
-    assert archived(range(130)) == archived(range(130)) == [(at(0), 60), (at(3600), 60), (at(7200), 10)]
+    for _ in range(2):
+        assert archived(range(130)) == [(at(0), 60), (at(3600), 60), (at(7200), 10)]
     assert archived(range(90, 140)) == [(at(0), 60), (at(3600), 60), (at(7200), 20)]
 
 
 @pytest.mark.parametrize("write", [3, 5], ids=["before its rollups", "before its checkpoint"])
-def test_the_tracker_survives_a_crash(spark, loaded_store, odd_dir, odd_tables, tmp_path, configure, write):
+def test_the_tracker_survives_a_crash(
+    spark, loaded_store, odd_dir, odd_tables, tmp_path, configure, write
+):
     configure(FILES_PER_BATCH, 1)
     for part in range(2):
         write_tables(tmp_path, book_snapshots=odd_tables["book_snapshots"][part::2])

@@ -35,12 +35,12 @@ def log_loss(probability, outcomes: pd.Series) -> float:
 
 
 def labelled_ticks(data_dir: str) -> pd.DataFrame:
-    rows = []
-    for history in histories(rows_of(run_sql(f"FROM {sql_parts.UNCROSSED_TICKS}", data_dir))).values():
+    ticks, rows = rows_of(run_sql(f"FROM {sql_parts.UNCROSSED_TICKS}", data_dir)), []
+    for history in histories(ticks).values():
         for place, row in enumerate(history):
-            moved = next((x for x in history[place:] if x["mid_price"] != row["mid_price"]), None)
-            if moved:
-                rows.append(row | {"up": moved["mid_price"] > row["mid_price"], "known_at": moved["ts"]})
+            mid = row["mid_price"]
+            if moved := next((x for x in history[place:] if x["mid_price"] != mid), None):
+                rows.append(row | {"up": moved["mid_price"] > mid, "known_at": moved["ts"]})
     return pd.DataFrame(rows)
 
 
@@ -53,10 +53,12 @@ def test_the_classifier_beats_the_base_rate_on_later_ticks(spark, recorded_dir,
     assert (up == held_out["went_up"]).all()
     assert probability.between(0, 1, inclusive="neither").all()
     assert area_under_roc(probability, up) > area_under_roc(held_out["imbalance"], up) - 0.02
-    assert log_loss(probability, up) < log_loss(truth[truth["known_at"] < MIDNIGHT]["up"].mean(), up)
+    base_rate = truth[truth["known_at"] < MIDNIGHT]["up"].mean()
+    assert log_loss(probability, up) < log_loss(base_rate, up)
 
     saved = LinearModel.load(spark, str(tmp_path))
-    assert_same_rows(score_next_move(DataFolder(spark, recorded_dir).ticks, saved, MIDNIGHT), scored)
+    ticks = DataFolder(spark, recorded_dir).ticks
+    assert_same_rows(score_next_move(ticks, saved, MIDNIGHT), scored)
 
 
 def test_outcomes_after_the_cutoff_teach_the_classifier_nothing(spark):
@@ -75,13 +77,15 @@ def test_a_classifier_that_saw_only_rises_is_still_not_certain(spark, tmp_path):
 def test_the_volatility_forecast_beats_the_previous_value(spark, recorded_dir):
     forecasts = estimates.volatility_forecast(spark, recorded_dir)
     statement = f"""
-        SELECT symbol, minute_bucket, 10000 * price_volatility::DOUBLE / avg_micro_price AS actual_bps,
+        SELECT symbol, minute_bucket,
+            10000 * price_volatility::DOUBLE / avg_micro_price AS actual_bps,
             lag(actual_bps) OVER {sql_parts.IN_MINUTE_ORDER} AS previous_bps
         FROM stored_rollups WHERE avg_micro_price > 0
         QUALIFY previous_bps IS NOT NULL AND minute_bucket >= '{ROLLUP_TRAINING_END}'"""
     assert_same_rows(forecasts.drop("forecast_bps"), run_sql(statement, recorded_dir))
     found = as_pandas(forecasts)
-    errors = found[["forecast_bps", "previous_bps"]].sub(found["actual_bps"], axis=0).pow(2).mean() ** 0.5
+    misses = found[["forecast_bps", "previous_bps"]].sub(found["actual_bps"], axis=0)
+    errors = np.sqrt((misses**2).mean())
     assert (found["forecast_bps"] >= 0).all()
     assert errors["forecast_bps"] <= 0.9 * errors["previous_bps"]
 
@@ -94,7 +98,8 @@ def test_a_forecast_ignores_its_own_and_later_minutes(spark, odd_dir):
         return early.where(F.col("minute_bucket") <= F.lit(MIDNIGHT)).drop("actual_bps")
 
     rollups = DataFolder(spark, odd_dir).rollups
-    shaken = F.when(F.col("minute_bucket") >= F.lit(MIDNIGHT), 50).otherwise(F.col("price_volatility"))
+    is_later = F.col("minute_bucket") >= F.lit(MIDNIGHT)
+    shaken = F.when(is_later, 50).otherwise(F.col("price_volatility"))
     assert_same_rows(forecasts(rollups.withColumn("price_volatility", shaken)), forecasts(rollups))
 
 
@@ -160,29 +165,31 @@ def test_families_follow_chains_across_tiles_and_days(spark, tmp_path, monkeypat
 def test_planted_anomalies_stand_out_by_their_own_symbols_norms(spark):
     dice = random.Random(9)
 
-    def book(number: int, symbol: str, scale: float, **changes) -> dict:
-        sides = {
-            name: str([[100 + level, scale * dice.uniform(1, 3)] for level in range(10)])
-            for name in ("bids", "asks")
-        }
-        return tick(number, number, symbol, **({"spread": dice.choice([0.02, 0.04])} | sides | changes))
+    def book(number: int, symbol: str, scale: float, spread=None, wall=0.0, **changes) -> dict:
+        quoted = tick(number, number, symbol, spread=spread or dice.choice([0.02, 0.04]))
+        for name in ("bid", "ask"):
+            sizes = [scale * dice.uniform(1, 3) for _ in range(9)] + [wall]
+            quoted[f"{name}s"] = str([[float(quoted[f"best_{name}"]), size] for size in sizes])
+        return quoted | changes
 
     usual = [book(number, *(("SMALL", 1), ("LARGE", 5000))[number % 2]) for number in range(600)]
     planted = [
-        book(1001, "SMALL", 1, asks="[[101, 2], [102, 5000], [103, 20]]"),
+        book(1001, "SMALL", 1, wall=5000),
         book(1002, "LARGE", 1),
         book(1003, "SMALL", 1, spread=3),
         book(1004, "LARGE", 5000, spread=-0.02),
         book(1005, "SMALL", 1, bids=None),
+        book(1006, "SMALL", 1, best_ask=101),
     ]
     scores = book_anomaly_scores(frame(spark, "stored_ticks", usual + planted))
-    assert scores.count() == 605
+    assert scores.count() == 606
     assert values_of(scores.dropna(subset="anomaly"), "tick_id", "anomaly") == [
         (1001, "wall"),
         (1002, "drain"),
         (1003, "quote"),
         (1004, "quote"),
         (1005, "drain"),
+        (1006, "quote"),
     ]
 
 

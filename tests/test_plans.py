@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,8 @@ from depthline.plans.ranking import exact_median
 from depthline.plans.running import as_of, highest, lowest, total, with_running
 from depthline.plans.runs import collapse_runs
 from depthline.plans.timeline import (
-    SLICE_SECONDS,
+    ROWS_PER_SLICE,
+    SLICE,
     Timeline,
     so_far,
     with_next_change,
@@ -31,10 +33,10 @@ def whole_key():
     return Window.partitionBy("key").orderBy("ts", "id")
 
 
-@pytest.fixture(params=[1, 7, 86_400], ids=lambda seconds: f"{seconds}s")
+@pytest.fixture(params=[1, 20, 1000], ids=lambda rows: f"{rows} rows per slice")
 def events(request, spark, configure):
-    """Rows with ties, long pauses and long constant stretches, at several slice widths."""
-    configure(SLICE_SECONDS, request.param)
+    """Rows with ties, long pauses and long constant stretches, cut more or less finely."""
+    configure(ROWS_PER_SLICE, request.param)
     dice = random.Random(3)
     rows = []
     for number in dice.sample(range(1000), 400):
@@ -78,7 +80,7 @@ def test_running_aggregates(events):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_as_of_look_ups(spark, events, inclusive):
-    asked = [(key, at(second)) for key in ("a", "once", "none") for second in (-99, 0, 5, 900, 9999)]
+    asked = list(product(["a", "none", "once"], map(at, [-99, 0, 5, 900, 9999])))
     probes = spark.createDataFrame(asked, "key string, ts timestamp")
     known = in_order(events)
 
@@ -86,7 +88,7 @@ def test_as_of_look_ups(spark, events, inclusive):
         return sum(row["ts"] <= ts if inclusive else row["ts"] < ts for row in known[key])
 
     found = as_of(probes, events, ORDER, inclusive, seen=total(F.lit(1)))
-    assert values_of(found, "key", "ts", "seen") == sorted((*probe, seen(*probe)) for probe in asked)
+    assert values_of(found, "key", "ts", "seen") == [(*probe, seen(*probe)) for probe in asked]
 
 
 def test_runs(events):
@@ -113,10 +115,13 @@ def test_join_during(spark, events):
     assert_same_rows(join_during(events, periods, ORDER, "opened", "closed"), expected)
 
 
-def test_slices_must_have_a_width(spark, configure):
-    configure(SLICE_SECONDS, 0)
-    with pytest.raises(ValueError, match="at least 1"):
-        ORDER.sliced(spark.range(1).withColumn("ts", F.now()))
+def test_a_burst_is_cut_finer_than_its_minute(spark, configure):
+    configure(ROWS_PER_SLICE, 100)
+    key = F.when(F.col("id") % 100 == 0, "quiet").otherwise("busy")
+    burst = spark.range(3000).withColumns({"key": key, "ts": F.timestamp_millis("id")})
+    sizes = grouped(rows_of(ORDER.sliced(burst).groupBy("key", SLICE).count()), "key")
+    assert values_of(sizes["quiet"], "count") == [30]
+    assert max(values_of(sizes["busy"], "count")) <= 101
 
 
 def test_exact_median(spark):
@@ -137,7 +142,7 @@ def test_exact_median(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(100, 160), 60)
-    edges = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(20, 40)), (7, 7), (1, 2), (2, 1)]
+    edges = [*zip(chain, chain[1:]), *product([50], range(20, 40)), (7, 7), (1, 2), (2, 1)]
     roots = connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b")
     assert dict(values_of(roots, "node", "root")) == {
         **dict.fromkeys(range(101, 160), 100),

@@ -96,13 +96,17 @@ def test_events_do_not_depend_on_the_chunks(spark, chunk_ticks):
     for number in range(3000):
         cents += dice.choice([-2, -1, 0, 0, 1, 2]) if number < 2500 else 1
         ticks.append(tick(number, number // 30, mid=cents / 100))
-    ticks += [tick(-1, 0, "B", mid=100), tick(-2, 1, "B", mid=100.09999999), tick(-3, 2, "B", mid=99.9)]
+    ticks += [tick(-n, n, "B", mid) for n, mid in enumerate([100, 100.09999999, 99.9], start=1)]
     found = price_move_events(frame(spark, "stored_ticks", ticks), chunk_ticks=chunk_ticks)
     assert_same_rows(found, looped_events(ticks))
 
 
 def test_bands_that_never_see_a_move_adjust_by_nothing(spark):
     path = [(100, -1), (100, -1), (103, 0.1), (103, 0.3), (103, 0.1), (103, 0.3)]
-    ticks = [tick(number, number, mid=mid, imbalance=lean) for number, (mid, lean) in enumerate(path)]
+    ticks = [tick(n, n, mid=mid, imbalance=lean) for n, (mid, lean) in enumerate(path)]
     found = fair_price_adjustment(frame(spark, "stored_ticks", ticks))
-    assert values_of(found, "band", "step_count", "adjustment") == [(-5, 2, 3), (0, 2, 0), (1, 1, 0)]
+    assert values_of(found, "band", "step_count", "adjustment") == [
+        (-5, 2, 3),
+        (0, 2, 0),
+        (1, 1, 0),
+    ]

@@ -83,7 +83,8 @@ def test_merged_imbalance_summaries(spark, tick_dir):
 def test_distinct_prices(spark, tick_dir):
     statement = f"""
         SELECT symbol, hour_start, count(*) AS level_count, count(DISTINCT price) AS prices
-        FROM (SELECT symbol, date_trunc('hour', ts) AS hour_start, unnest(bids || asks).price AS price
+        FROM (SELECT symbol, date_trunc('hour', ts) AS hour_start,
+                  unnest(bids || asks).price AS price
               FROM {sql_parts.DEPTH_TICKS} WHERE ts IS NOT NULL)
         GROUP BY symbol, ROLLUP (hour_start)"""
     counted = grouped(rows_of(run_sql(statement, tick_dir)), "symbol", "hour_start")
@@ -98,11 +99,13 @@ def test_distinct_prices(spark, tick_dir):
 def test_frequent_quotes(spark, data_dir):
     ticks = rows_of(run_sql("FROM stored_ticks", data_dir))
     totals = Counter(row["symbol"] for row in ticks)
-    quotes = Counter((row["symbol"], side, row[f"best_{side}"]) for row in ticks for side in ("bid", "ask"))
+    quotes = Counter(
+        (row["symbol"], side, row[f"best_{side}"]) for row in ticks for side in ("bid", "ask")
+    )
     expected = {
         (*quote, totals[quote[0]], count)
         for quote, count in quotes.items()
         if 100 * count >= totals[quote[0]]
     }
-    found = [tuple(row.values()) for row in rows_of(estimates.approx_frequent_quotes(spark, data_dir))]
-    assert sorted(found) == sorted(expected)
+    found = rows_of(estimates.approx_frequent_quotes(spark, data_dir))
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)

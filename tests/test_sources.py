@@ -15,18 +15,20 @@ from tests.comparing import assert_same_rows, rows_of, values_of
 
 def test_messages_are_read_from_json_lines(spark, tmp_path):
     book = {"timestamp": "2024-03-05T02:00:01+02:00", "bids": [[1, 2, 9]], "asks": [[3.5, 4]]}
-    # The second payload is cut off on purpose.
+    # The second payload and the last line are cut off on purpose.
     lines = [
         {"message_id": number, "symbol": "A", "received_at": at(9).isoformat(), "payload": payload}
         for number, payload in enumerate([json.dumps(book), json.dumps(book)[:-9], "{}"])
     ]
-    (tmp_path / "feed.json").write_text("\n".join(map(json.dumps, lines)))
+    (tmp_path / "feed.json").write_text("\n".join([*map(json.dumps, lines), '{"message_']))
     books = read_message_books(spark, str(tmp_path), "json")
     assert values_of(books, "source_id", "ts", "bids", "asks", "malformed") == [
+        (None, None, None, None, True),
         (0, at(1), side([(1, 2)]), side([(3.5, 4)]), False),
         (1, None, None, None, True),
         (2, None, None, None, False),
     ]
+    assert '{"message_' in values_of(books, "payload")
 
 
 def test_single_symbol_feeds_are_tagged_when_merged(spark, tmp_path):

@@ -3,10 +3,10 @@
 import json
 import random
 from collections import Counter
-from datetime import timedelta
 
 import pytest
 
+from depthline.functions.times import MINUTE
 from depthline.queries import statement_of, streams
 from depthline.sources.landed import FILES_PER_BATCH, DataFolder
 from depthline.sources.table import Table
@@ -21,7 +21,8 @@ STREAMED = ("stored_ticks", "book_snapshots", "socket_events")
 
 def deliveries(tables: dict[str, list[dict]], count: int) -> list[dict[str, list[dict]]]:
     """The streamed tables dealt out at random, so that most rows come late."""
-    shuffled = {name: random.Random(name).sample(tables[name], len(tables[name])) for name in STREAMED}
+    dice = random.Random(11)
+    shuffled = {name: dice.sample(tables[name], len(tables[name])) for name in STREAMED}
     return [{name: rows[part::count] for name, rows in shuffled.items()} for part in range(count)]
 
 
@@ -111,7 +112,7 @@ def test_with_a_lateness_closed_minutes_are_left_to_a_backfill(spark, tmp_path,
         data_dir = write_tables(tmp_path / "data", stored_ticks=[tick(0, s) for s in seconds])
         ticks = DataFolder(spark, data_dir).stream("stored_ticks")
         checkpoint = str(tmp_path / "checkpoint")
-        rollups.stream_rollups(ticks, minutes, checkpoint, lateness=timedelta(minutes=1)).awaitTermination()
+        rollups.stream_rollups(ticks, minutes, checkpoint, lateness=MINUTE).awaitTermination()
     assert values_of(minutes.read(), "minute_bucket", "tick_count") == [
         (at(0), 2),
         (at(60), 1),

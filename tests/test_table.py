@@ -56,6 +56,16 @@ def test_new_keys_are_appended_once(table, rows):
     assert values_of(table.read(), "id") == [0, 1, 2, 9000]
 
 
+def test_small_appends_are_merged_once_their_partition_is_past(table, rows, monkeypatch):
+    monkeypatch.setattr("depthline.sources.table.MAX_WRITES_PER_PERIOD", 2)
+    for second in (1, 2, 3, 4, 4000):
+        table.append(rows(second))
+    assert len(table.read().inputFiles()) == 5
+    table.append(rows(4001))
+    assert len(table.read().inputFiles()) == 3
+    assert values_of(table.read(), "id") == [1, 2, 3, 4, 4000, 4001]
+
+
 def test_an_upsert_keeps_other_rows_columns_and_partitions(table, rows):
     table.append(rows(1, 2, 4000))
     untouched = table.read(since=at(3600)).inputFiles()
