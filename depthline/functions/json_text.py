@@ -6,9 +6,13 @@ that sends such text is broken, so the text is checked before it is parsed.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from depthline.functions import ColumnOrName, as_column
 from depthline.functions.levels import level
+from depthline.schemas import LONG, record
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON white space and numbers. All repeats are possessive: matching never backtracks, and needs
 # no stack however long a side is.
@@ -33,16 +37,30 @@ def _matches(text: ColumnOrName, *patterns: str) -> Column:
     return as_column(text).rlike(rf"\A{_SPACE}(?:{'|'.join(patterns)}){_SPACE}\z")
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Text that is exactly one JSON value, as a variant; null for anything else."""
-    # The text is parsed as the first item of an array whose second item is its own hash. The hash
-    # comes back only if nothing trails the value.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), as_column(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    intact = F.try_variant_get(sealed, "$[1]", "long") == seal
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+def _sealed(text: ColumnOrName) -> Column:
+    """Text as the first item of a JSON array whose second item holds the text's hash.
+
+    Parsing finds that hash in second place only if the text is one value with nothing after it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), as_column(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
+
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether text is exactly one JSON value. Never null."""
+    seal = F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "long")
+    return seal.eqNullSafe(F.xxhash64(text))
+
+
+def parse_object(text: ColumnOrName, schema: StructType) -> Column:
+    """The declared members of text that is exactly one JSON object; null for any other text."""
+    items = F.from_json(_sealed(text), ArrayType(record(*schema, _seal=LONG)), _STANDARD_JSON)
+
+    def if_intact(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_seal"] == F.xxhash64(text), F.get(parsed, 0))
+
+    # As a lambda's argument, the text is parsed once although the result is used twice.
+    return F.transform(F.array(items), if_intact)[0]
 
 
 def has_pairs(text: ColumnOrName) -> Column:

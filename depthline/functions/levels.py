@@ -124,7 +124,7 @@ def merge_equal_prices(side: ColumnOrName, number_type: str = "double") -> Colum
         return F.aggregate(
             F.filter(side, lambda entry: entry["price"] == price),
             zero,
-            lambda total, entry: (total + entry["size"]).cast(number_type),
+            lambda total, entry: (total + entry["size"]).try_cast(number_type),
         )
 
     merged = F.transform(prices, lambda price: level(price, size_at(price)))

@@ -120,7 +120,7 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
             F.when(new["price"] == old["price"], new["size"] - old["size"])
             .when(improved, new["size"])
             .otherwise(-old["size"])
-        ).cast(AMOUNT)
+        ).try_cast(AMOUNT)
 
     mid_change = F.col("mid_price") - F.col("previous.mid_price")
     return (
@@ -131,8 +131,8 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
             F.count("*").alias("pair_count"),
             flow("bid").alias("bid_flow"),
             flow("ask").alias("ask_flow"),
-            (flow("bid") - flow("ask")).cast(AMOUNT).alias("net_flow"),
-            F.sum(mid_change).cast(AMOUNT).alias("mid_change"),
+            (flow("bid") - flow("ask")).try_cast(AMOUNT).alias("net_flow"),
+            F.sum(mid_change).try_cast(AMOUNT).alias("mid_change"),
         )
     )
 

@@ -10,21 +10,34 @@ from depthline.functions.times import MINUTE, floor_instant
 
 TICK_RETENTION = timedelta(hours=1)
 ROLLUP_RETENTION = timedelta(hours=24)
+MAX_LISTED_SYMBOLS = 200
 
 Symbols = str | Collection[str] | DataFrame | None
 
 
+def listed_if_few(symbols: Symbols) -> Symbols:
+    """Turn a table of few symbols into a list, with which a scan can skip row groups."""
+    if not isinstance(symbols, DataFrame):
+        return symbols
+    distinct = symbols.select("symbol").distinct()
+    first = [row["symbol"] for row in distinct.take(MAX_LISTED_SYMBOLS + 1)]
+    return first if len(first) <= MAX_LISTED_SYMBOLS else distinct
+
+
 def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The rows of one symbol, of several, of those in a table, or of all for ``None``.
 
     Symbols match exactly, case and spaces included.
     """
-    if symbols is None:
-        return rows
-    if isinstance(symbols, DataFrame):
-        wanted = symbols.select("symbol").distinct()
-        return rows.join(wanted, "symbol", "left_semi").select(rows.columns)
-    return rows.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else [*symbols]))
+    match listed_if_few(symbols):
+        case None:
+            return rows
+        case str(symbol):
+            return rows.where(F.col("symbol") == symbol)
+        case DataFrame() as table:
+            return rows.join(table, "symbol", "left_semi").select(rows.columns)
+        case listed:
+            return rows.where(F.col("symbol").isin(list(listed)))
 
 
 def lookback_start(as_of: datetime, lookback: timedelta) -> datetime:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depthline.functions.levels import SIDES
 from depthline.functions.metrics import MAX_HEALTHY_LATENCY_MS, health_status, latency_ms
 from depthline.functions.times import floor_time
-from depthline.operators.filters import Symbols, filter_symbols
+from depthline.operators.filters import Symbols, filter_symbols, listed_if_few
 from depthline.plans.ranking import newest_rows
 from depthline.plans.timeline import TICK_ORDER
 from depthline.schemas import METRICS
@@ -44,6 +44,7 @@ def tick_envelope(
 
 def latest_per_symbol(ticks: DataFrame, symbols: Symbols = None) -> DataFrame:
     """The whole newest tick of each symbol."""
+    symbols = listed_if_few(symbols)
     if isinstance(symbols, DataFrame):
         # Joining afterwards matches one row per symbol instead of shuffling every tick.
         return filter_symbols(latest_per_symbol(ticks), symbols)

@@ -22,15 +22,14 @@ def minute_changes(rollups: DataFrame) -> DataFrame:
     # Whole numbers divide with one rounding, so equal changes come out as equal doubles.
     now, before = price_units("avg_micro_price"), price_units("before.avg_micro_price")
     earlier = F.lag(F.struct("minute_bucket", "avg_micro_price", "avg_imbalance"))
-    change = F.try_divide(now - before, before)
     return (
         rollups.where(F.col("avg_micro_price") > 0)
         .withColumn("before", earlier.over(along_minutes()))
         .where(F.col("before.minute_bucket") == shifted("minute_bucket", -MINUTE))
         .select(
             *ROLLUP_KEY,
-            change.alias("price_change"),
-            F.log1p(change).alias("log_return"),
+            F.try_divide(now - before, before).alias("price_change"),
+            F.log(F.try_divide(now, before)).alias("log_return"),
             F.col("before.avg_imbalance").alias("imbalance_before"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.display import dollar_text, fixed_text, imbalance_text
-from depthline.functions.json_text import has_pairs, parse_document
+from depthline.functions.json_text import has_pairs, is_json
 from depthline.functions.levels import SIDES
 from depthline.functions.metrics import health_status, latency_ms, pressure_side
 from depthline.functions.times import iso_text, time_of_day_text
@@ -73,8 +73,7 @@ def tick_payload() -> Column:
     """The JSON message for a tick: its time, its metrics as numbers and its sides as stored."""
 
     def embedded(side: str) -> Column:
-        is_json = has_pairs(side) | parse_document(side).isNotNull()
-        return F.when(is_json, F.col(side)).otherwise("null")
+        return F.when(has_pairs(side) | is_json(side), F.col(side)).otherwise("null")
 
     members = {
         "timestamp": F.concat(F.lit('"'), iso_text("ts"), F.lit('"')),

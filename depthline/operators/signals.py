@@ -130,7 +130,7 @@ def smoothed_tick_signals(ticks: DataFrame, weight: float = 0.1) -> DataFrame:
 def realized_volatility(ticks: DataFrame, width: timedelta = 5 * MINUTE) -> DataFrame:
     """The root of the summed squares of tick-to-tick log returns, per symbol and bucket."""
     before = F.col("previous.mid_price")
-    log_return = F.log1p((F.col("mid_price") - before).cast("double") / before.cast("double"))
+    log_return = F.log(F.col("mid_price").cast("double") / before.cast("double"))
     prices = priced_ticks(ticks).select("symbol", *TICK_ORDER.order, "mid_price")
     return (
         with_previous(prices, TICK_ORDER, "mid_price")

@@ -38,8 +38,8 @@ class Timeline:
         return (self.time, *self.ties)
 
     def timed(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a place in the order."""
-        return rows.where(F.col(self.time).isNotNull())
+        """The rows that have a place in a history: those with a key and a time."""
+        return rows.where(F.col(self.key).isNotNull() & F.col(self.time).isNotNull())
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The timed rows, each with the microsecond at which its slice begins.

@@ -50,6 +50,13 @@ def finite(side: str) -> str:
     return f"coalesce(len({good}) = len({side}), false)"
 
 
+def standard_json(text: str) -> str:
+    """Text as JSON, or null. DuckDB alone would also take NaN, Infinity and trailing commas."""
+    outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '""', 'g')"""
+    lenient = rf"regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]')"
+    return f"TRY_CAST(if({lenient}, NULL, {text}) AS JSON)"
+
+
 def json_levels(text: str, numbers: str = "= 2") -> str:
     """JSON text as a list of levels; null unless each level is an array of so many numbers."""
     value = f"TRY_CAST({text} AS JSON)"
@@ -149,7 +156,7 @@ MESSAGE_BOOKS = f"""(
     SELECT message_id, symbol, received_at, {instant("(document ->> 'timestamp')")} AS ts,
         {json_levels("(document -> 'bids')", ">= 2")} AS bids,
         {json_levels("(document -> 'asks')", ">= 2")} AS asks
-    FROM (SELECT *, TRY_CAST(payload AS JSON) AS document FROM feed_messages)
+    FROM (SELECT *, {standard_json("payload")} AS document FROM feed_messages)
     WHERE json_type(document) = 'OBJECT'
         AND (bids IS NOT NULL OR coalesce(json_type(document, '$.bids'), 'NULL') = 'NULL')
         AND (asks IS NOT NULL OR coalesce(json_type(document, '$.asks'), 'NULL') = 'NULL'))"""

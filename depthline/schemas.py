@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 
@@ -49,6 +50,9 @@ SNAPSHOTS = record(seq=LONG, ts=TIME, symbol=TEXT, bids=SIDE, asks=SIDE, receive
 
 MESSAGES = record(message_id=LONG, symbol=TEXT, received_at=TIME, payload=TEXT)
 
+# The sides stay variants until they are checked, because that keeps quoted numbers quoted.
+PAYLOAD = record(timestamp=TEXT, bids=VariantType(), asks=VariantType())
+
 TICKS = record(
     tick_id=LONG,
     ts=TIME,

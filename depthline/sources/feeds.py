@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline import schemas
-from depthline.functions.json_text import decode_feed_side, parse_document
+from depthline.functions.json_text import decode_feed_side, parse_object
 from depthline.functions.levels import SIDES
 from depthline.functions.times import parse_iso
 from depthline.plans.shaping import computed_once
@@ -62,20 +62,16 @@ def books_from_messages(messages: DataFrame) -> DataFrame:
     of arrays of at least two numbers. The symbol is that of the feed, never the payload's.
     """
 
-    def member(name: str, kind: str) -> Column:
-        return F.try_variant_get("_document", f"$.{name}", kind)
-
     def is_readable(side: str) -> Column:
-        value = member(side, "variant")
-        return F.col(side).isNotNull() | value.isNull() | F.is_variant_null(value)
+        sent = F.col("_sent")[side]
+        return F.col(side).isNotNull() | sent.isNull() | F.is_variant_null(sent)
 
-    parsed = computed_once(messages, _document=parse_document("payload"))
     decoded = computed_once(
-        parsed,
-        ts=parse_iso(member("timestamp", "string")),
-        **{side: decode_feed_side(F.to_json(member(side, "variant"))) for side in SIDES},
+        computed_once(messages, _sent=parse_object("payload", schemas.PAYLOAD)),
+        ts=parse_iso("_sent.timestamp"),
+        **{side: decode_feed_side(F.to_json(f"_sent.{side}")) for side in SIDES},
     )
-    is_object = F.col("_document").isNotNull() & F.col("payload").rlike(r"\A\s*\{")
+    readable = F.col("_sent").isNotNull() & is_readable("bids") & is_readable("asks")
     return decoded.select(
         F.lit("json").alias("source"),
         F.col("message_id").alias("source_id"),
@@ -84,7 +80,7 @@ def books_from_messages(messages: DataFrame) -> DataFrame:
         "received_at",
         *SIDES,
         "payload",
-        (~(is_object & is_readable("bids") & is_readable("asks"))).alias("malformed"),
+        (~readable).alias("malformed"),
     )
 
 

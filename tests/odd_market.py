@@ -93,6 +93,9 @@ ODD_PAYLOADS = [
     '[{"bids": [[1, 2]], "asks": [[3, 4]]}]',
     '{"bids": [[1, 2, 9]], "asks": [[3e0, 4, 9, 9]], "timestamp": 1709600000}',
     ' {"book": {"bids": 1}, "asks": [ [3, 4] ], "symbol": "X",\n"bids": [[1, 2]]} ',
+    '{"bids": [[1, 2]], "asks": [[3, 4]], "nonce": NaN}',
+    '{"bids": [[1, 2]], "asks": [[3, 4]], "nonce": 1, "nonce": 2, "_seal": "x"}',
+    '{"bids": [[1, 2]], "asks": [[3, 4]], "Bids": 0, "timestamp": {"zone": "Z"}}',
     '{"bids": [[1e12, 2]], "asks": [[3, 4]]}',
 ]
 

@@ -86,14 +86,11 @@ def test_a_feed_is_healthy_up_to_five_seconds_either_way(spark):
     assert applied(spark, status, "timestamp", instants) == ["OK", "OK", "ERR", "ERR", "ERR"]
 
 
-def test_only_a_whole_json_value_is_a_document(spark):
-    def is_document(text):
-        return json_text.parse_document(text).isNotNull()
-
-    assert all(applied(spark, is_document, "string", [" {} ", "[1]", "null", '"x"', "1e3"]))
+def test_only_one_whole_value_is_json(spark):
+    assert all(applied(spark, json_text.is_json, "string", [" {} ", "[1]", "null", '"x"', "1e3"]))
     # Broken on purpose.
     broken = [None, "", "{} x", "[1]]", "1, 2", "[1], 2]", "{'a': 1}", "[NaN]", "[1,]"]
-    assert not any(applied(spark, is_document, "string", broken))
+    assert not any(applied(spark, json_text.is_json, "string", broken))
 
 
 def test_a_very_long_side_is_decoded_whole(spark):

@@ -80,7 +80,9 @@ def test_top_rows_are_cut_before_the_shuffle(large_plan, name):
 
 def test_filters_on_symbol_and_time_reach_the_scan(large_plan):
     assert "EqualTo(symbol,ETH/USD)" in large_plan("latest_ticks", symbol="ETH/USD")
-    assert "GreaterThanOrEqual(ts," in large_plan("watchlist_recent_ticks")
+    watched = large_plan("watchlist_recent_ticks")
+    assert "GreaterThanOrEqual(ts," in watched
+    assert "In(symbol," in watched
 
 
 @pytest.mark.parametrize("name", [*ALONG_TICKS, "route_ticks"])

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from depthline.operators.filters import filter_symbols
+from depthline.operators.filters import MAX_LISTED_SYMBOLS, filter_symbols
 from depthline.operators.history import recent_rollups, rollup_extremes
 from depthline.operators.latest import latest_per_symbol, latest_ticks
 from depthline.operators.presentation import format_report
@@ -40,6 +40,14 @@ def test_unknown_symbols_give_no_rows(spark, ticks):
     assert recent_rollups(frame(spark, "stored_rollups", [rollup(0, "A")]), "a").isEmpty()
 
 
+@pytest.mark.parametrize("strangers", [0, MAX_LISTED_SYMBOLS])
+def test_a_table_of_symbols_selects_alike_whatever_its_size(spark, ticks, strangers):
+    symbols = ["BTC/USD", "BTC/USD", *map(str, range(strangers))]
+    table = frame(spark, "watchlist", [{"symbol": symbol} for symbol in symbols])
+    assert values_of(filter_symbols(ticks, table), "tick_id") == [3, 4, 5, 9]
+    assert values_of(latest_per_symbol(ticks, table), "tick_id") == [4]
+
+
 def test_recent_rollups_count_rows_not_minutes(spark):
     rows = [rollup(-900, imbalance=-0.5), rollup(-500, imbalance=0.5), rollup(3, imbalance=0.7)]
     rollups = frame(spark, "stored_rollups", [*rows, rollup(9, "B")])
