@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _track(options: argparse.Namespace) -> None:
     """Follow a folder of snapshots and keep a store's ticks and rollups current."""
-    run_tracker(options.source, _store(options), every=options.every)
+    run_tracker(options.source, _store(options), every=options.every, fmt=options.format)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -45,7 +45,7 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _purge(options: argparse.Namespace) -> None:
-    """Remove expired rows, and print the data folders that are no longer in use."""
+    """Remove expired rows, and print the paths that are no longer in use."""
     store = _store(options)
     upkeep.purge_store(store, options.as_of)
     for table in store.tables.values():
@@ -67,8 +67,10 @@ def _rollups(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a named query over a data folder, and write its result or show its first rows."""
-    result = catalog()[options.name](build_session(), options.data_dir)
+    """Run a named query on a data folder or store, and write its result or show some rows."""
+    query = catalog()[options.name]
+    clock = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(build_session(), options.data_dir, **clock)
     if options.out:
         export(result, options.out, options.format)
     else:
@@ -97,12 +99,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_ingest, "source", "store")
     load.add_argument("--messages", action="store_true", help="the rows hold raw JSON payloads")
-    load.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
-    backfill = command(_backfill, "store")
+    backfill, purge = command(_backfill, "store"), command(_purge, "store")
     backfill.add_argument("--lookback", type=_seconds, metavar="SECONDS", default="3600")
-    for timed in (backfill, command(_purge, "store")):
-        timed.add_argument("--as-of", type=_instant, default=utc_now(), metavar="ISO_TIME")
 
     latest = command(_latest, "store")
     latest.add_argument("--symbol", default=DEFAULT_SYMBOL)
@@ -118,6 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
 
     command(_list)
+
+    for reading in (track, load):
+        reading.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    for timed in (backfill, purge, query):
+        timed.add_argument("--as-of", type=_instant, default=utc_now(), metavar="ISO_TIME")
     return parser
 
 

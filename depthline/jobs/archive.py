@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depthline.functions.times import DAY
 from depthline.operators.history import hourly_rollups
 from depthline.operators.sketches import imbalance_summaries
 from depthline.plans.merging import upsert_rows
@@ -31,6 +32,7 @@ def _archive(hours: DataFrame, path: str, coverage: str) -> Table:
         )
         return upsert_rows(stored, fuller, _HOUR_KEY)
 
-    table = Table(hours.sparkSession, path, Layout(hours.schema, "hour_start", _HOUR_KEY)).create()
+    layout = Layout(hours.schema, time="hour_start", key=_HOUR_KEY, period=DAY)
+    table = Table(hours.sparkSession, path, layout).create()
     table.upsert(hours, merge=merge)
     return table

@@ -27,7 +27,11 @@ def utc_now() -> datetime:
 
 
 def start_tracker(
-    source: str, store: Store, clock: Clock = utc_now, every: timedelta | None = None
+    source: str,
+    store: Store,
+    clock: Clock = utc_now,
+    every: timedelta | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Set the store up, backfill its last hour, and start following the snapshots in ``source``.
 
@@ -53,7 +57,7 @@ def start_tracker(
             purge_store(store, now)
             purged_at = now
 
-    books = read_books(store.spark, source, streaming=True)
+    books = read_books(store.spark, source, fmt, streaming=True)
     return start_stream(books, track, f"{store.root}/checkpoints/tracker", every)
 
 
@@ -62,6 +66,7 @@ def run_tracker(
     store: Store,
     clock: Clock = utc_now,
     every: timedelta | None = None,
+    fmt: str = "parquet",
     stopped_at: datetime | None = None,
 ) -> None:
     """Track until ``source`` is drained, or with ``every`` until stopped, and purge at the end.
@@ -69,5 +74,5 @@ def run_tracker(
     To replay a recorded period, pass a clock that stands at its start, and its end as
     ``stopped_at``.
     """
-    start_tracker(source, store, clock, every).awaitTermination()
+    start_tracker(source, store, clock, every, fmt).awaitTermination()
     purge_store(store, stopped_at or clock(), grace=timedelta(0))

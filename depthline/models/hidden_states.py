@@ -1,18 +1,22 @@
 """Calm and stressed spells: a two-state hidden Markov model per symbol, fitted by Baum-Welch.
 
-Spark builds the features and spreads the symbols over its tasks. A symbol has at most one row per
-minute, so a year of its history is a few megabytes, however busy it is.
+Spark builds the features and spreads the symbols over its tasks. A history too long for one fit is
+cut into equal stretches of a month or more, which bounds a task's memory and lets what counts as
+calm change over the years.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.models.regimes import minute_features
+from depthline.operators.history import along_minutes
 from depthline.plans.shaping import shuffle_width
 from depthline.schemas import ROLLUP_KEY
 
+MINUTES_PER_FIT = 100_000
+
 _OBSERVED = ["volatility", "spread"]
 _LABELS = (
     "symbol string, minute_bucket timestamp, stress_probability double, "
@@ -26,22 +30,25 @@ _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-3
 
 
-def hidden_market_states(rollups: DataFrame) -> DataFrame:
+def hidden_market_states(rollups: DataFrame, minutes_per_fit: int = MINUTES_PER_FIT) -> DataFrame:
     """Label every rollup ``calm`` or ``stressed``.
 
-    Each row has the probability of stress given the symbol's whole sequence, and the symbol's
+    Each row has the probability of stress given the minutes before and after it, and its fit's
     chances of switching state from one active minute to the next.
     """
     # A volatility of 0 means a minute of one tick, and a spread of 0 a locked or crossed book.
     # Neither says anything about stress, so both count as not observed.
     observed = [F.nullif(F.col(name), F.lit(0.0)).alias(name) for name in _OBSERVED]
     state = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
+    length = F.count("*").over(Window.partitionBy("symbol"))
+    progress = (F.row_number().over(along_minutes()) - 1) / length
     return (
         minute_features(rollups)
         .select(*ROLLUP_KEY, *observed)
         .repartition(shuffle_width(rollups.sparkSession), "symbol")
-        .groupBy("symbol")
-        .applyInPandas(_label_symbol, _LABELS)
+        .withColumn("stretch", F.floor(progress * F.ceil(length / minutes_per_fit)))
+        .groupBy("symbol", "stretch")
+        .applyInPandas(_label_stretch, _LABELS)
         .select(
             *ROLLUP_KEY,
             state.alias("state"),
@@ -52,7 +59,8 @@ def hidden_market_states(rollups: DataFrame) -> DataFrame:
     )
 
 
-def _label_symbol(minutes: pd.DataFrame) -> pd.DataFrame:
+def _label_stretch(minutes: pd.DataFrame) -> pd.DataFrame:
+    """Start from "above the median is stressed", and refit until the labels settle."""
     minutes = minutes.sort_values("minute_bucket")
     centred = minutes[_OBSERVED] - minutes[_OBSERVED].median()
     seen, values = centred.notna().to_numpy(), centred.fillna(0.0).to_numpy()

@@ -1,5 +1,7 @@
 """Views of the rollup table: recent minutes, their extremes, chart series and archives."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,12 +30,19 @@ def minute_number(ts: Column | str = "minute_bucket") -> Column:
 
 
 def extremes() -> dict[str, Column]:
-    """The aggregates behind the history view's four cards. Sell pressure is a signed minimum."""
+    """The aggregates behind the history view's four cards.
+
+    Sell pressure is a signed minimum, so it can be positive. A missing measure counts as 0.
+    """
+
+    def measure(name: str) -> Column:
+        return F.coalesce(name, F.lit(Decimal(0)))
+
     return {
-        "max_volatility": F.max("price_volatility"),
-        "max_spread": F.max("max_spread"),
-        "max_buy_pressure": F.max("max_imbalance"),
-        "max_sell_pressure": F.min("min_imbalance"),
+        "max_volatility": F.max(measure("price_volatility")),
+        "max_spread": F.max(measure("max_spread")),
+        "max_buy_pressure": F.max(measure("max_imbalance")),
+        "max_sell_pressure": F.min(measure("min_imbalance")),
     }
 
 

@@ -22,8 +22,23 @@ from depthline.sources.landed import read_landed
 def read_books(
     spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False
 ) -> DataFrame:
-    """Landed snapshots as books."""
-    return books_from_snapshots(read_landed(spark, path, schemas.SNAPSHOTS, fmt, streaming))
+    """Landed snapshots as books.
+
+    With ``fmt="json"`` each line is an object with ``seq``, ``symbol``, an ISO ``timestamp`` and
+    sides of ``[price, size]`` pairs. Such a book counts as received when its file was written.
+    """
+    if fmt != "json":
+        return books_from_snapshots(read_landed(spark, path, schemas.SNAPSHOTS, fmt, streaming))
+    lines = read_landed(spark, path, schemas.record(payload=schemas.TEXT), "text", streaming)
+    header = F.from_json("payload", "seq long, symbol string")
+    return books_from_messages(
+        lines.select(
+            header["seq"].alias("message_id"),
+            header["symbol"].alias("symbol"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            "payload",
+        )
+    )
 
 
 def read_message_books(

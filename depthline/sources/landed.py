@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from depthline import schemas
 from depthline.plans.shaping import on_all_cores
 from depthline.sources.files import Folder
+from depthline.sources.store import Store
 
 FILES_PER_BATCH = "spark.depthline.filesPerBatch"
 
@@ -23,6 +24,8 @@ INPUT_TABLES = {
     "watchlist": schemas.WATCHLIST,
 }
 
+_STORE_TABLES = {"stored_ticks": "ticks", "stored_rollups": "rollups"}
+
 
 def read_landed(
     spark: SparkSession,
@@ -48,7 +51,10 @@ def read_landed(
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    If the folder is a tracker's store, batch queries get their ticks and rollups from its tables.
+    """
 
     spark: SparkSession
     root: str
@@ -59,6 +65,9 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """A table as a batch."""
+        stored = _STORE_TABLES.get(name)
+        if stored and (table := Store(self.spark, self.root).tables[stored]).exists():
+            return table.read().to(INPUT_TABLES[name])
         return read_landed(self.spark, self.path_of(name), INPUT_TABLES[name])
 
     def stream(self, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -102,13 +103,15 @@ class Table:
         self._files = OwnedFiles(spark, path)
         self._unused_since: dict[str, float] = {}
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(self._files.names_in("versions"))
+
     def create(self) -> "Table":
         """Create the table if it is absent. Safe to call at every start of every service."""
-        if self._current().number < 0:
-            try:
+        if not self.exists():
+            with suppress(FileExistsError):
                 self._publish(_Version())
-            except FileExistsError:
-                pass
         return self
 
     def read(
@@ -209,11 +212,11 @@ class Table:
             del self._unused_since[name]
 
     def leftovers(self) -> list[str]:
-        """The data folders that are out of use. Those of earlier runs are listed, never deleted."""
-        live = set(self._current().folders)
-        writes = (f"data/{write}" for write in self._files.names_in("data"))
-        folders = (f"{write}/{name}" for write in writes for name in self._files.names_in(write))
-        return [self._files.path_of(folder) for folder in folders if folder not in live]
+        """The paths that are out of use. Those of earlier runs are only listed, never deleted."""
+        version, files = self._current(), self._files
+        parents = ["versions", *(f"data/{write}" for write in files.names_in("data"))]
+        names = {f"{parent}/{name}" for parent in parents for name in files.names_in(parent)}
+        return sorted(map(files.path_of, names - {version.file, *version.folders}))
 
     def _current(self) -> _Version:
         names = self._files.names_in("versions")
@@ -282,6 +285,8 @@ class Table:
     def _publish(self, changed: _Version) -> None:
         """Publish the successor of a version. Fails if another writer has done so meanwhile."""
         version = replace(changed, number=changed.number + 1)
+        if self._current().number != changed.number:
+            raise FileExistsError(self._files.path_of(version.file))
         self._files.create_text(version.file, json.dumps(asdict(version)))
         _log.info("%s is now at version %d", self._files.path, version.number)
         writes = (folder.rpartition("/")[0] for folder in version.folders)

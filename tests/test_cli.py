@@ -31,8 +31,12 @@ def test_ingest_backfill_serve_and_purge(run, tmp_path):
     minutes = map(json.loads, run("rollups", store, "--symbol", "BTC/USD"))
     assert [minute["max_spread"] for minute in minutes] == [2, 3]
 
-    (unused,) = run("purge", store, "--as-of", "2024-03-05T03:00:00+01:00")
-    assert unused.startswith(str(store / "ticks"))
+    cards = run("query", "live_dashboard", store, "--as-of", "2024-03-05T00:01:41")
+    assert any("$99.50" in line and "OK" in line for line in cards)
+    assert any("3.0000" in line for line in run("query", "history_dashboard", store))
+
+    unused = run("purge", store, "--as-of", "2024-03-05T03:00:00+01:00")
+    assert sum(path.startswith(str(store / "ticks" / "data")) for path in unused) == 1
     with pytest.raises(SystemExit, match="no ticks"):
         run("latest", store)
 

@@ -1,5 +1,7 @@
 """Jobs on a store: running them twice, and stopping them halfway."""
 
+import json
+import os
 from datetime import timedelta
 
 import pytest
@@ -117,6 +119,20 @@ def test_the_tracker_survives_a_crash(
     assert_same_rows(restarted.ticks.read().select("tick_id", "ts"), run_sql(survivors, odd_dir))
 
 
+def test_the_tracker_follows_json_lines_and_stamps_books_without_a_time(store, tmp_path):
+    book = {"symbol": "A", "bids": [[100, 3]], "asks": [[101, 1]]}
+    lines = [json.dumps(book | {"seq": 1, "timestamp": "2024-03-05T00:00:05Z"})]
+    # The last line is cut off on purpose.
+    lines += [json.dumps(book | {"seq": 2}), '{"seq": 3, "bids": [[1']
+    landed = tmp_path / "books.json"
+    landed.write_text("\n".join(lines))
+    os.utime(landed, (at(70).timestamp(),) * 2)
+    run_tracker(str(landed), store, lambda: at(80), fmt="json")
+    assert values_of(store.ticks.read(), "tick_id", "ts") == [(1, at(5)), (2, at(70))]
+    assert values_of(store.rollups.read(), "avg_micro_price") == [100.75, 100.75]
+    assert values_of(store.quarantine.read(), "payload", "reason") == [(lines[2], "malformed")]
+
+
 def test_a_running_tracker_shows_the_open_minute_and_purges_on_time(store, tmp_path):
     now = [at(10)]
     write_tables(tmp_path, book_snapshots=[snapshot(1, 5)])

@@ -193,18 +193,20 @@ def test_planted_anomalies_stand_out_by_their_own_symbols_norms(spark):
     ]
 
 
-def test_hidden_states_and_their_rates_are_recovered(spark):
+@pytest.mark.parametrize("fits", [1, 2])
+def test_hidden_states_and_their_rates_are_recovered(spark, fits):
     dice, stressed, truth, rollups = random.Random(10), False, {}, []
     for minute in range(3000):
         stressed ^= dice.random() < (0.08 if stressed else 0.02)
         truth[at(60 * minute)] = "stressed" if stressed else "calm"
         volatility, spread = (round(dice.lognormvariate(stressed - 2, 0.6), 6) for _ in range(2))
         rollups.append(rollup(minute, volatility=volatility * (minute % 9 > 0), spread=spread))
-    labels = as_pandas(hidden_market_states(frame(spark, "stored_rollups", rollups)))
+    labels = as_pandas(hidden_market_states(frame(spark, "stored_rollups", rollups), 3000 // fits))
 
+    assert labels["calm_to_stressed"].nunique() == fits
     assert (labels["state"] == labels["minute_bucket"].map(truth)).mean() > 0.95
-    assert labels["calm_to_stressed"][0] == pytest.approx(0.02, abs=0.008)
-    assert labels["stressed_to_calm"][0] == pytest.approx(0.08, abs=0.03)
+    assert labels["calm_to_stressed"].mean() == pytest.approx(0.02, abs=0.008)
+    assert labels["stressed_to_calm"].mean() == pytest.approx(0.08, abs=0.03)
 
 
 def test_flat_and_single_minute_symbols_are_calm(spark, odd_dir, odd_tables):

@@ -109,6 +109,7 @@ def test_neighbouring_ticks_take_one_scan(large_plan, name):
 
 
 def test_json_is_parsed_once_per_row(large_plan):
-    assert large_plan("merge_feeds").count("from_json") == 2
+    # One call per side, and for a message one more for the payload around them.
+    assert large_plan("merge_feeds").count("from_json") == 3
     assert large_plan("depth_profile").count("from_json") == 2
     assert large_plan("depth_heatmap").count("from_json") == 2

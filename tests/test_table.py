@@ -108,7 +108,9 @@ def test_files_of_earlier_runs_are_listed_but_never_deleted(spark, table, rows,
     later_run.expire(at(30))
     later_run.reclaim(AT_ONCE)
     assert earlier <= data_files(tmp_path)
-    assert set(later_run.leftovers()) == {str(file.parent) for file in earlier}
+    old_versions = sorted(tmp_path.glob("versions/*.json"))[:-1]
+    unused = {*old_versions, *(file.parent for file in earlier)}
+    assert set(map(Path, later_run.leftovers())) == unused
     with pytest.raises(KeyError):
         OwnedFiles(spark, str(tmp_path)).remove("data")
 
