@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 
 from depthline.jobs import ingest, upkeep
 from depthline.jobs.exports import export
-from depthline.jobs.tracker import run_tracker, utc_now
 from depthline.operators.history import recent_rollups
 from depthline.operators.latest import DEFAULT_LIMIT, DEFAULT_SYMBOL, MAX_LIMIT, latest_ticks
 from depthline.operators.presentation import rollup_payload, tick_payload
 from depthline.queries import catalog
 from depthline.session import build_session
 from depthline.sources.store import Store
+from depthline.streaming.tracker import run_tracker, utc_now
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -34,8 +34,9 @@ def imbalance(bid_volume: Column, ask_volume: Column) -> Column:
 
 
 def pressure_side(lean: ColumnOrName = "imbalance") -> Column:
-    """``buy`` for an imbalance of 0 or more, else ``sell``."""
-    return F.when(as_column(lean) >= 0, "buy").otherwise("sell")
+    """``buy`` for an imbalance of 0 or more, ``sell`` for a negative one."""
+    lean = as_column(lean)
+    return F.when(lean >= 0, "buy").when(lean < 0, "sell")
 
 
 def imbalance_band(lean: ColumnOrName = "imbalance") -> Column:

@@ -53,6 +53,11 @@ def bucket_number(ts: ColumnOrName, width: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(ts) - micros_into(ts, width), F.lit(micros(width)))
 
 
+def minute_number(ts: ColumnOrName = "minute_bucket") -> Column:
+    """A minute as a whole number, for distances between minutes."""
+    return bucket_number(ts, MINUTE)
+
+
 def shifted(ts: ColumnOrName, step: timedelta, times: Column | int = 1) -> Column:
     """A time moved by a whole number of steps."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros(step)).cast("long") * times)

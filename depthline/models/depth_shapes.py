@@ -35,6 +35,7 @@ def shape_moments(ticks: DataFrame) -> DataFrame:
 
 def depth_shape_components(ticks: DataFrame, count: int = 3) -> DataFrame:
     """The first principal components of the shapes, one row per component, side and level."""
+    # Only the 441 cells leave the cluster, however many ticks there are.
     moments = shape_moments(ticks).toPandas().sort_values("cell")["value"].to_numpy()
     components = _principal_components(moments.reshape(_WIDTH + 1, -1), count)
     return ticks.sparkSession.createDataFrame(components, _COMPONENTS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import imbalance_band
-from depthline.operators.signals import uncrossed_ticks
+from depthline.operators.filters import uncrossed_ticks
 from depthline.plans.shaping import shuffle_width
 from depthline.plans.timeline import TICK_ORDER, with_previous
 

@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthline.functions.times import DAY, MINUTE, bucket_number
-from depthline.operators.history import minute_number
+from depthline.functions.times import DAY, MINUTE, bucket_number, minute_number
 from depthline.operators.market import MIN_OBSERVATIONS, minute_changes
 from depthline.plans.graph import connected_components
 from depthline.session import cut_lineage

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.models.regimes import minute_features
-from depthline.operators.history import along_minutes
 from depthline.plans.shaping import shuffle_width
+from depthline.plans.timeline import along_minutes
 from depthline.schemas import ROLLUP_KEY
 
 MINUTES_PER_FIT = 100_000

@@ -40,6 +40,7 @@ def liquidity_regimes(
     centres = clustered.groupBy("cluster").agg(
         F.count("*").alias("minute_count"), *(F.avg(name).alias(name) for name in FEATURES)
     )
+    # One row per regime.
     calmest_first = sorted(centres.collect(), key=lambda centre: centre["volatility"])
     order = F.lit([centre["cluster"] for centre in calmest_first]).cast("array<int>")
     regime = (F.array_position(order, F.col("cluster")) - 1).cast("int").alias("regime")

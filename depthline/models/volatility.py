@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depthline.functions.metrics import basis_points
 from depthline.models.linear import LinearModel
-from depthline.operators.history import along_minutes
+from depthline.plans.timeline import along_minutes
 from depthline.schemas import ROLLUP_KEY
 
 # Beside the previous volatility, the features are its means over this many earlier rollups.

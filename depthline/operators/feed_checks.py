@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import basis_points
-from depthline.functions.times import HOUR, floor_time, shifted
-from depthline.operators.history import minute_number
+from depthline.functions.times import HOUR, floor_time, minute_number, shifted
+from depthline.operators.filters import priced_ticks
 from depthline.operators.quality import MAX_PAUSE
-from depthline.operators.signals import priced_ticks
 from depthline.plans.running import as_of, highest
 from depthline.plans.timeline import Timeline
 

@@ -1,16 +1,19 @@
-"""Selections by symbol and by age. The clock is always a parameter, so results can be repeated."""
+"""Selections by symbol, state and age. The clock is a parameter, so results can be repeated."""
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.times import MINUTE, floor_instant
+from depthline.plans.timeline import TICK_ORDER
 
 TICK_RETENTION = timedelta(hours=1)
 ROLLUP_RETENTION = timedelta(hours=24)
 MAX_LISTED_SYMBOLS = 200
+STRONG_IMBALANCE = Decimal("0.5")
 
 Symbols = str | Collection[str] | DataFrame | None
 
@@ -40,6 +43,21 @@ def filter_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
             return rows.where(F.col("symbol").isin(list(listed)))
 
 
+def priced_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks with a time and a mid-price above 0, from which returns can be taken."""
+    return TICK_ORDER.timed(ticks).where(F.col("mid_price") > 0)
+
+
+def uncrossed_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks with a time and a spread above 0."""
+    return TICK_ORDER.timed(ticks).where(F.col("spread") > 0)
+
+
+def strong_ticks(ticks: DataFrame, threshold: Decimal = STRONG_IMBALANCE) -> DataFrame:
+    """The ticks with a time and an imbalance of at least ``threshold`` either way."""
+    return TICK_ORDER.timed(ticks).where(F.abs("imbalance") >= F.lit(threshold))
+
+
 def lookback_start(as_of: datetime, lookback: timedelta) -> datetime:
     """Where a lookback begins. It is counted from the start of the clock's minute."""
     return floor_instant(as_of, MINUTE) - lookback

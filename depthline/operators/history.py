@@ -2,33 +2,20 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.aggregates import rounded_mean
 from depthline.functions.metrics import pressure_side
-from depthline.functions.times import HOUR, MINUTE, bucket_number, floor_time, shifted
+from depthline.functions.times import HOUR, MINUTE, floor_time, minute_number, shifted
 from depthline.operators.filters import Symbols, filter_symbols
 from depthline.plans.ranking import top_rows
+from depthline.plans.timeline import along_minutes
 from depthline.schemas import MEASURES, PRICE, RATIO, ROLLUP_KEY
 
 HISTORY_ROWS = 60
 
 
-def along_minutes() -> WindowSpec:
-    """A window along a symbol's minutes, oldest first.
-
-    The busiest symbol has no more rows per day here than there are minutes in one, so unlike a
-    window over ticks this one needs no slicing.
-    """
-    return Window.partitionBy("symbol").orderBy("minute_bucket")
-
-
-def minute_number(ts: Column | str = "minute_bucket") -> Column:
-    """A minute as a whole number, for distances between minutes."""
-    return bucket_number(ts, MINUTE)
-
-
 def extremes() -> dict[str, Column]:
     """The aggregates behind the history view's four cards.
 

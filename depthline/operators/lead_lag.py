@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from depthline.functions.metrics import price_units
 from depthline.functions.times import SECOND, floor_time
+from depthline.operators.filters import priced_ticks
 from depthline.operators.latest import DEFAULT_SYMBOL
 from depthline.operators.market import MIN_OBSERVATIONS
-from depthline.operators.signals import priced_ticks
 from depthline.plans.running import as_of, total
 from depthline.plans.timeline import TICK_ORDER, Timeline, with_previous
 from depthline.session import cut_lineage

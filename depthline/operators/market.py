@@ -7,8 +7,8 @@ from depthline.functions.aggregates import correlation, slope, unrounded_mean
 from depthline.functions.metrics import BASIS_POINTS, basis_points, pressure_side, price_units
 from depthline.functions.times import MINUTE, shifted
 from depthline.operators.filters import filter_symbols
-from depthline.operators.history import along_minutes
 from depthline.plans.ranking import exact_median, top_rows
+from depthline.plans.timeline import along_minutes
 from depthline.schemas import ROLLUP_KEY
 
 MIN_OBSERVATIONS = 10

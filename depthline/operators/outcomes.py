@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depthline.functions.aggregates import unrounded_mean
 from depthline.functions.metrics import imbalance_band
 from depthline.functions.times import SECOND, shifted
-from depthline.operators.signals import priced_ticks, uncrossed_ticks
+from depthline.operators.filters import priced_ticks, uncrossed_ticks
 from depthline.plans.running import as_of, highest
 from depthline.plans.timeline import TICK_ORDER, with_next_change
 

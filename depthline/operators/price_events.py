@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import BASIS_POINTS, price_units
-from depthline.operators.signals import priced_ticks
+from depthline.operators.filters import priced_ticks
 from depthline.plans.timeline import SLICE, TICK_ORDER
 
 CHUNK_TICKS = 65_536

@@ -16,13 +16,13 @@ from depthline.functions.times import (
     micros,
     micros_between,
     minute_bucket,
+    minute_number,
     shifted,
 )
 from depthline.operators.depth import parsed_depth
-from depthline.operators.history import along_minutes, minute_number
 from depthline.operators.rollups import minute_rollups
 from depthline.operators.ticks import has_finite_depth, with_metrics
-from depthline.plans.timeline import TICK_ORDER
+from depthline.plans.timeline import TICK_ORDER, along_minutes
 from depthline.schemas import MEASURES, METRICS, ROLLUP_KEY
 
 MAX_PAUSE = timedelta(seconds=5)

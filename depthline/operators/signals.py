@@ -2,40 +2,28 @@
 
 import math
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthline.functions.metrics import pressure_side
-from depthline.functions.times import MINUTE, bucket_number, floor_time, minute_bucket, shifted
-from depthline.operators.history import minute_number
+from depthline.functions.times import (
+    MINUTE,
+    bucket_number,
+    floor_time,
+    minute_bucket,
+    minute_number,
+    shifted,
+)
+from depthline.operators.filters import priced_ticks, uncrossed_ticks
 from depthline.plans.running import highest, total, with_position, with_running
 from depthline.plans.timeline import TICK_ORDER, Timeline, so_far, with_previous
 from depthline.schemas import ROLLUP_KEY
 
-STRONG_IMBALANCE = Decimal("0.5")
-
 # Smoothing works in blocks over which the weights shrink by this many powers of ten. One block's
 # weights fit a double, and those of two blocks together underflow to exactly zero.
 _BLOCK_DECAY_DIGITS = 200
 
 
-def priced_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks with a time and a mid-price above 0, from which returns can be taken."""
-    return TICK_ORDER.timed(ticks).where(F.col("mid_price") > 0)
-
-
-def uncrossed_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks with a time and a spread above 0."""
-    return TICK_ORDER.timed(ticks).where(F.col("spread") > 0)
-
-
-def strong_ticks(ticks: DataFrame, threshold: Decimal = STRONG_IMBALANCE) -> DataFrame:
-    """The ticks with a time and an imbalance of at least ``threshold`` either way."""
-    return TICK_ORDER.timed(ticks).where(F.abs("imbalance") >= F.lit(threshold))
-
-
 def trailing_tick_stats(ticks: DataFrame, span: timedelta = MINUTE) -> DataFrame:
     """For every tick, statistics of its symbol over the ``span`` that ends with it.
 
@@ -173,20 +161,3 @@ def spread_spike_alerts(ticks: DataFrame, factor: int = 5, baseline_minutes: int
             "tick_id", "symbol", "ts", "spread", "baseline_count", baseline.alias("baseline_spread")
         )
     )
-
-
-def pressure_flips(ticks: DataFrame, threshold: Decimal = STRONG_IMBALANCE) -> DataFrame:
-    """The strong ticks that lean the other way than their symbol's previous strong tick."""
-    strong = strong_ticks(ticks, threshold).select("symbol", *TICK_ORDER.order, "imbalance")
-    return (
-        with_previous(strong, TICK_ORDER, "ts", "imbalance")
-        .where(F.signum("imbalance") != F.signum("previous.imbalance"))
-        .select(
-            "tick_id",
-            "symbol",
-            "ts",
-            pressure_side().alias("pressure"),
-            "imbalance",
-            F.col("previous.ts").alias("previous_ts"),
-        )
-    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from depthline.functions.times import HOUR
 from depthline.jobs import ingest, upkeep
-from depthline.jobs.tracker import run_tracker
 from depthline.operators import filters, rollups
 from depthline.operators.filters import ROLLUP_RETENTION, TICK_RETENTION
 from depthline.operators.ticks import tick_metrics
@@ -25,6 +24,7 @@ from depthline.sources import store as stored
 from depthline.sources.feeds import read_books
 from depthline.sources.landed import DataFolder
 from depthline.sources.table import Load
+from depthline.streaming.tracker import run_tracker
 
 _NO_GRACE = timedelta(0)
 

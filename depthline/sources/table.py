@@ -167,7 +167,7 @@ class Table:
         if version.has(load):
             return
         if not version.folders:
-            self._write(version, updates, load, rebalance=True)
+            self.rewrite((), lambda nothing: merge(nothing, updates), load)
             return
         updates.persist()
         try:
@@ -237,7 +237,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self.layout.schema
         if not folders:
-            return self.spark.range(0).select(*_in_schema(schema, present=()))
+            return self.spark.range(1).select(*_in_schema(schema, present=())).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*map(self._files.path_of, folders))
 
     def _append(self, rows_for: Callable[[_Version], DataFrame], load: Load | None) -> Added:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
+from depthline.functions.metrics import pressure_side
 from depthline.functions.times import EPOCH
 from depthline.operators.episodes import join_sessions, session_pieces
-from depthline.operators.latest import conflate_ticks, latest_per_symbol
+from depthline.operators.filters import strong_ticks
 from depthline.operators.quality import MAX_PAUSE
-from depthline.operators.signals import pressure_flips, strong_ticks
+from depthline.plans.timeline import TICK_ORDER, with_previous
 from depthline.schemas import LONG, PRICE, TEXT, TIME, fields, record
 from depthline.session import concurrently
 from depthline.sources.table import Layout, Load, Table
@@ -29,11 +30,11 @@ SESSIONS = Layout(
     time="ended_at",
 )
 
-_STRONG_TICKS = Layout(
-    record(*fields(schemas.TICKS, "tick_id", "symbol", "ts", "imbalance")), time="ts"
-)
+_LEAN = fields(schemas.TICKS, "tick_id", "symbol", "ts", "imbalance")
+
+FLIPS = Layout(record(*_LEAN, pressure=TEXT, previous_ts=TIME), time="ts")
 
-FLIPS = Layout(record(*_STRONG_TICKS.schema, pressure=TEXT, previous_ts=TIME), time="ts")
+_STRONG_TICKS = Layout(record(*_LEAN, batch=LONG), time="ts")
 
 
 def stream_feed_sessions(
@@ -68,34 +69,49 @@ def stream_pressure_flips(
 ) -> StreamingQuery:
     """Keep a ``FLIPS`` table of the ticks at which strong pressure changed sides.
 
-    The strong ticks are kept beside the checkpoint, and so is each symbol's last one per hour. A
-    micro-batch works the alerts out again from its earliest hour on; those last ticks supply the
-    pressure before that hour, however long ago it was.
+    A new strong tick can change two verdicts: its own and that of the next strong tick. To find
+    its neighbours, the strong ticks are kept beside the checkpoint. Only the hours that a
+    micro-batch touches are read in full; each symbol's first and last tick stand in for the others.
     """
     strong = Table(flips.spark, f"{checkpoint}/strong_ticks", _STRONG_TICKS)
-    closers = Table(flips.spark, f"{checkpoint}/closing_ticks", _STRONG_TICKS)
-    columns = _STRONG_TICKS.schema.names
-
-    def last_per_hour(rows: DataFrame) -> DataFrame:
-        return conflate_ticks(rows, _STRONG_TICKS.period).select(columns)
+    edges = Table(flips.spark, f"{checkpoint}/hour_edges", _STRONG_TICKS)
 
     def revise(batch: DataFrame, load: Load) -> None:
-        added = strong.append(batch, load)
+        added = strong.append(batch.withColumn("batch", F.lit(load.number)), load)
         if not added.periods:
             return
-        earlier = {period for period in strong.periods() if period < min(added.periods)}
-        affected = strong.periods() - earlier
-        lead_in = latest_per_symbol(closers.read(periods=earlier))
-        alerts = pressure_flips(strong.read(periods=affected).unionByName(lead_in))
+        around = strong.read(periods=added.periods).unionByName(
+            edges.read(periods=edges.periods() - added.periods)
+        )
+        unsettled = with_previous(around, TICK_ORDER, "ts", "imbalance", "batch").where(
+            F.greatest("batch", "previous.batch") == load.number
+        )
         concurrently(
             flips.spark,
-            lambda: flips.rewrite(affected, lambda _: alerts, load),
-            lambda: closers.upsert(
-                last_per_hour(added.rows),
-                load,
-                merge=lambda stored, fresh: last_per_hour(stored.unionByName(fresh)),
-            ),
+            lambda: flips.upsert(unsettled, load, _with_new_verdicts),
+            lambda: edges.upsert(added.rows, load, _hour_edges),
         )
 
     flips.create()
-    return start_stream(strong_ticks(ticks).select(columns), revise, checkpoint, every)
+    leaning = strong_ticks(ticks).select([column.name for column in _LEAN])
+    return start_stream(leaning, revise, checkpoint, every)
+
+
+def _with_new_verdicts(alerts: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Withdraw the alerts of some ticks, and raise those that their ``previous`` ticks call for."""
+    raised = ticks.where(pressure_side() != pressure_side("previous.imbalance")).withColumns(
+        {"pressure": pressure_side(), "previous_ts": F.col("previous.ts")}
+    )
+    standing = alerts.join(ticks, ["symbol", *TICK_ORDER.order], "left_anti")
+    return standing.unionByName(raised.select(alerts.columns))
+
+
+def _hour_edges(edges: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each symbol's first and last tick per hour, among the known edges and some new ticks."""
+    ends = F.array(TICK_ORDER.first("imbalance", "batch"), TICK_ORDER.last("imbalance", "batch"))
+    return (
+        edges.unionByName(ticks)
+        .groupBy("symbol", _STRONG_TICKS.period_column())
+        .agg(F.array_distinct(ends).alias("ends"))
+        .select("symbol", F.inline("ends"))
+    )

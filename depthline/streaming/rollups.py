@@ -62,11 +62,11 @@ SLIDING_EXTREMES = Layout(
 
 def fold_into_rollups(rollups: Table, ticks: DataFrame, load: Load) -> None:
     """Add ticks to the minutes of a ``LIVE_ROLLUPS`` table, without rereading earlier ticks."""
-    rollups.upsert(
-        with_measures(rollup_parts(ticks)),
-        load,
-        merge=lambda stored, fresh: with_measures(merge_parts(stored.unionByName(fresh))),
-    )
+
+    def merge(stored: DataFrame, parts: DataFrame) -> DataFrame:
+        return with_measures(merge_parts(stored.select(parts.columns).union(parts)))
+
+    rollups.upsert(rollup_parts(ticks), load, merge)
 
 
 def stream_rollups(
@@ -145,10 +145,9 @@ def stream_sliding_extremes(
             combined(batch)
             .withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
             .withColumn("window_start", shifted("window_start", -MINUTE, F.col("_back")))
+            .drop("_back")
         )
-        windows.upsert(
-            combined(copies), load, merge=lambda stored, fresh: combined(stored.unionByName(fresh))
-        )
+        windows.upsert(copies, load, lambda stored, fresh: combined(stored.unionByName(fresh)))
 
     single_ticks = TICK_ORDER.timed(ticks).select(
         "symbol", minute_bucket(), F.lit(1), "spread", "imbalance", "imbalance"

@@ -1,9 +1,9 @@
 """Comparison of results as unordered rows: exact, except for rounding error in doubles."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -29,9 +29,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: Result) -> list[dict]:
     """A result as plain dictionaries, with zone-aware times."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    return result.to_pylist() if isinstance(result, pa.Table) else result
+    return result if isinstance(result, list) else _as_table(result).to_pylist()
 
 
 def values_of(result: Result, *columns: str) -> list:
@@ -42,24 +40,28 @@ def values_of(result: Result, *columns: str) -> list:
 
 def assert_same_rows(actual: Result, expected: Result) -> None:
     """Fail unless two results have the same columns and the same rows, in any order."""
-    actual, expected = (sorted(rows_of(result), key=_doubles_last) for result in (actual, expected))
-    for got, wanted in zip(actual, expected):
-        assert list(got) == list(wanted)
-        assert all(map(_agree, got.values(), wanted.values())), f"\n{got}\n{wanted}"
-    assert len(actual) == len(expected)
-
-
-def _agree(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=RELATIVE_ERROR, abs_tol=ABSOLUTE_ERROR)
-    return got == wanted
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert (actual.column_names, actual.num_rows) == (expected.column_names, expected.num_rows)
+    flat = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    doubles_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        if pa.types.is_floating(got.type):
+            assert got.is_null() == wanted.is_null(), name
+            np.testing.assert_allclose(got, wanted, RELATIVE_ERROR, ABSOLUTE_ERROR, err_msg=name)
+        elif got != wanted:
+            # The engines may give equal values different widths.
+            for place, values in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
+                assert values[0] == values[1], f"{name} in {actual.slice(place, 1).to_pylist()}"
+
+
+def _as_table(result: Result) -> pa.Table:
+    if isinstance(result, DataFrame):
+        return result.toArrow()
+    return result if isinstance(result, pa.Table) else pa.Table.from_pylist(result)
 
 
 def _in_order(values) -> list:
     return [(x is not None, repr(x) if isinstance(x, list) else x) for x in values]
-
-
-def _doubles_last(row: dict) -> tuple:
-    exact = (None if isinstance(value, float) else value for value in row.values())
-    return _in_order(exact), [value for value in row.values() if isinstance(value, float)]

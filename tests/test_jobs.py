@@ -8,7 +8,6 @@ import pytest
 
 from depthline.jobs import ingest, upkeep
 from depthline.jobs.archive import archive_hourly_rollups
-from depthline.jobs.tracker import run_tracker, start_tracker
 from depthline.operators.depth import decode_levels
 from depthline.queries.defaults import LAST_UPKEEP, RECORDING_END, TRACKER_RESTART
 from depthline.queries.sql_parts import SNAPSHOT_TICKS
@@ -16,6 +15,7 @@ from depthline.queries.storage import BACKFILL_AFTER_PURGE_SQL, PURGE_TICKS_SQL,
 from depthline.schemas import MEASURES, ROLLUP_KEY
 from depthline.sources.landed import FILES_PER_BATCH, DataFolder
 from depthline.sources.store import Store
+from depthline.streaming.tracker import run_tracker, start_tracker
 from tests.building import NAN, at, frame, rollup, side, snapshot, tick, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, values_of
 from tests.crashing import crash_after_write
@@ -122,7 +122,7 @@ def test_the_tracker_survives_a_crash(
 def test_the_tracker_follows_json_lines_and_stamps_books_without_a_time(store, tmp_path):
     book = {"symbol": "A", "bids": [[100, 3]], "asks": [[101, 1]]}
     lines = [json.dumps(book | {"seq": 1, "timestamp": "2024-03-05T00:00:05Z"})]
-    # The last line is cut off on purpose.
+    # Made up for the test: the last line is cut off.
     lines += [json.dumps(book | {"seq": 2}), '{"seq": 3, "bids": [[1']
     landed = tmp_path / "books.json"
     landed.write_text("\n".join(lines))

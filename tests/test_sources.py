@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, rows_of, values_of
 
 def test_messages_are_read_from_json_lines(spark, tmp_path):
     book = {"timestamp": "2024-03-05T02:00:01+02:00", "bids": [[1, 2, 9]], "asks": [[3.5, 4]]}
-    # The second payload and the last line are cut off on purpose.
+    # Made up for the test: the second payload and the last line are cut off.
     lines = [
         {"message_id": number, "symbol": "A", "received_at": at(9).isoformat(), "payload": payload}
         for number, payload in enumerate([json.dumps(book), json.dumps(book)[:-9], "{}"])
