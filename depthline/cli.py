@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -30,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _track(options: argparse.Namespace) -> None:
     """Follow a folder of snapshots and keep a store's ticks and rollups current."""
-    run_tracker(options.source, _store(options), every=options.every, fmt=options.format)
+    store = _store(options)
+    if options.every:
+        # The tracker may be stopped at any point, so Ctrl-C can simply end the process.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
+    run_tracker(options.source, store, every=options.every, fmt=options.format)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -105,8 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     latest = command(_latest, "store")
     latest.add_argument("--symbol", default=DEFAULT_SYMBOL)
-    limits = range(1, MAX_LIMIT + 1)
-    latest.add_argument("--limit", type=int, choices=limits, metavar="N", default=DEFAULT_LIMIT)
+    latest.add_argument("--limit", type=_limit, default=DEFAULT_LIMIT)
 
     command(_rollups, "store").add_argument("--symbol", required=True)
 
@@ -137,6 +141,12 @@ def _print_in_order(answer: DataFrame) -> int:
     return len(lines)
 
 
+def _limit(text: str) -> int:
+    if not text.isdecimal() or not 1 <= int(text) <= MAX_LIMIT:
+        raise argparse.ArgumentTypeError(f"must be a whole number from 1 to {MAX_LIMIT}")
+    return int(text)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 

@@ -93,16 +93,14 @@ def imbalance_by_depth(snapshots: DataFrame, depths: Sequence[int] = IMBALANCE_D
 
 def liquidity_bands(snapshots: DataFrame, bands: Sequence[int] = LIQUIDITY_BANDS_BPS) -> DataFrame:
     """The mean value quoted per minute within each distance, in basis points, of the mid-price."""
-    mid, price, is_bid = F.col("mid"), F.col("entry.price"), F.col("index") < F.col("bid_levels")
+    mid, price, index = F.col("mid"), F.col("entry.price"), F.col("index")
+    on_side = {"bid": index < F.col("bid_levels"), "ask": index >= F.col("bid_levels")}
 
-    def values_within(band: int) -> list[Column]:
-        inside = F.abs(price - mid) * BASIS_POINTS <= band * mid
-        copies = F.count_if(F.col("index") == 0)
-        return [
-            (F.sum(F.when(inside & on_side, price * F.col("entry.size")).otherwise(0.0)) / copies)
-            .alias(f"{side}_{band}")
-            for side, on_side in (("bid", is_bid), ("ask", ~is_bid))
-        ]
+    def value_within(side: str, band: int) -> Column:
+        inside = on_side[side] & (F.abs(price - mid) * BASIS_POINTS <= band * mid)
+        value = F.sum(F.when(inside, price * F.col("entry.size")).otherwise(0.0))
+        # The levels of all copies of a snapshot are summed together, and each copy has one first.
+        return (value / F.count_if(index == 0)).alias(f"{side}_{band}")
 
     def means(band: int) -> Column:
         return F.struct(
@@ -123,7 +121,7 @@ def liquidity_bands(snapshots: DataFrame, bands: Sequence[int] = LIQUIDITY_BANDS
         )
         .select("*", F.posexplode(F.concat(*SIDES)).alias("index", "entry"))
         .groupBy("seq", "symbol", "minute_bucket")
-        .agg(*(value for band in bands for value in values_within(band)))
+        .agg(*(value_within(side, band) for band in bands for side in on_side))
         .groupBy("symbol", "minute_bucket")
         .agg(F.array(*map(means, bands)).alias("bands"))
         .select("symbol", "minute_bucket", F.inline("bands"))

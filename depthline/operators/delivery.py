@@ -22,7 +22,7 @@ def route_ticks(
 ) -> DataFrame:
     """Every published tick, once for each subscriber who was watching its symbol at that time."""
     sent = ("tick_id", "symbol", "ts", "micro_price", "imbalance")
-    published = conflate_ticks(ticks.select(*sent), interval)
+    published = TICK_ORDER.sliced_by_minute(conflate_ticks(ticks.select(*sent), interval))
     deliveries = join_during(
         published, subscriptions.distinct(), TICK_ORDER, "opened_at", "closed_at"
     )

@@ -15,7 +15,7 @@ from depthline.functions.levels import (
 )
 from depthline.functions.times import minute_bucket
 from depthline.plans.shaping import computed_once
-from depthline.plans.timeline import TICK_ORDER, with_previous
+from depthline.plans.timeline import SLICE, TICK_ORDER, with_previous
 from depthline.schemas import AMOUNT, ROLLUP_KEY, SIDE
 
 _EXACT = AMOUNT.simpleString()
@@ -72,9 +72,9 @@ def depth_profile(ticks: DataFrame) -> DataFrame:
 
 def level_changes(ticks: DataFrame) -> DataFrame:
     """The prices that appeared, vanished or changed size from each tick to the next."""
-    books = with_readable_depth(ticks).select("symbol", *TICK_ORDER.order, *SIDES)
+    books = TICK_ORDER.sliced(ticks.select("symbol", *TICK_ORDER.order, *SIDES))
     sides = (
-        with_previous(books, TICK_ORDER, *SIDES)
+        with_previous(with_readable_depth(books), TICK_ORDER, *SIDES)
         .select("tick_id", "symbol", each_side(old=("previous.bids", "previous.asks"), new=SIDES))
         .where(F.col("old") != F.col("new"))
     )
@@ -105,7 +105,8 @@ def order_flow_imbalance(ticks: DataFrame) -> DataFrame:
 
     The measure is that of Cont, Kukanov and Stoikov, "The Price Impact of Order Book Events".
     """
-    tops = with_readable_depth(ticks).select(
+    tops = with_readable_depth(TICK_ORDER.sliced(ticks)).select(
+        SLICE,
         "symbol",
         *TICK_ORDER.order,
         "mid_price",

@@ -56,7 +56,7 @@ def _second_changes(ticks: DataFrame) -> DataFrame:
         .groupBy(floor_time("ts", SECOND).alias("ts"), "symbol")
         .agg(price_units(TICK_ORDER.last("mid_price")["mid_price"]).alias("units"))
     )
-    return with_previous(closes, _BY_SECOND, "units").select(
+    return with_previous(_BY_SECOND.sliced_by_minute(closes), _BY_SECOND, "units").select(
         "symbol",
         "ts",
         F.unix_seconds("ts").alias("second"),

@@ -21,7 +21,8 @@ ROWS_PER_SLICE = "spark.depthline.rowsPerSlice"
 # The list of crowded minutes is broadcast, so it has a fixed length. A minute that misses the list
 # stays in one piece, but then holds less than a hundred-thousandth of the rows.
 _MAX_CROWDED_MINUTES = 100_000
-_MIN_BYTES_PER_ROW = 16
+# About what a stored row takes, for judging from its size whether an input could be crowded.
+_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,25 @@ class Timeline:
         """The rows that have a place in a history: those with a key and a time."""
         return rows.where(F.col(self.key).isNotNull() & F.col(self.time).isNotNull())
 
+    def sliced_by_minute(self, rows: DataFrame) -> DataFrame:
+        """The timed rows in slices of a minute, for input whose minutes cannot be crowded."""
+        start = F.unix_micros(self.time) - micros_into(self.time, MINUTE)
+        return self.timed(rows).withColumn(SLICE, start)
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The timed rows, each with the microsecond at which its slice begins.
 
         A key's minute with more than ``spark.depthline.rowsPerSlice`` rows is cut into equal
         shorter spans. Finding those takes a count, which is skipped if the input is too small to
-        hold one.
+        hold one. Rows that have their slices keep them, so the count can precede a costly step.
         """
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, "4000000"))
-        instant, count = F.unix_micros(self.time), F.col("_rows")
-        by_minute = self.timed(rows).withColumn(SLICE, instant - micros_into(self.time, MINUTE))
-        if estimated_bytes(rows) <= limit * _MIN_BYTES_PER_ROW:
+        if SLICE in rows.columns:
+            return rows
+        limit = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, "1000000"))
+        by_minute = self.sliced_by_minute(rows)
+        if estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
             return by_minute
+        instant, count = F.unix_micros(self.time), F.col("_rows")
         crowded = (
             by_minute.groupBy(SLICE, self.key)
             .agg(

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from depthline.plans.timeline import ROWS_PER_SLICE
 from depthline.queries import catalog
 
 QUERIES = catalog()
@@ -108,6 +109,13 @@ def test_neighbouring_ticks_take_one_scan(large_plan, name):
     assert large_plan(name).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["level_changes", "order_flow_imbalance"])
+def test_looking_for_crowded_minutes_does_not_read_the_depth_again(large_plan, configure, name):
+    configure(ROWS_PER_SLICE, 10)
+    scans = re.findall(r"FileScan .*", large_plan(name))
+    assert sorted("bids" in scan for scan in scans) == [False, True]
+
+
 def test_json_is_parsed_once_per_row(large_plan):
     # One call per side, and for a message one more for the payload around them.
     assert large_plan("merge_feeds").count("from_json") == 3

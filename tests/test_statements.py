@@ -2,6 +2,7 @@
 
 import pytest
 
+from depthline.plans.timeline import ROWS_PER_SLICE
 from depthline.queries import catalog, statement_of
 from tests.comparing import assert_same_rows, run_sql
 
@@ -14,3 +15,10 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
     expected = run_sql(statement_of(query), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["level_changes", "subscriber_concurrency", "trailing_tick_stats"])
+def test_cutting_crowded_minutes_changes_no_result(spark, odd_dir, configure, name):
+    configure(ROWS_PER_SLICE, 5)
+    query = STATED[name]
+    assert_same_rows(query(spark, odd_dir), run_sql(statement_of(query), odd_dir))
