@@ -1,4 +1,4 @@
-"""Aggregates whose built-in forms round twice or misjudge constant input."""
+"""Aggregates whose built-in forms round twice or mishandle constant input."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

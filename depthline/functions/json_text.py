@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from depthline.functions import ColumnOrName, as_column
 from depthline.functions.levels import level
-from depthline.schemas import LONG, record
+from depthline.schemas import TEXT, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,27 +37,30 @@ def _matches(text: ColumnOrName, *patterns: str) -> Column:
     return as_column(text).rlike(rf"\A{_SPACE}(?:{'|'.join(patterns)}){_SPACE}\z")
 
 
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _sealed(text: ColumnOrName) -> Column:
     """Text as the first item of a JSON array whose second item holds the text's hash.
 
     Parsing finds that hash in second place only if the text is one value with nothing after it.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), as_column(text), F.lit(',{"_seal":'), seal, F.lit("}]"))
+    return F.concat(F.lit("["), as_column(text), F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether text is exactly one JSON value. Never null."""
-    seal = F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "long")
-    return seal.eqNullSafe(F.xxhash64(text))
+    found = F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "string")
+    return found.eqNullSafe(_seal(text))
 
 
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     """The declared members of text that is exactly one JSON object; null for any other text."""
-    items = F.from_json(_sealed(text), ArrayType(record(*schema, _seal=LONG)), _STANDARD_JSON)
+    items = F.from_json(_sealed(text), ArrayType(record(*schema, _seal=TEXT)), _STANDARD_JSON)
 
     def if_intact(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_seal"] == F.xxhash64(text), F.get(parsed, 0))
+        return F.when(F.get(parsed, 1)["_seal"] == _seal(text), F.get(parsed, 0))
 
     # As a lambda's argument, the text is parsed once although the result is used twice.
     return F.transform(F.array(items), if_intact)[0]

@@ -11,7 +11,7 @@ from depthline.models.linear import LinearModel
 from depthline.operators.outcomes import with_next_mid
 from depthline.session import cut_lineage
 
-# Training rounds the features, all between -1 and 1, to this many places.
+# For training, the features, all between -1 and 1, are cut down to this many places.
 _GRID_PLACES = 2
 # Log odds are limited so that no probability rounds to 0 or 1.
 _MAX_LOG_ODDS = 20.0

@@ -1,4 +1,4 @@
-"""What the mid-price did after each tick, to judge imbalance and micro-price as predictors."""
+"""What the mid-price did after each tick, to rate imbalance and micro-price as predictors."""
 
 from collections.abc import Sequence
 

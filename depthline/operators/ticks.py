@@ -1,5 +1,6 @@
 """From books to ticks. No step shuffles, and all work on batches and streams alike."""
 
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
@@ -33,12 +34,15 @@ def truncate_depth(books: DataFrame, levels: int = KEPT_LEVELS) -> DataFrame:
     return books.withColumns({side: first_levels(side, levels) for side in SIDES})
 
 
-def stamp_ticks(books: DataFrame) -> DataFrame:
+def stamp_ticks(books: DataFrame, ingest_time: datetime | None = None) -> DataFrame:
     """Give books without an exchange time the time of their arrival.
 
-    Unlike the wall clock, that time is the same when a batch is replayed.
+    That is their ``received_at``, which is the same when a batch is replayed. Without such a
+    column it is ``ingest_time``, or else the wall clock.
     """
-    return books.withColumn("ts", F.coalesce("ts", "received_at"))
+    if "received_at" in books.columns:
+        return books.withColumn("ts", F.coalesce("ts", "received_at"))
+    return books.withColumn("ts", F.coalesce("ts", F.lit(ingest_time), F.current_timestamp()))
 
 
 def has_finite_depth(levels: int = KEPT_LEVELS) -> Column:

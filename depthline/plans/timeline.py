@@ -21,7 +21,7 @@ ROWS_PER_SLICE = "spark.depthline.rowsPerSlice"
 # The list of crowded minutes is broadcast, so it has a fixed length. A minute that misses the list
 # stays in one piece, but then holds less than a hundred-thousandth of the rows.
 _MAX_CROWDED_MINUTES = 100_000
-# About what a stored row takes, for judging from its size whether an input could be crowded.
+# About what a stored row takes, for telling from its size whether an input could be crowded.
 _BYTES_PER_ROW = 32
 
 

@@ -1,4 +1,4 @@
-"""Sketches and fitted models. Their results are judged by error bounds, so none has SQL."""
+"""Sketches and fitted models. SQL cannot state their results, so none has a statement."""
 
 from datetime import datetime
 

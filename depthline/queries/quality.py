@@ -17,7 +17,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_QUALITY_REPORT_SQL = f"""
-WITH judged AS (
+WITH flagged AS (
     SELECT *, coalesce(len(bids) > 0 AND len(asks) > 0, false) AS two_sided,
         two_sided AND {sql.finite("bids[:10]")} AND {sql.finite("asks[:10]")} AS readable,
         list_bool_or([bids[i + 1].price > bids[i].price OR asks[i + 1].price < asks[i].price
@@ -31,7 +31,7 @@ SELECT symbol, count(*) AS row_count, count(DISTINCT seq) AS snapshots,
     count(DISTINCT seq) FILTER (readable AND bids[1].price > asks[1].price) AS crossed,
     count(DISTINCT seq) FILTER (readable AND bids[1].price = asks[1].price) AS locked,
     count(DISTINCT seq) FILTER (readable AND shuffled) AS unsorted
-FROM judged GROUP BY symbol
+FROM flagged GROUP BY symbol
 """
 
 

@@ -123,9 +123,9 @@ class Table:
         rows = self._scan(version.folders_in(wanted if periods is None else wanted & set(periods)))
         return rows.where(F.col(self.layout.time) >= F.lit(since)) if since else rows
 
-    def periods(self, since: datetime | None = None) -> set[Period]:
-        """The partitions that have rows, optionally from the one that holds ``since`` on."""
-        return self._periods_since(self._current(), since)
+    def periods(self) -> set[Period]:
+        """The partitions that have rows."""
+        return self._current().periods
 
     @property
     def complete_since(self) -> datetime | None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
 from depthline.functions.metrics import pressure_side
-from depthline.functions.times import EPOCH
+from depthline.functions.times import bucket_number, shifted
 from depthline.operators.episodes import join_sessions, session_pieces
 from depthline.operators.filters import strong_ticks
 from depthline.operators.quality import MAX_PAUSE
@@ -51,10 +51,11 @@ def stream_feed_sessions(
     """
 
     def extend(batch: DataFrame, load: Load) -> None:
-        (earliest,) = batch.agg(F.min(F.unix_micros("ts"))).first()
+        reach = bucket_number(shifted("ts", -max_pause), sessions.layout.period)
+        (earliest,) = batch.agg(F.min(reach)).first()
         if earliest is None:
             return
-        within_reach = sessions.periods(since=EPOCH + timedelta(microseconds=earliest) - max_pause)
+        within_reach = {period for period in sessions.periods() if period >= earliest}
         pieces = session_pieces(batch, max_pause)
         sessions.rewrite(
             within_reach, lambda stored: join_sessions(stored.unionByName(pieces), max_pause), load

@@ -103,7 +103,7 @@ def stream_on_time_rollups(
 ) -> StreamingQuery:
     """Roll up the snapshots that arrive within their minute or the next, and set the rest aside.
 
-    Lateness is judged by each snapshot's own arrival time. Unlike a watermark, that does not
+    Lateness goes by each snapshot's own arrival time. Unlike a watermark, that does not
     depend on how the stream happens to be cut into micro-batches.
     """
     rollups.create()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depthline.functions.times import EPOCH, MINUTE, bucket_number
+from depthline.functions.times import EPOCH, MINUTE, minute_number
 from depthline.jobs.ingest import ingest_books
 from depthline.jobs.upkeep import backfill_rollups, purge_store, recompute_rollups
 from depthline.operators.filters import TICK_RETENTION, lookback_start
@@ -49,11 +49,10 @@ def start_tracker(
 
     def track(books: DataFrame, load: Load) -> None:
         nonlocal purged_at
-        added = ingest_books(store, books, load)
-        (earliest,) = added.rows.agg(F.min(bucket_number("ts", MINUTE))).first()
-        if earliest is not None:
-            recompute_rollups(store, EPOCH + earliest * MINUTE)
-        if (now := clock()) - purged_at >= PURGE_INTERVAL:
+        added, now = ingest_books(store, books, load), clock()
+        if since := _earliest_revisable(added.rows, store.ticks.complete_since, now):
+            recompute_rollups(store, since)
+        if now - purged_at >= PURGE_INTERVAL:
             purge_store(store, now)
             purged_at = now
 
@@ -76,3 +75,12 @@ def run_tracker(
     """
     start_tracker(source, store, clock, every, fmt).awaitTermination()
     purge_store(store, stopped_at or clock(), grace=timedelta(0))
+
+
+def _earliest_revisable(
+    ticks: DataFrame, complete_since: datetime, now: datetime
+) -> datetime | None:
+    """The first minute of the ticks that are not beyond repair, or the current one if earlier."""
+    revisable = ticks.where(F.col("ts") >= F.lit(complete_since))
+    (minute,) = revisable.agg(F.min(minute_number(F.least("ts", F.lit(now))))).first()
+    return None if minute is None else EPOCH + minute * MINUTE

@@ -133,6 +133,15 @@ def test_the_tracker_follows_json_lines_and_stamps_books_without_a_time(store, t
     assert values_of(store.quarantine.read(), "payload", "reason") == [(lines[2], "malformed")]
 
 
+def test_absurd_times_do_not_stop_the_tracker(store, tmp_path):
+    # Made up for the test: valid times just outside the years that Python can hold.
+    times = ["0000-01-01T00:00:00Z", "9999-12-31T23:00:00-05:00"]
+    books = [{"symbol": "A", "timestamp": ts, "bids": [[1, 1]], "asks": [[2, 1]]} for ts in times]
+    (tmp_path / "books.json").write_text("\n".join(map(json.dumps, books)))
+    run_tracker(str(tmp_path / "books.json"), store, lambda: at(0), fmt="json")
+    assert (store.ticks.read().count(), store.rollups.read().count()) == (1, 1)
+
+
 def test_a_running_tracker_shows_the_open_minute_and_purges_on_time(store, tmp_path):
     now = [at(10)]
     write_tables(tmp_path, book_snapshots=[snapshot(1, 5)])

@@ -1,4 +1,4 @@
-"""Fitted models, judged on held-out rows, on planted structure or against NumPy."""
+"""Fitted models, checked on held-out rows, on planted structure or against NumPy."""
 
 import random
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from depthline.operators.books import sort_sides
 from depthline.operators.rollups import minute_rollups, multi_width_rollups
-from depthline.operators.ticks import conform_ticks, tick_metrics
+from depthline.operators.ticks import conform_ticks, stamp_ticks, tick_metrics
 from depthline.schemas import MEASURES, METRICS
 from tests.building import INFINITY, NAN, at, exact, frame, snapshot, tick
 from tests.comparing import rows_of, values_of
@@ -64,6 +64,12 @@ def test_rollups_of_worked_books(spark):
         assert tuple(map(float, got[2:])) == pytest.approx(wanted[2:], abs=1e-12)
 
 
+def test_books_without_an_arrival_time_get_the_ingest_time(spark):
+    books = frame(spark, "book_snapshots", BOOKS[-2:]).drop("received_at")
+    assert values_of(stamp_ticks(books, ingest_time=at(500)), "ts") == [at(70), at(500)]
+    assert None not in values_of(tick_metrics(books), "ts")
+
+
 def test_sorting_first_finds_the_true_best_prices(spark):
     ticks = tick_metrics(sort_sides(frame(spark, "book_snapshots", BOOKS[-1:])))
     assert values_of(ticks, "best_bid", "spread") == [(50, 1)]
