@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from depthline.functions import ColumnOrName, as_column
+from depthline.functions import ColumnOrName, as_column, let
 from depthline.functions.levels import level
 from depthline.schemas import TEXT, record
 
@@ -62,8 +62,7 @@ def parse_object(text: ColumnOrName, schema: StructType) -> Column:
     def if_intact(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["_seal"] == _seal(text), F.get(parsed, 0))
 
-    # As a lambda's argument, the text is parsed once although the result is used twice.
-    return F.transform(F.array(items), if_intact)[0]
+    return let(items, if_intact)
 
 
 def has_pairs(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depthline.functions import ColumnOrName, as_column
+from depthline.functions import ColumnOrName, as_column, let
 
 KEPT_LEVELS = 10
 SIDES = ("bids", "asks")
@@ -114,21 +114,24 @@ def running_sums(numbers: ColumnOrName) -> Column:
 
 def merge_equal_prices(side: ColumnOrName, number_type: str = "double") -> Column:
     """A side with one level per price, holding the sum of the sizes quoted there."""
-    side, zero = as_column(side), F.lit(0).cast(number_type)
-    # array_distinct tells -0.0 from 0.0, which are one price.
-    nonzero = F.array_distinct(F.array_remove(side["price"], zero))
-    has_zero = F.array_contains(side["price"], zero)
-    prices = F.when(has_zero, F.array_append(nonzero, zero)).otherwise(nonzero)
-
-    def size_at(price: Column) -> Column:
-        return F.aggregate(
-            F.filter(side, lambda entry: entry["price"] == price),
-            zero,
-            lambda total, entry: (total + entry["size"]).try_cast(number_type),
-        )
-
-    merged = F.transform(prices, lambda price: level(price, size_at(price)))
-    return F.when(F.array_size(prices) == F.array_size(side), side).otherwise(merged)
+    zero = F.lit(0).cast(number_type)
+
+    def merged(levels: Column) -> Column:
+        def size_at(price: Column) -> Column:
+            return F.aggregate(
+                F.filter(levels, lambda entry: entry["price"] == price),
+                zero,
+                lambda total, entry: (total + entry["size"]).try_cast(number_type),
+            )
+
+        # array_distinct tells -0.0 from 0.0, which are one price.
+        nonzero = F.array_distinct(F.array_remove(levels["price"], zero))
+        has_zero = F.array_contains(levels["price"], zero)
+        prices = F.when(has_zero, F.array_append(nonzero, zero)).otherwise(nonzero)
+        summed = F.transform(prices, lambda price: level(price, size_at(price)))
+        return F.when(F.array_size(prices) == F.array_size(levels), levels).otherwise(summed)
+
+    return let(side, merged)
 
 
 def each_side(**columns: tuple[ColumnOrName, ColumnOrName]) -> Column:

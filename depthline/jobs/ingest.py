@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from depthline.functions.json_text import encode_side
 from depthline.functions.levels import SIDES
 from depthline.operators.ticks import conform_ticks
-from depthline.session import concurrently
+from depthline.session import cached, concurrently
 from depthline.sources.feeds import read_books, read_message_books
 from depthline.sources.store import Store
 from depthline.sources.table import Added, Load
@@ -38,4 +38,6 @@ def ingest_snapshots(store: Store, path: str, fmt: str = "parquet") -> Added:
 
 def ingest_feed_messages(store: Store, path: str, fmt: str = "parquet") -> Added:
     """Load a delivery of raw feed messages. Unreadable ones are quarantined with their text."""
-    return ingest_books(store.create(), read_message_books(store.spark, path, fmt), Load(path))
+    # Both tables are written from the same books, which should be parsed only once.
+    with cached(read_message_books(store.spark, path, fmt)) as books:
+        return ingest_books(store.create(), books, Load(path))

@@ -78,11 +78,10 @@ def level_changes(ticks: DataFrame) -> DataFrame:
         .select("tick_id", "symbol", each_side(old=("previous.bids", "previous.asks"), new=SIDES))
         .where(F.col("old") != F.col("new"))
     )
-    parsed = computed_once(sides, old=parse_pairs("old", _EXACT), new=parse_pairs("new", _EXACT))
 
     def size_by_price(side: str) -> Column:
         # A price too large for the decimal type is null, which a map refuses as a key.
-        levels = merge_equal_prices(side, _EXACT)
+        levels = merge_equal_prices(parse_pairs(side, _EXACT), _EXACT)
         return F.map_from_entries(F.filter(levels, lambda entry: entry["price"].isNotNull()))
 
     sizes = F.map_zip_with(
@@ -93,7 +92,7 @@ def level_changes(ticks: DataFrame) -> DataFrame:
     old, new = F.col("old_size"), F.col("new_size")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("resized")
     return (
-        parsed.select("tick_id", "side", "symbol", F.explode(sizes).alias("price", "sizes"))
+        sides.select("tick_id", "side", "symbol", F.explode(sizes).alias("price", "sizes"))
         .select("tick_id", "side", "price", "symbol", "sizes.*")
         .where(~old.eqNullSafe(new))
         .withColumn("change_kind", kind)

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from depthline.functions.times import EPOCH, HOUR, bucket_number
 from depthline.plans.merging import upsert_rows
+from depthline.session import cached
 from depthline.sources.files import OwnedFiles
 
 _log = logging.getLogger(__name__)
@@ -169,12 +170,9 @@ class Table:
         if not version.folders:
             self.rewrite((), lambda nothing: merge(nothing, updates), load)
             return
-        updates.persist()
-        try:
+        with cached(updates):
             if periods := self._periods_of(updates):
                 self.rewrite(periods, lambda stored: merge(stored, updates), load)
-        finally:
-            updates.unpersist()
 
     def rewrite(
         self,

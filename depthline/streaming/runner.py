@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline.functions.times import micros
 from depthline.plans.shaping import shuffle_width
+from depthline.session import cached
 from depthline.sources.table import Load
 
 BatchHandler = Callable[[DataFrame, Load], object]
@@ -46,11 +47,8 @@ def start_stateful_stream(
 
     def handle_computed(batch: DataFrame, load: Load) -> None:
         # Spark fails to cache a batch that claims a sort order, and coalescing drops the claim.
-        batch = batch.coalesce(shuffle_width(batch.sparkSession)).persist()
-        try:
-            if batch.count():
-                handle(batch, load)
-        finally:
-            batch.unpersist()
+        with cached(batch.coalesce(shuffle_width(batch.sparkSession))) as changes:
+            if changes.count():
+                handle(changes, load)
 
     return start_stream(stream, handle_computed, checkpoint, every)
