@@ -7,10 +7,16 @@ from depthline.functions.levels import SIDES
 from depthline.operators.ticks import conform_ticks
 from depthline.session import cached, concurrently
 from depthline.sources.feeds import read_books, read_message_books
+from depthline.sources.files import Folder
 from depthline.sources.store import Store
 from depthline.sources.table import Added, Load
 
 
+def delivery_load(store: Store, path: str) -> Load:
+    """The name under which tables remember that they have taken the files at a path."""
+    return Load(Folder(store.spark, path).uri)
+
+
 def append_ticks(store: Store, ticks: DataFrame, load: Load) -> Added:
     """Append ticks with their kept levels as JSON. A tick takes the number of its book."""
     encoded = ticks.withColumns({side: encode_side(side) for side in SIDES})
@@ -33,11 +39,12 @@ def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
 
 def ingest_snapshots(store: Store, path: str, fmt: str = "parquet") -> Added:
     """Load a delivery of snapshots. A path is loaded once; stream a folder that keeps growing."""
-    return ingest_books(store.create(), read_books(store.spark, path, fmt), Load(path))
+    books = read_books(store.spark, path, fmt)
+    return ingest_books(store.create(), books, delivery_load(store, path))
 
 
 def ingest_feed_messages(store: Store, path: str, fmt: str = "parquet") -> Added:
     """Load a delivery of raw feed messages. Unreadable ones are quarantined with their text."""
     # Both tables are written from the same books, which should be parsed only once.
     with cached(read_message_books(store.spark, path, fmt)) as books:
-        return ingest_books(store.create(), books, Load(path))
+        return ingest_books(store.create(), books, delivery_load(store, path))

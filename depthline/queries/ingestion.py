@@ -11,7 +11,6 @@ from depthline.queries import sql_parts as sql
 from depthline.queries.defaults import open_store
 from depthline.sources import feeds
 from depthline.sources.landed import DataFolder
-from depthline.sources.table import Load
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -45,7 +44,8 @@ def rejected_snapshots(spark: SparkSession, data_dir: str, folder: str | None =
     """Quarantine the snapshots that cannot become ticks, and list them with their reasons."""
     path = DataFolder(spark, data_dir).path_of("book_snapshots")
     _, refused = ticks.conform_ticks(feeds.read_books(spark, path))
-    added = open_store(spark, folder).quarantine.append(refused, Load(path))
+    store = open_store(spark, folder)
+    added = store.quarantine.append(refused, ingest.delivery_load(store, path))
     return added.rows.select(F.col("source_id").alias("seq"), "symbol", "received_at", "reason")
 
 

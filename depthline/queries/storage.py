@@ -23,7 +23,6 @@ from depthline.schemas import MEASURES, METRICS, ROLLUP_KEY
 from depthline.sources import store as stored
 from depthline.sources.feeds import read_books
 from depthline.sources.landed import DataFolder
-from depthline.sources.table import Load
 from depthline.streaming.tracker import run_tracker
 
 _NO_GRACE = timedelta(0)
@@ -93,7 +92,8 @@ def append_ticks(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Append the snapshots' ticks to a store that already has ticks, and list them all."""
     store = store_with_history(spark, data_dir, folder)
     path = DataFolder(spark, data_dir).path_of("book_snapshots")
-    ingest.append_ticks(store, tick_metrics(read_books(spark, path)), Load(path))
+    ticks = tick_metrics(read_books(spark, path))
+    ingest.append_ticks(store, ticks, ingest.delivery_load(store, path))
     return store.ticks.read().select("source", "tick_id", "ts", "symbol", *METRICS)
 
 

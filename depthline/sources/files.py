@@ -13,6 +13,11 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, the same however its path was spelt."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def path_of(self, name: str) -> str:
         """The full path of a file or subfolder."""
         return f"{self.path}/{name}"

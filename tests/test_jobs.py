@@ -43,7 +43,7 @@ def test_a_load_keeps_levels_quarantines_whole_books_and_happens_once(store, tmp
     with crash_after_write():
         ingest.ingest_snapshots(store, source)
     ingest.ingest_snapshots(store, source)
-    ingest.ingest_snapshots(store, source)
+    ingest.ingest_snapshots(store, f"file://{source}/")
     ticks = decode_levels(store.ticks.read())
     assert values_of(ticks, "tick_id", "bids") == [(1, side(deep[:10]))] * 2
     assert values_of(store.quarantine.read(), "source_id", "bids", "reason") == [
