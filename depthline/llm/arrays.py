@@ -76,3 +76,8 @@ def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     return nodes, nodes[root]
+
+
+def logistic(values: np.ndarray | float) -> np.ndarray | float:
+    """Log-odds as probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -values))

@@ -5,15 +5,18 @@ The SQL beside a query states for DuckDB, with no regard for scale, as much of i
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.llm import mixing, packing, url_filter
+from depthline.llm import language, minhash, mixing, packing, repeats, toxicity, url_filter
+from depthline.llm.embedding_dedup import BinaryCodes, embedding_duplicates
+from depthline.llm.neighbours import nearest_neighbours
 from depthline.llm.tables import read_table
 from depthline.llm.token_counts import count_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.7
 SOURCE_WEIGHTS = mixing.cycling_weights((1, 2, 3))
 URL_RULES = (
     url_filter.Rule("allow", "org"),
@@ -29,6 +32,18 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that a folder's labels give, but for the third of them that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their two-word shingles, and keep one each."""
+    documents = read_table(spark, data_dir, "documents")
+    return minhash.near_duplicates(documents, minhash.MinHash(words=2, percent=80))
+
+
 FITTING_URL_RULES_SQL = """
 WITH rules(host, path) AS (
     VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'),
@@ -88,6 +103,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is left of every document once all repeated strings of 200 bytes are removed."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.mark_repeats(documents, repeats.SuffixSearch(length=200)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out of the fit."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(1, of=3).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+EXACT_NEIGHBOURS_SQL = """
+SELECT q.vec_id AS query_id, c.vec_id,
+       list_cosine_similarity(q.embedding::DOUBLE[], c.embedding::DOUBLE[]) AS score
+FROM embeddings q JOIN embeddings c ON q.vec_id <> c.vec_id
+WHERE q.vec_id % 50 = 0
+QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY score DESC, c.vec_id) <= 5
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest vectors of every vector whose id is divisible by 50."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, from a fit that holds out a fifth of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = language.fit_languages(documents.where(~held_out))
+    predicted = language.identify_languages(documents, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that have a cosine of at least 0.9, and keep one each."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), BinaryCodes(0.9))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -102,3 +168,8 @@ def packed_sequences(
         "sequence_id",
         "offset",
     )
+
+
+def _in_fold(number: int, of: int) -> Column:
+    """Whether the checksum of a document's id leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(number)
