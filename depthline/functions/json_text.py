@@ -30,7 +30,9 @@ _EMPTY = rf"\[{_SPACE}\]"
 # The usual spelling of a side is tried first, because it matches in half the time.
 _PLAIN_PAIR = rf"\[{_UNSIGNED}, ?+{_UNSIGNED}\]"
 _PAIRS = rf"\[{_PLAIN_PAIR}(?:, ?+{_PLAIN_PAIR})*+\]|{_array_of(_array_of(_NUMBER, '{1}+'))}"
-_TUPLES = _array_of(_array_of(_NUMBER, "++"))
+
+# The type of a variant that holds arrays of numbers. Nulls and empty arrays leave no trace in it.
+_NUMBER_ARRAYS = r"\AARRAY<(VOID|ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>)>\z"
 
 
 def _matches(text: ColumnOrName, *patterns: str) -> Column:
@@ -51,8 +53,12 @@ def _sealed(text: ColumnOrName) -> Column:
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether text is exactly one JSON value. Never null."""
-    found = F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "string")
-    return found.eqNullSafe(_seal(text))
+
+    def fits_between(before: str, after: str) -> Column:
+        return parse_object(F.concat(F.lit(before), text, F.lit(after)), record()).isNotNull()
+
+    # Nothing but a single value can be both a member of an object and the content of an array.
+    return fits_between('{"value":', "}") & fits_between('{"value":[', "]}")
 
 
 def parse_object(text: ColumnOrName, schema: StructType) -> Column:
@@ -70,10 +76,18 @@ def has_pairs(text: ColumnOrName) -> Column:
     return _matches(text, _PAIRS)
 
 
-def parse_pairs(text: ColumnOrName, number_type: str = "double") -> Column:
+def parse_pairs(text: ColumnOrName) -> Column:
     """The levels in text that is known to be a JSON array of number arrays."""
-    pairs = F.from_json(text, f"array<array<{number_type}>>")
-    return F.transform(pairs, lambda pair: level(F.get(pair, 0), F.get(pair, 1)))
+    return _levels(F.from_json(text, "array<array<double>>"))
+
+
+def exact_pairs(text: ColumnOrName, number_type: str) -> Column:
+    """The levels in text that passes :func:`has_pairs`. A number that does not fit is null."""
+
+    def converted(pair: Column) -> Column:
+        return level(*(F.substring_index(pair, ",", end).try_cast(number_type) for end in (1, -1)))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\[([^\[\]]++)\]")), converted)
 
 
 def first_pair(text: ColumnOrName, number_type: str) -> Column:
@@ -87,11 +101,21 @@ def decode_side(text: ColumnOrName) -> Column:
     return F.when(_matches(text, _PAIRS, _EMPTY), parse_pairs(text))
 
 
-def decode_feed_side(text: ColumnOrName) -> Column:
-    """Like :func:`decode_side`, but a level may carry more numbers after its price and size."""
-    return F.when(_matches(text, _TUPLES, _EMPTY), parse_pairs(text))
+def decode_feed_side(variant: ColumnOrName) -> Column:
+    """A variant as levels; null unless it is an array of arrays of two or more numbers."""
+
+    def if_whole(tuples: Column) -> Column:
+        whole = F.forall(tuples, lambda n: (F.array_size(n) >= 2) & F.forall(n, F.isnotnull))
+        return F.when(whole, _levels(tuples))
+
+    tuples = F.try_variant_get(variant, "$", "array<array<double>>")
+    return F.when(F.schema_of_variant(variant).rlike(_NUMBER_ARRAYS), let(tuples, if_whole))
 
 
 def encode_side(side: ColumnOrName) -> Column:
     """A side of finite levels as JSON text ``[[price, size], ...]``."""
     return F.to_json(F.transform(side, lambda entry: F.array(entry["price"], entry["size"])))
+
+
+def _levels(tuples: Column) -> Column:
+    return F.transform(tuples, lambda numbers: level(F.get(numbers, 0), F.get(numbers, 1)))

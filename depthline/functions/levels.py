@@ -72,8 +72,8 @@ def is_best_first(side: ColumnOrName, falling: bool) -> Column:
     return prices == F.sort_array(prices, asc=not falling)
 
 
-def ranked_levels(side: ColumnOrName, falling: bool) -> Column:
-    """The finite levels of a side sorted by price, each with its ``feed_position`` from 1.
+def ranked_levels(side: ColumnOrName, falling: bool, finite_only: bool = True) -> Column:
+    """The finite levels of a side, or all, sorted by price, each with its ``feed_position`` from 1.
 
     Equal prices keep their feed order. Most sides arrive in order, and skip the sort.
     """
@@ -88,19 +88,20 @@ def ranked_levels(side: ColumnOrName, falling: bool) -> Column:
     )
 
     def by_price(first: Column, second: Column) -> Column:
-        gap = second["price"] - first["price"] if falling else first["price"] - second["price"]
-        return F.signum(gap).cast("int")
+        a, b = first["price"], second["price"]
+        order = (a > b).cast("int") - (a < b).cast("int")
+        return -order if falling else order
 
     return (
         F.when(F.array_size(side) == 0, F.array())
         .when(all_finite(side) & is_best_first(side, falling), numbered)
-        .otherwise(F.array_sort(finite, by_price))
+        .otherwise(F.array_sort(finite if finite_only else numbered, by_price))
     )
 
 
-def ranked_sides() -> dict[str, Column]:
+def ranked_sides(finite_only: bool = True) -> dict[str, Column]:
     """Both sides as :func:`ranked_levels`: bids by falling price and asks by rising price."""
-    return {side: ranked_levels(side, falling=side == "bids") for side in SIDES}
+    return {side: ranked_levels(side, side == "bids", finite_only) for side in SIDES}
 
 
 def running_sums(numbers: ColumnOrName) -> Column:

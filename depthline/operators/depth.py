@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from depthline.functions.json_text import decode_side, first_pair, has_pairs, parse_pairs
+from depthline.functions.json_text import (
+    decode_side,
+    exact_pairs,
+    first_pair,
+    has_pairs,
+    parse_pairs,
+)
 from depthline.functions.levels import (
     SIDES,
     each_side,
@@ -54,7 +60,7 @@ def depth_profile(ticks: DataFrame) -> DataFrame:
     point = F.when(F.col("side") == "bid", F.array_size("levels") - index).otherwise(index + 1)
     return (
         parsed_depth(ticks)
-        .withColumns(ranked_sides())
+        .withColumns(ranked_sides(finite_only=False))
         .withColumns({"bid_sums": running_sums("bids.size"), "ask_sums": running_sums("asks.size")})
         .select(*tick, each_side(levels=SIDES, sums=("bid_sums", "ask_sums")))
         .select("*", F.posexplode("sums").alias("index", "cum_size"))
@@ -71,31 +77,36 @@ def depth_profile(ticks: DataFrame) -> DataFrame:
 
 
 def level_changes(ticks: DataFrame) -> DataFrame:
-    """The prices that appeared, vanished or changed size from each tick to the next."""
-    books = TICK_ORDER.sliced(ticks.select("symbol", *TICK_ORDER.order, *SIDES))
-    sides = (
-        with_previous(with_readable_depth(books), TICK_ORDER, *SIDES)
-        .select("tick_id", "symbol", each_side(old=("previous.bids", "previous.asks"), new=SIDES))
-        .where(F.col("old") != F.col("new"))
-    )
+    """The prices that appeared, vanished or changed size from each tick to the next.
+
+    A price too large for its decimal column is left out, and such a size shows as null.
+    """
 
-    def size_by_price(side: str) -> Column:
-        # A price too large for the decimal type is null, which a map refuses as a key.
-        levels = merge_equal_prices(parse_pairs(side, _EXACT), _EXACT)
-        return F.map_from_entries(F.filter(levels, lambda entry: entry["price"].isNotNull()))
+    def levels(side: str) -> Column:
+        priced = F.filter(exact_pairs(side, _EXACT), lambda entry: entry["price"].isNotNull())
+        return merge_equal_prices(priced, _EXACT)
 
-    sizes = F.map_zip_with(
-        size_by_price("old"),
-        size_by_price("new"),
-        lambda _, old, new: F.struct(old.alias("old_size"), new.alias("new_size")),
-    )
-    old, new = F.col("old_size"), F.col("new_size")
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("resized")
+    def by_price(side: str) -> Column:
+        return F.map_from_arrays(f"{side}.price", side)
+
+    def change(_: Column, old: Column, new: Column) -> Column:
+        kind = (
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "resized")
+        )
+        return F.struct(
+            old["size"].alias("old_size"), new["size"].alias("new_size"), kind.alias("change_kind")
+        )
+
+    books = TICK_ORDER.sliced(ticks.select("symbol", *TICK_ORDER.order, *SIDES))
+    parsed = computed_once(with_readable_depth(books), **{side: levels(side) for side in SIDES})
+    changes = F.map_zip_with(by_price("old"), by_price("new"), change)
     return (
-        sides.select("tick_id", "side", "symbol", F.explode(sizes).alias("price", "sizes"))
-        .select("tick_id", "side", "price", "symbol", "sizes.*")
-        .where(~old.eqNullSafe(new))
-        .withColumn("change_kind", kind)
+        with_previous(parsed, TICK_ORDER, *SIDES)
+        .select("tick_id", "symbol", each_side(old=("previous.bids", "previous.asks"), new=SIDES))
+        .where(F.col("old") != F.col("new"))
+        .select("tick_id", "side", "symbol", F.explode(changes).alias("price", "change"))
+        .select("tick_id", "side", "price", "symbol", "change.*")
+        .where(F.col("change_kind").isNotNull())
     )
 
 

@@ -96,12 +96,10 @@ def approx_distinct_prices(ticks: DataFrame) -> DataFrame:
     hourly = (
         parsed_depth(TICK_ORDER.timed(ticks))
         .withColumn("price", F.explode(F.concat("bids.price", "asks.price")))
-        .groupBy("symbol", _hour_start(), price_hash.alias("price_hash"))
-        .agg(F.count("*").alias("level_count"))
-        .groupBy("symbol", "hour_start")
+        .groupBy("symbol", _hour_start())
         .agg(
-            F.sum("level_count").alias("level_count"),
-            F.hll_sketch_agg("price_hash", HLL_LOG_REGISTERS).alias("sketch"),
+            F.count("*").alias("level_count"),
+            F.hll_sketch_agg(price_hash, HLL_LOG_REGISTERS).alias("sketch"),
         )
     )
     return (

@@ -84,7 +84,7 @@ def books_from_messages(messages: DataFrame) -> DataFrame:
     decoded = computed_once(
         computed_once(messages, _sent=parse_object("payload", schemas.PAYLOAD)),
         ts=parse_iso("_sent.timestamp"),
-        **{side: decode_feed_side(F.to_json(f"_sent.{side}")) for side in SIDES},
+        **{side: decode_feed_side(f"_sent.{side}") for side in SIDES},
     )
     readable = F.col("_sent").isNotNull() & is_readable("bids") & is_readable("asks")
     return decoded.select(

@@ -87,9 +87,10 @@ def test_a_feed_is_healthy_up_to_five_seconds_either_way(spark):
 
 
 def test_only_one_whole_value_is_json(spark):
-    assert all(applied(spark, json_text.is_json, "string", [" {} ", "[1]", "null", '"x"', "1e3"]))
+    whole = [" {} ", "[1]", "null", '"x"', "1e3", '[{"a": 1, "a": 2}]']
+    assert all(applied(spark, json_text.is_json, "string", whole))
     # Corrupt text, made up for the test.
-    broken = [None, "", "{} x", "[1]]", "1, 2", "[1], 2]", "{'a': 1}", "[NaN]", "[1,]"]
+    broken = [None, "", "{} x", "[1]]", "1, 2", "[1], 2]", "{'a': 1}", "[NaN]", "[1,]", '1,"a":2']
     assert not any(applied(spark, json_text.is_json, "string", broken))
 
 

@@ -117,7 +117,7 @@ def test_looking_for_crowded_minutes_does_not_read_the_depth_again(large_plan, c
 
 
 def test_json_is_parsed_once_per_row(large_plan):
-    # One call per side, and for a message one more for the payload around them.
-    assert large_plan("merge_feeds").count("from_json") == 3
+    assert large_plan("merge_feeds").count("from_json") == 1
+    assert large_plan("level_changes").count("regexp_extract_all") == 2
     assert large_plan("depth_profile").count("from_json") == 2
     assert large_plan("depth_heatmap").count("from_json") == 2
