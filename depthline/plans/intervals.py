@@ -22,11 +22,25 @@ def join_during(
     endless period costs nothing while its key is silent.
     """
     key, time = timeline.key, timeline.time
+    sliced = timeline.sliced(events)
+    covered = (
+        copied_to_slices(periods, sliced, timeline, start, end)
+        # The output is far larger than either input, so the tasks must not be sized by the input.
+        .repartition(shuffle_width(events.sparkSession), SLICE, key)
+        .hint("merge")
+    )
+    return covered.join(sliced, [SLICE, key]).where(_overlaps(start, end, time, time)).drop(SLICE)
 
-    def overlaps(first: str, last: str) -> Column:
-        return (F.col(start) <= F.col(last)) & (F.col(end).isNull() | (F.col(first) < F.col(end)))
 
-    sliced = timeline.sliced(events)
+def copied_to_slices(
+    periods: DataFrame, sliced: DataFrame, timeline: Timeline, start: str, end: str
+) -> DataFrame:
+    """Each period once for every slice of its key whose events it overlaps.
+
+    A key's periods are dealt over the tasks before they multiply. The list of the key's slices
+    goes to every task that got one of them.
+    """
+    key, time = timeline.key, timeline.time
     pages = (
         sliced.groupBy(key, SLICE)
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
@@ -37,14 +51,19 @@ def join_during(
             F.max("_last").alias("_last"),
         )
     )
-    covered = (
-        periods.join(pages, key)
-        .where(overlaps("_first", "_last"))
+    width = shuffle_width(periods.sparkSession)
+    dealt = periods.withColumn("_salt", F.pmod(F.xxhash64(*periods.columns), F.lit(4 * width)))
+    copies = dealt.select(key, "_salt").distinct().join(pages, key)
+    overlaps = _overlaps(start, end, "_first", "_last")
+    return (
+        dealt.repartition(width, key, "_salt")
+        .join(copies.hint("merge"), [key, "_salt"])
+        .where(overlaps)
         .select(*periods.columns, F.inline("_slices"))
-        .where(overlaps("_first", "_last"))
+        .where(overlaps)
         .select(*periods.columns, SLICE)
-        # The output is far larger than either input, so the tasks must not be sized by the input.
-        .repartition(shuffle_width(events.sparkSession), SLICE, key)
-        .hint("merge")
     )
-    return covered.join(sliced, [SLICE, key]).where(overlaps(time, time)).drop(SLICE)
+
+
+def _overlaps(start: str, end: str, first: str, last: str) -> Column:
+    return (F.col(start) <= F.col(last)) & (F.col(end).isNull() | (F.col(first) < F.col(end)))
