@@ -7,9 +7,11 @@ import signal
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from depthline import schemas
 from depthline.jobs import ingest, upkeep
 from depthline.jobs.exports import export
 from depthline.operators.history import recent_rollups
@@ -17,7 +19,10 @@ from depthline.operators.latest import DEFAULT_LIMIT, DEFAULT_SYMBOL, MAX_LIMIT,
 from depthline.operators.presentation import rollup_payload, tick_payload
 from depthline.queries import catalog
 from depthline.session import build_session
+from depthline.sources.landed import DataFolder, read_landed
 from depthline.sources.store import Store
+from depthline.sources.table import Table
+from depthline.streaming.latest import DELIVERIES, broadcast_ticks
 from depthline.streaming.tracker import run_tracker, utc_now
 
 
@@ -38,8 +43,22 @@ def _track(options: argparse.Namespace) -> None:
     run_tracker(options.source, store, every=options.every, fmt=options.format)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Follow a store's ticks and write each listener's messages to its delivery table."""
+    store = _store(options)
+    if options.every:
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
+    broadcast_ticks(
+        DataFolder(store.spark, store.root).follow_ticks(),
+        partial(read_landed, store.spark, options.subscriptions, schemas.SUBSCRIPTIONS),
+        Table(store.spark, f"{store.root}/deliveries", DELIVERIES),
+        f"{store.root}/checkpoints/publisher",
+        options.every,
+    ).awaitTermination()
+
+
 def _ingest(options: argparse.Namespace) -> None:
-    """Load one delivery of snapshots or raw messages into a store."""
+    """Load the new files of snapshots or raw messages at a path into a store."""
     load = ingest.ingest_feed_messages if options.messages else ingest.ingest_snapshots
     load(_store(options), options.source, options.format)
 
@@ -100,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     track = command(_track, "source", "store")
-    track.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling this often")
+    for running in (track, command(_publish, "store", "subscriptions")):
+        running.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling so often")
 
     load = command(_ingest, "source", "store")
     load.add_argument("--messages", action="store_true", help="the rows hold raw JSON payloads")

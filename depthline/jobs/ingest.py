@@ -1,50 +1,62 @@
 """Loading books into the store as ticks."""
 
+import hashlib
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from depthline.functions.json_text import encode_side
 from depthline.functions.levels import SIDES
-from depthline.operators.ticks import conform_ticks
+from depthline.operators.ticks import screen_books, split_screened
+from depthline.plans.shaping import consecutive_numbers
 from depthline.session import cached, concurrently
 from depthline.sources.feeds import read_books, read_message_books
 from depthline.sources.files import Folder
 from depthline.sources.store import Store
 from depthline.sources.table import Added, Load
-
-
-def delivery_load(store: Store, path: str) -> Load:
-    """The name under which tables remember that they have taken the files at a path."""
-    return Load(Folder(store.spark, path).uri)
+from depthline.streaming.runner import start_stream
 
 
 def append_ticks(store: Store, ticks: DataFrame, load: Load) -> Added:
-    """Append ticks with their kept levels as JSON. A tick takes the number of its book."""
-    encoded = ticks.withColumns({side: encode_side(side) for side in SIDES})
-    return store.ticks.append(encoded.withColumnRenamed("source_id", "tick_id"), load)
+    """Append ticks with their kept levels as JSON, under ids above all that the table has had.
+
+    The number of a tick's book, which a redelivery repeats, stays in ``source_id``.
+    """
+    tick_id = consecutive_numbers(ticks, store.ticks.next_serial)
+    numbered = ticks.sortWithinPartitions("source_id").withColumn("tick_id", tick_id)
+    return store.ticks.append(numbered.withColumns({side: encode_side(side) for side in SIDES}), load)
 
 
 def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
     """Append the ticks of acceptable books and quarantine the rest, each with its reason.
 
-    Both tables remember the load, so after a failure only the missing half is written.
+    The books are read and screened once. Both tables remember the load, so after a failure only
+    the missing half is written.
     """
-    ticks, refused = conform_ticks(books)
-    added, _ = concurrently(
-        store.spark,
-        lambda: append_ticks(store, ticks, load),
-        lambda: store.quarantine.append(refused, load),
-    )
+    with cached(screen_books(books)) as screened:
+        ticks, refused = split_screened(screened)
+        added, _ = concurrently(
+            store.spark,
+            lambda: append_ticks(store, ticks, load),
+            lambda: store.quarantine.append(refused, load),
+        )
     return added
 
 
-def ingest_snapshots(store: Store, path: str, fmt: str = "parquet") -> Added:
-    """Load a delivery of snapshots. A path is loaded once; stream a folder that keeps growing."""
-    books = read_books(store.spark, path, fmt)
-    return ingest_books(store.create(), books, delivery_load(store, path))
+def ingest_snapshots(store: Store, path: str, fmt: str = "parquet") -> None:
+    """Load the files of snapshots at a path that no earlier load of that path has taken."""
+    _ingest_new_files(store, read_books, path, fmt)
+
+
+def ingest_feed_messages(store: Store, path: str, fmt: str = "parquet") -> None:
+    """Likewise for raw feed messages. Unreadable ones are quarantined with their text."""
+    _ingest_new_files(store, read_message_books, path, fmt)
 
 
-def ingest_feed_messages(store: Store, path: str, fmt: str = "parquet") -> Added:
-    """Load a delivery of raw feed messages. Unreadable ones are quarantined with their text."""
-    # Both tables are written from the same books, which should be parsed only once.
-    with cached(read_message_books(store.spark, path, fmt)) as books:
-        return ingest_books(store.create(), books, delivery_load(store, path))
+def _ingest_new_files(store: Store, read: Callable[..., DataFrame], path: str, fmt: str) -> None:
+    """Drain a file stream whose checkpoint belongs to the path, however that is spelt."""
+    uri = Folder(store.spark, path).uri
+    checkpoint = f"{store.root}/checkpoints/load-{hashlib.sha256(uri.encode()).hexdigest()[:32]}"
+    books = read(store.spark, uri, fmt, streaming=True)
+    start_stream(books, partial(ingest_books, store.create()), checkpoint).awaitTermination()

@@ -3,9 +3,19 @@
 from datetime import datetime, timedelta
 from functools import partial
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
 from depthline.functions.times import MINUTE, ceil_instant
 from depthline.operators.filters import ROLLUP_RETENTION, TICK_RETENTION, lookback_start
-from depthline.operators.rollups import minute_rollups
+from depthline.operators.rollups import (
+    merge_parts,
+    rollup_parts,
+    upsert_rollups,
+    with_measures,
+    with_rollup_ids,
+)
+from depthline.schemas import ROLLUP_KEY
 from depthline.session import concurrently
 from depthline.sources.store import Store
 from depthline.sources.table import READER_GRACE
@@ -18,7 +28,45 @@ def recompute_rollups(store: Store, since: datetime) -> None:
     than remain.
     """
     first_minute = ceil_instant(max(since, store.ticks.complete_since or since), MINUTE)
-    store.rollups.upsert(minute_rollups(store.ticks.read(since=first_minute)))
+    parts = rollup_parts(store.ticks.read(since=first_minute), MINUTE, _highest_id("tick_id"))
+    store.rollups.upsert(with_measures(parts), merge=upsert_rollups)
+
+
+def fold_ticks(store: Store, ticks: DataFrame) -> None:
+    """Merge the ticks that were stored last into their minutes' rollups, and read no other tick.
+
+    A rollup knows the highest id that it counts, so doing this twice or after a backfill is harmless.
+    Minutes from before the rollup table is complete are left alone, and so is a rollup that was
+    taken over without its parts, if its ticks are gone.
+    """
+    minute, together = F.col("minute_bucket"), Window.partitionBy(*ROLLUP_KEY)
+    beyond_repair = F.col("tick_count").isNull() & (minute < F.lit(store.ticks.complete_since))
+
+    def merge(stored: DataFrame, parts: DataFrame) -> DataFrame:
+        is_new = F.col("rollup_id").isNull()
+        newest = F.max(F.when(is_new, F.col("last_tick_id"))).over(together)
+        counted = F.max(F.when(~is_new, F.col("last_tick_id"))).over(together)
+        is_open = ~F.bool_or(beyond_repair.eqNullSafe(True)).over(together)
+        rows = with_rollup_ids(stored).unionByName(parts, allowMissingColumns=True)
+        rows = rows.withColumns(
+            {
+                "revised": newest.isNotNull() & (counted.isNull() | (counted < newest)) & is_open,
+                "stored_id": F.max("rollup_id").over(together),
+            }
+        )
+        merged = merge_parts(
+            rows.where(F.col("revised") & F.col("tick_count").isNotNull()),
+            ROLLUP_KEY,
+            _highest_id("last_tick_id"),
+            F.max("stored_id").alias("rollup_id"),
+        )
+        unchanged = rows.where(~F.col("revised") & ~is_new).select(stored.columns)
+        return unchanged.unionByName(with_rollup_ids(with_measures(merged)))
+
+    parts = rollup_parts(ticks, MINUTE, _highest_id("tick_id"))
+    if since := store.rollups.complete_since:
+        parts = parts.where(minute >= F.lit(since))
+    store.rollups.upsert(parts, merge=merge)
 
 
 def refresh_rollups(store: Store, as_of: datetime) -> None:
@@ -47,8 +95,12 @@ def purge_store(
         store.rollups: keep_rollups,
         store.quarantine: keep_rollups,
     }
-    concurrently(
-        store.spark, *(partial(table.expire, as_of - keep) for table, keep in retention.items())
-    )
-    for table in retention:
-        table.reclaim(grace)
+    purges = (partial(table.expire, as_of - keep) for table, keep in retention.items())
+    with store.writing:
+        concurrently(store.spark, *purges)
+        for table in retention:
+            table.reclaim(grace)
+
+
+def _highest_id(column: str) -> Column:
+    return F.max(column).alias("last_tick_id")

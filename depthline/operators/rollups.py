@@ -43,13 +43,13 @@ def part_aggregates() -> list[Column]:
     ]
 
 
-def rollup_parts(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
-    """The parts of each symbol and bucket that has ticks."""
+def rollup_parts(ticks: DataFrame, width: timedelta = MINUTE, *also: Column) -> DataFrame:
+    """The parts, and any further aggregates, of each symbol and bucket that has ticks."""
     bucket = floor_time("ts", width).alias("minute_bucket")
-    return TICK_ORDER.timed(ticks).groupBy("symbol", bucket).agg(*part_aggregates())
+    return TICK_ORDER.timed(ticks).groupBy("symbol", bucket).agg(*part_aggregates(), *also)
 
 
-def merge_parts(parts: DataFrame, key: Sequence[str] = ROLLUP_KEY) -> DataFrame:
+def merge_parts(parts: DataFrame, key: Sequence[str] = ROLLUP_KEY, *also: Column) -> DataFrame:
     """Merge the few rows of parts that share a key, as if their ticks had been one group."""
     together = Window.partitionBy(*key)
     count = F.col("tick_count")
@@ -66,6 +66,7 @@ def merge_parts(parts: DataFrame, key: Sequence[str] = ROLLUP_KEY) -> DataFrame:
             F.max("max_spread").alias("max_spread"),
             F.max("max_imbalance").alias("max_imbalance"),
             F.min("min_imbalance").alias("min_imbalance"),
+            *also,
         )
     )
 
@@ -89,7 +90,13 @@ def minute_rollups(ticks: DataFrame, width: timedelta = MINUTE) -> DataFrame:
 
 def upsert_rollups(existing: DataFrame, updates: DataFrame) -> DataFrame:
     """The rollups with the measures of updated minutes replaced, and new minutes added."""
-    return upsert_rows(existing, updates, ROLLUP_KEY)
+    return with_rollup_ids(upsert_rows(existing, updates, ROLLUP_KEY))
+
+
+def with_rollup_ids(rollups: DataFrame) -> DataFrame:
+    """Give rollups without an id a hash of their key. It is negative, unlike ids from a sequence."""
+    derived = -1 - F.shiftrightunsigned(F.xxhash64(*ROLLUP_KEY), 1)
+    return rollups.withColumn("rollup_id", F.coalesce("rollup_id", derived))
 
 
 def multi_width_rollups(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> DataFrame:

@@ -108,12 +108,16 @@ def conform_ticks(books: DataFrame, levels: int = KEPT_LEVELS) -> tuple[DataFram
     Ticks have a time, their kept levels, and their metrics rounded to the stored decimals.
     Refused books are whole and unchanged, with their ``reason``.
     """
-    screened = screen_books(books, levels)
+    return split_screened(screen_books(books, levels), levels)
+
+
+def split_screened(screened: DataFrame, levels: int = KEPT_LEVELS) -> tuple[DataFrame, DataFrame]:
+    """:func:`conform_ticks` for books that have been through :func:`screen_books`."""
     accepted = screened.where(F.col("reason").isNull()).drop("reason")
     ticks = truncate_depth(stamp_ticks(accepted), levels).withColumns(
         {name: F.col(name).try_cast(schemas.TICKS[name].dataType) for name in METRICS}
     )
-    return ticks, screened.where(F.col("reason").isNotNull()).select(*books.columns, "reason")
+    return ticks, screened.where(F.col("reason").isNotNull()).drop(*METRICS)
 
 
 def tick_metrics(books: DataFrame, levels: int = KEPT_LEVELS) -> DataFrame:
@@ -125,7 +129,7 @@ def tick_metrics(books: DataFrame, levels: int = KEPT_LEVELS) -> DataFrame:
 def tick_summary(ticks: DataFrame, id_name: str) -> DataFrame:
     """Ingested ticks with the number of levels on each side in place of the JSON text."""
     return ticks.select(
-        F.col("tick_id").alias(id_name),
+        F.col("source_id").alias(id_name),
         "ts",
         "symbol",
         *METRICS,

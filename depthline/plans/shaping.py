@@ -1,5 +1,7 @@
 """Small helpers for fitting a plan to its input."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(packed)))
 
 
+def consecutive_numbers(rows: DataFrame, first: int) -> Column:
+    """A column that numbers these rows from ``first`` on, partition by partition, with no shuffle."""
+    part = F.spark_partition_id()
+    counts = dict(rows.select(part.alias("part")).groupBy("part").count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
+    within = F.monotonically_increasing_id() % (1 << 33)
+    return F.lit(list(accumulate(sizes, initial=first)))[part] + within
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,12 +41,11 @@ FROM {sql.screened(sql.MESSAGE_BOOKS)} WHERE reason IS NULL
 
 
 def rejected_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Quarantine the snapshots that cannot become ticks, and list them with their reasons."""
-    path = DataFolder(spark, data_dir).path_of("book_snapshots")
-    _, refused = ticks.conform_ticks(feeds.read_books(spark, path))
+    """Load the snapshots into a store, and list those that it quarantined, with their reasons."""
     store = open_store(spark, folder)
-    added = store.quarantine.append(refused, ingest.delivery_load(store, path))
-    return added.rows.select(F.col("source_id").alias("seq"), "symbol", "received_at", "reason")
+    ingest.ingest_snapshots(store, DataFolder(spark, data_dir).path_of("book_snapshots"))
+    refused = store.quarantine.read().where(F.col("source") == "parquet")
+    return refused.select(F.col("source_id").alias("seq"), "symbol", "received_at", "reason")
 
 
 REJECTED_SNAPSHOTS_SQL = f"""

@@ -10,7 +10,6 @@ from depthline.functions.times import HOUR
 from depthline.jobs import ingest, upkeep
 from depthline.operators import filters, rollups
 from depthline.operators.filters import ROLLUP_RETENTION, TICK_RETENTION
-from depthline.operators.ticks import tick_metrics
 from depthline.queries import sql_parts as sql
 from depthline.queries.defaults import (
     LAST_UPKEEP,
@@ -21,7 +20,6 @@ from depthline.queries.defaults import (
 )
 from depthline.schemas import MEASURES, METRICS, ROLLUP_KEY
 from depthline.sources import store as stored
-from depthline.sources.feeds import read_books
 from depthline.sources.landed import DataFolder
 from depthline.streaming.tracker import run_tracker
 
@@ -82,7 +80,7 @@ SELECT 'created', table_name, 0, 0, NULL, NULL FROM loaded
 def read_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load a store and read its tick table back by location alone, as another service would."""
     root = store_with_history(spark, data_dir, folder).root
-    return stored.read_table(spark, root, "ticks").drop("source")
+    return stored.read_table(spark, root, "ticks").drop("source", "source_id")
 
 
 READ_TABLE_SQL = "SELECT * FROM stored_ticks"
@@ -91,14 +89,13 @@ READ_TABLE_SQL = "SELECT * FROM stored_ticks"
 def append_ticks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append the snapshots' ticks to a store that already has ticks, and list them all."""
     store = store_with_history(spark, data_dir, folder)
-    path = DataFolder(spark, data_dir).path_of("book_snapshots")
-    ticks = tick_metrics(read_books(spark, path))
-    ingest.append_ticks(store, ticks, ingest.delivery_load(store, path))
-    return store.ticks.read().select("source", "tick_id", "ts", "symbol", *METRICS)
+    ingest.ingest_snapshots(store, DataFolder(spark, data_dir).path_of("book_snapshots"))
+    source_id = F.coalesce("source_id", "tick_id").alias("source_id")
+    return store.ticks.read().select("source", source_id, "ts", "symbol", *METRICS)
 
 
 APPEND_TICKS_SQL = f"""
-SELECT NULL AS source, tick_id, ts, symbol, {sql.METRICS} FROM stored_ticks
+SELECT NULL AS source, tick_id AS source_id, ts, symbol, {sql.METRICS} FROM stored_ticks
 UNION ALL
 SELECT 'parquet', seq, ts, symbol, {sql.METRICS} FROM {sql.SNAPSHOT_TICKS}
 """

@@ -121,7 +121,7 @@ def stream_latest(spark: SparkSession, data_dir: str, folder: str | None = None)
     """Log each change of a symbol's newest tick, and return the last entry per symbol."""
     job = _Replay(spark, data_dir, folder)
     change_log = job.table("changes", latest.CHANGE_LOG)
-    latest.stream_latest(job.ticks, change_log, job.checkpoint).awaitTermination()
+    latest.stream_latest(job.data.follow_ticks(), change_log, job.checkpoint).awaitTermination()
     return latest_per_symbol(change_log.read())
 
 
@@ -133,7 +133,8 @@ def broadcast_ticks(spark: SparkSession, data_dir: str, folder: str | None = Non
     job = _Replay(spark, data_dir, folder)
     deliveries = job.table("deliveries", latest.DELIVERIES)
     subscriptions = partial(job.data.read, "subscriptions")
-    latest.broadcast_ticks(job.ticks, subscriptions, deliveries, job.checkpoint).awaitTermination()
+    ticks = job.data.follow_ticks()
+    latest.broadcast_ticks(ticks, subscriptions, deliveries, job.checkpoint).awaitTermination()
     last = newest_rows(deliveries.read(), Timeline("subscriber_id", "ts", ("tick_id",)), 1)
     return last.select("subscriber_id", "symbol", "tick_id", "ts", "payload")
 
@@ -145,7 +146,7 @@ def stream_tape(
     job = _Replay(spark, data_dir, folder)
     tapes = job.table("tapes", latest.TAPES)
     is_live = F.col("ts") >= F.lit(live_from)
-    live, history = job.ticks.where(is_live), job.data.ticks.where(~is_live)
+    live, history = job.data.follow_ticks().where(is_live), job.data.ticks.where(~is_live)
     latest.stream_tape(live, tapes, job.checkpoint, history=history).awaitTermination()
     return tapes.read().select(
         "symbol", "position", "tick_id", "ts", "best_bid", "best_ask", "spread", "imbalance"

@@ -33,6 +33,7 @@ def read_landed(
     schema: StructType,
     fmt: str = "parquet",
     streaming: bool = False,
+    **options: str,
 ) -> DataFrame:
     """The rows of a file or folder.
 
@@ -40,13 +41,15 @@ def read_landed(
     default, so a backlog stays in the source and is worked off in steps.
     """
     if not streaming:
-        return spark.read.load(path, fmt, schema)
+        return spark.read.load(path, fmt, schema, **options)
     parent, name = posixpath.split(path)
     if name and Folder(spark, parent or ".").has_file(name):
         # The file stream refuses the path of a single file, but takes a pattern that matches it.
         path = posixpath.join(parent, f"{{{name}}}")
     files_per_batch = spark.conf.get(FILES_PER_BATCH, "1000")
-    return spark.readStream.load(path, fmt, schema, maxFilesPerTrigger=files_per_batch)
+    # By default, a file that is dated a week before the newest one would be ignored.
+    options |= {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(path, fmt, schema, **options)
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,15 @@ class DataFolder:
         """A table as a stream of its files."""
         return read_landed(self.spark, self.path_of(name), INPUT_TABLES[name], streaming=True)
 
+    def follow_ticks(self) -> DataFrame:
+        """The ticks as a stream, also from a store. There a tick may come more than once."""
+        table = Store(self.spark, self.root).ticks
+        if not table.exists():
+            return self.stream("stored_ticks")
+        return read_landed(
+            self.spark, table.data_files, schemas.TICKS, streaming=True, ignoreMissingFiles="true"
+        )
+
     @property
     def snapshots(self) -> DataFrame:
         """Whole books as the feed sent them."""

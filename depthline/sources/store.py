@@ -1,18 +1,29 @@
 """The tracker's store: ticks, minute rollups and the books that were refused."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline import schemas
-from depthline.schemas import DOUBLE, LONG, TEXT, fields, record
+from depthline.schemas import AMOUNT, DOUBLE, LONG, TEXT, fields, record
 from depthline.session import concurrently
 from depthline.sources.table import Layout, Load, Table
 
-TICK_TABLE = Layout(record(*schemas.TICKS, source=TEXT), time="ts")
+TICK_TABLE = Layout(
+    record(*schemas.TICKS, source=TEXT, source_id=LONG), time="ts", serial="tick_id"
+)
 
+# After the measures come the parts that further ticks can be merged into, and the highest id of the
+# ticks that they count. Rollups that were taken over from elsewhere have neither.
 ROLLUP_TABLE = Layout(
     record(
         *(column for column in schemas.ROLLUPS if column.name != "price_volatility"),
         price_volatility=DOUBLE,
+        tick_count=LONG,
+        price_sum=AMOUNT,
+        price_squares=DOUBLE,
+        imbalance_sum=AMOUNT,
+        last_tick_id=LONG,
     ),
     time="minute_bucket",
     key=schemas.ROLLUP_KEY,
@@ -39,6 +50,8 @@ class Store:
         self.ticks = Table(spark, f"{self.root}/ticks", TICK_TABLE)
         self.rollups = Table(spark, f"{self.root}/rollups", ROLLUP_TABLE)
         self.quarantine = Table(spark, f"{self.root}/quarantine", QUARANTINE_TABLE)
+        # A table has one writer at a time, so threads that write take turns.
+        self.writing = threading.RLock()
 
     @property
     def tables(self) -> dict[str, Table]:

@@ -13,19 +13,19 @@ A table has one writer at a time and any number of readers.
 import json
 import logging
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depthline.functions.times import EPOCH, HOUR, bucket_number
+from depthline.functions.times import EPOCH, HOUR, MINUTE, bucket_number
 from depthline.plans.merging import upsert_rows
 from depthline.session import cached
 from depthline.sources.files import OwnedFiles
@@ -33,19 +33,28 @@ from depthline.sources.files import OwnedFiles
 _log = logging.getLogger(__name__)
 
 READER_GRACE = timedelta(minutes=10)
-MAX_WRITES_PER_PERIOD = 100
 
 Period = int | None
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the time column that partitions it, and its key, if it has one."""
+    """A table's columns, the time column that partitions it, and its key, if it has one.
+
+    ``serial`` names a column of ids that must never be used twice. A partition's files are merged
+    once more than ``max_writes`` appends have built it.
+    """
 
     schema: StructType
     time: str | None = None
     key: tuple[str, ...] = ()
     period: timedelta = HOUR
+    serial: str | None = None
+    max_writes: int = 100
+
+    def by_minute(self) -> "Layout":
+        """Partitions of a minute, for a table in which every micro-batch looks up its own rows."""
+        return replace(self, period=MINUTE, max_writes=8)
 
     def period_of(self, instant: datetime) -> int:
         """The partition that holds an instant."""
@@ -76,6 +85,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     last_loads: dict[str, tuple[int, str]] = field(default_factory=dict)
     complete_since: str | None = None
+    next_serial: int = 1
+    # Folders whose files hold expired rows, each with the instant from which its rows count.
+    cutoffs: dict[str, str] = field(default_factory=dict)
 
     @property
     def file(self) -> str:
@@ -89,7 +101,9 @@ class _Version:
         return [folder for folder in self.folders if _period(folder) in periods]
 
     def without(self, periods: Collection[Period]) -> "_Version":
-        return replace(self, folders=self.folders_in(self.periods - set(periods)))
+        folders = self.folders_in(self.periods - set(periods))
+        cutoffs = {folder: self.cutoffs[folder] for folder in folders if folder in self.cutoffs}
+        return replace(self, folders=folders, cutoffs=cutoffs)
 
     def has(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.writer, (-1,))[0] >= load.number
@@ -121,13 +135,34 @@ class Table:
         """The rows, optionally only those from ``since`` on or those in some partitions."""
         version = self._current()
         wanted = self._periods_since(version, since)
-        rows = self._scan(version.folders_in(wanted if periods is None else wanted & set(periods)))
+        rows = self._scan(version, wanted if periods is None else wanted & set(periods))
         return rows.where(F.col(self.layout.time) >= F.lit(since)) if since else rows
 
     def periods(self) -> set[Period]:
         """The partitions that have rows."""
         return self._current().periods
 
+    @property
+    def data_files(self) -> str:
+        """A pattern that matches all data files. Rows that were written again are in several."""
+        return self._files.path_of("data/*/period=*/*.parquet")
+
+    @property
+    def next_serial(self) -> int:
+        """An id above all that the ``serial`` column has ever held."""
+        return self._current().next_serial
+
+    def last_load(self, writer: str) -> Load | None:
+        """The last load that a writer has completed."""
+        last = self._current().last_loads.get(writer)
+        return last and Load(writer, last[0])
+
+    def last_added(self, writer: str) -> Added:
+        """What a writer's last load appended."""
+        version = self._current()
+        _, write = version.last_loads[writer]
+        return self._added(version, [folder for folder in version.folders if folder.startswith(write)])
+
     @property
     def complete_since(self) -> datetime | None:
         """The instant before which rows may be missing, if the table has such a limit."""
@@ -148,7 +183,7 @@ class Table:
         def unseen(version: _Version) -> DataFrame:
             if not version.folders:
                 return rows.dropDuplicates(key)
-            stored = self._scan(version.folders_in(self._periods_of(rows)))
+            stored = self._scan(version, self._periods_of(rows))
             return rows.dropDuplicates(key).join(stored.select(key), key, "left_anti")
 
         return self._append(unseen, load)
@@ -183,18 +218,28 @@ class Table:
         """Swap the rows of some partitions for ``change(rows)``, in one step."""
         version = self._current()
         if not version.has(load):
-            changed = change(self._scan(version.folders_in(periods)))
+            changed = change(self._scan(version, periods))
             self._write(version.without(periods), changed, load, rebalance=True)
 
     def expire(self, cutoff: datetime) -> None:
-        """Remove the rows before ``cutoff``. Only the partition that holds it is rewritten."""
+        """Remove the rows before ``cutoff``.
+
+        The partition that holds the cutoff is rewritten if this run can then free its old files.
+        Otherwise that would only add to the disk, and readers skip its expired rows instead.
+        """
         self.trust_from(cutoff)
         version, edge = self._current(), [self.layout.period_of(cutoff)]
         if expired := version.periods - self._periods_since(version, cutoff) - {None}:
             self._publish(version.without(expired))
         survives = F.col(self.layout.time) >= F.lit(cutoff)
-        if version.folders_in(edge) and not self.read(periods=edge).where(~survives).isEmpty():
+        folders = version.folders_in(edge)
+        if not folders or self.read(periods=edge).where(~survives).isEmpty():
+            return
+        if self._files.made.issuperset(folders):
             self.rewrite(edge, lambda stored: stored.where(survives))
+        else:
+            version, cutoffs = self._current(), dict.fromkeys(folders, cutoff.isoformat())
+            self._publish(replace(version, cutoffs=version.cutoffs | cutoffs))
 
     def trust_from(self, instant: datetime) -> None:
         """Record that rows before ``instant`` may be missing. The limit never moves back."""
@@ -232,27 +277,37 @@ class Table:
         # One number per partition, so the result follows the time span and not the row count.
         return {period for period, in rows.select(self.layout.period_column()).distinct().collect()}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = self.layout.schema
-        if not folders:
+    def _scan(self, version: _Version, periods: Collection[Period]) -> DataFrame:
+        schema, paths = self.layout.schema, defaultdict(list)
+        for folder in version.folders_in(periods):
+            paths[version.cutoffs.get(folder)].append(self._files.path_of(folder))
+        if not paths:
             return self.spark.range(1).select(*_in_schema(schema, present=())).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*map(self._files.path_of, folders))
+
+        def unexpired(cutoff: str | None) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*paths[cutoff])
+            if cutoff is None:
+                return rows
+            return rows.where(F.col(self.layout.time) >= F.lit(datetime.fromisoformat(cutoff)))
+
+        return reduce(DataFrame.union, map(unexpired, paths))
+
+    def _added(self, version: _Version, folders: list[str]) -> Added:
+        part = replace(version, folders=folders)
+        return Added(self._scan(part, part.periods), part.periods)
 
     def _append(self, rows_for: Callable[[_Version], DataFrame], load: Load | None) -> Added:
         version = self._current()
         if version.has(load):
-            _, write = version.last_loads[load.writer]
-            folders = [folder for folder in version.folders if folder.startswith(write)]
-        else:
-            version = self._compacted(version)
-            folders = self._write(version, rows_for(version), load)
-        return Added(self._scan(folders), set(map(_period, folders)))
+            return self.last_added(load.writer)
+        version = self._compacted(version)
+        return self._added(version, self._write(version, rows_for(version), load))
 
     def _compacted(self, version: _Version) -> _Version:
         """Merge the files of partitions that many small appends have built, except the newest."""
         writes = Counter(map(_period, version.folders))
         writes.pop(max(version.periods - {None}, default=0), None)
-        scattered = [period for period, count in writes.items() if count > MAX_WRITES_PER_PERIOD]
+        scattered = [period for period, count in writes.items() if count > self.layout.max_writes]
         if not scattered:
             return version
         self.rewrite(scattered, lambda stored: stored)
@@ -274,6 +329,9 @@ class Table:
             self._files.path_of(write)
         )
         folders = self._files.written_in(write)
+        if layout.serial and folders:
+            (highest,) = self._added(base, folders).rows.agg(F.max(layout.serial)).first()
+            base = replace(base, next_serial=max(base.next_serial, (highest or 0) + 1))
         loads = {load.writer: (load.number, write)} if load else {}
         self._publish(
             replace(base, folders=base.folders + folders, last_loads=base.last_loads | loads)

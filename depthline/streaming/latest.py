@@ -1,21 +1,21 @@
 """The newest ticks of each symbol, published as they change."""
 
+import threading
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
 from depthline.operators.delivery import open_subscriptions
-from depthline.operators.latest import DEFAULT_LIMIT
+from depthline.operators.latest import DEFAULT_LIMIT, latest_per_symbol
 from depthline.operators.presentation import tick_payload
-from depthline.plans.ranking import newest_rows
 from depthline.plans.timeline import TICK_ORDER
 from depthline.schemas import INT, LONG, METRICS, TEXT, fields, record
 from depthline.sources.table import Layout, Load, Table
-from depthline.streaming.runner import start_stateful_stream, start_stream
+from depthline.streaming.runner import repeat_while_active, start_stateful_stream, start_stream
 
 _TICK = ("symbol", "tick_id", "ts")
 _TAPE_ROW = (*_TICK, "best_bid", "best_ask", "spread", "imbalance")
@@ -26,6 +26,12 @@ DELIVERIES = Layout(
     record(*fields(schemas.TICKS, *_TICK), subscriber_id=LONG, payload=TEXT), time="ts"
 )
 
+_NEWEST = Layout(record(*fields(DELIVERIES.schema, *_TICK, "payload")), key=("symbol",))
+
+_LAST_SENT = Layout(
+    record(*fields(DELIVERIES.schema, "subscriber_id", "ts", "tick_id")), key=("subscriber_id",)
+)
+
 TAPES = Layout(record(*fields(schemas.TICKS, *_TAPE_ROW), position=INT), key=("symbol", "position"))
 
 
@@ -64,18 +70,43 @@ def broadcast_ticks(
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append a message to a ``DELIVERIES`` table for each listener of a symbol that changed.
+    """Append a message to a ``DELIVERIES`` table for each listener who lacks the newest tick.
 
-    ``subscriptions`` is called for every micro-batch, so that listeners can come and go. A message
-    is serialized once per symbol, before it is copied to them.
+    Each symbol's newest message and each listener's last tick are kept beside the checkpoint, and
+    ``subscriptions`` is called for every round. A round runs at the start, after each micro-batch
+    and with ``every`` on a timer, so a new listener gets the current tick even of a silent symbol.
     """
-    deliveries.create()
+    newest = Table(deliveries.spark, f"{checkpoint}/newest", _NEWEST)
+    last_sent = Table(deliveries.spark, f"{checkpoint}/last_sent", _LAST_SENT)
+    order, writer, turn = F.struct(*TICK_ORDER.order), "broadcast", threading.Lock()
+
+    def deliver() -> None:
+        with turn:
+            # A round counts once it is in the delivery table, and is noted by the next.
+            if last := deliveries.last_load(writer):
+                last_sent.upsert(deliveries.last_added(writer).rows, last)
+            had = last_sent.read().select("subscriber_id", order.alias("had"))
+            due = (
+                open_subscriptions(subscriptions())
+                .join(had, "subscriber_id", "left")
+                .join(newest.read(), "symbol")
+                .where(F.col("had").isNull() | (F.col("had") < order))
+            )
+            if not due.isEmpty():
+                deliveries.append(due, Load(writer, last.number + 1 if last else 0))
 
-    def deliver(messages: DataFrame, load: Load) -> None:
-        deliveries.append(open_subscriptions(subscriptions()).join(messages, "symbol"), load)
+    def advance(batch: DataFrame, load: Load) -> None:
+        messages = latest_per_symbol(batch).select(*_TICK, tick_payload().alias("payload"))
+        newest.upsert(messages, load, lambda old, new: latest_per_symbol(old.unionByName(new)))
+        deliver()
 
-    changes = newest_tick_changes(ticks).select(*_TICK, tick_payload().alias("payload"))
-    return start_stateful_stream(changes, deliver, checkpoint, every)
+    deliveries.create()
+    if newest.exists():
+        deliver()
+    query = start_stream(ticks, advance, checkpoint, every)
+    if every is not None:
+        repeat_while_active(query, every, deliver)
+    return query
 
 
 def stream_tape(
@@ -86,15 +117,24 @@ def stream_tape(
     history: DataFrame | None = None,
     length: int = DEFAULT_LIMIT,
 ) -> StreamingQuery:
-    """Keep each symbol's last ticks in a ``TAPES`` table, starting from those of ``history``."""
+    """Keep each symbol's last ticks in a ``TAPES`` table. A tick that comes twice counts once.
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_rows(rows.select(*_TAPE_ROW), TICK_ORDER, length)
+    ``history`` is merged in at every start, as it may have grown meanwhile.
+    """
 
-    def advance(batch: DataFrame, load: Load) -> None:
+    def newest(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, TICK_ORDER.order))
+        return (
+            TICK_ORDER.timed(rows)
+            .select(*_TAPE_ROW, F.dense_rank().over(newest_first).alias("position"))
+            .where(F.col("position") <= length)
+            .dropDuplicates(list(TAPES.key))
+        )
+
+    def advance(batch: DataFrame, load: Load | None = None) -> None:
         tapes.upsert(newest(batch), load, merge=lambda old, new: newest(old.unionByName(new)))
 
     tapes.create()
     if history is not None:
-        advance(history, Load("history"))
+        advance(history)
     return start_stream(ticks.select(*_TAPE_ROW), advance, checkpoint, every)

@@ -14,8 +14,6 @@ from depthline.operators.rollups import merge_parts, part_aggregates, rollup_par
 from depthline.operators.ticks import tick_metrics
 from depthline.plans.timeline import TICK_ORDER
 from depthline.schemas import (
-    AMOUNT,
-    DOUBLE,
     LONG,
     MEASURES,
     METRICS,
@@ -32,14 +30,10 @@ from depthline.sources.store import ROLLUP_TABLE
 from depthline.sources.table import Layout, Load, Table
 from depthline.streaming.runner import start_stateful_stream, start_stream
 
+_PARTS = ("tick_count", "price_sum", "price_squares", "imbalance_sum")
+
 LIVE_ROLLUPS = Layout(
-    record(
-        *fields(ROLLUP_TABLE.schema, *ROLLUP_KEY, *MEASURES),
-        tick_count=LONG,
-        price_sum=AMOUNT,
-        price_squares=DOUBLE,
-        imbalance_sum=AMOUNT,
-    ),
+    record(*fields(ROLLUP_TABLE.schema, *ROLLUP_KEY, *MEASURES, *_PARTS)),
     time="minute_bucket",
     key=ROLLUP_KEY,
 )

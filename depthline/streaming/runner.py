@@ -1,5 +1,8 @@
 """Starting a stream whose micro-batches take effect exactly once."""
 
+import logging
+import threading
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -11,6 +14,8 @@ from depthline.plans.shaping import shuffle_width
 from depthline.session import cached
 from depthline.sources.table import Load
 
+_log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Load], object]
 
 
@@ -52,3 +57,21 @@ def start_stateful_stream(
                 handle(changes, load)
 
     return start_stream(stream, handle_computed, checkpoint, every)
+
+
+def repeat_while_active(query: StreamingQuery, every: timedelta, chore: Callable[[], object]) -> None:
+    """Do a chore on a timer until a stream ends, as a stream without input runs no micro-batch.
+
+    The chore runs beside the micro-batches. If it fails, it is logged and tried again.
+    """
+
+    def repeat() -> None:
+        time.sleep(every.total_seconds())
+        while query.isActive:
+            try:
+                chore()
+            except Exception:
+                _log.exception("A chore of stream %s failed", query.id)
+            time.sleep(every.total_seconds())
+
+    threading.Thread(target=repeat, daemon=True).start()

@@ -1,20 +1,21 @@
 """The tracker: the one long-running job that keeps a store up to date."""
 
+import logging
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depthline.functions.times import EPOCH, MINUTE, minute_number
 from depthline.jobs.ingest import ingest_books
-from depthline.jobs.upkeep import backfill_rollups, purge_store, recompute_rollups
+from depthline.jobs.upkeep import fold_ticks, purge_store, recompute_rollups
 from depthline.operators.filters import TICK_RETENTION, lookback_start
 from depthline.sources.feeds import read_books
 from depthline.sources.store import Store
 from depthline.sources.table import Load
-from depthline.streaming.runner import start_stream
+from depthline.streaming.runner import repeat_while_active, start_stream
+
+_log = logging.getLogger(__name__)
 
 PURGE_INTERVAL = timedelta(minutes=10)
 
@@ -35,29 +36,38 @@ def start_tracker(
 ) -> StreamingQuery:
     """Set the store up, backfill its last hour, and start following the snapshots in ``source``.
 
-    Each micro-batch stores its ticks and then recomputes the rollups from its earliest minute on,
-    so late ticks count. Both steps can be repeated, which makes a stop at any point harmless.
-    Purges run between micro-batches, because a table has one writer at a time.
+    Each micro-batch stores its ticks and merges them into the rollups of their minutes, however late
+    they are. Both steps can be repeated, which makes a stop at any point harmless. A purge runs
+    every ten minutes between micro-batches, and with ``every`` also while the source is idle.
     """
     started_at = clock()
     store.create()
     if store.ticks.complete_since is None:
         # Whatever filled the store before may have purged anything beyond the retention.
         store.ticks.trust_from(lookback_start(started_at, TICK_RETENTION))
-    backfill_rollups(store, started_at)
+    if store.rollups.complete_since is None:
+        store.rollups.trust_from(store.ticks.complete_since)
+    recompute_rollups(store, store.ticks.complete_since)
     purged_at = started_at
 
-    def track(books: DataFrame, load: Load) -> None:
+    def purge_if_due() -> None:
         nonlocal purged_at
-        added, now = ingest_books(store, books, load), clock()
-        if since := _earliest_revisable(added.rows, store.ticks.complete_since, now):
-            recompute_rollups(store, since)
-        if now - purged_at >= PURGE_INTERVAL:
-            purge_store(store, now)
-            purged_at = now
+        with store.writing:
+            if (now := clock()) - purged_at >= PURGE_INTERVAL:
+                purge_store(store, now)
+                _log_leftovers(store)
+                purged_at = now
+
+    def track(books: DataFrame, load: Load) -> None:
+        with store.writing:
+            fold_ticks(store, ingest_books(store, books, load).rows)
+            purge_if_due()
 
     books = read_books(store.spark, source, fmt, streaming=True)
-    return start_stream(books, track, f"{store.root}/checkpoints/tracker", every)
+    query = start_stream(books, track, f"{store.root}/checkpoints/tracker", every)
+    if every is not None:
+        repeat_while_active(query, every, purge_if_due)
+    return query
 
 
 def run_tracker(
@@ -75,12 +85,10 @@ def run_tracker(
     """
     start_tracker(source, store, clock, every, fmt).awaitTermination()
     purge_store(store, stopped_at or clock(), grace=timedelta(0))
+    _log_leftovers(store)
 
 
-def _earliest_revisable(
-    ticks: DataFrame, complete_since: datetime, now: datetime
-) -> datetime | None:
-    """The first minute of the ticks that are not beyond repair, or the current one if earlier."""
-    revisable = ticks.where(F.col("ts") >= F.lit(complete_since))
-    (minute,) = revisable.agg(F.min(minute_number(F.least("ts", F.lit(now))))).first()
-    return None if minute is None else EPOCH + minute * MINUTE
+def _log_leftovers(store: Store) -> None:
+    for name, table in store.tables.items():
+        if unused := table.leftovers():
+            _log.info("%d paths of %s are out of use; `depthline purge` lists them", len(unused), name)

@@ -35,6 +35,10 @@ def test_ingest_backfill_serve_and_purge(run, tmp_path):
     assert any("$99.50" in line and "OK" in line for line in cards)
     assert any("3.0000" in line for line in run("query", "history_dashboard", store))
 
+    write_tables(tmp_path, subscriptions=[{"subscriber_id": 1, "symbol": "BTC/USD"}])
+    run("publish", store, tmp_path / "subscriptions.parquet")
+    assert len(list((store / "deliveries").rglob("*.parquet"))) == 1
+
     unused = run("purge", store, "--as-of", "2024-03-05T03:00:00+01:00")
     assert sum(path.startswith(str(store / "ticks" / "data")) for path in unused) == 1
     with pytest.raises(SystemExit, match="no ticks"):

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from depthline.jobs import ingest, upkeep
 from depthline.jobs.archive import archive_hourly_rollups
 from depthline.operators.depth import decode_levels
+from depthline.queries import ingestion, statement_of, storage
 from depthline.queries.defaults import LAST_UPKEEP, RECORDING_END, TRACKER_RESTART
 from depthline.queries.sql_parts import SNAPSHOT_TICKS
 from depthline.queries.storage import BACKFILL_AFTER_PURGE_SQL, PURGE_TICKS_SQL, TRACKER_RUN_SQL
@@ -45,7 +47,9 @@ def test_a_load_keeps_levels_quarantines_whole_books_and_happens_once(store, tmp
     ingest.ingest_snapshots(store, source)
     ingest.ingest_snapshots(store, f"file://{source}/")
     ticks = decode_levels(store.ticks.read())
-    assert values_of(ticks, "tick_id", "bids") == [(1, side(deep[:10]))] * 2
+    assert values_of(ticks, "tick_id", "source_id", "bids") == [
+        (tick_id, 1, side(deep[:10])) for tick_id in (1, 2)
+    ]
     assert values_of(store.quarantine.read(), "source_id", "bids", "reason") == [
         (2, side(deep), "bad_level")
     ]
@@ -56,7 +60,7 @@ def test_every_message_ends_up_as_a_tick_or_in_quarantine(store, odd_dir, odd_ta
         ingest.ingest_feed_messages(store, f"{odd_dir}/feed_messages.parquet")
     messages = odd_tables["feed_messages"]
     refused = rows_of(store.quarantine.read())
-    accounted = values_of(store.ticks.read(), "tick_id") + values_of(refused, "source_id")
+    accounted = values_of(store.ticks.read(), "source_id") + values_of(refused, "source_id")
     assert sorted(accounted) == values_of(messages, "message_id")
     reasons = {row["payload"]: row["reason"] for row in refused}
     assert reasons["connection lost"] == reasons[None] == "malformed"
@@ -71,12 +75,46 @@ def test_a_refresh_replaces_measures_but_keeps_the_rollups_id(spark, store):
     )
     for _ in range(2):
         upkeep.refresh_rollups(store, as_of=at(150))
-        assert values_of(store.rollups.read(), "minute_bucket", "rollup_id", "avg_micro_price") == [
-            (at(0), 10, 100),
-            (at(60), 11, 2),
-            (at(120), 12, 100),
-            (at(480), None, 3),
-        ]
+        *old, new = values_of(store.rollups.read(), "minute_bucket", "avg_micro_price", "rollup_id")
+        assert old == [(at(0), 100, 10), (at(60), 2, 11), (at(120), 100, 12)]
+        assert new[:2] == (at(480), 3) and new[2] < 0
+
+
+def test_ids_stay_unique_through_loads_and_backfills(loaded_store, odd_dir):
+    ingest.ingest_snapshots(loaded_store, f"{odd_dir}/book_snapshots.parquet")
+    ingest.ingest_feed_messages(loaded_store, f"{odd_dir}/feed_messages.parquet")
+    upkeep.backfill_rollups(loaded_store, LAST_UPKEEP)
+    for table, name in ((loaded_store.ticks, "tick_id"), (loaded_store.rollups, "rollup_id")):
+        ids = values_of(table.read(), name)
+        assert len(set(ids) - {None}) == len(ids)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.ingest_snapshots,
+        ingestion.ingest_feed_messages,
+        ingestion.rejected_snapshots,
+        storage.append_ticks,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_second_load_takes_the_new_files_once_despite_a_crash(spark, odd_tables, tmp_path, query):
+    data, folder = tmp_path / "data", str(tmp_path / "store")
+
+    def land(part: int) -> str:
+        feeds = {name: odd_tables[name][part::2] for name in ("book_snapshots", "feed_messages")}
+        return write_tables(data, **feeds)
+
+    write_tables(data, stored_ticks=[tick(1)], stored_rollups=[rollup(0)])
+    query(spark, land(0), folder)
+    earlier = set(data.rglob("*.parquet"))
+    land(1)
+    for file in set(data.rglob("*.parquet")) - earlier:
+        os.utime(file, (at(0).timestamp(),) * 2)
+    with crash_after_write():
+        query(spark, str(data), folder)
+    assert_same_rows(query(spark, str(data), folder), run_sql(statement_of(query), str(data)))
 
 
 def test_a_restart_after_a_purge_spares_the_half_purged_minute(spark, loaded_store, odd_dir):
@@ -85,7 +123,8 @@ def test_a_restart_after_a_purge_spares_the_half_purged_minute(spark, loaded_sto
         restarted = Store(spark, loaded_store.root).create()
         upkeep.backfill_rollups(restarted, LAST_UPKEEP)
         assert_same_rows(measures(restarted), run_sql(BACKFILL_AFTER_PURGE_SQL, odd_dir))
-        assert_same_rows(restarted.ticks.read().drop("source"), run_sql(PURGE_TICKS_SQL, odd_dir))
+        ticks = restarted.ticks.read().drop("source", "source_id")
+        assert_same_rows(ticks, run_sql(PURGE_TICKS_SQL, odd_dir))
 
 
 def test_the_archive_outlives_purges_and_follows_the_open_hour(spark, tmp_path):
@@ -99,7 +138,7 @@ def test_the_archive_outlives_purges_and_follows_the_open_hour(spark, tmp_path):
     assert archived(range(90, 140)) == [(at(0), 60), (at(3600), 60), (at(7200), 20)]
 
 
-@pytest.mark.parametrize("write", [3, 5], ids=["before its rollups", "before its checkpoint"])
+@pytest.mark.parametrize("write", [4, 5, 6], ids=["mid-load", "before rollups", "before checkpoint"])
 def test_the_tracker_survives_a_crash(
     spark, loaded_store, odd_dir, odd_tables, tmp_path, configure, write
 ):
@@ -114,9 +153,9 @@ def test_the_tracker_survives_a_crash(
     run_tracker(source, restarted, lambda: later, stopped_at=RECORDING_END)
     assert_same_rows(measures(restarted), run_sql(TRACKER_RUN_SQL, odd_dir))
     survivors = f"""
-        SELECT tick_id, ts FROM stored_ticks WHERE ts IS NULL
+        SELECT NULL AS source_id, ts FROM stored_ticks WHERE ts IS NULL
         UNION ALL SELECT seq, ts FROM {SNAPSHOT_TICKS} WHERE ts >= '2024-03-05 01:10:30+00'"""
-    assert_same_rows(restarted.ticks.read().select("tick_id", "ts"), run_sql(survivors, odd_dir))
+    assert_same_rows(restarted.ticks.read().select("source_id", "ts"), run_sql(survivors, odd_dir))
 
 
 def test_the_tracker_follows_json_lines_and_stamps_books_without_a_time(store, tmp_path):
@@ -128,7 +167,7 @@ def test_the_tracker_follows_json_lines_and_stamps_books_without_a_time(store, t
     landed.write_text("\n".join(lines))
     os.utime(landed, (at(70).timestamp(),) * 2)
     run_tracker(str(landed), store, lambda: at(80), fmt="json")
-    assert values_of(store.ticks.read(), "tick_id", "ts") == [(1, at(5)), (2, at(70))]
+    assert values_of(store.ticks.read(), "source_id", "ts") == [(1, at(5)), (2, at(70))]
     assert values_of(store.rollups.read(), "avg_micro_price") == [100.75, 100.75]
     assert values_of(store.quarantine.read(), "payload", "reason") == [(lines[2], "malformed")]
 
@@ -142,6 +181,37 @@ def test_absurd_times_do_not_stop_the_tracker(store, tmp_path):
     assert (store.ticks.read().count(), store.rollups.read().count()) == (1, 1)
 
 
+def test_a_late_tick_is_merged_into_its_minute_without_the_earlier_ticks(store, tmp_path):
+    source = str(tmp_path / "book_snapshots.parquet")
+    write_tables(tmp_path, book_snapshots=[snapshot(1, 5), snapshot(2, 6), snapshot(3, 7, "B")])
+    run_tracker(source, store, lambda: at(10), stopped_at=at(7200))
+    assert store.ticks.read().isEmpty()
+    late = [snapshot(4, 8, bids=[(103, 1)], asks=[(104, 1)]), snapshot(5, 70)]
+    write_tables(tmp_path, book_snapshots=late)
+    run_tracker(source, store, lambda: at(7200))
+    assert values_of(measures(store), *ROLLUP_KEY, "avg_micro_price", "price_volatility") == [
+        ("A", at(0), 101.5, pytest.approx(3**0.5)),
+        ("A", at(60), 100.5, 0),
+        ("B", at(0), 100.5, 0),
+    ]
+
+
+def test_an_idle_tracker_purges(store, tmp_path):
+    now = [at(10)]
+    source = f"{write_tables(tmp_path, book_snapshots=[snapshot(1, 5)])}/book_snapshots.parquet"
+    query = start_tracker(source, store, lambda: now[0], every=timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        assert store.ticks.periods()
+        now[0], deadline = at(5 * 3600), time.monotonic() + 60
+        while store.ticks.periods() and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    with store.writing:
+        assert store.ticks.read().isEmpty()
+
+
 def test_a_running_tracker_shows_the_open_minute_and_purges_on_time(store, tmp_path):
     now = [at(10)]
     write_tables(tmp_path, book_snapshots=[snapshot(1, 5)])

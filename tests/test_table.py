@@ -1,5 +1,6 @@
 """Stored tables: repeated loads, upserts, purges, failures and what may be deleted."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -56,8 +57,8 @@ def test_new_keys_are_appended_once(table, rows):
     assert values_of(table.read(), "id") == [0, 1, 2, 9000]
 
 
-def test_small_appends_are_merged_once_their_partition_is_past(table, rows, monkeypatch):
-    monkeypatch.setattr("depthline.sources.table.MAX_WRITES_PER_PERIOD", 2)
+def test_small_appends_are_merged_once_their_partition_is_past(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), replace(LAYOUT, max_writes=2))
     for second in (1, 2, 3, 4, 4000):
         table.append(rows(second))
     assert len(table.read().inputFiles()) == 5
@@ -107,14 +108,27 @@ def test_files_of_earlier_runs_are_listed_but_never_deleted(spark, table, rows,
     later_run = Table(spark, str(tmp_path), LAYOUT)
     later_run.expire(at(30))
     later_run.reclaim(AT_ONCE)
-    assert earlier <= data_files(tmp_path)
+    assert earlier == data_files(tmp_path)
+    assert values_of(table.read(), "id") == [30]
     old_versions = sorted(tmp_path.glob("versions/*.json"))[:-1]
-    unused = {*old_versions, *(file.parent for file in earlier)}
+    unused = {*old_versions, min(earlier).parent}
     assert set(map(Path, later_run.leftovers())) == unused
     with pytest.raises(KeyError):
         OwnedFiles(spark, str(tmp_path)).remove("data")
 
 
+def test_rows_that_a_later_run_purged_stay_gone_when_their_partition_is_rewritten(
+    spark, table, rows, tmp_path
+):
+    table.append(rows(29, 30))
+    later_run = Table(spark, str(tmp_path), LAYOUT)
+    later_run.expire(at(30))
+    later_run.append(rows(5))
+    assert values_of(later_run.read(), "id") == [5, 30]
+    later_run.upsert(rows(31))
+    assert values_of(later_run.read(), "id") == [5, 30, 31]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     table.append(rows(1, 2))
     failing = rows(1, 4000).withColumn("note", F.when(F.col("id") > 1, F.raise_error("lost")))
