@@ -26,8 +26,9 @@ class Lookup:
     def of(cls, table: DataFrame, row_bytes: Column | int = 64) -> "Lookup":
         """Compute a table. ``row_bytes`` is the most that a row of it takes in memory."""
         table = cut_lineage(table)
-        count, size = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
-        return cls(table, count, size or 0)
+        on_each_core = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+        count, size = on_each_core.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
+        return cls(table.coalesce(size // _LARGEST_SHARE_BYTES + 1), count, size)
 
     def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join the table to the right of some rows.

@@ -124,9 +124,9 @@ def components(links: DataFrame) -> Lookup:
     Tasks of at most ``spark.depthline.linksPerTask`` links first contract what they can on their
     own, which leaves the rounds over the whole graph little or nothing to do.
     """
-    links = cut_lineage(links)
-    tasks = math.ceil(links.count() / int(links.sparkSession.conf.get(LINKS_PER_TASK, "1000000")))
-    stars = links.repartition(max(tasks, 1)).mapInArrow(_contracted, _LINKS)
+    measured = Lookup.of(links)
+    tasks = math.ceil(measured.count / int(links.sparkSession.conf.get(LINKS_PER_TASK, "1000000")))
+    stars = measured.table.repartition(max(tasks, 1)).mapInArrow(_contracted, _LINKS)
     if tasks > 1:
         leaves = connected_components(cut_lineage(stars), "node", "root")
         stars = leaves.union(leaves.select(F.col("root").alias("node"), "root").distinct())

@@ -198,11 +198,11 @@ def _prefix_postings(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
         "node", F.xxhash64("coordinate", "value").alias("group")
     )
-    lengths = Lookup.of(postings.groupBy("group").count().where(F.col("count") > 1))
+    lengths = cut_lineage(postings.groupBy("group").count().where(F.col("count") > 1))
     shortest_first = F.sort_array(F.collect_list(F.struct("count", "group")))["group"]
     prefix_length = F.size("lists") - (minhash.match_threshold - 1)
     prefixes = cut_lineage(
-        lengths.join_to(postings, "group")
+        postings.join(lengths.hint("shuffle_hash"), "group")
         .groupBy("node")
         .agg(shortest_first.alias("lists"))
         .where(prefix_length > 0)
