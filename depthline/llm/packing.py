@@ -119,7 +119,7 @@ def _tokenized(
         if known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES:
             known, known_ids = known[:0], known_ids[:0]
         new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known)))
-        new_ids = [bpe.encode(new[part]) for part in portions(new, 1 << 13)]
+        new_ids = [bpe.encode(new[part]) for part in portions(new)]
         known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *new_ids])
 
         encoded = known_ids.take(pc.index_in(coded.dictionary, known).take(coded.indices))

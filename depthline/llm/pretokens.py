@@ -17,12 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from depthline.llm.arrays import offsets_of
 from depthline.llm.batches import binary_array, bytes_of, list_array
 
 # The endings that form a pre-token together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# The bytes that the vocabulary spells as themselves. The others count on from U+0100.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 
 
@@ -51,11 +53,14 @@ class ByteBpe:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(added, key=len, reverse=True)
+        hidden = np.setdiff1d(np.arange(256), _VISIBLE_BYTES)
+        self._alphabet = np.arange(256, dtype="<u2")
+        self._alphabet[hidden] = 0x100 + np.arange(len(hidden))
+        added = self._tokenizer.get_added_tokens_decoder()
+        strings = [token.content for token in added.values()]
+        longest_first = sorted(strings, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._special_ids = dict(zip(self._spelt(pa.array(strings, pa.string())), added))
         self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -84,10 +89,18 @@ class ByteBpe:
 
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each pre-token."""
-        words = pre_tokens.cast(pa.string()).to_pylist()
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(encoded.ids, np.uint32), offsets_of(counts))
+        tokenize, special = self._tokenizer.model.tokenize, self._special_ids
+        ids, offsets = [], [0]
+        for word in self._spelt(pre_tokens):
+            ids += [special[word]] if word in special else [piece.id for piece in tokenize(word)]
+            offsets.append(len(ids))
+        return list_array(np.array(ids, np.uint32), np.array(offsets))
+
+    def _spelt(self, strings: pa.Array) -> list[str]:
+        """Strings in the vocabulary's alphabet, which has a character for each byte and no space."""
+        data, offsets = bytes_of(strings)
+        spaced = np.insert(self._alphabet[data], offsets[1:], ord(" "))
+        return str(spaced, "utf-16-le").split(" ")[:-1]
 
     def _cuts(self, points: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Whether a pre-token starts at each character. None reaches across an edge."""
