@@ -49,16 +49,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shares) if shares > 1 and size < cores * _LARGEST_SHARE_BYTES else rows
 
 
+def well_formed(text: str) -> Column:
+    """A text column with nulls as empty texts, and with bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias(text)
+
+
 def numbered_texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, a well-formed ``text`` that is never null, and a ``doc_number`` for each row.
 
     Numbers are unique even where ids are not. Each partition is sorted first, so a task that is
     run again gives its rows the same numbers.
     """
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return (
         spread(documents)
-        .select(F.col("doc_id").cast("long"), text.alias("text"))
+        .select(F.col("doc_id").cast("long"), well_formed("text"))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("doc_number", F.monotonically_increasing_id())
     )

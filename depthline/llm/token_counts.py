@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import owners
 from depthline.llm.batches import in_portions, list_array, portions
-from depthline.llm.frames import numbered_texts
+from depthline.llm.frames import numbered_texts, spread, well_formed
 from depthline.llm.pretokens import ByteBpe, share_tokenizer
 from depthline.session import cut_lineage
 
@@ -32,9 +32,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
     table gives an empty result.
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
-    texts = numbered_texts(documents)
     vocabulary = cut_lineage(
-        texts.select("text")
+        spread(documents)
+        .select(well_formed("text"))
         .mapInArrow(partial(_corpus_frequencies, tokenizer), "pre_token binary, uses long")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
@@ -42,7 +42,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
     )
     document = ["doc_number", "doc_id", "n_bytes"]
     frequencies = (
-        texts.select("doc_number", "doc_id", F.octet_length("text").alias("n_bytes"), "text")
+        numbered_texts(documents)
+        .select("doc_number", "doc_id", F.octet_length("text").alias("n_bytes"), "text")
         .mapInArrow(
             partial(_document_frequencies, tokenizer),
             "doc_number long, doc_id long, n_bytes int,"
