@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.plans.shaping import estimated_bytes
-from depthline.session import cut_lineage
+from depthline.session import cached, cut_lineage
 
 MAX_BROADCAST_BYTES = "spark.depthline.maxBroadcastBytes"
 
@@ -24,11 +24,13 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, row_bytes: Column | int = 64) -> "Lookup":
-        """Compute a table. ``row_bytes`` is the most that a row of it takes in memory."""
-        table = cut_lineage(table)
-        on_each_core = table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
-        count, size = on_each_core.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
-        return cls(table.coalesce(size // _LARGEST_SHARE_BYTES + 1), count, size)
+        """Compute a table, and keep it in no more files than its size calls for.
+
+        ``row_bytes`` is the most that a row of it takes in memory.
+        """
+        with cached(table) as held:
+            count, size = held.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
+            return cls(cut_lineage(held.coalesce(size // _LARGEST_SHARE_BYTES + 1)), count, size)
 
     def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join the table to the right of some rows.
