@@ -4,27 +4,34 @@ Two symbols are compared over just the minutes they share, and ten such minutes
 no index could rule a comparison out. The comparisons are therefore done as matrix products, in
 tiles of bounded size, and never become rows: a tile reports only each symbol's number of links and
 one symbol that it is connected to. Spark then joins those up into families.
+
+A tile takes its days one after another, so a longer history needs neither more tiles nor more memory.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions.times import DAY, MINUTE, bucket_number, minute_number
 from depthline.operators.market import MIN_OBSERVATIONS, minute_changes
 from depthline.plans.graph import connected_components
+from depthline.plans.shaping import shuffle_width
 from depthline.session import cut_lineage
 
 MIN_CORRELATION = 0.65
 BLOCK_SYMBOLS = 1024
-BLOCK_RETURNS = 8_000_000
 
 _MINUTES_PER_DAY = DAY // MINUTE
 # A variance below this share of the sum of squares is rounding error on a constant series.
 _ROUNDING_SHARE = 1e-12
+# The powers of two symbols' returns whose products are summed.
+_POWERS = ((0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1))
 
 
 def correlation_clusters(
@@ -51,47 +58,70 @@ def correlation_clusters(
     )
 
 
-def _block_count(rollups: DataFrame) -> int:
-    """Enough blocks that two of them fit a task, and that there are tiles for every core."""
-    returns, symbols = rollups.agg(F.count("*"), F.approx_count_distinct("symbol")).first()
-    cores = rollups.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(returns / BLOCK_RETURNS, symbols / BLOCK_SYMBOLS, math.sqrt(cores)))
-
-
-def _tile_links(rollups: DataFrame, min_correlation: float, min_minutes: int) -> DataFrame:
-    """Hash the symbols into blocks, and compare each block with itself and with every other."""
-
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        return _link_tile(tile, min_correlation, min_minutes)
+def tiled_returns(rollups: DataFrame, min_minutes: int = MIN_OBSERVATIONS) -> tuple[DataFrame, int]:
+    """Each symbol's returns by day, once for every tile it is in, and the most symbols in a block.
 
-    blocks = _block_count(rollups)
+    The symbols that have enough returns for a link are hashed into blocks, in which each has a
+    ``place``. A tile compares a block with itself or with another.
+    """
     point = F.struct(F.pmod(minute_number(), F.lit(_MINUTES_PER_DAY)).alias("minute"), "log_return")
-    return (
+    days = cut_lineage(
         minute_changes(rollups)
         .groupBy("symbol", bucket_number("minute_bucket", DAY).alias("day"))
         .agg(F.collect_list(point).alias("points"))
-        .select(
-            "symbol",
-            "day",
-            "points.minute",
-            "points.log_return",
-            F.pmod(F.hash("symbol"), F.lit(blocks)).alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
+        .select("symbol", "day", "points.minute", "points.log_return")
+    )
+    counts = days.groupBy("symbol").agg(F.sum(F.size("minute")).alias("returns"))
+    symbols = counts.where(F.col("returns") >= min_minutes).select("symbol")
+    cores = rollups.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(symbols.count() / BLOCK_SYMBOLS, math.sqrt(cores)))
+    seats = cut_lineage(
+        symbols.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks))).withColumn(
+            "place", F.row_number().over(Window.partitionBy("block").orderBy("symbol")) - 1
         )
+    )
+    tiled = (
+        days.join(seats, "symbol")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .groupBy("left", "right")
-        .applyInPandas(link, "symbol string, peer string, link_count long")
     )
+    return tiled.drop("other"), (seats.agg(F.max("place")).first()[0] or 0) + 1
 
 
-def _link_tile(tile: pd.DataFrame, min_correlation: float, min_minutes: int) -> pd.DataFrame:
+def _tile_links(rollups: DataFrame, min_correlation: float, min_minutes: int) -> DataFrame:
+    tiled, width = tiled_returns(rollups, min_minutes)
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples())
+        for (left, right), tile in groupby(rows, attrgetter("left", "right")):
+            yield _link_tile(tile, width, left == right, min_correlation, min_minutes)
+
+    return (
+        tiled.repartition(shuffle_width(rollups.sparkSession), "left", "right")
+        .sortWithinPartitions("left", "right", "day")
+        .mapInPandas(link, "symbol string, peer string, link_count long")
+    )
+
+
+def _link_tile(
+    tile: Iterator[tuple], width: int, one_block: bool, min_correlation: float, min_minutes: int
+) -> pd.DataFrame:
     """The links between the symbols of two blocks, or within one, reduced to a row per symbol."""
-    number, symbols = pd.factorize(tile["symbol"], sort=True)
-    left, right = (np.unique(number[tile["block"] == tile[side]]) for side in ("left", "right"))
-    minutes, correlations = _correlations(tile.assign(number=number), left, right)
+    symbols = np.empty(width if one_block else 2 * width, object)
+    left, right = slice(width), slice(-width, None)
+    sums = np.zeros((len(_POWERS), width, width))
+    for _, day in groupby(tile, attrgetter("day")):
+        # Missing minutes are zeros in every power, so each product sums over shared minutes only.
+        grid = np.zeros((3, len(symbols), _MINUTES_PER_DAY))
+        for row in day:
+            number = row.place + width * (row.block != row.left)
+            symbols[number] = row.symbol
+            grid[:, number, row.minute] = row.log_return ** np.arange(3)[:, None]
+        for total, (own, other) in zip(sums, _POWERS):
+            total += grid[own, left] @ grid[other, right].T
 
     linked = np.zeros((len(symbols), len(symbols)), dtype=bool)
-    linked[np.ix_(left, right)] = (minutes >= min_minutes) & (correlations >= min_correlation)
+    linked[left, right] = (sums[0] >= min_minutes) & (_correlations(sums) >= min_correlation)
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
@@ -100,26 +130,15 @@ def _link_tile(tile: pd.DataFrame, min_correlation: float, min_minutes: int) ->
     return found[found["link_count"] > 0]
 
 
-def _correlations(
-    tile: pd.DataFrame, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Matrices of shared minutes and of correlations over them; NaN where a series is constant."""
-    # Missing minutes are zeros in every power, so each product sums over shared minutes only.
-    powers = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
-    sums = np.zeros((len(powers), len(left), len(right)))
-    for _, day in tile.groupby("day"):
-        grid = np.zeros((3, tile["number"].max() + 1, _MINUTES_PER_DAY))
-        for row in day.itertuples():
-            grid[:, row.number, row.minute] = row.log_return ** np.arange(3)[:, None]
-        for total, (own, other) in zip(sums, powers):
-            total += grid[own, left] @ grid[other, right].T
+def _correlations(sums: np.ndarray) -> np.ndarray:
+    """The correlations over shared minutes; NaN where a series is constant."""
     count, x, y, xx, yy, xy = sums
 
     def deviation(plain: np.ndarray, squares: np.ndarray) -> np.ndarray:
         variance = count * squares - plain**2
         return np.sqrt(np.where(variance > _ROUNDING_SHARE * count * squares, variance, np.nan))
 
-    return count, (count * xy - x * y) / (deviation(x, xx) * deviation(y, yy))
+    return (count * xy - x * y) / (deviation(x, xx) * deviation(y, yy))
 
 
 def _first_reachable(adjacent: np.ndarray) -> np.ndarray:

@@ -1,106 +1,218 @@
 """Calm and stressed spells: a two-state hidden Markov model per symbol, fitted by Baum-Welch.
 
-Spark builds the features and spreads the symbols over its tasks. A history too long for one fit is
-cut into equal stretches of a month or more, which bounds a task's memory and lets what counts as
-calm change over the years.
+A history is cut into chunks of time. In each round, a chunk reduces to a 2×2 transfer matrix and to
+the sums that the fit needs, for each pair of states in which it can be entered and left. Combining
+those gives exactly the round that the whole history would, so the cuts change no result. A symbol
+with a single chunk goes through all its rounds in one task.
 """
 
+from collections.abc import Iterator
+from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depthline.functions.times import DAY, micros, micros_between
 from depthline.models.regimes import minute_features
+from depthline.plans.lookups import join_lookup
 from depthline.plans.shaping import shuffle_width
-from depthline.plans.timeline import along_minutes
 from depthline.schemas import ROLLUP_KEY
+from depthline.session import cut_lineage
 
-MINUTES_PER_FIT = 100_000
+CHUNK_SPAN = 60 * DAY
+MAX_ROUNDS = 100
 
-_OBSERVED = ["volatility", "spread"]
+_OBSERVED = ("volatility", "spread")
+_FITS = "chunk long, model array<double>, ends array<double>, done boolean"
 _LABELS = (
-    "symbol string, minute_bucket timestamp, stress_probability double, "
-    "calm_to_stressed double, stressed_to_calm double"
+    "stress_probability array<double>, calm_to_stressed double, stressed_to_calm double,"
+    " converged boolean"
 )
 
 # Transitions counted as if seen beforehand. They keep the states of a short history persistent.
 _PRIOR_TRANSITIONS = np.array([[19.0, 1.0], [1.0, 19.0]])
 _MIN_VARIANCE = 1e-3
-_MAX_ITERATIONS = 100
-_TOLERANCE = 1e-3
+_MIN_LOG_LIKELIHOOD = -200.0
+_FLAT_VARIANCE = 1e-10
+_TOLERANCE = 2e-4
+
+
+class _Model(NamedTuple):
+    """Two Gaussian states of one variance, and how far their fit has come."""
+
+    means: np.ndarray = np.zeros((2, len(_OBSERVED)))
+    variance: np.ndarray = np.ones(len(_OBSERVED))
+    transitions: np.ndarray = _PRIOR_TRANSITIONS / _PRIOR_TRANSITIONS.sum(axis=1)
+    rounds: int = 0
+    converged: bool = False
+
+    def packed(self) -> list[float]:
+        return np.concatenate([np.ravel(part) for part in self]).tolist()
+
+    @classmethod
+    def unpack(cls, numbers: np.ndarray) -> "_Model":
+        means, variance, transitions, (rounds, converged) = np.split(numbers, [4, 6, 10])
+        return cls(
+            means.reshape(2, 2), variance, transitions.reshape(2, 2), int(rounds), bool(converged)
+        )
 
 
-def hidden_market_states(rollups: DataFrame, minutes_per_fit: int = MINUTES_PER_FIT) -> DataFrame:
-    """Label every rollup ``calm`` or ``stressed``.
+def hidden_market_states(
+    rollups: DataFrame, chunk_span: timedelta = CHUNK_SPAN, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """Label every rollup ``calm`` or ``stressed``, by one model of its symbol's whole history.
 
-    Each row has the probability of stress given the minutes before and after it, and its fit's
-    chances of switching state from one active minute to the next.
+    Each row has the probability of stress given the minutes before and after it, the chances of
+    switching state from one active minute to the next, and whether the fit ``converged`` within
+    ``max_rounds``.
     """
-    # A volatility of 0 means a minute of one tick, and a spread of 0 a locked or crossed book.
-    # Neither says anything about stress, so both count as not observed.
-    observed = [F.nullif(F.col(name), F.lit(0.0)).alias(name) for name in _OBSERVED]
+
+    @F.pandas_udf(_LABELS)
+    def labels(values: pd.Series, models: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_labels, values, map(_Model.unpack, models), ends))
+
+    chunks = cut_lineage(_chunks(rollups, chunk_span))
+    alone = chunks.where("alone").select("chunk", "values")
+    fits = alone.mapInPandas(partial(_fit_alone, max_rounds), _FITS).union(
+        _fit_in_rounds(chunks.where(~F.col("alone")), max_rounds)
+    )
     state = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
-    length = F.count("*").over(Window.partitionBy("symbol"))
-    progress = (F.row_number().over(along_minutes()) - 1) / length
+    of_fit = ("calm_to_stressed", "stressed_to_calm", "converged")
     return (
-        minute_features(rollups)
-        .select(*ROLLUP_KEY, *observed)
-        .repartition(shuffle_width(rollups.sparkSession), "symbol")
-        .withColumn("stretch", F.floor(progress * F.ceil(length / minutes_per_fit)))
-        .groupBy("symbol", "stretch")
-        .applyInPandas(_label_stretch, _LABELS)
-        .select(
-            *ROLLUP_KEY,
-            state.alias("state"),
-            "stress_probability",
-            "calm_to_stressed",
-            "stressed_to_calm",
-        )
+        join_lookup(chunks, fits, "chunk", "place")
+        .select("symbol", "minute_bucket", labels("values", "model", "ends").alias("labels"))
+        .select("symbol", "minute_bucket", "labels.*")
+        .select("symbol", F.inline(F.arrays_zip("minute_bucket", "stress_probability")), *of_fit)
+        .select(*ROLLUP_KEY, state.alias("state"), "stress_probability", *of_fit)
     )
 
 
-def _label_stretch(minutes: pd.DataFrame) -> pd.DataFrame:
-    """Start from "above the median is stressed", and refit until the labels settle."""
-    minutes = minutes.sort_values("minute_bucket")
-    centred = minutes[_OBSERVED] - minutes[_OBSERVED].median()
-    seen, values = centred.notna().to_numpy(), centred.fillna(0.0).to_numpy()
-
-    stress = (values.sum(axis=1) > 0).astype(float)
-    transitions = _rows_to_one(_PRIOR_TRANSITIONS)
-    for _ in range(_MAX_ITERATIONS if stress.any() else 0):
-        membership = np.column_stack([1 - stress, stress])
-        before = stress
-        stress, switches = _posterior(_likelihoods(values, seen, membership), transitions)
-        transitions = _rows_to_one(switches + _PRIOR_TRANSITIONS)
-        if np.abs(stress - before).max() < _TOLERANCE:
-            break
-
-    return minutes[list(ROLLUP_KEY)].assign(
-        stress_probability=stress,
-        calm_to_stressed=transitions[0, 1],
-        stressed_to_calm=transitions[1, 0],
+def _chunks(rollups: DataFrame, span: timedelta) -> DataFrame:
+    """A row per chunk, with its ``place`` in the history and its minutes and values in order."""
+    features = minute_features(rollups)
+    spans = features.groupBy("symbol").agg(
+        F.min("minute_bucket").alias("first"), F.max("minute_bucket").alias("last")
+    )
+    minute = F.struct("minute_bucket", F.array(*_OBSERVED).alias("values"))
+    return (
+        join_lookup(features, spans, "symbol", "minute_bucket")
+        .withColumn("place", F.floor(micros_between("first", "minute_bucket") / micros(span)))
+        .withColumn("alone", micros_between("first", "last") < micros(span))
+        .repartition(shuffle_width(rollups.sparkSession), "symbol", "place")
+        .groupBy("symbol", "place", "alone")
+        .agg(F.sort_array(F.collect_list(minute)).alias("minutes"))
+        .withColumn("chunk", F.monotonically_increasing_id())
+        .select("*", "minutes.minute_bucket", F.flatten("minutes.values").alias("values"))
+        .drop("minutes")
     )
 
 
-def _likelihoods(values: np.ndarray, seen: np.ndarray, membership: np.ndarray) -> np.ndarray:
-    """Each minute's relative likelihood under two Gaussians of one variance, the calmer first."""
-    means = membership.T @ values / np.maximum(membership.T @ seen, 1e-9)
-    means = means[np.argsort(means.sum(axis=1), kind="stable")]
-    errors = seen[:, None] * (values[:, None] - means) ** 2
-    variance = np.einsum("ts,tsf->f", membership, errors) / np.maximum(seen.sum(axis=0), 1)
-    log_density = -0.5 * (errors / (variance + _MIN_VARIANCE)).sum(axis=2)
-    return np.exp(log_density - log_density.max(axis=1, keepdims=True))
+def _fit_alone(max_rounds: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for chunk, values in batch.itertuples(index=False):
+            model, done = _Model(), False
+            while not done:
+                model, (ends,), done = _advanced(model, _summary(values, model)[None], max_rounds)
+            yield pd.DataFrame([(chunk, model.packed(), ends, done)])
+
+
+def _fit_in_rounds(chunks: DataFrame, max_rounds: int) -> DataFrame:
+    """Each round summarises the chunks in parallel. Only the summaries of a symbol meet."""
+
+    @F.pandas_udf("array<double>")
+    def summary(values: pd.Series, models: pd.Series) -> pd.Series:
+        return pd.Series(map(_summary, values, map(_Model.unpack, models)))
+
+    def combine(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("place")
+        model, summaries = _Model.unpack(parts["model"].iloc[0]), np.stack(parts["summary"])
+        model, ends, done = _advanced(model, summaries, max_rounds)
+        return pd.DataFrame((n, model.packed(), own, done) for n, own in zip(parts["chunk"], ends))
+
+    start = F.lit(_Model().packed()), F.lit(None).cast("array<double>"), F.lit(False)
+    fits = chunks.select("chunk", *start).toDF("chunk", "model", "ends", "done")
+    while not (running := fits.where(~F.col("done"))).isEmpty():
+        advanced = (
+            join_lookup(chunks, running, "chunk", "place")
+            .where(F.col("model").isNotNull())
+            .select("symbol", "place", "chunk", "model", summary("values", "model").alias("summary"))
+            .groupBy("symbol")
+            .applyInPandas(combine, _FITS)
+        )
+        width = shuffle_width(chunks.sparkSession)
+        fits = cut_lineage(fits.where("done").union(advanced).coalesce(width))
+    return fits
+
+
+def _summary(values: np.ndarray, model: _Model) -> np.ndarray:
+    """For each way to enter and leave a chunk: its weight, expected transitions and moments."""
+    transfer, pairs = _chain(_steps(values, model))
+    values = values.reshape(-1, len(_OBSERVED))
+    powers = np.hstack([values != 0, values, values**2])
+    moments = pairs.sum(axis=2).reshape(len(values), -1).T @ powers
+    return np.hstack([part.reshape(4, -1) for part in (transfer, pairs.sum(axis=0), moments)]).ravel()
+
+
+def _advanced(
+    model: _Model, summaries: np.ndarray, max_rounds: int
+) -> tuple[_Model, np.ndarray, bool]:
+    """One round: the next model, each chunk's probabilities of the ways to enter and leave it, and
+    whether the fit is done. If it is, the model stays the one that those probabilities belong to."""
+    summaries = summaries.reshape(len(summaries), 4, -1)
+    transfer, pairs = _chain(summaries[:, :, 0].reshape(-1, 2, 2))
+    ends = np.einsum("w,cwij->cij", transfer, pairs).reshape(-1, 4)
+    better = _refitted(model, np.einsum("cw,cwk->k", ends, summaries[:, :, 1:]))
+    done = better.converged or better.rounds >= max_rounds
+    return model._replace(converged=better.converged) if done else better, ends, done
+
+
+def _refitted(model: _Model, totals: np.ndarray) -> _Model:
+    switches = totals[:4].reshape(2, 2) + _PRIOR_TRANSITIONS
+    count, sums, squares = totals[4:].reshape(2, 3, -1).transpose(1, 0, 2)
+    means = sums / np.maximum(count, 1e-9)
+    variance = np.maximum((squares - sums * means).sum(axis=0), 0) / np.maximum(count.sum(axis=0), 1)
+    if not model.rounds:
+        # So far the states were alike. They now move apart, unless nothing ever varies.
+        apart = np.outer([-0.7, 0.7], np.sqrt(variance) * (variance > _FLAT_VARIANCE))
+        return _Model(means[0] + apart, variance / 2, rounds=1, converged=not apart.any())
+    transitions = switches / switches.sum(axis=1, keepdims=True)
+    change = max(np.abs(new - old).max() for new, old in zip((means, variance, transitions), model))
+    return _Model(means, variance, transitions, model.rounds + 1, bool(change < _TOLERANCE))
+
+
+def _labels(values: np.ndarray, model: _Model, ends: np.ndarray) -> tuple:
+    _, pairs = _chain(_steps(values, model))
+    calm, stressed = np.argsort(model.means.sum(axis=1), kind="stable")
+    stress = (pairs.sum(axis=2)[:, :, stressed] @ ends).clip(0, 1)
+    stress *= (model.means[calm] != model.means[stressed]).any()
+    return stress, *model.transitions[[calm, stressed], [stressed, calm]], model.converged
+
+
+def _steps(values: np.ndarray, model: _Model) -> np.ndarray:
+    """For each minute, the relative likelihood of moving from one state to another and seeing it."""
+    values = values.reshape(-1, 1, len(_OBSERVED))
+    # A volatility of 0 means a minute of one tick, and a spread of 0 a locked or crossed book.
+    # Neither says anything about stress, so both count as not observed.
+    errors = (values != 0) * (values - model.means) ** 2 / (model.variance + _MIN_VARIANCE)
+    log_density = -0.5 * errors.sum(axis=2)
+    relative = np.maximum(log_density - log_density.max(axis=1, keepdims=True), _MIN_LOG_LIKELIHOOD)
+    return model.transitions * np.exp(relative)[:, None, :]
 
 
-def _posterior(likelihoods: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of the second state per minute, and the expected count of each transition."""
-    steps = transitions * likelihoods[1:, None, :]
-    forward = np.vstack([likelihoods[:1], likelihoods[0] @ _running_products(steps)])
+def _chain(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the four ways to enter and leave a chain of steps and, given each way, the
+    probabilities of the states before and after each step."""
+    through = _running_products(steps)
     from_the_end = _running_products(steps[::-1].transpose(0, 2, 1))[::-1]
-    backward = np.vstack([from_the_end.sum(axis=1), np.ones((1, 2))])
-    pairs = forward[:-1, :, None] * steps * backward[1:, None, :]
-    switches = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-    return _rows_to_one(forward * backward)[:, 1], switches
+    before = np.concatenate([[np.eye(2)], through[:-1]])
+    after = np.concatenate([from_the_end[1:], [np.eye(2)]])
+    pairs = before[:, :, None, :, None] * steps[:, None, None] * after[:, None, :, None, :]
+    pairs = pairs.reshape(-1, 4, 2, 2)
+    return through[-1].ravel() / through[-1].sum(), pairs / pairs.sum(axis=(2, 3), keepdims=True)
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -111,7 +223,3 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
         products[reach:] = joined / joined.sum(axis=(1, 2), keepdims=True)
         reach *= 2
     return products
-
-
-def _rows_to_one(weights: np.ndarray) -> np.ndarray:
-    return weights / weights.sum(axis=1, keepdims=True)

@@ -11,8 +11,8 @@ from depthline.models.linear import LinearModel
 from depthline.operators.outcomes import with_next_mid
 from depthline.session import cut_lineage
 
-# For training, the features, all between -1 and 1, are cut down to this many places.
-_GRID_PLACES = 2
+GRID_PLACES = 2
+
 # Log odds are limited so that no probability rounds to 0 or 1.
 _MAX_LOG_ODDS = 20.0
 _EVEN_ODDS = LinearModel(0.0, {})
@@ -27,13 +27,14 @@ def book_features() -> dict[str, Column]:
     }
 
 
-def fit_next_move(ticks: DataFrame, cutoff: datetime) -> LinearModel:
+def fit_next_move(ticks: DataFrame, cutoff: datetime, places: int = GRID_PLACES) -> LinearModel:
     """Fit to the ticks whose outcome was known before ``cutoff``; even odds if there are none.
 
-    The ticks are read once and counted on a grid of feature values. The solver then iterates over
-    those weighted cells, whose number does not grow with the data.
+    The ticks are read once and counted on a grid, for which the features, all between -1 and 1,
+    are rounded to so many ``places``. The solver then iterates over those weighted cells, whose
+    number does not grow with the data. Scoring uses the features unrounded.
     """
-    features = {name: F.round(value, _GRID_PLACES) for name, value in book_features().items()}
+    features = {name: F.round(value, places) for name, value in book_features().items()}
     cells = cut_lineage(
         _labelled(ticks.where(F.col("ts") < F.lit(cutoff)))
         .withColumns(features)

@@ -12,6 +12,7 @@ from depthline.functions.metrics import basis_points
 from depthline.schemas import ROLLUP_KEY
 
 FEATURES = ("volatility", "spread", "imbalance")
+MAX_ROUNDS = 100
 
 
 def minute_features(rollups: DataFrame) -> DataFrame:
@@ -32,11 +33,15 @@ def minute_features(rollups: DataFrame) -> DataFrame:
 
 
 def liquidity_regimes(
-    rollups: DataFrame, regimes: int = 4, seed: int = 7
+    rollups: DataFrame, regimes: int = 4, seed: int = 7, max_rounds: int = MAX_ROUNDS
 ) -> tuple[DataFrame, DataFrame]:
-    """Each symbol-minute's ``regime``, numbered by rising volatility, and the regimes' centres."""
+    """Each symbol-minute's ``regime``, numbered by rising volatility, and the regimes' centres.
+
+    The centres say whether the fit ``converged`` before it ran out of rounds.
+    """
     points = _standardized(minute_features(rollups.where(F.col("avg_micro_price") > 0)))
-    clustered = points.withColumn("cluster", _nearest(_fit_centres(points, regimes, seed)))
+    fitted, converged = _fit_centres(points, regimes, seed, max_rounds)
+    clustered = points.withColumn("cluster", _nearest(fitted))
     centres = clustered.groupBy("cluster").agg(
         F.count("*").alias("minute_count"), *(F.avg(name).alias(name) for name in FEATURES)
     )
@@ -47,7 +52,7 @@ def liquidity_regimes(
     known_centres = rollups.sparkSession.createDataFrame(calmest_first, centres.schema)
     return (
         clustered.select(*ROLLUP_KEY, regime),
-        known_centres.select(regime, "minute_count", *FEATURES),
+        known_centres.select(regime, "minute_count", *FEATURES, F.lit(converged).alias("converged")),
     )
 
 
@@ -64,12 +69,15 @@ def _standardized(features: DataFrame) -> DataFrame:
     )
 
 
-def _fit_centres(points: DataFrame, count: int, seed: int) -> Sequence[Sequence[float]]:
+def _fit_centres(
+    points: DataFrame, count: int, seed: int, max_rounds: int
+) -> tuple[Sequence[Sequence[float]], bool]:
     if points.isEmpty():
-        return [[0.0] * len(FEATURES)]
+        return [[0.0] * len(FEATURES)], True
     vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    fitted = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(vectors)
-    return [centre.tolist() for centre in fitted.clusterCenters()]
+    fitted = KMeans(k=count, seed=seed, maxIter=max_rounds, tol=0.01).fit(vectors)
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    return centres, fitted.summary.numIter < max_rounds
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -6,7 +6,7 @@ Realized Volatility" (2009), with one set of weights for all symbols.
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +18,11 @@ from depthline.schemas import ROLLUP_KEY
 # Beside the previous volatility, the features are its means over this many earlier rollups.
 SPANS = {"short_mean_bps": 5, "medium_mean_bps": 20, "long_mean_bps": 60}
 
-# The features are so alike that weights fitted to fewer rows would mostly follow noise.
-MIN_TRAINING_ROWS = 500
+# The features are so alike that a few rows would give weights that mostly follow noise. So the
+# weights are drawn towards a plain trailing mean, with the strength of this many rows.
+PRIOR_ROWS = 5
 
-_UNTRAINED = LinearModel(0.0, {"medium_mean_bps": 1.0})
+_PRIOR = LinearModel(0.0, {"medium_mean_bps": 1.0})
 
 
 def volatility_features(rollups: DataFrame) -> DataFrame:
@@ -47,13 +48,22 @@ def volatility_features(rollups: DataFrame) -> DataFrame:
     )
 
 
-def fit_volatility(features: DataFrame, cutoff: datetime) -> LinearModel:
-    """Fit to the minutes before ``cutoff``; a plain trailing mean if there are too few."""
-    training = features.where(F.col("minute_bucket") < F.lit(cutoff))
-    if training.count() < MIN_TRAINING_ROWS:
-        return _UNTRAINED
-    estimator = LinearRegression(labelCol="actual_bps", solver="normal", regParam=1e-6)
-    return LinearModel.fit(estimator, training, ["previous_bps", *SPANS])
+def fit_volatility(
+    features: DataFrame, cutoff: datetime, prior_rows: float = PRIOR_ROWS
+) -> LinearModel:
+    """A ridge regression on the minutes before ``cutoff``; the trailing mean if there are none."""
+    names = ["previous_bps", *SPANS]
+    inputs = [F.lit(1.0), *map(F.col, names)]
+    unexplained = F.col("actual_bps") - _PRIOR.score()
+    products = [F.array(*(F.sum(a * b) for b in [*inputs, unexplained])) for a in inputs]
+    sums = features.where(F.col("minute_bucket") < F.lit(cutoff)).agg(*products).first()
+    if not (rows := sums[0][0]):
+        return _PRIOR
+    gram, moments = np.hsplit(np.array(sums), [len(inputs)])
+    penalty = np.diag(np.where(gram.diagonal() > 0, gram.diagonal(), 1) * prior_rows / rows)
+    intercept, *shifts = np.linalg.solve(gram + penalty, moments).ravel().tolist()
+    weights = {name: _PRIOR.weights.get(name, 0.0) + shift for name, shift in zip(names, shifts)}
+    return LinearModel(intercept, weights)
 
 
 def forecast_volatility(features: DataFrame, model: LinearModel, cutoff: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitted models, checked on held-out rows, on planted structure or against NumPy."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from depthline.models.anomalies import book_anomaly_scores
 from depthline.models.hidden_states import hidden_market_states
 from depthline.models.linear import LinearModel
 from depthline.models.next_move import fit_next_move, score_next_move
+from depthline.models.regimes import liquidity_regimes
 from depthline.models.volatility import fit_volatility, forecast_volatility, volatility_features
 from depthline.queries import estimates, market, sql_parts
 from depthline.queries.defaults import MIDNIGHT, ROLLUP_TRAINING_END
@@ -90,6 +92,13 @@ def test_the_volatility_forecast_beats_the_previous_value(spark, recorded_dir):
     assert errors["forecast_bps"] <= 0.9 * errors["previous_bps"]
 
 
+def test_even_a_few_minutes_are_learned_from(spark):
+    seesaw = [rollup(minute - 40, volatility=1 + 4 * (minute % 2)) for minute in range(40)]
+    features = volatility_features(frame(spark, "stored_rollups", seesaw))
+    assert fit_volatility(features, MIDNIGHT).weights["previous_bps"] < -0.5
+    assert fit_volatility(features, at(-9000)).weights == {"medium_mean_bps": 1.0}
+
+
 def test_a_forecast_ignores_its_own_and_later_minutes(spark, odd_dir):
     def forecasts(rollups):
         features = volatility_features(rollups)
@@ -162,6 +171,18 @@ def test_families_follow_chains_across_tiles_and_days(spark, tmp_path, monkeypat
     assert set(values_of(found, "cluster_size")) == {10, 12}
 
 
+def test_a_longer_history_is_not_copied_more_often(spark):
+    def copies_per_day(days: int) -> set[int]:
+        minutes = [1440 * day + minute for day in range(days) for minute in range(12)]
+        rollups = [rollup(minute, symbol) for minute in minutes for symbol in "ABC"]
+        rollups += [rollup(minute, "BRIEF") for minute in range(10)]
+        tiled, _ = families.tiled_returns(frame(spark, "stored_rollups", rollups))
+        assert tiled.where("symbol = 'BRIEF'").isEmpty()
+        return set(values_of(tiled.groupBy("symbol", "day").count(), "count"))
+
+    assert copies_per_day(2) == copies_per_day(20)
+
+
 def test_planted_anomalies_stand_out_by_their_own_symbols_norms(spark):
     dice = random.Random(9)
 
@@ -193,20 +214,37 @@ def test_planted_anomalies_stand_out_by_their_own_symbols_norms(spark):
     ]
 
 
-@pytest.mark.parametrize("fits", [1, 2])
-def test_hidden_states_and_their_rates_are_recovered(spark, fits):
+def switching_market(minutes: int, noise: float) -> tuple[list[dict], dict]:
     dice, stressed, truth, rollups = random.Random(10), False, {}, []
-    for minute in range(3000):
+    for minute in range(minutes):
         stressed ^= dice.random() < (0.08 if stressed else 0.02)
         truth[at(60 * minute)] = "stressed" if stressed else "calm"
-        volatility, spread = (round(dice.lognormvariate(stressed - 2, 0.6), 6) for _ in range(2))
+        volatility, spread = (round(dice.lognormvariate(stressed - 2, noise), 6) for _ in range(2))
         rollups.append(rollup(minute, volatility=volatility * (minute % 9 > 0), spread=spread))
-    labels = as_pandas(hidden_market_states(frame(spark, "stored_rollups", rollups), 3000 // fits))
+    return rollups, truth
+
 
-    assert labels["calm_to_stressed"].nunique() == fits
+def test_hidden_states_and_their_rates_are_recovered(spark):
+    rollups, truth = switching_market(3000, noise=0.6)
+    labels = as_pandas(hidden_market_states(frame(spark, "stored_rollups", rollups)))
+
+    assert labels["converged"].all()
     assert (labels["state"] == labels["minute_bucket"].map(truth)).mean() > 0.95
-    assert labels["calm_to_stressed"].mean() == pytest.approx(0.02, abs=0.008)
-    assert labels["stressed_to_calm"].mean() == pytest.approx(0.08, abs=0.03)
+    assert list(labels["calm_to_stressed"].unique()) == [pytest.approx(0.02, abs=0.008)]
+    assert list(labels["stressed_to_calm"].unique()) == [pytest.approx(0.08, abs=0.03)]
+
+
+def test_hidden_states_do_not_depend_on_the_chunks(spark):
+    rollups, _ = switching_market(400, noise=0.3)
+    minutes = frame(spark, "stored_rollups", rollups + [rollup(0, "B"), rollup(500, "B")])
+    chunked = hidden_market_states(minutes, chunk_span=timedelta(minutes=37))
+    assert_same_rows(chunked, hidden_market_states(minutes))
+
+
+def test_fits_that_run_out_of_rounds_say_so(spark):
+    minutes = frame(spark, "stored_rollups", switching_market(400, noise=0.6)[0])
+    assert set(values_of(hidden_market_states(minutes, max_rounds=2), "converged")) == {False}
+    assert set(values_of(liquidity_regimes(minutes, max_rounds=1)[1], "converged")) == {False}
 
 
 def test_flat_and_single_minute_symbols_are_calm(spark, odd_dir, odd_tables):
