@@ -1,16 +1,22 @@
 """The ticks at which the mid-price has moved a set distance since the last such tick.
 
 Each event depends on the one before, yet a history need not be walked tick by tick in one task.
-Whatever the last event before a chunk of ticks was, the chunk's first event is one of its running
-highs or lows, and from there on the chain is fixed. So:
+Whatever the last event before a stretch of ticks was, the stretch's first event is one of its early
+running highs or lows, and from there on the chain is fixed. So:
 
-1. every chunk works out, in parallel, where the chain from each of its highs and lows ends;
-2. a pass over those summaries alone picks the true entry of each chunk;
-3. every chunk, again in parallel, lists the chain from its entry.
+1. every chunk works out its *routes*: where the chain from each of those highs and lows ends;
+2. the routes of chunks are composed into those of hours, and those into the routes of days;
+3. from a symbol's days back down to its chunks, each stretch learns the event before it;
+4. every chunk lists the chain from there.
+
+However long a stretch is, it has no more routes than there are prices within twice the distance.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
+from functools import partial, reduce
+from itertools import batched, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,14 +24,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.metrics import BASIS_POINTS, price_units
+from depthline.functions.times import DAY, HOUR, micros
 from depthline.operators.filters import priced_ticks
 from depthline.plans.timeline import SLICE, TICK_ORDER
+from depthline.session import cut_lineage
 
 CHUNK_TICKS = 65_536
 
-_CHUNK = ["symbol", SLICE, "chunk"]
-_ROUTES = "entry array<long>, price array<long>, last_price array<long>, events array<long>"
-_ENTRIES = f"symbol string, {SLICE} long, chunk long, entry long, anchor long, first_number long"
+_PLACE = ["symbol", SLICE, "chunk"]
+_PLACE_TYPES = f"symbol string, {SLICE} long, chunk long"
+_ROUTES = "price array<long>, last_price array<long>, events array<long>"
+_ENTRY = "anchor long, first_number long"
+
+
+class Routes(NamedTuple):
+    """The prices that can be a stretch's first event, with the end and length of each one's chain."""
+
+    price: np.ndarray
+    last_price: np.ndarray
+    events: np.ndarray
+
+    @classmethod
+    def of(cls, prices: np.ndarray, bps: int) -> "Routes":
+        """The routes through some consecutive prices."""
+        entries = _possible_entries(prices, bps)
+        last, events = np.arange(len(prices)), np.zeros(len(prices), dtype=np.int64)
+        for entry in entries:
+            # Chains soon run into each other, and the shared rest is not followed again.
+            fresh = []
+            for at in _chain(prices, entry, bps):
+                if events[at]:
+                    break
+                fresh.append(at)
+            last[fresh], events[fresh] = last[at], events[at] + np.arange(len(fresh), 0, -1)
+        return cls(prices[entries], prices[last[entries]], events[entries])._merged()
+
+    def follow(self, anchor: int, bps: int) -> tuple[int, int]:
+        """The price of the last event, and how many were added, after entering from ``anchor``."""
+        route = _first_move(self.price, 0, anchor, bps)
+        return (anchor, 0) if route is None else (self.last_price[route], self.events[route])
+
+    def then(self, later: "Routes", bps: int) -> "Routes":
+        """The routes through this stretch and the next."""
+        last, added = np.array([later.follow(anchor, bps) for anchor in self.last_price]).T
+        both = np.hstack([(self.price, last, self.events + added), later])
+        return Routes(*both[:, _possible_entries(both[0], bps)])._merged()
+
+    def _merged(self) -> "Routes":
+        """Without the routes for which the next one, further out on the same side, ends alike."""
+        outcome = np.array([np.sign(self.price - self.price[0]), self.last_price, self.events])
+        needed = np.append(np.diff(outcome).any(axis=0), True)
+        return Routes(*(values[needed] for values in self))
 
 
 def price_move_events(ticks: DataFrame, bps: int = 10, chunk_ticks: int = CHUNK_TICKS) -> DataFrame:
@@ -33,21 +82,13 @@ def price_move_events(ticks: DataFrame, bps: int = 10, chunk_ticks: int = CHUNK_
 
     @F.pandas_udf(_ROUTES)
     def routes(chunks: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_routes(prices, bps) for prices in chunks])
+        return pd.DataFrame([Routes.of(prices, bps) for prices in chunks])
 
     @F.pandas_udf("array<int>")
-    def chain(chunks: pd.Series, entries: pd.Series) -> pd.Series:
+    def chain(chunks: pd.Series, anchors: pd.Series) -> pd.Series:
+        entries = (_first_move(prices, 0, anchor, bps) for prices, anchor in zip(chunks, anchors))
         return pd.Series([list(_chain(*chunk, bps)) for chunk in zip(chunks, entries)])
 
-    chunks = _chunks(ticks, chunk_ticks)
-    entries = (
-        chunks.withColumn("routes", routes("ticks.units"))
-        .select(*_CHUNK, "routes.*")
-        .repartition("symbol")
-        .sortWithinPartitions(_CHUNK)
-        .mapInPandas(partial(_pick_entries, bps=bps), _ENTRIES)
-    )
-
     def event(at: Column, index: Column) -> Column:
         tick, number = F.get("ticks", at), F.col("first_number") + index
         before = F.coalesce(F.get("ticks", F.get("chain", index - 1))["units"], "anchor")
@@ -58,9 +99,11 @@ def price_move_events(ticks: DataFrame, bps: int = 10, chunk_ticks: int = CHUNK_
             F.when(number > 0, direction).alias("direction"),
         )
 
+    chunks = _chunks(ticks, chunk_ticks)
+    summaries = chunks.withColumn("routes", routes("ticks.units")).select(*_PLACE, "routes.*")
     return (
-        chunks.join(entries, _CHUNK)
-        .withColumn("chain", chain("ticks.units", "entry"))
+        chunks.join(_entries(summaries, (HOUR, DAY), bps), _PLACE)
+        .withColumn("chain", chain("ticks.units", "anchor"))
         .select("symbol", F.inline(F.transform("chain", event)))
     )
 
@@ -78,11 +121,69 @@ def _chunks(ticks: DataFrame, size: int) -> DataFrame:
             }
         )
         .where(~F.col("repeats"))
-        .groupBy(_CHUNK)
+        .groupBy(_PLACE)
         .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
     )
 
 
+def _entries(stretches: DataFrame, spans: tuple[timedelta, ...], bps: int) -> DataFrame:
+    """For each stretch, the price of the event before it and the number of its first event."""
+    if spans:
+        start = F.col(SLICE) - F.pmod(SLICE, F.lit(micros(spans[0])))
+        parts = cut_lineage(stretches.withColumn("parent", start))
+        parents = _entries(_by_parent(parts, partial(_composed, bps=bps), _ROUTES), spans[1:], bps)
+        known = parents.drop("chunk").withColumnRenamed(SLICE, "parent")
+        entered = parts.join(known, ["symbol", "parent"])
+    else:
+        # Any price is far enough from 0, so the first tick is an event.
+        zero = F.lit(0).cast("long")
+        entered = stretches.withColumns({"parent": zero, "anchor": zero, "first_number": zero})
+    return _by_parent(entered, partial(_walked, bps=bps), _ENTRY)
+
+
+def _by_parent(
+    stretches: DataFrame, work: Callable[[Iterator], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream the stretches of each symbol and parent, oldest first, through a function."""
+
+    def over_parents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.to_dict("records"))
+        groups = groupby(rows, lambda row: (row["symbol"], row["parent"]))
+        results = (result for _, group in groups for result in work(group))
+        return (pd.DataFrame(list(some)) for some in batched(results, 1000))
+
+    ordered = stretches.repartition("parent", "symbol").sortWithinPartitions(_PLACE)
+    return ordered.mapInPandas(over_parents, f"{_PLACE_TYPES}, {schema}")
+
+
+def _composed(parts: Iterator[dict], bps: int) -> Iterator[tuple]:
+    first = next(parts)
+    routes = reduce(partial(Routes.then, bps=bps), map(_routes_in, parts), _routes_in(first))
+    yield first["symbol"], first["parent"], 0, *routes
+
+
+def _walked(parts: Iterator[dict], bps: int) -> Iterator[tuple]:
+    entry = None
+    for part in parts:
+        anchor, number = entry or (part["anchor"], part["first_number"])
+        yield *(part[name] for name in _PLACE), anchor, number
+        anchor, added = _routes_in(part).follow(anchor, bps)
+        entry = anchor, number + added
+
+
+def _routes_in(row: dict) -> Routes:
+    return Routes(*(row[name] for name in Routes._fields))
+
+
+def _possible_entries(prices: np.ndarray, bps: int) -> np.ndarray:
+    """The running highs and lows, until they are so far apart that no anchor is near both."""
+    high, low = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
+    # The margin covers the rounding of large prices to doubles.
+    distance = bps / BASIS_POINTS + 1e-12
+    undecided = np.append(True, (high * (1 - distance) < low * (1 + distance))[:-1])
+    return np.flatnonzero((np.diff(high - low, prepend=-1) > 0) & undecided)
+
+
 def _first_move(prices: np.ndarray, start: int, anchor: int, bps: int) -> int | None:
     """The first index from ``start`` on whose price is at least ``bps`` away from ``anchor``."""
     distance = (int(anchor) * bps + BASIS_POINTS - 1) // BASIS_POINTS
@@ -100,40 +201,3 @@ def _chain(prices: np.ndarray, at: int | None, bps: int) -> Iterator[int]:
     while at is not None:
         yield at
         at = _first_move(prices, at + 1, prices[at], bps)
-
-
-def _routes(prices: np.ndarray, bps: int) -> dict[str, np.ndarray]:
-    """For each running high or low of a chunk, the last price and the length of its chain."""
-    extent = np.maximum.accumulate(prices) - np.minimum.accumulate(prices)
-    entries = np.flatnonzero(np.diff(extent, prepend=-1))
-    last, events = np.arange(len(prices)), np.zeros(len(prices), dtype=np.int64)
-    for entry in entries:
-        # Chains soon run into each other, and the shared rest is not followed again.
-        fresh = []
-        for at in _chain(prices, entry, bps):
-            if events[at]:
-                break
-            fresh.append(at)
-        last[fresh], events[fresh] = last[at], events[at] + np.arange(len(fresh), 0, -1)
-    return {
-        "entry": entries,
-        "price": prices[entries],
-        "last_price": prices[last[entries]],
-        "events": events[entries],
-    }
-
-
-def _pick_entries(batches: Iterator[pd.DataFrame], bps: int) -> Iterator[pd.DataFrame]:
-    """Follow each symbol through its chunk summaries, holding only its last event."""
-    current, anchor, number = None, 0, 0
-    for batch in batches:
-        picked = []
-        for symbol, *place, entries, prices, last_prices, events in batch.itertuples(index=False):
-            if symbol != current:
-                current, number, route = symbol, 0, 0
-            elif (route := _first_move(prices, 0, anchor, bps)) is None:
-                continue
-            picked.append((symbol, *place, entries[route], anchor, number))
-            anchor, number = last_prices[route], number + events[route]
-        if picked:
-            yield pd.DataFrame(picked, columns=[*_CHUNK, "entry", "anchor", "first_number"])

@@ -3,11 +3,13 @@
 import math
 import random
 from collections import defaultdict
+from functools import reduce
 
+import numpy as np
 import pytest
 
 from depthline.models.fair_price import fair_price_adjustment
-from depthline.operators.price_events import price_move_events
+from depthline.operators.price_events import Routes, price_move_events
 from depthline.operators.signals import smoothed_tick_signals
 from depthline.sources.landed import DataFolder
 from tests.building import frame, tick
@@ -90,17 +92,24 @@ def test_smoothing_forgets_nothing_that_a_double_can_hold(spark):
     assert smoothed == pytest.approx(expected, rel=1e-11, abs=0)
 
 
-@pytest.mark.parametrize("chunk_ticks", [1, 17, 5000])
-def test_events_do_not_depend_on_the_chunks(spark, chunk_ticks):
+@pytest.mark.parametrize(("chunk_ticks", "pace"), [(1, 1), (17, 2000), (5000, 1)])
+def test_events_do_not_depend_on_the_chunks(spark, chunk_ticks, pace):
     dice, cents, ticks = random.Random(4), 10_000, []
     for number in range(3000):
         cents += dice.choice([-2, -1, 0, 0, 1, 2]) if number < 2500 else 1
-        ticks.append(tick(number, number // 30, mid=cents / 100))
+        ticks.append(tick(number, number // 30 * pace, mid=cents / 100))
     ticks += [tick(-n, n, "B", mid) for n, mid in enumerate([100, 100.09999999, 99.9], start=1)]
     found = price_move_events(frame(spark, "stored_ticks", ticks), chunk_ticks=chunk_ticks)
     assert_same_rows(found, looped_events(ticks))
 
 
+def test_the_routes_of_a_steady_trend_do_not_grow_with_its_ticks():
+    chunks = [Routes.of(prices, 10) for prices in np.arange(10_000, 60_000).reshape(-1, 500)]
+    whole = reduce(lambda earlier, later: earlier.then(later, 10), chunks)
+    assert len(whole.price) <= 22
+    assert whole.follow(0, 10) == Routes.of(np.arange(10_000, 60_000), 10).follow(0, 10)
+
+
 def test_bands_that_never_see_a_move_adjust_by_nothing(spark):
     path = [(100, -1), (100, -1), (103, 0.1), (103, 0.3), (103, 0.1), (103, 0.3)]
     ticks = [tick(n, n, mid=mid, imbalance=lean) for n, (mid, lean) in enumerate(path)]
