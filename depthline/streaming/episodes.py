@@ -1,6 +1,7 @@
 """Feed sessions and pressure flips, revised whenever a late tick lands among earlier ones."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline import schemas
 from depthline.functions.metrics import pressure_side
-from depthline.functions.times import bucket_number, shifted
+from depthline.functions.times import bucket_number, minute_number, shifted
 from depthline.operators.episodes import join_sessions, session_pieces
 from depthline.operators.filters import strong_ticks
 from depthline.operators.quality import MAX_PAUSE
@@ -32,9 +33,11 @@ SESSIONS = Layout(
 
 _LEAN = fields(schemas.TICKS, "tick_id", "symbol", "ts", "imbalance")
 
-FLIPS = Layout(record(*_LEAN, pressure=TEXT, previous_ts=TIME), time="ts")
+FLIPS = Layout(record(*_LEAN, pressure=TEXT, previous_ts=TIME), time="ts").by_minute()
 
-_STRONG_TICKS = Layout(record(*_LEAN, batch=LONG), time="ts")
+_EDGES = Layout(record(*_LEAN, batch=LONG), time="ts")
+
+_STRONG_TICKS = _EDGES.by_minute()
 
 
 def stream_feed_sessions(
@@ -71,18 +74,24 @@ def stream_pressure_flips(
     """Keep a ``FLIPS`` table of the ticks at which strong pressure changed sides.
 
     A new strong tick can change two verdicts: its own and that of the next strong tick. To find
-    its neighbours, the strong ticks are kept beside the checkpoint. Only the hours that a
-    micro-batch touches are read in full; each symbol's first and last tick stand in for the others.
+    its neighbours, the strong ticks are kept beside the checkpoint. Only the minutes that a
+    micro-batch touches are read in full. Each symbol's first and last tick stand in for the other
+    minutes of those hours, and for the other hours.
     """
     strong = Table(flips.spark, f"{checkpoint}/strong_ticks", _STRONG_TICKS)
-    edges = Table(flips.spark, f"{checkpoint}/hour_edges", _STRONG_TICKS)
+    minute_edges = Table(flips.spark, f"{checkpoint}/minute_edges", _EDGES)
+    hour_edges = Table(flips.spark, f"{checkpoint}/hour_edges", _EDGES)
 
     def revise(batch: DataFrame, load: Load) -> None:
         added = strong.append(batch.withColumn("batch", F.lit(load.number)), load)
         if not added.periods:
             return
-        around = strong.read(periods=added.periods).unionByName(
-            edges.read(periods=edges.periods() - added.periods)
+        hours = {minute * _STRONG_TICKS.period // _EDGES.period for minute in added.periods}
+        untouched = ~minute_number("ts").isin(added.periods)
+        around = (
+            strong.read(periods=added.periods)
+            .union(minute_edges.read(periods=hours).where(untouched))
+            .union(hour_edges.read(periods=hour_edges.periods() - hours))
         )
         unsettled = with_previous(around, TICK_ORDER, "ts", "imbalance", "batch").where(
             F.greatest("batch", "previous.batch") == load.number
@@ -90,7 +99,8 @@ def stream_pressure_flips(
         concurrently(
             flips.spark,
             lambda: flips.upsert(unsettled, load, _with_new_verdicts),
-            lambda: edges.upsert(added.rows, load, _hour_edges),
+            lambda: minute_edges.upsert(added.rows, load, partial(_edges, _STRONG_TICKS)),
+            lambda: hour_edges.upsert(added.rows, load, partial(_edges, _EDGES)),
         )
 
     flips.create()
@@ -107,12 +117,12 @@ def _with_new_verdicts(alerts: DataFrame, ticks: DataFrame) -> DataFrame:
     return standing.unionByName(raised.select(alerts.columns))
 
 
-def _hour_edges(edges: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Each symbol's first and last tick per hour, among the known edges and some new ticks."""
+def _edges(layout: Layout, edges: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each symbol's first and last tick per partition, among the known edges and some new ticks."""
     ends = F.array(TICK_ORDER.first("imbalance", "batch"), TICK_ORDER.last("imbalance", "batch"))
     return (
         edges.unionByName(ticks)
-        .groupBy("symbol", _STRONG_TICKS.period_column())
+        .groupBy("symbol", layout.period_column())
         .agg(F.array_distinct(ends).alias("ends"))
         .select("symbol", F.inline("ends"))
     )

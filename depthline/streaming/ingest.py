@@ -12,7 +12,7 @@ from depthline.sources.store import Store
 from depthline.sources.table import Layout, Table
 from depthline.streaming.runner import start_stream
 
-UNIQUE_SNAPSHOTS = Layout(schemas.SNAPSHOTS, time="received_at", key=("seq",))
+UNIQUE_SNAPSHOTS = Layout(schemas.SNAPSHOTS, time="received_at", key=("seq",)).by_minute()
 
 
 def stream_ticks(

@@ -33,7 +33,7 @@ _TIMED_REPORTS = Layout(
     record(report_id=LONG, symbol=TEXT, observed_at=TIME, latency_ms=LONG, status=TEXT),
     time="observed_at",
     key=("report_id",),
-)
+).by_minute()
 
 MATCHES = Layout(
     record(
@@ -53,12 +53,12 @@ _RECEIPTS = Layout(
     record(*fields(MATCHES.schema, "report_id", "subscriber_id", "symbol", "observed_at", "ts")),
     time="ts",
     key=("report_id",),
-)
+).by_minute()
 
 _PRICES = Layout(
     record(*fields(MATCHES.schema, "tick_id", "symbol", "ts", "micro_price", "imbalance")),
     time="ts",
-)
+).by_minute()
 
 
 def stream_latency_monitor(
@@ -107,7 +107,7 @@ def stream_receipt_matches(
     """Append to a ``MATCHES`` table each reported message with the ticks of its symbol and time.
 
     Either side may come first, by any margin. Both are kept beside the checkpoint, partitioned by
-    the time they join on. A micro-batch adds the pairs of new receipts with all ticks, and those
+    the minute they join on. A micro-batch adds the pairs of new receipts with all ticks, and those
     of earlier receipts with new ticks, so every pair is found exactly once.
     """
     receipts = Table(matches.spark, f"{checkpoint}/receipts", _RECEIPTS)

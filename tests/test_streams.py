@@ -9,9 +9,11 @@ import pytest
 from depthline.functions.times import MINUTE
 from depthline.queries import statement_of, streams
 from depthline.sources.landed import FILES_PER_BATCH, DataFolder
+from depthline.sources.store import Store
 from depthline.sources.table import Table
 from depthline.streaming import latest, rollups
-from tests.building import MIDNIGHT, at, tick, write_tables
+from depthline.streaming.tracker import run_tracker
+from tests.building import at, snapshot, tick, write_tables
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tests.crashing import crash_after_write
 from tests.modelling import last_messages
@@ -46,6 +48,7 @@ def run_with_a_crash(spark, query, parts, tmp_path):
         streams.stream_on_time_rollups,
         streams.stream_sliding_extremes,
         streams.stream_latest,
+        streams.stream_tape,
         streams.stream_feed_sessions,
         streams.stream_pressure_flips,
         streams.stream_latency_monitor,
@@ -58,15 +61,6 @@ def test_stream_ends_up_like_the_batch(spark, odd_dir, odd_tables, tmp_path, que
     assert_same_rows(result, run_sql(statement_of(query), odd_dir))
 
 
-def test_tapes_start_from_history_and_take_late_ticks(spark, odd_dir, odd_tables, tmp_path):
-    ticks = odd_tables["stored_ticks"]
-    live = [row for row in ticks if row["ts"] and row["ts"] >= MIDNIGHT]
-    history = [row for row in ticks if row not in live]
-    parts = [{"stored_ticks": rows} for rows in (history, live[::2], live[1::2])]
-    result = run_with_a_crash(spark, streams.stream_tape, parts, tmp_path)
-    assert_same_rows(result, run_sql(streams.STREAM_TAPE_SQL, odd_dir))
-
-
 def test_no_listener_is_sent_a_tick_twice(spark, odd_dir, odd_tables, tmp_path):
     write_tables(tmp_path / "data", subscriptions=odd_tables["subscriptions"])
     last = run_with_a_crash(spark, streams.broadcast_ticks, deliveries(odd_tables, 3), tmp_path)
@@ -76,6 +70,65 @@ def test_no_listener_is_sent_a_tick_twice(spark, odd_dir, odd_tables, tmp_path):
     assert set(Counter(values_of(log, "subscriber_id", "tick_id")).values()) == {1}
 
 
+def test_snapshots_reach_early_and_late_listeners_through_the_tracker(spark, tmp_path):
+    store, folder = Store(spark, str(tmp_path / "store")), str(tmp_path / "job")
+
+    def track(*books: dict) -> None:
+        source = f"{write_tables(tmp_path, book_snapshots=list(books))}/book_snapshots.parquet"
+        run_tracker(source, store, lambda: at(60))
+
+    def delivered(*listeners: int) -> list[tuple]:
+        joined = [{"subscriber_id": n, "symbol": "A", "opened_at": at(0)} for n in listeners]
+        streams.broadcast_ticks(spark, write_tables(tmp_path / "store", subscriptions=joined), folder)
+        log = Table(spark, f"{folder}/deliveries", latest.DELIVERIES).read()
+        return values_of(log, "subscriber_id", "ts")
+
+    track(snapshot(1, 5), snapshot(2, 6))
+    assert delivered(1) == [(1, at(6))]
+    assert delivered(2) == delivered() == [(1, at(6)), (2, at(6))]
+    track(snapshot(3, 7))
+    assert delivered(3) == [(1, at(6)), (1, at(7)), (2, at(6)), (2, at(7)), (3, at(6)), (3, at(7))]
+    assert values_of(streams.stream_latest(spark, store.root), "ts") == [at(7)]
+    assert values_of(streams.stream_tape(spark, store.root), "ts") == [at(5), at(6), at(7)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_unique_snapshots,
+        streams.stream_latency_monitor,
+        streams.stream_receipt_matches,
+        streams.stream_pressure_flips,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_punctual_batch_rereads_no_earlier_minute_in_full(spark, tmp_path, monkeypatch, query):
+    def run(numbers: range) -> None:
+        message = {"subscriber_id": 1, "symbol": "A", "kind": "message"}
+        data_dir = write_tables(
+            tmp_path / "data",
+            stored_ticks=[tick(n, n, imbalance=(-1) ** n) for n in numbers],
+            book_snapshots=[snapshot(n, n) for n in numbers],
+            socket_events=[
+                message | {"report_id": n, "observed_at": at(n), "tick_time": at(n).isoformat()}
+                for n in numbers
+            ],
+        )
+        query(spark, data_dir, folder=str(tmp_path / "job"))
+
+    run(range(120))
+    scans, scan = [], Table._scan
+
+    def recorded_scan(*arguments):
+        scans.append(rows := scan(*arguments))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", recorded_scan)
+    run(range(120, 123))
+    *by_the_batch, _ = scans
+    assert 0 < max(rows.count() for rows in by_the_batch) <= 4
+
+
 def test_older_and_repeated_ticks_publish_nothing(spark, tmp_path):
     for batch in ([tick(1, 10), tick(2, 20)], [tick(3, 15), tick(2, 20)], [tick(4, 20)]):
         data_dir = write_tables(tmp_path / "data", stored_ticks=batch)
