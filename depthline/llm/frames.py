@@ -96,16 +96,13 @@ def training_sample(
     rows and of ``max_bytes`` bytes of text, and is thinned to what meets both on average. A stratum
     within its share is taken whole, and so is every text.
     """
-    rows = examples.select("text", "label", stratum.alias("stratum"))
-    totals = Lookup.of(
-        rows.groupBy("stratum").agg(
-            F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
-        )
+    totals = examples.groupBy(stratum).agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
+    excess = (
+        F.when(stratum == name, len(totals) * max(rows / max_rows, size / max_bytes))
+        for name, rows, size in totals
     )
-    excess = F.greatest(F.col("rows") / max_rows, F.col("bytes") / max_bytes) * totals.count
     return (
-        totals.join_to(rows, "stratum")
-        .where(uniform("text", "label") * excess < 1)
+        examples.where(uniform("text", "label") * F.coalesce(*excess, F.lit(0.0)) < 1)
         .select("text", "label", F.xxhash64("label", "text").alias("draw"))
         .distinct()
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.llm.arrays import logistic, run_offsets
-from depthline.llm.frames import boxed, spread, training_sample, unboxed
+from depthline.llm.frames import boxed, spread, training_sample, unboxed, well_formed
 
 UNDETERMINED = "und"
 
@@ -31,6 +31,9 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 
+# Bounds the model, which has a machine for each pair of classes and is broadcast.
+MAX_CLASSES = 48
+
 _LONGEST_GRAM = 3
 _SLOTS = 1 << 16
 _ENTRY = np.dtype([("slot", "<u2"), ("value", "<f2")])
@@ -88,6 +91,8 @@ class LinearSvm:
     def fit(self, vectors: Sequence[np.ndarray], labels: Sequence[str]) -> Election:
         """One machine for each pair of labels."""
         classes = sorted(set(labels))
+        if len(classes) > MAX_CLASSES:
+            raise ValueError(f"at most {MAX_CLASSES} families, or languages in one, are supported")
         weights = [
             self._separate(
                 [(x, 1 if y == pair[0] else -1) for x, y in zip(vectors, labels) if y in pair]
@@ -130,7 +135,7 @@ def fit_languages(
     def vector_of(texts: pa.Array) -> pa.Array:
         return pa.array([_vector(text.as_py()).tobytes() for text in texts], pa.binary())
 
-    examples = documents.select(F.make_valid_utf8("text").alias("text"), F.col("lang").alias("label"))
+    examples = documents.select(well_formed("text"), F.col("lang").alias("label"))
     examples = examples.dropna().where(F.col("text").rlike(r"\p{L}"))
     sample = training_sample(examples, max_rows, max_bytes, stratum=F.col("label"))
     rows = sorted(sample.select("draw", "label", vector_of("text").alias("vector")).collect())
@@ -159,7 +164,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         predictions = [shared.value.predict(text.as_py()) for text in texts]
         return pa.array(predictions, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    judged = boxed(spread(documents), found=predict(F.make_valid_utf8("text")))
+    judged = boxed(spread(documents), found=predict(well_formed("text")))
     return unboxed(judged.select("row", "found.*"), "lang_pred", "score")
 
 

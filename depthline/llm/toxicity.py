@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import chain, logistic, offsets_of, sorted_set
 from depthline.llm.batches import list_array, portions
-from depthline.llm.frames import boxed, spread, training_sample, unboxed
+from depthline.llm.frames import boxed, spread, training_sample, unboxed, well_formed
 from depthline.llm.words import word_hashes
 
 # The places of a phrase's further words: a bigram, and two words with one skipped between them.
@@ -117,8 +117,8 @@ def fit_toxicity(
     chosen = usable.select("doc_id", F.col("toxic").cast("int").alias("label")).distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id", "label")).limit(max_rows)
     examples = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    sample = training_sample(examples, max_rows, max_bytes, stratum=F.lit(0))
-    table = sample.select("draw", "label", features_of(F.make_valid_utf8("text")).alias("features")).toArrow()
+    sample = training_sample(examples, max_rows, max_bytes, stratum=F.lit("all"))
+    table = sample.select("draw", "label", features_of(well_formed("text")).alias("features")).toArrow()
     order = np.argsort(table["draw"].to_numpy())
     sets = [table["features"][row].values.to_numpy() for row in order]
     return _fitted(sets, table["label"].to_numpy()[order], optimiser, evidence)
@@ -137,7 +137,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return spread(documents).withColumn("score", score(F.make_valid_utf8("text")))
+    return spread(documents).withColumn("score", score(well_formed("text")))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
