@@ -75,7 +75,7 @@ class BinaryCodes:
     def estimate(
         self, coded: pa.RecordBatch, others: pa.RecordBatch
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Unbiased estimates of all cosines, and their standard errors for pairs at the threshold."""
+        """Unbiased estimates of all cosines, and their standard errors at the threshold."""
         signs = 2 * np.unpackbits(byte_matrix(coded["code"]), axis=1).astype(np.float32) - 1
         packed = byte_matrix(others["levels"])
         levels = np.stack([packed >> 4, packed & 15], axis=2).reshape(len(others), -1)

@@ -154,8 +154,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` between 0 and 1, from the row's whole ``text`` alone.
 
     A text that is null, empty or has no letter gets ``und`` and score 0, and so does every text if
-    the model had nothing to learn from. Every row is judged on its own, repeated or not. The results
-    replace columns of the same names, and an empty table gives an empty result.
+    the model had nothing to learn from. Every row is judged on its own, repeated or not. The
+    results replace columns of the same names, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -169,7 +169,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _vector(text: str) -> np.ndarray:
-    """The square roots of the shares of a text's hashed n-grams, which make a sparse unit vector."""
+    """The square roots of the shares of a text's hashed n-grams: a sparse unit vector."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
     grams = [data + np.uint32(256)]
     for length in range(1, _LONGEST_GRAM):

@@ -60,7 +60,7 @@ class MinHash:
         return max(1, sum(chance <= self.miss_rate for chance in at_most))
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's set size, set digest and signature, and a sketch with a byte of each value."""
+        """Each set's size, digest and signature, and a sketch with a byte of each value."""
         permutations = scramble(np.arange(self.coordinates, dtype=np.uint64)) | np.uint64(1)
         for batch in in_portions(batches, "text"):
             sets = shingle_sets(batch["text"], self.words)
@@ -98,7 +98,8 @@ class MinHash:
                 return
             apart = merged[label[head]] != merged[label[waiting]]
             a, b = head[apart], waiting[apart]
-            alike = 100 * np.minimum(size[a], size[b]) >= self.percent * np.maximum(size[a], size[b])
+            smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            alike = 100 * smaller >= self.percent * larger
             a, b = a[alike], b[alike]
             match = (sketch[a] == sketch[b]).sum(axis=1) >= threshold
             a, b = a[match], b[match]
@@ -163,7 +164,9 @@ def _key() -> Column:
     """Tells documents apart, and orders them by id with nulls last."""
     doc_id = F.col("doc_id").cast("long")
     return F.struct(
-        doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
+        doc_id.isNull().alias("no_id"),
+        doc_id.alias("doc_id"),
+        F.xxhash64("text").alias("text_hash"),
     )
 
 

@@ -52,7 +52,7 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, rounds: int = 30) -> "Quantiser":
-        """Turn the centred directions, step by step, as near to the corners of a cube as they go."""
+        """Turn the centred directions, step by step, towards the corners of a cube."""
         unit = directions(sample)
         centre = unit.sum(axis=0) / (len(unit) + 1)
         centred, rotation = unit - centre, random_rotation(len(centre), seed=0)
@@ -110,9 +110,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows to each query row.
 
-    Rows are ``(vec_id, embedding)``. Every block of queries visits every shard of the index, and the
-    rows within a query's Hamming radius are ranked by their exact cosine, the ``score``. Ties go to
-    the smaller id, with null ids last. A query with fewer than ``k`` candidates gets them all.
+    Rows are ``(vec_id, embedding)``. Every block of queries visits every shard of the index, and
+    the rows within a query's Hamming radius are ranked by their exact cosine, the ``score``. Ties
+    go to the smaller id, with null ids last. A query with fewer than ``k`` candidates gets them
+    all.
 
     Rows without a usable vector (see :func:`checked_vectors`) take no part. A query leaves out only
     its own row, so repeated rows find each other, and each gets its own results. Other columns are

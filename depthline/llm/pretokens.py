@@ -97,7 +97,7 @@ class ByteBpe:
         return list_array(np.array(ids, np.uint32), np.array(offsets))
 
     def _spelt(self, strings: pa.Array) -> list[str]:
-        """Strings in the vocabulary's alphabet, which has a character for each byte and no space."""
+        """Strings in the vocabulary's alphabet, which has a character per byte and no space."""
         data, offsets = bytes_of(strings)
         spaced = np.insert(self._alphabet[data], offsets[1:], ord(" "))
         return str(spaced, "utf-16-le").split(" ")[:-1]

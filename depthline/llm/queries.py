@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a folder.
 
-The SQL beside a query states for DuckDB, with no regard for scale, as much of its result as SQL can.
+The SQL beside a query states for DuckDB, with no regard for scale, as much of its result as SQL
+can.
 """
 
 import os

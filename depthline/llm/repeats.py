@@ -1,8 +1,8 @@
 """Repeated passages, found as equal neighbours in a suffix array that is spread over many tasks.
 
-A suffix counts up to its first ``length`` bytes. Its *anchor* is the least hash among the substrings
-of half that length in those bytes, so equal suffixes have the same anchor. Consecutive suffixes
-mostly share theirs, and travel together as one *piece* of text.
+A suffix counts up to its first ``length`` bytes. Its *anchor* is the least hash among the
+substrings of half that length in those bytes, so equal suffixes have the same anchor. Consecutive
+suffixes mostly share theirs, and travel together as one *piece* of text.
 
 1. Only the anchors are shuffled. A suffix whose anchor occurs once cannot be repeated.
 2. The remaining pieces, of each distinct text once, go to the bucket of their anchor.
@@ -91,7 +91,8 @@ class SuffixSearch:
     def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of each part of a bucket, and return the spans that are ``repeated``.
 
-        A part of a crowded bucket also returns each of its distinct suffixes as a ``suffix`` digest.
+        A part of a crowded bucket also returns each of its distinct suffixes as a ``suffix``
+        digest.
         """
         for batch, bounds in whole_groups(in_portions(batches, "bytes"), ("anchor", "part")):
             data, offsets = bytes_of(batch["bytes"])
@@ -212,7 +213,9 @@ def _shared_stretches(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     """``(digest, copied, start, bytes)``: what may be repeated of each distinct text."""
     # Texts with the same short hash merely get each other's stretches as well.
     hashed = texts.withColumn("text_hash", F.xxhash64("bytes"))
-    anchors = hashed.mapInArrow(search.anchors, "key long, shared boolean, text_hash long, span long")
+    anchors = hashed.mapInArrow(
+        search.anchors, "key long, shared boolean, text_hash long, span long"
+    )
     shared = F.col("shared") | (F.count("*").over(Window.partitionBy("key")) > 1)
     suspect = _merged(anchors.withColumn("shared", shared).where("shared"), "text_hash")
     stretch = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))

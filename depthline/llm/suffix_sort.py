@@ -1,8 +1,8 @@
 """Suffixes put in order by a mergesort that compares them through prefix hashes.
 
-Polynomial hashes of all prefixes of a text give the hash of any substring in constant time. A binary
-search over those finds the common extension of two suffixes, and the next byte orders them. Every
-step works on whole arrays of comparisons at once.
+Polynomial hashes of all prefixes of a text give the hash of any substring in constant time. A
+binary search over those finds the common extension of two suffixes, and the next byte orders them.
+Every step works on whole arrays of comparisons at once.
 """
 
 from collections.abc import Callable
@@ -100,7 +100,9 @@ def _leading_keys(text: HashedText, suffixes: np.ndarray, buckets: np.ndarray) -
     return buckets << bits | (words >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _mergesort(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, precedes: Precedes) -> None:
+def _mergesort(
+    items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, precedes: Precedes
+) -> None:
     """Sort many stretches of an array in place, merging all their runs of one width together."""
     width = 1
     while (unsorted := sizes > width).any():

@@ -72,7 +72,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
 
 
 def _most_common(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """The short pre-tokens above the lowest power-of-two frequency that admits at most ``limit``."""
+    """At most ``limit`` short pre-tokens: all those whose frequency reaches some power of two."""
     short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
     octave = F.floor(F.log2("uses"))
     lowest, admitted = 64, 0

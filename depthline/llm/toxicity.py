@@ -53,7 +53,9 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 10
 
-    def fit(self, examples: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def fit(
+        self, examples: Sequence[np.ndarray], values: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
         """Weights from examples that list their features, where a feature has a fixed value."""
         pull, squares = np.zeros(len(values)), np.zeros(len(values))
 
@@ -67,7 +69,8 @@ class Ftrl:
                 current = weights(at)
                 gradient = (logistic(current @ values[at]) - labels[example]) * values[at]
                 grown = squares[at] + gradient**2
-                pull[at] += gradient - (np.sqrt(grown) - np.sqrt(squares[at])) / self.alpha * current
+                slowdown = (np.sqrt(grown) - np.sqrt(squares[at])) / self.alpha
+                pull[at] += gradient - slowdown * current
                 squares[at] = grown
         return weights(slice(None))
 
@@ -118,7 +121,7 @@ def fit_toxicity(
     chosen = chosen.orderBy(F.xxhash64("doc_id", "label")).limit(max_rows)
     examples = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     sample = training_sample(examples, max_rows, max_bytes, stratum=F.lit("all"))
-    table = sample.select("draw", "label", features_of(well_formed("text")).alias("features")).toArrow()
+    table = sample.withColumn("features", features_of(well_formed("text"))).drop("text").toArrow()
     order = np.argsort(table["draw"].to_numpy())
     sets = [table["features"][row].values.to_numpy() for row in order]
     return _fitted(sets, table["label"].to_numpy()[order], optimiser, evidence)

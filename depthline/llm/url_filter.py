@@ -99,7 +99,8 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` to rows that have a ``url``.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is
-    blocked if the model's score exceeds the threshold. All of it is one projection, with no shuffle.
+    blocked if the model's score exceeds the threshold. All of it is one projection, with no
+    shuffle.
 
     A URL that is null, empty or without ``://`` has an empty host and path, and is left to the
     model. Long URLs are read whole. Every row is judged on its own, repeated or not. The results
@@ -182,7 +183,7 @@ def _suffixes() -> dict[str, Column]:
 
 
 def _suffix_statistics(suffixes: Sequence[str], labels: np.ndarray) -> dict[str, dict[str, float]]:
-    """How common the commonest suffixes are, and how much more often than usual they are blocked."""
+    """How common the commonest suffixes are, and how far above the usual their block rate is."""
     seen = Counter(suffixes).most_common(_MAX_SUFFIXES)
     blocked = Counter(suffix for suffix, label in zip(suffixes, labels) if label)
     usual = float(labels.sum()) / max(len(labels), 1)

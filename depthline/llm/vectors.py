@@ -10,7 +10,8 @@ def checked_vectors(embeddings: DataFrame, *others: str) -> tuple[DataFrame, int
     """Each row's ``vec_id``, ``vector`` and other named columns, and the number of dimensions.
 
     The vector is null if the ``embedding`` has no cosine with the others: if it is null, empty or
-    zero, has a null or non-finite component, or has another length than most (on a tie, the longer).
+    zero, has a null or non-finite component, or has another length than most (on a tie, the
+    longer).
     """
     sound = F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.exists(
         "embedding", lambda x: x != 0

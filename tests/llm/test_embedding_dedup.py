@@ -29,7 +29,8 @@ def by_brute_force(ids: list[int], vectors: np.ndarray) -> Counter:
 
 def test_estimates_are_unbiased_and_within_their_errors():
     codes = BinaryCodes()
-    sides = (pa.record_batch(codes.encode(side @ codes.rotation(32))) for side in pairs_at(0.9, 2000))
+    rotated = (side @ codes.rotation(32) for side in pairs_at(0.9, 2000))
+    sides = (pa.record_batch(codes.encode(side)) for side in rotated)
     estimates, errors = map(np.diagonal, codes.estimate(*sides))
     assert abs(estimates.mean() - 0.9) < 0.003
     assert 0.5 < ((estimates - 0.9) / errors).std() < 1
@@ -44,10 +45,10 @@ def test_caps_miss_pairs_at_the_stated_rate():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, -0.0]), (3, [5.0, 2.0]), (2, [1.0, 1.0])]
-    rows += [(4, [-1.0, 0.0]), *enumerate(2 * unusable, 10)]
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, -0.0]), (3, [5.0, 2.0])]
+    rows += [(2, [1.0, 1.0]), (4, [-1.0, 0.0]), *enumerate(2 * unusable, 10)]
     found = embedding_duplicates(with_clashing_columns(vectors_frame(spark, rows)))
-    chain = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (3, 4, 1, False), (2, 1, 1, False)]
+    chain = 2 * [(1, 3, 1, True)] + [(None, 3, 1, False), (3, 4, 1, False), (2, 1, 1, False)]
     assert bag(found) == Counter(chain + [(n, 0, n, True) for n in (4, *range(10, 24))])
 
 
@@ -55,7 +56,8 @@ def test_tight_and_loose_families_that_span_many_blocks(spark, configure):
     configure(MAX_BROADCAST_BYTES, -1)
     chance = np.random.default_rng(2)
     spreads = chance.uniform(0, 0.5, (400, 1))
-    families = chance.normal(size=(2, 32)).repeat(200, axis=0) + spreads * chance.normal(size=(400, 32))
+    centres = chance.normal(size=(2, 32)).repeat(200, axis=0)
+    families = centres + spreads * chance.normal(size=(400, 32))
     borderline = [*pairs_at(0.900001, 50, 3), *pairs_at(0.899999, 50, 4)]
     vectors = np.concatenate([families, families[:30], *borderline])
     rows = vectors_frame(spark, enumerate(vectors.tolist()))

@@ -41,7 +41,7 @@ def test_held_out_texts(model):
 
 def test_odd_rows(spark, model):
     mostly_swedish = prose(0, 2000, LETTERS["es"]) + prose(0, 60_000, LETTERS["sv"])
-    rows = [(1, None), (2, ""), (3, "12 ½ !"), (None, "ГДЕ БАВ"), (None, "ГДЕ БАВ"), (4, mostly_swedish)]
+    rows = [(1, None), (2, ""), (3, "12 ½ !"), *[(None, "ГДЕ БАВ")] * 2, (4, mostly_swedish)]
     judged = identify_languages(with_clashing_columns(texts_frame(spark, rows)), model)
     assert bag(judged.select("doc_id", "lang_pred", F.col("score") > 0)) == Counter(
         [*((n, "und", False) for n in (1, 2, 3)), *[(None, "xx", True)] * 2, (4, "sv", True)]

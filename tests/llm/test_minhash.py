@@ -52,7 +52,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 def test_shingle_hashes_are_equal_where_shingles_are(texts, words):
     hashed = [set(found) for found in shingle_sets(pa.array(texts, pa.string()), words)]
     plain = [brute_force.shingles(text, words) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    by_hash, by_words = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert by_hash == by_words
 
 
 def test_coordinates_collide_independently_with_the_jaccard_similarity():

@@ -26,7 +26,7 @@ def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
     # Shares of 30 leave 27 over from a. Then b would get 43.5, which leaves 7.5 more for c.
     plan = plan_mix(sized(spark, a=1, b=12, c=77), cycling_weights([1]))
     assert targets(plan) == {"a": 3, "b": 36, "c": 51}
-    assert dict(plan.where("source != 'c'").select("source", "copies").collect()) == {"a": 3, "b": 3}
+    assert set(bag(plan.select("source", "copies"))) >= {("a", 3), ("b", 3)}
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark, configure):

@@ -15,6 +15,7 @@ from depthline.llm.suffix_sort import BASE, HashedText, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.building import bag, prose, texts_frame, with_clashing_columns
 
+FRAGMENTS = [b"a" * 9, b"ab", b"ba", b"\xff"]
 PASSAGE, OTHER = prose(1, 100)[:200], prose(2, 200)
 ODD_TEXTS = [
     None,
@@ -48,7 +49,7 @@ def assert_marked_as_by_brute_force(spark, texts, search):
 # With base 1 a hash is the sum of the bytes, so collisions abound.
 @pytest.mark.parametrize("base", [BASE, 1])
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 9, b"ab", b"ba", b"\xff"]), min_size=30), st.integers(1, 30))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=30), st.integers(1, 30))
 def test_suffixes_come_in_order_whatever_the_hash(base, parts, depth):
     data = b"".join(parts)
     places = np.arange(len(data) - depth + 1)

@@ -23,7 +23,8 @@ FRAGMENTS = [
     "<|endof",
     "text|>",
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PARTS, max_size=12).map("".join)
 
 ODD_ROWS = [
     (1, None),

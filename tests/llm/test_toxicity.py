@@ -16,17 +16,16 @@ LABELS = "doc_id long, toxic int"
 def example(seed: int) -> tuple[str, int]:
     """Toxic by a word, a bigram or a skip-gram, or clean with the same words in another order."""
     gap = prose(-seed, 1)
-    middle = ["zork", "go away", f"you {gap} fool", "away go", f"fool {gap} you", *[""] * 5][seed % 10]
-    return f"{prose(seed, 30)} {middle} {prose(seed + 10_000, 30)}", int(seed % 10 < 3)
+    middles = ["zork", "go away", f"you {gap} fool", "away go", f"fool {gap} you", *[""] * 5]
+    return f"{prose(seed, 30)} {middles[seed % 10]} {prose(seed + 10_000, 30)}", int(seed % 10 < 3)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     documents = texts_frame(spark, [(n, example(n)[0]) for n in range(600)] + [(600, None)])
     labels = [(n, example(n)[1]) for n in range(601)] + [(None, 1), (5, None), (0, 1)]
-    return fit_toxicity(
-        with_clashing_columns(documents), with_clashing_columns(spark.createDataFrame(labels, LABELS))
-    )
+    tables = documents, spark.createDataFrame(labels, LABELS)
+    return fit_toxicity(*map(with_clashing_columns, tables))
 
 
 def test_held_out_texts(model):
