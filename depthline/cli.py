@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     track = command(_track, "source", "store")
     for running in (track, command(_publish, "store", "subscriptions")):
-        running.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling so often")
+        running.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep on polling")
 
     load = command(_ingest, "source", "store")
     load.add_argument("--messages", action="store_true", help="the rows hold raw JSON payloads")

@@ -25,7 +25,8 @@ def append_ticks(store: Store, ticks: DataFrame, load: Load) -> Added:
     """
     tick_id = consecutive_numbers(ticks, store.ticks.next_serial)
     numbered = ticks.sortWithinPartitions("source_id").withColumn("tick_id", tick_id)
-    return store.ticks.append(numbered.withColumns({side: encode_side(side) for side in SIDES}), load)
+    encoded = numbered.withColumns({side: encode_side(side) for side in SIDES})
+    return store.ticks.append(encoded, load)
 
 
 def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:

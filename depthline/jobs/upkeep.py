@@ -35,9 +35,9 @@ def recompute_rollups(store: Store, since: datetime) -> None:
 def fold_ticks(store: Store, ticks: DataFrame) -> None:
     """Merge the ticks that were stored last into their minutes' rollups, and read no other tick.
 
-    A rollup knows the highest id that it counts, so doing this twice or after a backfill is harmless.
-    Minutes from before the rollup table is complete are left alone, and so is a rollup that was
-    taken over without its parts, if its ticks are gone.
+    A rollup knows the highest id that it counts, so doing this twice or after a backfill is
+    harmless. Minutes from before the rollup table is complete are left alone, and so is a rollup
+    that was taken over without its parts, if its ticks are gone.
     """
     minute, together = F.col("minute_bucket"), Window.partitionBy(*ROLLUP_KEY)
     beyond_repair = F.col("tick_count").isNull() & (minute < F.lit(store.ticks.complete_since))

@@ -5,7 +5,8 @@ no index could rule a comparison out. The comparisons are therefore done as matr
 tiles of bounded size, and never become rows: a tile reports only each symbol's number of links and
 one symbol that it is connected to. Spark then joins those up into families.
 
-A tile takes its days one after another, so a longer history needs neither more tiles nor more memory.
+A tile takes its days one after another, so a longer history needs neither more tiles nor more
+memory.
 """
 
 import math

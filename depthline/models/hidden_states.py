@@ -139,7 +139,8 @@ def _fit_in_rounds(chunks: DataFrame, max_rounds: int) -> DataFrame:
         advanced = (
             join_lookup(chunks, running, "chunk", "place")
             .where(F.col("model").isNotNull())
-            .select("symbol", "place", "chunk", "model", summary("values", "model").alias("summary"))
+            .withColumn("summary", summary("values", "model"))
+            .select("symbol", "place", "chunk", "model", "summary")
             .groupBy("symbol")
             .applyInPandas(combine, _FITS)
         )
@@ -154,14 +155,17 @@ def _summary(values: np.ndarray, model: _Model) -> np.ndarray:
     values = values.reshape(-1, len(_OBSERVED))
     powers = np.hstack([values != 0, values, values**2])
     moments = pairs.sum(axis=2).reshape(len(values), -1).T @ powers
-    return np.hstack([part.reshape(4, -1) for part in (transfer, pairs.sum(axis=0), moments)]).ravel()
+    parts = transfer, pairs.sum(axis=0), moments
+    return np.hstack([part.reshape(4, -1) for part in parts]).ravel()
 
 
 def _advanced(
     model: _Model, summaries: np.ndarray, max_rounds: int
 ) -> tuple[_Model, np.ndarray, bool]:
-    """One round: the next model, each chunk's probabilities of the ways to enter and leave it, and
-    whether the fit is done. If it is, the model stays the one that those probabilities belong to."""
+    """The next model, how likely each way to enter and leave a chunk is, and whether to stop.
+
+    On stopping, the model stays the one that those probabilities belong to.
+    """
     summaries = summaries.reshape(len(summaries), 4, -1)
     transfer, pairs = _chain(summaries[:, :, 0].reshape(-1, 2, 2))
     ends = np.einsum("w,cwij->cij", transfer, pairs).reshape(-1, 4)
@@ -174,7 +178,7 @@ def _refitted(model: _Model, totals: np.ndarray) -> _Model:
     switches = totals[:4].reshape(2, 2) + _PRIOR_TRANSITIONS
     count, sums, squares = totals[4:].reshape(2, 3, -1).transpose(1, 0, 2)
     means = sums / np.maximum(count, 1e-9)
-    variance = np.maximum((squares - sums * means).sum(axis=0), 0) / np.maximum(count.sum(axis=0), 1)
+    variance = (squares - sums * means).sum(axis=0).clip(0) / np.maximum(count.sum(axis=0), 1)
     if not model.rounds:
         # So far the states were alike. They now move apart, unless nothing ever varies.
         apart = np.outer([-0.7, 0.7], np.sqrt(variance) * (variance > _FLAT_VARIANCE))
@@ -193,7 +197,7 @@ def _labels(values: np.ndarray, model: _Model, ends: np.ndarray) -> tuple:
 
 
 def _steps(values: np.ndarray, model: _Model) -> np.ndarray:
-    """For each minute, the relative likelihood of moving from one state to another and seeing it."""
+    """For each minute, the relative likelihood of each move between states and what is seen."""
     values = values.reshape(-1, 1, len(_OBSERVED))
     # A volatility of 0 means a minute of one tick, and a spread of 0 a locked or crossed book.
     # Neither says anything about stress, so both count as not observed.
@@ -204,8 +208,10 @@ def _steps(values: np.ndarray, model: _Model) -> np.ndarray:
 
 
 def _chain(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the four ways to enter and leave a chain of steps and, given each way, the
-    probabilities of the states before and after each step."""
+    """The weights of the four ways to enter and leave a chain of steps.
+
+    Also, given each way, the probabilities of the states before and after each step.
+    """
     through = _running_products(steps)
     from_the_end = _running_products(steps[::-1].transpose(0, 2, 1))[::-1]
     before = np.concatenate([[np.eye(2)], through[:-1]])

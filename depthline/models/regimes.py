@@ -49,10 +49,11 @@ def liquidity_regimes(
     calmest_first = sorted(centres.collect(), key=lambda centre: centre["volatility"])
     order = F.lit([centre["cluster"] for centre in calmest_first]).cast("array<int>")
     regime = (F.array_position(order, F.col("cluster")) - 1).cast("int").alias("regime")
+    ending = F.lit(converged).alias("converged")
     known_centres = rollups.sparkSession.createDataFrame(calmest_first, centres.schema)
     return (
         clustered.select(*ROLLUP_KEY, regime),
-        known_centres.select(regime, "minute_count", *FEATURES, F.lit(converged).alias("converged")),
+        known_centres.select(regime, "minute_count", *FEATURES, ending),
     )
 
 

@@ -38,7 +38,7 @@ _ENTRY = "anchor long, first_number long"
 
 
 class Routes(NamedTuple):
-    """The prices that can be a stretch's first event, with the end and length of each one's chain."""
+    """The prices that can be a stretch's first event, each with its chain's end and length."""
 
     price: np.ndarray
     last_price: np.ndarray

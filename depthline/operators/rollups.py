@@ -94,7 +94,7 @@ def upsert_rollups(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def with_rollup_ids(rollups: DataFrame) -> DataFrame:
-    """Give rollups without an id a hash of their key. It is negative, unlike ids from a sequence."""
+    """Give rollups without an id a hash of their key. It is negative, unlike counted ids."""
     derived = -1 - F.shiftrightunsigned(F.xxhash64(*ROLLUP_KEY), 1)
     return rollups.withColumn("rollup_id", F.coalesce("rollup_id", derived))
 

@@ -19,7 +19,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def consecutive_numbers(rows: DataFrame, first: int) -> Column:
-    """A column that numbers these rows from ``first`` on, partition by partition, with no shuffle."""
+    """A column that numbers these rows from ``first`` on, one partition after another."""
     part = F.spark_partition_id()
     counts = dict(rows.select(part.alias("part")).groupBy("part").count().collect())
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))

@@ -161,7 +161,7 @@ class Table:
         """What a writer's last load appended."""
         version = self._current()
         _, write = version.last_loads[writer]
-        return self._added(version, [folder for folder in version.folders if folder.startswith(write)])
+        return self._added(version, [name for name in version.folders if name.startswith(write)])
 
     @property
     def complete_since(self) -> datetime | None:

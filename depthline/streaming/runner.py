@@ -59,7 +59,9 @@ def start_stateful_stream(
     return start_stream(stream, handle_computed, checkpoint, every)
 
 
-def repeat_while_active(query: StreamingQuery, every: timedelta, chore: Callable[[], object]) -> None:
+def repeat_while_active(
+    query: StreamingQuery, every: timedelta, chore: Callable[[], object]
+) -> None:
     """Do a chore on a timer until a stream ends, as a stream without input runs no micro-batch.
 
     The chore runs beside the micro-batches. If it fails, it is logged and tried again.

@@ -36,9 +36,9 @@ def start_tracker(
 ) -> StreamingQuery:
     """Set the store up, backfill its last hour, and start following the snapshots in ``source``.
 
-    Each micro-batch stores its ticks and merges them into the rollups of their minutes, however late
-    they are. Both steps can be repeated, which makes a stop at any point harmless. A purge runs
-    every ten minutes between micro-batches, and with ``every`` also while the source is idle.
+    Each micro-batch stores its ticks and merges them into the rollups of their minutes, however
+    late they are. Both steps can be repeated, which makes a stop at any point harmless. A purge
+    runs every ten minutes between micro-batches, and with ``every`` also while the source is idle.
     """
     started_at = clock()
     store.create()
@@ -91,4 +91,4 @@ def run_tracker(
 def _log_leftovers(store: Store) -> None:
     for name, table in store.tables.items():
         if unused := table.leftovers():
-            _log.info("%d paths of %s are out of use; `depthline purge` lists them", len(unused), name)
+            _log.info("%d unused paths in %s; `depthline purge` lists them", len(unused), name)

@@ -138,7 +138,7 @@ def test_the_archive_outlives_purges_and_follows_the_open_hour(spark, tmp_path):
     assert archived(range(90, 140)) == [(at(0), 60), (at(3600), 60), (at(7200), 20)]
 
 
-@pytest.mark.parametrize("write", [4, 5, 6], ids=["mid-load", "before rollups", "before checkpoint"])
+@pytest.mark.parametrize("write", [4, 5, 6], ids=["mid-load", "before rollups", "after rollups"])
 def test_the_tracker_survives_a_crash(
     spark, loaded_store, odd_dir, odd_tables, tmp_path, configure, write
 ):

@@ -79,7 +79,8 @@ def test_snapshots_reach_early_and_late_listeners_through_the_tracker(spark, tmp
 
     def delivered(*listeners: int) -> list[tuple]:
         joined = [{"subscriber_id": n, "symbol": "A", "opened_at": at(0)} for n in listeners]
-        streams.broadcast_ticks(spark, write_tables(tmp_path / "store", subscriptions=joined), folder)
+        write_tables(tmp_path / "store", subscriptions=joined)
+        streams.broadcast_ticks(spark, store.root, folder)
         log = Table(spark, f"{folder}/deliveries", latest.DELIVERIES).read()
         return values_of(log, "subscriber_id", "ts")
 

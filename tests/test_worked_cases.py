@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depthline.functions.json_text import encode_side
+from depthline.functions.levels import SIDES
 from depthline.functions.times import MINUTE
 from depthline.operators import books, delivery, depth, episodes, feed_checks, latest, sockets
 from depthline.operators.ticks import tick_metrics
@@ -17,8 +18,8 @@ from tests.test_ticks import BOOKS
 
 @pytest.fixture
 def ticks(spark):
-    measured = tick_metrics(frame(spark, "book_snapshots", BOOKS)).withColumnRenamed("seq", "tick_id")
-    return measured.withColumns({name: encode_side(name) for name in ("bids", "asks")})
+    snapshots = frame(spark, "book_snapshots", BOOKS).withColumnRenamed("seq", "tick_id")
+    return tick_metrics(snapshots).withColumns({name: encode_side(name) for name in SIDES})
 
 
 def subscription(number: int, symbol: str, opened: float, closed: float | None = None) -> dict:
@@ -41,7 +42,8 @@ def test_depth_curves_run_along_the_price_axis(ticks):
 
 def test_prices_beyond_a_double_stay_on_the_curve(spark):
     rows = frame(spark, "stored_ticks", [tick(1, bids="[[5,1],[1e400,2],[1e500,4]]")])
-    assert values_of(depth.depth_profile(rows).where("side = 'bid'"), "level", "price", "cum_size") == [
+    bids = depth.depth_profile(rows).where("side = 'bid'")
+    assert values_of(bids, "level", "price", "cum_size") == [
         (1, INFINITY, 2),
         (2, INFINITY, 6),
         (3, 5, 7),
@@ -74,9 +76,8 @@ def test_ticks_go_to_those_who_watch_their_symbol_at_the_time(spark, ticks):
 def test_the_subscriptions_of_one_symbol_multiply_in_many_tasks(spark):
     minutes = frame(spark, "stored_ticks", [tick(n, 60 * n) for n in range(50)])
     watchers = frame(spark, "subscriptions", [subscription(n, "A", 0) for n in range(800)])
-    copies = copied_to_slices(
-        watchers.coalesce(1), TICK_ORDER.sliced_by_minute(minutes), TICK_ORDER, "opened_at", "closed_at"
-    )
+    sliced = TICK_ORDER.sliced_by_minute(minutes)
+    copies = copied_to_slices(watchers.coalesce(1), sliced, TICK_ORDER, "opened_at", "closed_at")
     per_task = values_of(copies.select(F.spark_partition_id()).groupBy(1).count(), "count")
     assert sum(per_task) == 800 * 50 > 4 * max(per_task)
 
@@ -90,7 +91,7 @@ def test_levels_appear_vanish_and_change_size(spark):
     ]
     rows = [tick(n, 50 * n, bids=bids) for n, bids in enumerate(sides)]
     changes = depth.level_changes(frame(spark, "stored_ticks", rows))
-    assert values_of(changes, "tick_id", "side", "price", "old_size", "new_size", "change_kind") == [
+    assert values_of(changes, *changes.drop("symbol").columns) == [
         (1, "bid", 3, None, 0, "added"),
         (1, "bid", 4, 1, None, "removed"),
         (1, "bid", 5, 1, 2, "resized"),
@@ -100,7 +101,7 @@ def test_levels_appear_vanish_and_change_size(spark):
 
 def test_a_message_is_readable_whatever_the_size_of_its_further_numbers(spark):
     # Made up for the test: the last three payloads are flawed.
-    levels = ["[1,2,1e400]", "[0.1,2e0,99999999999999999999]", '[1,2,"3"]', "[1,2,null]", "[1,2],[]"]
+    levels = ["[1,2,1e400]", f"[0.1,2e0,{10**20}]", '[1,2,"3"]', "[1,2,null]", "[1,2],[]"]
     messages = [
         {"message_id": n, "payload": f'{{"bids":[{text}],"asks":[[3,4]]}}'}
         for n, text in enumerate(levels)
@@ -142,7 +143,8 @@ def test_feeds_are_compared_only_where_both_are_fresh(spark):
         rows = [tick(n, seconds, mid=mid) for n, (seconds, mid) in enumerate(quotes)]
         return frame(spark, "stored_ticks", rows).withColumnRenamed("tick_id", "source_id")
 
-    compared = feed_checks.feed_agreement(feed((9, 7), (10, 101), (15, 97), (16, 7)), feed((10, 100)))
+    checked, trusted = feed((9, 7), (10, 101), (15, 97), (16, 7)), feed((10, 100))
+    compared = feed_checks.feed_agreement(checked, trusted)
     figures = "tick_count", "compared_count", "bias_bps", "mean_gap_bps", "max_gap_bps"
     assert values_of(compared, *figures) == [(4, 2, -100, 200, 300)]
 
