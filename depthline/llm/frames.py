@@ -1,8 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
+import pickle
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline.plans.shaping import estimated_bytes
@@ -43,6 +45,16 @@ class Lookup:
         return rows.join(self.table.hint("broadcast" if self.size <= limit else "merge"), key, how)
 
 
+def share_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its code, so that executors need no copy of this package."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of a few megabytes over the cores. A larger one has enough splits already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

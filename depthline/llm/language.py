@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.llm.arrays import logistic, run_offsets
-from depthline.llm.frames import boxed, spread, training_sample, unboxed, well_formed
+from depthline.llm.frames import boxed, share_model, spread, training_sample, unboxed, well_formed
 
 UNDETERMINED = "und"
 
@@ -157,7 +157,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     the model had nothing to learn from. Every row is judged on its own, repeated or not. The
     results replace columns of the same names, and an empty table gives an empty result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(documents.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:

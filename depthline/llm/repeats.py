@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depthline.functions import let
 from depthline.llm.arrays import offsets_of, owners, ranges, run_offsets, scramble
 from depthline.llm.batches import binary_array, bytes_of, in_portions, list_array, whole_groups
 from depthline.llm.frames import Lookup, boxed, spread, unboxed
@@ -199,14 +200,16 @@ def _marked(documents: DataFrame, search: SuffixSearch) -> DataFrame:
     rows = spans.join_to(boxed(documents, digest=_digest(_bytes(F.col("text")))), "digest", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
-    # Spark's strings hold any bytes, so the kept parts can be joined as strings.
-    data = _bytes(F.col("row.text"))
-    parts = F.zip_with(
-        F.array_prepend(F.col("spans.end"), 0),
-        F.array_append(F.col("spans.start"), F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
-    return rows.withColumn("kept", F.concat_ws("", parts).cast("binary"))
+    def kept(data: Column) -> Column:
+        # Spark's strings hold any bytes, so the parts can be joined as strings.
+        parts = F.zip_with(
+            F.array_prepend(F.col("spans.end"), 0),
+            F.array_append(F.col("spans.start"), F.length(data)),
+            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
+        )
+        return F.concat_ws("", parts).cast("binary")
+
+    return rows.withColumn("kept", let(_bytes(F.col("row.text")), kept))
 
 
 def _shared_stretches(texts: DataFrame, search: SuffixSearch) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import chain, logistic, offsets_of, sorted_set
 from depthline.llm.batches import list_array, portions
-from depthline.llm.frames import boxed, spread, training_sample, unboxed, well_formed
+from depthline.llm.frames import boxed, share_model, spread, training_sample, unboxed, well_formed
 from depthline.llm.words import word_hashes
 
 # The places of a phrase's further words: a bigram, and two words with one skipped between them.
@@ -134,7 +134,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     own, repeated or not. The score replaces a column of that name, and an empty table gives an
     empty result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(documents.sparkSession, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -144,7 +144,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that :func:`score_toxicity` puts below the threshold, with their columns unchanged."""
+    """The rows that :func:`score_toxicity` puts below the threshold, as they are."""
     scored = score_toxicity(boxed(documents, text=F.col("text")), model)
     return unboxed(scored.where(F.col("score") < threshold))
 
