@@ -8,7 +8,7 @@ and Bigrams" (2012), so that a few abusive words stand out among thousands of ha
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -188,8 +188,11 @@ def _fitted(
     values = evidence.values(features, toxic, seen - toxic, prior)
     features, values = features[values > 0], np.append(values[values > 0], 1.0)
 
-    # The intercept is one more feature, which every example has.
-    examples = [np.append(places, len(features)) for places in _places_in(features, sets)]
-    weights = optimiser.fit(examples, values, labels) * values
+    # Abusive words come in company, and each would get only a share of the weight that it needs to
+    # stand alone. So every toxic example is shown again, with about half of its features left out.
+    examples, coin = list(_places_in(features, sets)), np.random.default_rng(0)
+    halves = [places[coin.random(len(places)) < 0.5] for places in compress(examples, labels)]
+    with_intercept = [np.append(places, len(features)) for places in examples + halves]
+    weights = values * optimiser.fit(with_intercept, values, np.append(labels, [1] * len(halves)))
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
