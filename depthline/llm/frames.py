@@ -12,6 +12,7 @@ from depthline.session import cached, cut_lineage
 
 MAX_BROADCAST_BYTES = "spark.depthline.maxBroadcastBytes"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SHARE_BYTES = 1 << 18
 _LARGEST_SHARE_BYTES = 1 << 22
 
@@ -55,8 +56,15 @@ def share_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of a few megabytes over the cores. A larger one has enough splits already."""
+def for_python(rows: DataFrame) -> DataFrame:
+    """A table of texts, made ready for work in Python.
+
+    One of a few megabytes is dealt over the cores; a larger one has enough splits already. Unless
+    the session has chosen otherwise, its Arrow batches are limited to 4 MiB. At Spark's default of
+    64 MiB, the copies of a batch outside the heap take several hundred megabytes per executor.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     shares = min(cores, size // _SMALLEST_SHARE_BYTES)
@@ -75,7 +83,7 @@ def numbered_texts(documents: DataFrame) -> DataFrame:
     run again gives its rows the same numbers.
     """
     return (
-        spread(documents)
+        for_python(documents)
         .select(F.col("doc_id").cast("long"), well_formed("text"))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("doc_number", F.monotonically_increasing_id())

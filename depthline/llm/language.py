@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.llm.arrays import logistic, run_offsets
-from depthline.llm.frames import boxed, share_model, spread, training_sample, unboxed, well_formed
+from depthline.llm.frames import (
+    boxed,
+    for_python,
+    share_model,
+    training_sample,
+    unboxed,
+    well_formed,
+)
 
 UNDETERMINED = "und"
 
@@ -164,7 +171,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         predictions = [shared.value.predict(text.as_py()) for text in texts]
         return pa.array(predictions, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    judged = boxed(spread(documents), found=predict(well_formed("text")))
+    judged = boxed(for_python(documents), found=predict(well_formed("text")))
     return unboxed(judged.select("row", "found.*"), "lang_pred", "score")
 
 

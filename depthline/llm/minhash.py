@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import offsets_of, owners, scramble
 from depthline.llm.batches import binary_rows, byte_matrix, in_portions, list_array
-from depthline.llm.frames import Lookup, boxed, spread, unboxed
+from depthline.llm.frames import Lookup, boxed, for_python, unboxed
 from depthline.llm.linking import Tiles, link_groups
 from depthline.llm.words import shingle_sets
 from depthline.session import cut_lineage
@@ -172,7 +172,7 @@ def _key() -> Column:
 
 def _with_leaders(documents: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the least key of its component as ``leader``."""
-    texts = spread(documents).select(_key().alias("key"), "text")
+    texts = for_python(documents).select(_key().alias("key"), "text")
     signed = cut_lineage(texts.mapInArrow(minhash.sign, _SIGNED))
     shared = (F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch"))
     nodes = cut_lineage(

@@ -44,7 +44,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 0,
     cost: AttentionCost = AttentionCost(),
-    pool_tokens: int = 1 << 22,
+    pool_tokens: int = 1 << 21,
 ) -> DataFrame:
     """Tokenize ``(doc_id, text)`` rows and lay them out in sequences of at most ``capacity`` ids.
 

@@ -13,7 +13,7 @@ suffixes mostly share theirs, and travel together as one *piece* of text.
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from depthline.functions import let
 from depthline.llm.arrays import offsets_of, owners, ranges, run_offsets, scramble
 from depthline.llm.batches import binary_array, bytes_of, in_portions, list_array, whole_groups
-from depthline.llm.frames import Lookup, boxed, spread, unboxed
+from depthline.llm.frames import Lookup, boxed, for_python, unboxed
 from depthline.llm.suffix_sort import HashedText, sort_suffixes
 from depthline.session import cut_lineage
 
 _SPANS = "array<struct<start: int, end: int>>"
+_BATCHES_AT_ONCE = 6
 _SUFFIXES_AT_ONCE = 1 << 15
 _MOST_SUFFIXES_PER_PIECE = 256
 
@@ -55,19 +56,23 @@ class SuffixSearch:
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pieces of ``(text_hash, bytes)`` rows, without their bytes.
 
-        Those whose anchor recurs in the same batch are ``shared`` already. Only the first of them
-        keeps the anchor as its ``key``, so a frequent passage does not gather in one task.
+        Those whose anchor recurs within a few batches are ``shared`` already. Only the first of
+        them keeps the anchor as its ``key``, so a frequent passage does not gather in one task.
         """
-        for batch in in_portions(batches, "bytes", 1 << 25):
+
+        def described(batch: pa.RecordBatch) -> np.ndarray:
             pieces = self._pieces(batch["bytes"])
             text_hash = batch["text_hash"].to_numpy()[pieces.row]
-            _, first, uses = np.unique(pieces.anchor, return_index=True, return_counts=True)
-            places = np.arange(len(text_hash))
-            key = scramble((text_hash + places).view(np.uint64)).view(np.int64)
-            key[first] = pieces.anchor[first]
-            shared = np.ones(len(key), bool)
-            shared[first] = (uses > 1) | pieces.periodic[first]
             span = pieces.start << 32 | pieces.end
+            return np.stack([pieces.anchor, pieces.periodic, text_hash, span])
+
+        for some in batched(map(described, batches), _BATCHES_AT_ONCE):
+            anchor, periodic, text_hash, span = np.concatenate(some, axis=1)
+            _, first, uses = np.unique(anchor, return_index=True, return_counts=True)
+            key = scramble((text_hash + np.arange(len(anchor))).view(np.uint64)).view(np.int64)
+            key[first] = anchor[first]
+            shared = np.ones(len(key), bool)
+            shared[first] = uses + periodic[first] > 1
             yield pa.record_batch(
                 {"key": key, "shared": shared, "text_hash": text_hash, "span": span}
             )
@@ -139,8 +144,7 @@ class SuffixSearch:
             row, first, last = (values[first <= last] for values in (row, first, last))
             start, end = base + first - offsets[row], base + last + self.length - offsets[row]
             found.append(np.stack([row, start, end, anchor[first], place[first] != place[last]]))
-        *columns, periodic = np.concatenate(found, axis=1)
-        return _Pieces(*columns, periodic.astype(bool))
+        return _Pieces(*np.concatenate(found, axis=1))
 
     def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The anchor of each suffix that is long enough, and the first place where it has it."""
@@ -194,7 +198,7 @@ def remove_repeats(documents: DataFrame, search: SuffixSearch = SuffixSearch())
 def _marked(documents: DataFrame, search: SuffixSearch) -> DataFrame:
     if search.length < 1:
         raise ValueError("length must be positive")
-    texts = spread(documents).select(_bytes(F.col("text")).alias("bytes"))
+    texts = for_python(documents).select(_bytes(F.col("text")).alias("bytes"))
     stretches = _shared_stretches(texts.where(F.length("bytes") >= search.length), search)
     spans = _merged(_repeated_spans(stretches, search), "digest")
     rows = spans.join_to(boxed(documents, digest=_digest(_bytes(F.col("text")))), "digest", "left")
@@ -274,7 +278,7 @@ def _merged(spans: DataFrame, key: str) -> Lookup:
 
 def _outside(data: bytes | None, spans: list[dict]) -> list[bytes]:
     bounds = [0, *(bound for span in spans for bound in (span["start"], span["end"])), None]
-    return [(data or b"")[start:end] for start, end in list(pairwise(bounds))[::2]]
+    return [(data or b"")[start:end] for start, end in batched(bounds, 2)]
 
 
 def _bytes(text: Column) -> Column:

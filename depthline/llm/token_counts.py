@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import owners
 from depthline.llm.batches import in_portions, list_array, portions
-from depthline.llm.frames import numbered_texts, spread, well_formed
+from depthline.llm.frames import for_python, numbered_texts, well_formed
 from depthline.llm.pretokens import ByteBpe, share_tokenizer
 from depthline.session import cut_lineage
 
@@ -33,7 +33,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
     """
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
     vocabulary = cut_lineage(
-        spread(documents)
+        for_python(documents)
         .select(well_formed("text"))
         .mapInArrow(partial(_corpus_frequencies, tokenizer), "pre_token binary, uses long")
         .groupBy("pre_token")

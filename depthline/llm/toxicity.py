@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from depthline.llm.arrays import chain, logistic, offsets_of, sorted_set
 from depthline.llm.batches import list_array, portions
-from depthline.llm.frames import boxed, share_model, spread, training_sample, unboxed, well_formed
+from depthline.llm.frames import (
+    boxed,
+    for_python,
+    share_model,
+    training_sample,
+    unboxed,
+    well_formed,
+)
 from depthline.llm.words import word_hashes
 
 # The places of a phrase's further words: a bigram, and two words with one skipped between them.
@@ -140,7 +147,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(texts))
 
-    return spread(documents).withColumn("score", score(well_formed("text")))
+    return for_python(documents).withColumn("score", score(well_formed("text")))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
