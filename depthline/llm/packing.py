@@ -20,8 +20,6 @@ PIECES = (
     " sequence_id long, offset long, cost double, ids binary"
 )
 
-_REMEMBERED_BYTES = 1 << 24
-
 
 @dataclass(frozen=True)
 class AttentionCost:
@@ -71,6 +69,7 @@ def pack_documents(
             pieces = _pack_pool(pool, capacity, cost, first_sequence)
             first_sequence = pc.max(pieces["sequence_id"]).as_py() + 1
             yield pieces
+            pa.default_memory_pool().release_unused()
 
     return numbered_texts(documents).mapInArrow(pack, PIECES)
 
@@ -111,18 +110,11 @@ def balance(lengths: np.ndarray, capacity: int, cost: AttentionCost) -> np.ndarr
 def _tokenized(
     batches: Iterator[pa.RecordBatch], bpe: ByteBpe, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """The rows with ``ids`` in place of ``text``. The ids of recent pre-tokens are remembered."""
-    known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-    for batch in in_portions(batches, "text", 1 << 22):
+    """The rows with ``ids`` in place of ``text``."""
+    for batch in in_portions(batches, "text", 1 << 21):
         splits = [bpe.split(batch["text"][part]) for part in portions(batch["text"])]
         coded = pa.concat_arrays([pre_tokens for pre_tokens, _ in splits]).dictionary_encode()
-        if known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES:
-            known, known_ids = known[:0], known_ids[:0]
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known)))
-        new_ids = [bpe.encode(new[part]) for part in portions(new)]
-        known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *new_ids])
-
-        encoded = known_ids.take(pc.index_in(coded.dictionary, known).take(coded.indices))
+        encoded = bpe.recall(coded.dictionary).take(coded.indices)
         firsts = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in splits]))
         bounds = encoded.offsets.to_numpy()[firsts]
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -26,6 +27,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
+_REMEMBERED_BYTES = 1 << 24
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -62,6 +64,8 @@ class ByteBpe:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._special_ids = dict(zip(self._spelt(pa.array(strings, pa.string())), added))
         self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
+        self._known = pa.array([], pa.binary())
+        self._known_ids = self.encode(self._known)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of some texts, end to end, and each text's offset among them.
@@ -96,6 +100,21 @@ class ByteBpe:
             offsets.append(len(ids))
         return list_array(np.array(ids, np.uint32), np.array(offsets))
 
+    def recall(self, distinct: pa.Array) -> pa.Array:
+        """Like :meth:`encode` for distinct pre-tokens, but recent ones are not cut again."""
+        place = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.filter(place >= 0)
+            self._known_ids = self._known_ids.filter(place >= 0)
+            place = place[place >= 0]
+        entry = np.full(len(distinct), -1)
+        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
+        new = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self.encode(new)])
+        return self._known_ids.take(entry)
+
     def _spelt(self, strings: pa.Array) -> list[str]:
         """Strings in the vocabulary's alphabet, which has a character per byte and no space."""
         data, offsets = bytes_of(strings)

@@ -52,6 +52,13 @@ def test_pre_tokens_encode_to_the_ids_of_the_whole_text(bpe, encode, texts):
         assert ids[start:end].flatten().to_pylist() == encode(text)
 
 
+def test_forgetting_pre_tokens_changes_no_ids(bpe, monkeypatch):
+    monkeypatch.setattr("depthline.llm.pretokens._REMEMBERED_BYTES", 5000)
+    for seed in range(10):
+        distinct = bpe.split(pa.array([prose(seed, 100, "abc")]))[0].unique()
+        assert bpe.recall(distinct) == bpe.encode(distinct)
+
+
 @pytest.mark.parametrize("max_common", [0, 300, 500_000])
 def test_odd_rows_are_counted_alike_however_much_is_broadcast(spark, encode, max_common):
     documents = with_clashing_columns(texts_frame(spark, ODD_ROWS))
