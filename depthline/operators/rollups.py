@@ -5,6 +5,7 @@ Parts of the same bucket can be merged, which is how coarser widths are derived
 and how a stream folds new ticks into minutes that it has already written.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -100,7 +101,10 @@ def with_rollup_ids(rollups: DataFrame) -> DataFrame:
 
 
 def multi_width_rollups(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> DataFrame:
-    """Rollups at several widths, in seconds. Ticks are aggregated once, at the finest width."""
+    """Rollups at several widths, in seconds. Ticks are aggregated once, at the finest width.
+
+    Those parts are gathered by a span that no bucket crosses, and only then copied for each width.
+    """
     finest = min(widths)
     if any(width % finest for width in widths):
         raise ValueError(f"every width must be a multiple of the finest one: {widths}")
@@ -108,10 +112,13 @@ def multi_width_rollups(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS)
     key = ("width_seconds", "symbol", "bucket_start")
     parts = (
         rollup_parts(ticks, timedelta(seconds=finest))
+        .withColumn("_span", bucket_number("minute_bucket", timedelta(seconds=math.lcm(*widths))))
+        .repartition("symbol", "_span")
         .withColumn("width_seconds", F.explode(F.lit(list(widths))))
         .withColumn("bucket_start", F.timestamp_seconds(second - F.pmod(second, "width_seconds")))
     )
-    return with_measures(merge_parts(parts, key)).select(*key, "tick_count", *MEASURES)
+    merged = merge_parts(parts, (*key, "_span"))
+    return with_measures(merged).select(*key, "tick_count", *MEASURES)
 
 
 def price_candles(ticks: DataFrame) -> DataFrame:

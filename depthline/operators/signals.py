@@ -89,7 +89,8 @@ def smoothed_tick_signals(ticks: DataFrame, weight: float = 0.1) -> DataFrame:
         "smooth_price": gain * F.col("micro_price"),
         "smooth_bid_share": gain * (1 + F.col("imbalance")) / 2,
     }
-    terms = with_position(ticks, TICK_ORDER).withColumns(
+    needed = ticks.select("symbol", *TICK_ORDER.order, "micro_price", "imbalance")
+    terms = with_position(needed, TICK_ORDER).withColumns(
         {"_block": F.floor(index / block_size), "_step": index % block_size, **signals}
     )
 

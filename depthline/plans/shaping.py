@@ -18,6 +18,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(packed)))
 
 
+def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows partitioned by some keys, for a plan that uses them in several places.
+
+    Spark reuses a shuffle only where all uses read the same columns and rows. The generator keeps
+    them from pushing their own projections and filters below it.
+    """
+    others = {name: F.col(name) for name in rows.columns if name not in keys}
+    return computed_once(rows.repartition(*keys), **others)
+
+
 def consecutive_numbers(rows: DataFrame, first: int) -> Column:
     """A column that numbers these rows from ``first`` on, one partition after another."""
     part = F.spark_partition_id()

@@ -109,6 +109,22 @@ def test_neighbouring_ticks_take_one_scan(large_plan, name):
     assert large_plan(name).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "inputs"),
+    [
+        ("answer_latest_requests", 3),
+        ("imbalance_forward_moves", 2),
+        ("subscriber_delivery_totals", 3),
+    ],
+)
+def test_look_ups_scan_each_input_once_and_once_more_to_find_crowded_minutes(
+    large_plan, configure, name, inputs
+):
+    assert large_plan(name).count("FileScan") == inputs
+    configure(ROWS_PER_SLICE, 10)
+    assert large_plan(name).count("FileScan") <= 2 * inputs
+
+
 @pytest.mark.parametrize("name", ["level_changes", "order_flow_imbalance"])
 def test_looking_for_crowded_minutes_does_not_read_the_depth_again(large_plan, configure, name):
     configure(ROWS_PER_SLICE, 10)
