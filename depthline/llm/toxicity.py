@@ -195,11 +195,23 @@ def _fitted(
     values = evidence.values(features, toxic, seen - toxic, prior)
     features, values = features[values > 0], np.append(values[values > 0], 1.0)
 
-    # Abusive words come in company, and each would get only a share of the weight that it needs to
-    # stand alone. So every toxic example is shown again, with about half of its features left out.
-    examples, coin = list(_places_in(features, sets)), np.random.default_rng(0)
-    halves = [places[coin.random(len(places)) < 0.5] for places in compress(examples, labels)]
+    examples = list(_places_in(features, sets))
+    halves = list(_telling_halves(compress(examples, labels), values))
     with_intercept = [np.append(places, len(features)) for places in examples + halves]
     weights = values * optimiser.fit(with_intercept, values, np.append(labels, [1] * len(halves)))
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[kept], weights[kept], float(weights[-1]))
+
+
+def _telling_halves(toxic: Iterable[np.ndarray], values: np.ndarray) -> Iterator[np.ndarray]:
+    """Further examples: the random halves of toxic ones that still hold a strong feature.
+
+    Abusive words come in company. Without these, each would get only a share of the weight that it
+    needs to stand alone.
+    """
+    coin = np.random.default_rng(0)
+    for places in toxic:
+        heads = coin.random(len(places)) < 0.5
+        for half in (places[heads], places[~heads]):
+            if len(half) and 2 * values[half].max() >= values[places].max():
+                yield half
