@@ -60,8 +60,8 @@ def for_python(rows: DataFrame) -> DataFrame:
     """A table of texts, made ready for work in Python.
 
     One of a few megabytes is dealt over the cores; a larger one has enough splits already. Unless
-    the session has chosen otherwise, its Arrow batches are limited to 4 MiB. At Spark's default of
-    64 MiB, the copies of a batch outside the heap take several hundred megabytes per executor.
+    the session has chosen otherwise, its Arrow batches are limited to 4 MiB, because every task
+    holds several copies of a batch outside the heap.
     """
     if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
         rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
