@@ -4,11 +4,14 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 a number of passes that grows with the logarithm of the longest chain, and never adds edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.session import cut_lineage
 
+# Into how many shares the edges of one node are dealt at most.
+_SALTS = 4096
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, root)`` for each node that is not its component's root, the smallest node."""
@@ -21,6 +24,18 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return links
 
 
+def with_least_neighbour(edges: DataFrame) -> DataFrame:
+    """Add to each ``(node, other)`` edge the ``least`` other end among the edges of its node.
+
+    The root of a large component ends up with an edge to every member, so the edges are salted.
+    Only one minimum for each salt in use meets the others in a task.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(_SALTS)))
+    minima = salted.groupBy("node", "salt").agg(F.min("other").alias("least"))
+    least = minima.withColumn("least", F.min("least").over(Window.partitionBy("node")))
+    return salted.join(least, ["node", "salt"]).drop("salt")
+
+
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node either points to one root or is only pointed to."""
     ends = _both_ways(links).groupBy("node")
@@ -34,23 +49,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of itself and its neighbours."""
-    least = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
+    return (
+        with_least_neighbour(_both_ways(links))
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("node"), F.least("least", "node").alias("root"))
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     return (
-        links.join(_least_neighbours(links), "node")
-        .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
+        with_least_neighbour(links.withColumnRenamed("root", "other"))
+        .select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
