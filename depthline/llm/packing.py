@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from depthline.llm.arrays import offsets_of, owners, ranges
-from depthline.llm.batches import binary_array, in_portions, list_array, portions
+from depthline.llm.batches import binary_array, in_portions, list_array
 from depthline.llm.frames import numbered_texts
 from depthline.llm.pretokens import ByteBpe, share_tokenizer
 
@@ -112,10 +112,8 @@ def _tokenized(
 ) -> Iterator[pa.RecordBatch]:
     """The rows with ``ids`` in place of ``text``."""
     for batch in in_portions(batches, "text", 1 << 21):
-        splits = [bpe.split(batch["text"][part]) for part in portions(batch["text"])]
-        coded = pa.concat_arrays([pre_tokens for pre_tokens, _ in splits]).dictionary_encode()
+        coded, firsts = bpe.split_coded(batch["text"])
         encoded = bpe.recall(coded.dictionary).take(coded.indices)
-        firsts = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in splits]))
         bounds = encoded.offsets.to_numpy()[firsts]
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
         lists = list_array(ids, bounds + np.arange(len(bounds)))

@@ -18,7 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from depthline.llm.batches import binary_array, bytes_of, list_array
+from depthline.llm.arrays import offsets_of
+from depthline.llm.batches import binary_array, bytes_of, list_array, portions
 
 # The endings that form a pre-token together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -91,6 +92,12 @@ class ByteBpe:
         starts = np.flatnonzero(cuts)
         return binary_array(data, places[starts]), np.searchsorted(starts, bounds)
 
+    def split_coded(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Like :meth:`split` for megabytes of text, with each distinct pre-token held once."""
+        splits = [self.split(texts[part]) for part in portions(texts)]
+        coded = pa.concat_arrays([pre_tokens for pre_tokens, _ in splits]).dictionary_encode()
+        return coded, offsets_of(np.concatenate([np.diff(offsets) for _, offsets in splits]))
+
     def encode(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each pre-token."""
         tokenize, special = self._tokenizer.model.tokenize, self._special_ids

@@ -5,17 +5,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.llm.arrays import owners
+from depthline.llm.arrays import offsets_of, owners
 from depthline.llm.batches import in_portions, list_array, portions
 from depthline.llm.frames import for_python, numbered_texts, well_formed
 from depthline.llm.pretokens import ByteBpe, share_tokenizer
 from depthline.session import cut_lineage
 
 _LONGEST_COMMON_BYTES = 32
+_PARTLY_COUNTED = (
+    "doc_number long, doc_id long, n_bytes long, common_tokens long,"
+    " rare array<struct<pre_token: binary, times: long>>"
+)
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 500_000) -> DataFrame:
@@ -23,8 +28,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
 
     Each distinct pre-token of the corpus is cut into pieces once. The numbers of pieces are joined
     to every document's pre-token frequencies and summed. At most ``max_common`` short pre-tokens,
-    the most frequent, are joined by broadcast. Only the others are shuffled, so no frequent word
-    gathers in a task. The split changes no count.
+    the most frequent, are broadcast and summed where the text is read. Only the others are
+    shuffled, so no frequent word gathers in a task. The split changes no count.
 
     No special token is added, but the string of one in a text counts as that token. Null and empty
     texts have no bytes and no tokens, and long ones are counted whole. Every row is counted on its
@@ -40,47 +45,51 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, max_common: int = 50
         .agg(F.sum("uses").alias("uses"))
         .mapInArrow(partial(_with_pieces, tokenizer), "pre_token binary, uses long, pieces int")
     )
-    document = ["doc_number", "doc_id", "n_bytes"]
-    frequencies = (
-        numbered_texts(documents)
-        .select("doc_number", "doc_id", F.octet_length("text").alias("n_bytes"), "text")
-        .mapInArrow(
-            partial(_document_frequencies, tokenizer),
-            "doc_number long, doc_id long, n_bytes int,"
-            " used array<struct<pre_token: binary, times: long>>",
-        )
-        .select(*document, F.inline_outer("used"))
-    )
-
-    # The common pre-tokens of a document collapse into one row, whose `pre_token` is null.
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token"))
-    partly_summed = (
-        frequencies.join(F.broadcast(_most_common(vocabulary, max_common)), "pre_token", "left")
-        .groupBy(*document, rare.alias("pre_token"))
-        .agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.col("pieces")).alias("tokens"))
-    )
-    # Those rows pass the join under keys of their own, which no valid UTF-8 can equal.
-    unmatched = F.concat(F.lit(b"\xff"), F.col("doc_number").cast("string").cast("binary"))
-    tokens = F.coalesce("tokens", F.col("times") * F.col("pieces"), F.lit(0))
-    return (
-        partly_summed.withColumn("pre_token", F.coalesce("pre_token", unmatched))
-        .join(vocabulary.drop("uses").hint("merge"), "pre_token", "left")
-        .groupBy(*document)
-        .agg(F.sum(tokens).alias("n_tokens"))
-        .select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
+    is_common = _is_common(vocabulary, max_common)
+    common = vocabulary.where(is_common).drop("uses").toArrow().combine_chunks()
+    shared = documents.sparkSession.sparkContext.broadcast(common)
+    partly_counted = numbered_texts(documents).mapInArrow(
+        partial(_partly_counted, tokenizer, shared), _PARTLY_COUNTED
     )
+    return _fully_counted(partly_counted, vocabulary.where(~is_common).drop("uses"))
 
 
-def _most_common(vocabulary: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` short pre-tokens: all those whose frequency reaches some power of two."""
-    short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES)
+def _is_common(vocabulary: DataFrame, limit: int) -> Column:
+    """Picks at most ``limit`` short pre-tokens: all whose frequency reaches some power of two."""
+    short = F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES
     octave = F.floor(F.log2("uses"))
+    histogram = vocabulary.where(short).groupBy(octave).count().collect()
     lowest, admitted = 64, 0
-    for level, count in sorted(short.groupBy(octave).count().collect(), reverse=True):
+    for level, count in sorted(histogram, reverse=True):
         admitted += count
         if admitted <= limit:
             lowest = level
-    return short.where(octave >= lowest).select("pre_token", "pieces")
+    return short & (octave >= lowest)
+
+
+def _fully_counted(partly_counted: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Join each document's rare pre-tokens to their numbers of pieces, and add those up."""
+    # What is known of a document travels with its first row alone.
+    known = F.when(F.zeroifnull("pos") == 0, F.struct("doc_id", "n_bytes", "common_tokens"))
+    # One without rare pre-tokens passes the join under a key of its own, which is not valid UTF-8.
+    own_key = F.concat(F.lit(b"\xff"), F.col("doc_number").cast("string").cast("binary"))
+    frequencies = partly_counted.select("*", F.posexplode_outer("rare")).select(
+        "doc_number",
+        known.alias("known"),
+        F.coalesce("col.pre_token", own_key).alias("pre_token"),
+        "col.times",
+    )
+    rare_tokens = F.zeroifnull(F.sum(F.col("times") * F.col("pieces")))
+    return (
+        frequencies.join(pieces.hint("merge"), "pre_token", "left")
+        .groupBy("doc_number")
+        .agg(
+            F.max("known.doc_id").alias("doc_id"),
+            F.max("known.n_bytes").alias("n_bytes"),
+            (F.max("known.common_tokens") + rare_tokens).alias("n_tokens"),
+        )
+        .drop("doc_number")
+    )
 
 
 def _corpus_frequencies(
@@ -101,17 +110,28 @@ def _with_pieces(
         yield batch.append_column("pieces", bpe.encode(batch["pre_token"]).value_lengths())
 
 
-def _document_frequencies(
-    tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
+def _partly_counted(
+    tokenizer: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The tokens that each text's common pre-tokens make, and the frequencies of its others."""
     bpe = ByteBpe(tokenizer.value)
-    for batch in in_portions(batches, "text"):
-        pre_tokens, offsets = bpe.split(batch["text"])
-        coded = pre_tokens.dictionary_encode()
+    for batch in in_portions(batches, "text", 1 << 21):
+        coded, offsets = bpe.split_coded(batch["text"])
         pairs = owners(np.diff(offsets)) << 32 | coded.indices.to_numpy()
         pairs, times = np.unique(pairs, return_counts=True)
-        used = pa.StructArray.from_arrays(
-            [coded.dictionary.take(pairs & 0xFFFFFFFF), times], ["pre_token", "times"]
+        row, entry = pairs >> 32, pairs & 0xFFFFFFFF
+        places = pc.index_in(coded.dictionary, common.value["pre_token"])
+        pieces = common.value["pieces"].take(places).fill_null(0).to_numpy()[entry]
+        rare = pieces == 0
+        left = pa.StructArray.from_arrays(
+            [coded.dictionary.take(entry[rare]), times[rare]], ["pre_token", "times"]
+        )
+        yield pa.record_batch(
+            {
+                "doc_number": batch["doc_number"],
+                "doc_id": batch["doc_id"],
+                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+                "common_tokens": np.bincount(row, times * pieces, len(batch)).astype(np.int64),
+                "rare": list_array(left, offsets_of(np.bincount(row[rare], minlength=len(batch)))),
+            }
         )
-        bounds = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
-        yield batch.drop_columns("text").append_column("used", list_array(used, bounds))

@@ -75,6 +75,17 @@ def test_recorded_documents(spark, recorded_dir, recorded_documents, encode):
     )
 
 
+def test_a_table_without_any_token(spark):
+    documents = texts_frame(spark, [(1, None), (2, ""), (None, None)])
+    counted = count_tokens(documents, queries.tokenizer_path())
+    assert bag(counted) == Counter([(1, 0, 0), (2, 0, 0), (None, 0, 0)])
+
+
+def test_only_the_join_and_the_sum_shuffle(spark):
+    counted = count_tokens(texts_frame(spark, ODD_ROWS[:6]), queries.tokenizer_path())
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+
+
 def test_empty_table(spark):
     assert count_tokens(texts_frame(spark, []), queries.tokenizer_path()).collect() == []
 
