@@ -195,6 +195,17 @@ def remove_repeats(documents: DataFrame, search: SuffixSearch = SuffixSearch())
     return unboxed(left.select(F.col("row").withField("text", text).alias("row")))
 
 
+def keyed_pieces(hashed: DataFrame, search: SuffixSearch) -> DataFrame:
+    """:meth:`SuffixSearch.anchors` of a table of ``(text_hash, bytes)``.
+
+    A piece's key, and so the task that it is sent to, depends on the texts read before it. They are
+    sorted first: otherwise a task that is run again could send a piece to one that has finished.
+    """
+    return hashed.sortWithinPartitions("text_hash", "bytes").mapInArrow(
+        search.anchors, "key long, shared boolean, text_hash long, span long"
+    )
+
+
 def _marked(documents: DataFrame, search: SuffixSearch) -> DataFrame:
     if search.length < 1:
         raise ValueError("length must be positive")
@@ -220,9 +231,7 @@ def _shared_stretches(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     """``(digest, copied, start, bytes)``: what may be repeated of each distinct text."""
     # Texts with the same short hash merely get each other's stretches as well.
     hashed = texts.withColumn("text_hash", F.xxhash64("bytes"))
-    anchors = hashed.mapInArrow(
-        search.anchors, "key long, shared boolean, text_hash long, span long"
-    )
+    anchors = keyed_pieces(hashed, search)
     shared = F.col("shared") | (F.count("*").over(Window.partitionBy("key")) > 1)
     suspect = _merged(anchors.withColumn("shared", shared).where("shared"), "text_hash")
     stretch = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start"))

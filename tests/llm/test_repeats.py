@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from depthline.llm import queries
 from depthline.llm.frames import MAX_BROADCAST_BYTES
-from depthline.llm.repeats import SuffixSearch, mark_repeats, remove_repeats
+from depthline.llm.repeats import SuffixSearch, keyed_pieces, mark_repeats, remove_repeats
 from depthline.llm.suffix_sort import BASE, HashedText, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.building import bag, prose, texts_frame, with_clashing_columns
@@ -103,3 +103,13 @@ def test_recorded_documents(spark, recorded_dir, recorded_documents):
 
 def test_empty_table(spark):
     assert remove_repeats(texts_frame(spark, [])).collect() == []
+
+
+def test_a_task_that_gets_its_texts_in_another_order_sends_its_pieces_to_the_same_places(spark):
+    rows = [(n, f"{prose(n, 60)} {prose(0, 60)}".encode()) for n in range(1, 9)]
+
+    def sent(texts: list[tuple]):
+        hashed = spark.createDataFrame(texts, "text_hash long, bytes binary").coalesce(1)
+        return bag(keyed_pieces(hashed, SuffixSearch()))
+
+    assert sent(rows) == sent(rows[::-1])
