@@ -30,8 +30,8 @@ from depthline.session import cut_lineage
 
 _CODED = "node long, code binary, factor float, levels binary, step float, caps array<long>"
 _TOP_LEVEL = 15
-_MOST_CAPS = 1 << 16
-_PRODUCTS_AT_ONCE = 1 << 22
+_ROWS_AT_ONCE = 1 << 12
+_CAPS_AT_ONCE = 1 << 9
 
 
 @dataclass(frozen=True)
@@ -118,6 +118,21 @@ class BinaryCodes:
             low, high = (middle, high) if safe else (low, middle)
         return low
 
+    def caps_of(self, unit: np.ndarray, caps: int, height: float) -> pa.Array:
+        """The caps that each unit vector lies in.
+
+        Their directions are drawn again at every call, a few at a time, so that memory does not
+        grow with their number.
+        """
+        unit, chance, found = unit.astype(np.float32), np.random.default_rng(self.seed + 1), []
+        for first in range(0, caps, _CAPS_AT_ONCE):
+            drawn = min(_CAPS_AT_ONCE, caps - first)
+            poles = chance.standard_normal((drawn, unit.shape[1]), np.float32)
+            row, cap = np.divmod(np.flatnonzero(unit @ poles.T >= height), drawn)
+            found.append(row * caps + first + cap)
+        row, cap = np.divmod(np.sort(np.concatenate(found)), caps)
+        return list_array(cap, offsets_of(np.bincount(row, minlength=len(unit))))
+
 
 def embedding_duplicates(embeddings: DataFrame, codes: BinaryCodes = BinaryCodes()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``(vec_id, embedding)`` row.
@@ -138,7 +153,7 @@ def embedding_duplicates(embeddings: DataFrame, codes: BinaryCodes = BinaryCodes
         .withColumn("node", F.monotonically_increasing_id())
     )
     # This many caps make placing the vectors about as costly as comparing them.
-    caps = min(64 + 24 * math.isqrt(nodes.count()), _MOST_CAPS)
+    caps = 64 + 24 * math.isqrt(nodes.count())
     encode = partial(_coded, codes, codes.rotation(dimensions), caps, codes.cap_height(caps))
     coded = cut_lineage(nodes.select("node", "vector").mapInArrow(encode, _CODED))
     load = F.lit(1 / codes.block_size)
@@ -176,14 +191,11 @@ def _coded(
     height: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    dimensions, at_once = len(rotation), _PRODUCTS_AT_ONCE // caps
-    poles = np.random.default_rng(codes.seed + 1).standard_normal((dimensions, caps), np.float32)
     for batch in batches:
-        for start in range(0, len(batch), at_once):
-            rows = batch[start : start + at_once]
-            unit = directions(matrix_of(rows["vector"], dimensions))
-            row, cap = np.divmod(np.flatnonzero(unit.astype(np.float32) @ poles >= height), caps)
-            inside = list_array(cap, offsets_of(np.bincount(row, minlength=len(rows))))
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch[start : start + _ROWS_AT_ONCE]
+            unit = directions(matrix_of(rows["vector"], len(rotation)))
+            inside = codes.caps_of(unit, caps, height)
             encoded = codes.encode(unit @ rotation)
             yield pa.record_batch({"node": rows["node"], **encoded, "caps": inside})
 

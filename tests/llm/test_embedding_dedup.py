@@ -43,6 +43,18 @@ def test_caps_miss_pairs_at_the_stated_rate():
     assert 0.03 < 1 - (first & second).any(axis=1).mean() < 0.07
 
 
+def test_more_caps_keep_pairs_together_and_more_strangers_apart():
+    def meetings(caps: int) -> np.ndarray:
+        codes = BinaryCodes()
+        sides = (codes.caps_of(side, caps, codes.cap_height(caps)) for side in pairs_at(0.9, 300))
+        first, second = ([set(own) for own in side.to_pylist()] for side in sides)
+        return np.array([[bool(a & b) for b in second] for a in first])
+
+    few, many = meetings(1 << 16), meetings(1 << 20)
+    assert few.diagonal().all() and many.diagonal().all()
+    assert many.sum() < few.sum() / 2
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1e300, -0.0]), (3, [5.0, 2.0])]
