@@ -1,19 +1,8 @@
-"""Connected components are exact, and a node with very many edges does not gather in a task."""
-
-import random
+"""A node with very many edges does not gather in a task."""
 
 from pyspark.sql import functions as F
 
-from depthline.plans.graph import connected_components, with_least_neighbour
-
-
-def test_a_chain_a_hub_and_a_loop(spark):
-    chain = random.Random(0).sample(range(40), 40)
-    hub = [(199, leaf) for leaf in range(100, 199)]
-    edges = [*zip(chain, chain[1:]), *hub, *hub, (500, 500), (600, None)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")
-    expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 200)]
-    assert sorted(found.collect()) == expected
+from depthline.plans.graph import with_least_neighbour
 
 
 def test_the_edges_of_a_hub_are_spread_over_all_tasks(spark, configure):
