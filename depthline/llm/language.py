@@ -1,9 +1,13 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are votes among one-versus-one linear support vector machines over hashed byte n-grams.
-A machine inside a family sees only its two languages, so it learns just what tells them apart.
+Both steps use linear support vector machines over hashed byte n-grams. Each family has one against
+all other families, and inside a family one-versus-one machines vote. Those see only their two
+languages, so they learn just what tells them apart.
 """
 
+import math
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -38,8 +42,8 @@ FAMILIES = {
     "turkic": ("az", "kk", "ky", "tr", "uz"),
 }
 
-# Bounds the model, which has a machine for each pair of classes and is broadcast.
-MAX_CLASSES = 48
+# Bounds the model, which is broadcast, to 128 MiB.
+MAX_MACHINES = 512
 
 _LONGEST_GRAM = 3
 _SLOTS = 1 << 16
@@ -49,6 +53,21 @@ _ENTRY = np.dtype([("slot", "<u2"), ("value", "<f2")])
 _SLOPE = 3.0
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """Some classes, and for each a row of weights that sets it apart from all the others."""
+
+    classes: Sequence[str]
+    weights: np.ndarray
+
+    def winner(self, vector: np.ndarray) -> tuple[str, float]:
+        """The highest class, on a tie the first, and the probability that it beats the next."""
+        decisions = _decisions(self.weights, vector)
+        best = int(decisions.argmax())
+        lead = float(decisions[best] - np.delete(decisions, best).max(initial=-np.inf))
+        return self.classes[best], float(logistic(_SLOPE * lead / 2))
+
+
 @dataclass(frozen=True)
 class Election:
     """Some classes, and a row of weights for each pair of them. Positive favours the first."""
@@ -61,7 +80,7 @@ class Election:
 
         Between classes with as many votes, the better closest contest decides, and then the name.
         """
-        decisions = self.weights.take(vector["slot"], axis=1) @ vector["value"].astype(np.float32)
+        decisions = _decisions(self.weights, vector)
         contests = {name: [np.inf] for name in self.classes}
         for (first, second), decision in zip(combinations(self.classes, 2), decisions.tolist()):
             contests[first].append(decision)
@@ -73,9 +92,9 @@ class Election:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An election among the families, and for each family one among its languages."""
+    """A ranking of the families, and for each family an election among its languages."""
 
-    families: Election
+    families: Ranking
     languages: Mapping[str, Election]
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -95,11 +114,18 @@ class LinearSvm:
     cost: float = 2.0
     epochs: int = 10
 
-    def fit(self, vectors: Sequence[np.ndarray], labels: Sequence[str]) -> Election:
+    def one_versus_rest(self, vectors: Sequence[np.ndarray], labels: Sequence[str]) -> Ranking:
+        """One machine for each label."""
+        classes = sorted(set(labels))
+        weights = [
+            self._separate([(x, 1 if y == own else -1) for x, y in zip(vectors, labels)])
+            for own in classes
+        ]
+        return Ranking(classes, np.array(weights, np.float32).reshape(-1, _SLOTS))
+
+    def one_versus_one(self, vectors: Sequence[np.ndarray], labels: Sequence[str]) -> Election:
         """One machine for each pair of labels."""
         classes = sorted(set(labels))
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"at most {MAX_CLASSES} families, or languages in one, are supported")
         weights = [
             self._separate(
                 [(x, 1 if y == pair[0] else -1) for x, y in zip(vectors, labels) if y in pair]
@@ -135,7 +161,9 @@ def fit_languages(
     """Learn from ``(text, lang)`` rows, except those with a null or without a letter.
 
     The fit takes distinct rows picked by hash: about ``max_rows`` of them and ``max_bytes`` bytes
-    of whole texts at most, in equal shares for all languages.
+    of whole texts at most, in equal shares for all languages. A tag such as ``pt-BR`` is a language
+    of its own in the family of its first part. Raises ``ValueError`` if the families and the pairs
+    within them are more than ``MAX_MACHINES``.
     """
 
     @F.arrow_udf("binary")
@@ -148,13 +176,17 @@ def fit_languages(
     rows = sorted(sample.select("draw", "label", vector_of("text").alias("vector")).collect())
     vectors = [np.frombuffer(row.vector, _ENTRY) for row in rows]
 
-    family_of = {language: family for family, members in families.items() for language in members}
-    kin = [family_of.get(row.label, row.label) for row in rows]
+    family_of = {tag: _family(tag, families) for tag in {row.label for row in rows}}
+    sizes = Counter(family_of.values())
+    if (machines := sum(1 + math.comb(size, 2) for size in sizes.values())) > MAX_MACHINES:
+        raise ValueError(f"these languages need {machines} machines, more than {MAX_MACHINES}")
+    kin = [family_of[row.label] for row in rows]
     within = {}
-    for family in sorted(set(kin)):
+    for family in sorted(sizes):
         members = [n for n, own in enumerate(kin) if own == family]
-        within[family] = svm.fit([vectors[n] for n in members], [rows[n].label for n in members])
-    return LanguageModel(svm.fit(vectors, kin), within)
+        tags = [rows[n].label for n in members]
+        within[family] = svm.one_versus_one([vectors[n] for n in members], tags)
+    return LanguageModel(svm.one_versus_rest(vectors, kin), within)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -175,6 +207,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return unboxed(judged.select("row", "found.*"), "lang_pred", "score")
 
 
+def _family(tag: str, families: Mapping[str, Sequence[str]]) -> str:
+    """The family that lists a tag or else its first part; without one, that part itself."""
+    code = re.split("[-_]", tag.lower())[0]
+    listing = (name for known in (tag, code) for name in families if known in families[name])
+    return next(listing, code)
+
+
+def _decisions(weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return weights.take(vector["slot"], axis=1) @ vector["value"].astype(np.float32)
+
+
 def _vector(text: str) -> np.ndarray:
     """The square roots of the shares of a text's hashed n-grams: a sparse unit vector."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)

@@ -39,6 +39,28 @@ def test_held_out_texts(model):
         assert all(predicted == lang and 0.5 < score <= 1 for predicted, score in found)
 
 
+def test_many_unrelated_languages_need_one_machine_each(spark):
+    alphabets = {f"x{n}": "".join(chr(0x4E00 + 3 * n + k) for k in range(5)) for n in range(60)}
+    rows = [(prose(n, 20, letters), lang) for lang, letters in alphabets.items() for n in range(3)]
+    many = fit_languages(spark.createDataFrame(rows, SCHEMA))
+    assert len(many.families.weights) == 60
+    assert [many.predict(prose(9, 20, own))[0] for own in alphabets.values()] == list(alphabets)
+
+
+def test_regional_tags_are_told_apart_within_their_family(spark):
+    tags = {"pt-BR": "pt", "ES_mx": "es", "zh-Hans": "da", "zh-Hant": "sv"}
+    rows = [(prose(n, 30, LETTERS[like]), tag) for tag, like in tags.items() for n in range(9)]
+    regional = fit_languages(spark.createDataFrame(rows, SCHEMA))
+    assert regional.families.classes == ["romance", "zh"]
+    assert [regional.predict(prose(9, 30, LETTERS[like]))[0] for like in tags.values()] == [*tags]
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark):
+    dialects = spark.createDataFrame([("words", f"en-{n}") for n in range(40)], SCHEMA)
+    with pytest.raises(ValueError, match="781 machines"):
+        fit_languages(dialects)
+
+
 def test_odd_rows(spark, model):
     mostly_swedish = prose(0, 2000, LETTERS["es"]) + prose(0, 60_000, LETTERS["sv"])
     rows = [(1, None), (2, ""), (3, "12 ½ !"), *[(None, "ГДЕ БАВ")] * 2, (4, mostly_swedish)]
