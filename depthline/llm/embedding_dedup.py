@@ -158,13 +158,14 @@ def embedding_duplicates(embeddings: DataFrame, codes: BinaryCodes = BinaryCodes
     coded = cut_lineage(nodes.select("node", "vector").mapInArrow(encode, _CODED))
     load = F.lit(1 / codes.block_size)
     placed = coded.withColumn("group", F.explode("caps")).withColumn("load", load).drop("caps")
-    near = link_groups(placed, codes.candidates).join_to(nodes, "node")
+    near = link_groups(placed, codes.candidates).join_to(nodes, "node", skewed=False)
     links = _exact_links(near.withColumnRenamed("root", "group").withColumn("load", load), codes)
 
     counts = Lookup.of(links.groupBy("node").agg(F.sum("links").alias("links")))
     roots = components(links.select("node", "root"))
+    counted = counts.join_to(nodes, "node", "left", skewed=False)
     members = (
-        roots.join_to(counts.join_to(nodes, "node", "left"), "node", "left")
+        roots.join_to(counted, "node", "left", skewed=False)
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
         .withColumn("root", F.coalesce("root", "node"))
         .where(F.col("n_links") > 0)

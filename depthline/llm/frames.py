@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import math
 import pickle
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.plans.shaping import estimated_bytes
+from depthline.plans.shaping import estimated_bytes, shuffle_width
 from depthline.session import cached, cut_lineage
 
 MAX_BROADCAST_BYTES = "spark.depthline.maxBroadcastBytes"
@@ -35,15 +36,42 @@ class Lookup:
             count, size = held.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
             return cls(cut_lineage(held.coalesce(size // _LARGEST_SHARE_BYTES + 1)), count, size)
 
-    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join the table to the right of some rows.
+    def join_to(
+        self, rows: DataFrame, key: str, how: str = "inner", skewed: bool = True
+    ) -> DataFrame:
+        """Join the table to the right of some rows: ``inner``, ``left``, ``semi`` or ``anti``.
 
         It is broadcast if it measures at most ``spark.depthline.maxBroadcastBytes``, 32 MiB by
-        default. Otherwise both sides are shuffled. As the table comes from a checkpoint, adaptive
-        execution is then free to split the partitions of busy keys.
+        default. Otherwise both sides are shuffled, and busy keys are salted. Finding those takes a
+        pass over the rows, which ``skewed=False`` saves where no key can have many.
         """
-        limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
-        return rows.join(self.table.hint("broadcast" if self.size <= limit else "merge"), key, how)
+        if self.size <= int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20))):
+            return rows.join(F.broadcast(self.table), key, how)
+        salts = _salts(rows, key) if skewed else None
+        if salts is None:
+            return rows.join(self.table.hint("merge"), key, how)
+        # Copies may agree in every column, but many of them cannot all come from one partition.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id()), salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _salts(rows: DataFrame, key: str) -> Column | None:
+    """Over how many tasks to deal the rows of each key, or nothing if one is enough for all.
+
+    Rows are counted in four hash slots per shuffle partition, so no key is shuffled or collected.
+    A slot gets a salt for each fair share of the rows that it holds, which adds about a quarter to
+    the other side of the join at most.
+    """
+    tasks = shuffle_width(rows.sparkSession)
+    slot = F.pmod(F.xxhash64(key), F.lit(4 * tasks)).cast("int")
+    counts = dict(rows.groupBy(slot).count().collect())
+    share = sum(counts.values()) / tasks
+    busy = {number: math.ceil(count / share) for number, count in counts.items() if count > share}
+    if not busy:
+        return None
+    salts = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
+    return F.coalesce(F.try_element_at(salts, slot), F.lit(1))
 
 
 def share_model(spark: SparkSession, model: object) -> Broadcast:

@@ -71,7 +71,7 @@ def link_groups(members: DataFrame, linker: Linker) -> Lookup:
     if not crowded.count:
         return found
 
-    crowd = found.join_to(crowded.join_to(members, "group", "semi"), "node", "left")
+    crowd = found.join_to(crowded.join_to(members, "group", "semi"), "node", "left", skewed=False)
     crowd = crowd.withColumn("label", F.coalesce("root", "node")).drop("root")
     largest = F.max(F.struct("count", "label"))["label"].alias("core")
     parts = crowd.groupBy("group", "label").count().groupBy("group")

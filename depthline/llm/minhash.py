@@ -185,7 +185,7 @@ def _with_leaders(documents: DataFrame, minhash: MinHash) -> DataFrame:
     linked = link_groups(_with_texts(matched, nodes, texts, minhash), minhash.confirmed)
 
     members = (
-        linked.join_to(nodes.select("node", "digest", "key", "copies"), "node", "left")
+        linked.join_to(nodes, "node", "left", skewed=False)
         .where(F.col("root").isNotNull() | (F.col("copies") > 1))
         .withColumn("root", F.coalesce("root", "node"))
     )
@@ -219,7 +219,7 @@ def _prefix_postings(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_texts(matched: Lookup, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The matched nodes, grouped as their matches connect them, with one text each."""
     share = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / minhash.block_size))
-    wanted = matched.join_to(nodes.select("node", "key", "n_shingles"), "node").select(
+    wanted = matched.join_to(nodes, "node", skewed=False).select(
         "key", F.col("root").alias("group"), "node", F.least(share, F.lit(0.5)).alias("load")
     )
     found = Lookup.of(wanted, row_bytes=128).join_to(texts, "key")
