@@ -10,7 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -31,8 +33,10 @@ class Folder:
         folder = self._at(name)
         if not self._files.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(entry for entry in names if not entry.startswith(("_", ".")))
+        # The listing leaves the JVM as one text, since each entry would cost several round trips.
+        listing = self._as_sequence(self._paths_of(self._files.listStatus(folder))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(entry for entry in names if entry and not entry.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

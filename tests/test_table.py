@@ -35,6 +35,17 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def test_a_listing_has_the_visible_names_as_they_are(spark, tmp_path):
+    folder = OwnedFiles(spark, str(tmp_path))
+    assert folder.names_in("inner") == []
+    (tmp_path / "inner").mkdir()
+    assert folder.names_in("inner") == []
+    visible = ["a b", "c,d", "e%20f", "g\nh", "period=é"]
+    for name in (*visible, "_draft", ".hidden"):
+        (tmp_path / "inner" / name).touch()
+    assert folder.names_in("inner") == visible
+
+
 def test_a_table_never_written_reads_as_empty(spark, tmp_path):
     absent = Table(spark, str(tmp_path / "absent"), LAYOUT).read()
     assert absent.schema == LAYOUT.schema
