@@ -5,11 +5,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depthline.functions.json_text import encode_side
 from depthline.functions.levels import SIDES
 from depthline.operators.ticks import screen_books, split_screened
-from depthline.plans.shaping import consecutive_numbers
+from depthline.plans.shaping import consecutive_numbers, dealt_by
 from depthline.session import cached, concurrently
 from depthline.sources.feeds import read_books, read_message_books
 from depthline.sources.files import Folder
@@ -35,7 +36,9 @@ def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
     The books are read and screened once. Both tables remember the load, so after a failure only
     the missing half is written.
     """
-    with cached(screen_books(books)) as screened:
+    # Ticks that tie in time stay in one task, where their ids follow the numbers of their books.
+    dealt = dealt_by(books, "symbol", F.coalesce("ts", "received_at"))
+    with cached(screen_books(dealt)) as screened:
         ticks, refused = split_screened(screened)
         added, _ = concurrently(
             store.spark,

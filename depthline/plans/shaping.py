@@ -5,6 +5,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SMALLEST_SHARE_BYTES = 1 << 19
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute and used more than once.
@@ -52,6 +54,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def dealt_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Like :func:`on_all_cores` for rows that will be written, and equal keys stay together.
+
+    Every share becomes a file, so a small batch is dealt over fewer cores, or not at all.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES)
+    if shares > 1 and 2 * rows.rdd.getNumPartitions() <= shares:
+        return rows.repartition(shares, *keys)
+    return rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's estimate of a result's size, as ``explain("cost")`` shows it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,6 +10,7 @@ import pytest
 from depthline.jobs import ingest, upkeep
 from depthline.jobs.archive import archive_hourly_rollups
 from depthline.operators.depth import decode_levels
+from depthline.plans import shaping
 from depthline.queries import ingestion, statement_of, storage
 from depthline.queries.defaults import LAST_UPKEEP, RECORDING_END, TRACKER_RESTART
 from depthline.queries.sql_parts import SNAPSHOT_TICKS
@@ -55,6 +56,26 @@ def test_a_load_keeps_levels_quarantines_whole_books_and_happens_once(store, tmp
     ]
 
 
+def test_a_lone_file_is_loaded_by_several_tasks_and_ties_keep_their_order(
+    store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(shaping, "SMALLEST_SHARE_BYTES", 1)
+    books = [snapshot(seq, seq % 20) for seq in reversed(range(100))]
+    source = f"{write_tables(tmp_path, book_snapshots=books)}/book_snapshots.parquet"
+    ingest.ingest_snapshots(store, source)
+    assert len(store.ticks.read().inputFiles()) > 1
+    assert values_of(store.ticks.read(), "tick_id") == list(range(1, 101))
+    in_order = [seq for _, _, seq in values_of(store.ticks.read(), "ts", "tick_id", "source_id")]
+    assert in_order == sorted(range(100), key=lambda seq: seq % 20)
+
+
+def test_a_small_batch_makes_one_file(store, tmp_path):
+    books = [snapshot(seq, seq) for seq in range(100)]
+    source = f"{write_tables(tmp_path, book_snapshots=books)}/book_snapshots.parquet"
+    ingest.ingest_snapshots(store, source)
+    assert len(store.ticks.read().inputFiles()) == 1
+
+
 def test_every_message_ends_up_as_a_tick_or_in_quarantine(store, odd_dir, odd_tables):
     for _ in range(2):
         ingest.ingest_feed_messages(store, f"{odd_dir}/feed_messages.parquet")
