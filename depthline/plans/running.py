@@ -2,7 +2,8 @@
 
 The rows are shuffled into their slices once, and each slice is reduced to one row. A window over
 those rows tells every slice what came before it, and a window inside the slice adds the rest. All
-columns go through the shuffle, so callers select what they need first.
+columns go through the shuffle, so callers select what they need first. A task sorts all its slices
+together, so the number of tasks grows with the input.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.functions import ColumnOrName, as_column
-from depthline.plans.shaping import shuffled_once
+from depthline.plans.shaping import shuffled_once, tasks_needed
 from depthline.plans.timeline import SLICE, Timeline, so_far
 
 
@@ -98,7 +99,7 @@ def _running(
     """The wanted rows with their folds. Slices without a wanted row are summed but not sorted."""
     # No slice is null. Unless Spark knows that, the join filters one use and the shuffles differ.
     sliced = timeline.sliced(rows).withColumn(SLICE, F.zeroifnull(SLICE))
-    sliced = shuffled_once(sliced, SLICE, timeline.key)
+    sliced = shuffled_once(sliced, SLICE, timeline.key, tasks=tasks_needed(rows))
     summaries = sliced.groupBy(SLICE, timeline.key).agg(
         F.bool_or(wanted).alias("_wanted"),
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()),

@@ -1,12 +1,17 @@
 """Small helpers for fitting a plan to its input."""
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BYTES_PER_TASK = "spark.depthline.bytesPerTask"
 SMALLEST_SHARE_BYTES = 1 << 19
 
+# What Catalyst gives as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute and used more than once.
@@ -20,14 +25,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(packed)))
 
 
-def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+def shuffled_once(rows: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
     """Rows partitioned by some keys, for a plan that uses them in several places.
 
     Spark reuses a shuffle only where all uses read the same columns and rows. The generator keeps
     them from pushing their own projections and filters below it.
+
+    Spark chooses the number of partitions unless that could be fewer than ``tasks``.
     """
+    spark = rows.sparkSession
+    fits = tasks <= min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    shuffled = rows.repartition(*keys) if fits else rows.repartition(tasks, *keys)
     others = {name: F.col(name) for name in rows.columns if name not in keys}
-    return computed_once(rows.repartition(*keys), **others)
+    return computed_once(shuffled, **others)
 
 
 def consecutive_numbers(rows: DataFrame, first: int) -> Column:
@@ -44,6 +54,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks must share these rows for each to get ``spark.depthline.bytesPerTask``.
+
+    Spark sizes its tasks by compressed bytes, but rows that are sorted or cached take ten to
+    thirty times as much. Rows from sources of unknown size ask for no more than one task.
+    """
+    limit = int(rows.sparkSession.conf.get(BYTES_PER_TASK, str(8 << 20)))
+    # A join is estimated as the product of its sides, so no estimate counts beyond what is read.
+    size = min(estimated_bytes(rows), _source_bytes(rows))
+    return max(1, math.ceil(size / limit))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that come straight from a source, if it has fewer splits than there are cores.
 
@@ -69,3 +91,9 @@ def dealt_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's estimate of a result's size, as ``explain("cost")`` shows it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
