@@ -1,5 +1,6 @@
 """More input makes more tasks and not larger ones, and changes no result."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,16 @@ def test_trailing_statistics_are_sorted_in_small_shares(spark, many_ticks):
     assert_same_rows(stats, run_sql(statement_of(query), many_ticks))
 
 
+def test_forward_moves_are_looked_up_in_small_shares(spark, many_ticks, capsys):
+    query = signals.imbalance_forward_moves
+    moves = query(spark, many_ticks)
+    moves.explain()
+    # Adaptive execution would merge the partitions again, unless their number was asked for.
+    by_slice = r"hashpartitioning\(_slice.*, (\d+)\), REPARTITION_BY_NUM"
+    assert min(map(int, re.findall(by_slice, capsys.readouterr().out)), default=0) >= SHARES
+    assert_same_rows(moves, run_sql(statement_of(query), many_ticks))
+
+
 def test_joins_and_sources_of_unknown_size_do_not_inflate_the_number_of_tasks(spark, many_ticks):
     ticks = DataFolder(spark, many_ticks).ticks
     assert SHARES <= tasks_needed(ticks) <= SHARES + 1
