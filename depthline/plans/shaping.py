@@ -79,10 +79,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def dealt_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Like :func:`on_all_cores` for rows that will be written, and equal keys stay together.
 
-    Every share becomes a file, so a small batch is dealt over fewer cores, or not at all.
+    Every share becomes a file, so a small batch is dealt over fewer cores, or not at all. A large
+    one gets as many shares as it needs, unless its splits are nearly that small already.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shares = min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES)
+    shares = max(min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES), tasks_needed(rows))
     if shares > 1 and 2 * rows.rdd.getNumPartitions() <= shares:
         return rows.repartition(shares, *keys)
     return rows

@@ -1,6 +1,7 @@
 """More input makes more tasks and not larger ones, and changes no result."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.plans.shaping import BYTES_PER_TASK, tasks_needed
-from depthline.queries import signals, statement_of
+from depthline.queries import signals, statement_of, storage
 from depthline.sources.landed import DataFolder
-from tests.building import tick, write_tables
+from depthline.sources.store import Store
+from tests.building import rollup, snapshot, tick, write_tables
 from tests.comparing import assert_same_rows, run_sql, values_of
 
 ROWS = 1200
@@ -37,6 +39,26 @@ def many_ticks(tmp_path, configure) -> str:
     return data
 
 
+@pytest.fixture
+def load_many_books(spark, tmp_path, configure) -> Callable[[Callable], Store]:
+    """Runs a query on a file of books that is many times what one task may take."""
+    books = [
+        snapshot(seq, 7200 + seq % 400, asks=[(101 + seq % 7, 1)] if seq % 3 else [])
+        for seq in reversed(range(ROWS))
+    ]
+    data = write_tables(
+        tmp_path, book_snapshots=books, stored_ticks=[tick(1)], stored_rollups=[rollup(0)]
+    )
+    configure(BYTES_PER_TASK, stored_bytes(tmp_path, "book_snapshots") // (SHARES // 2))
+
+    def load(query: Callable) -> Store:
+        folder = str(tmp_path / "store")
+        assert_same_rows(query(spark, data, folder=folder), run_sql(statement_of(query), data))
+        return Store(spark, folder)
+
+    return load
+
+
 def test_trailing_statistics_are_sorted_in_small_shares(spark, many_ticks):
     query = signals.trailing_tick_stats
     stats = query(spark, many_ticks)
@@ -60,3 +82,12 @@ def test_joins_and_sources_of_unknown_size_do_not_inflate_the_number_of_tasks(sp
     assert tasks_needed(ticks.join(ticks, "tick_id")) <= 2 * tasks_needed(ticks)
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id long")
     assert tasks_needed(unknown) == 1
+
+
+def test_a_large_append_is_made_in_small_shares_and_keeps_its_ids_in_order(load_many_books):
+    ticks = load_many_books(storage.append_ticks).ticks.read().where("source IS NOT NULL")
+    assert largest_group(ticks, F.input_file_name()) < ROWS / 10
+    accepted = [seq for seq in range(ROWS) if seq % 3]
+    assert values_of(ticks, "tick_id") == list(range(2, 2 + len(accepted)))
+    in_order = [seq for _, _, seq in values_of(ticks, "ts", "tick_id", "source_id")]
+    assert in_order == sorted(accepted, key=lambda seq: seq % 400)
