@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.plans.shaping import BYTES_PER_TASK, tasks_needed
-from depthline.queries import signals, statement_of, storage
+from depthline.queries import ingestion, signals, statement_of, storage
 from depthline.sources.landed import DataFolder
 from depthline.sources.store import Store
 from tests.building import rollup, snapshot, tick, write_tables
@@ -91,3 +91,9 @@ def test_a_large_append_is_made_in_small_shares_and_keeps_its_ids_in_order(load_
     assert values_of(ticks, "tick_id") == list(range(2, 2 + len(accepted)))
     in_order = [seq for _, _, seq in values_of(ticks, "ts", "tick_id", "source_id")]
     assert in_order == sorted(accepted, key=lambda seq: seq % 400)
+
+
+def test_a_large_delivery_is_ingested_in_small_shares_and_only_once(load_many_books):
+    for _ in range(2):
+        store = load_many_books(ingestion.ingest_snapshots)
+    assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
