@@ -97,3 +97,8 @@ def test_a_large_delivery_is_ingested_in_small_shares_and_only_once(load_many_bo
     for _ in range(2):
         store = load_many_books(ingestion.ingest_snapshots)
     assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
+
+
+def test_a_large_delivery_is_quarantined_in_small_shares(load_many_books):
+    store = load_many_books(ingestion.rejected_snapshots)
+    assert largest_group(store.quarantine.read(), F.input_file_name()) < ROWS / 20
