@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.plans.shaping import BYTES_PER_TASK, tasks_needed
-from depthline.queries import ingestion, signals, statement_of, storage
+from depthline.queries import ingestion, signals, statement_of, storage, streams
 from depthline.sources.landed import DataFolder
 from depthline.sources.store import Store
 from tests.building import rollup, snapshot, tick, write_tables
@@ -102,3 +102,8 @@ def test_a_large_delivery_is_ingested_in_small_shares_and_only_once(load_many_bo
 def test_a_large_delivery_is_quarantined_in_small_shares(load_many_books):
     store = load_many_books(ingestion.rejected_snapshots)
     assert largest_group(store.quarantine.read(), F.input_file_name()) < ROWS / 20
+
+
+def test_a_large_micro_batch_is_stored_in_small_shares(load_many_books):
+    store = load_many_books(streams.stream_ticks)
+    assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
