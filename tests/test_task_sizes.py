@@ -107,3 +107,8 @@ def test_a_large_delivery_is_quarantined_in_small_shares(load_many_books):
 def test_a_large_micro_batch_is_stored_in_small_shares(load_many_books):
     store = load_many_books(streams.stream_ticks)
     assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
+
+
+def test_the_tracker_works_off_a_backlog_in_small_shares(load_many_books):
+    store = load_many_books(storage.tracker_run)
+    assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
