@@ -36,8 +36,9 @@ def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
     The books are read and screened once. Both tables remember the load, so after a failure only
     the missing half is written.
     """
-    # Ticks that tie in time stay in one task, where their ids follow the numbers of their books.
-    dealt = dealt_by(books, "symbol", F.coalesce("ts", "received_at"))
+    # However they are dealt, ticks that tie in time get ids that follow the numbers of their books.
+    tie = ("symbol", F.coalesce("ts", "received_at"))
+    dealt = dealt_by(books, *tie, order=("source_id", *tie))
     with cached(screen_books(dealt)) as screened:
         ticks, refused = split_screened(screened)
         added, _ = concurrently(

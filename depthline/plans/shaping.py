@@ -1,6 +1,7 @@
 """Small helpers for fitting a plan to its input."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,14 +77,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def dealt_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Like :func:`on_all_cores` for rows that will be written, and equal keys stay together.
+def dealt_by(rows: DataFrame, *keys: Column | str, order: Sequence[Column | str]) -> DataFrame:
+    """Like :func:`on_all_cores` for rows that will be written.
 
-    Every share becomes a file, so a small batch is dealt over fewer cores, or not at all. A large
-    one gets as many shares as it needs, unless its splits are nearly that small already.
+    Every share becomes a file, so a small batch is dealt over fewer cores, or not at all, with
+    equal keys together. One that is too large for a task is always cut into consecutive ranges of
+    ``order``, as a single split or a single key may hold most of it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shares = max(min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES), tasks_needed(rows))
+    shares = min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES)
+    if (tasks := tasks_needed(rows)) > 1:
+        return rows.repartitionByRange(max(shares, tasks), *order)
     if shares > 1 and 2 * rows.rdd.getNumPartitions() <= shares:
         return rows.repartition(shares, *keys)
     return rows

@@ -112,3 +112,9 @@ def test_a_large_micro_batch_is_stored_in_small_shares(load_many_books):
 def test_the_tracker_works_off_a_backlog_in_small_shares(load_many_books):
     store = load_many_books(storage.tracker_run)
     assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
+
+
+def test_a_row_group_that_spans_many_splits_is_ingested_in_small_shares(load_many_books, configure):
+    configure("spark.sql.files.maxPartitionBytes", 512)
+    store = load_many_books(ingestion.ingest_snapshots)
+    assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
