@@ -33,12 +33,14 @@ def append_ticks(store: Store, ticks: DataFrame, load: Load) -> Added:
 def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
     """Append the ticks of acceptable books and quarantine the rest, each with its reason.
 
-    The books are read and screened once. Both tables remember the load, so after a failure only
-    the missing half is written.
+    The books are screened once; a large load is read twice, first to find even shares. Both tables
+    remember the load, so after a failure only the missing half is written.
     """
     # However they are dealt, ticks that tie in time get ids that follow the numbers of their books.
     tie = ("symbol", F.coalesce("ts", "received_at"))
-    dealt = dealt_by(books, *tie, order=("source_id", *tie))
+    # Unreadable lines have no number, symbol or time, so only their text can set them apart.
+    text = F.col("payload") if "payload" in books.columns else F.lit(None)
+    dealt = dealt_by(books, *tie, order=("source_id", *tie, F.xxhash64("received_at", text)))
     with cached(screen_books(dealt)) as screened:
         ticks, refused = split_screened(screened)
         added, _ = concurrently(

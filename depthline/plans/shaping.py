@@ -87,7 +87,7 @@ def dealt_by(rows: DataFrame, *keys: Column | str, order: Sequence[Column | str]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = min(cores, estimated_bytes(rows) // SMALLEST_SHARE_BYTES)
     if (tasks := tasks_needed(rows)) > 1:
-        return rows.repartitionByRange(max(shares, tasks), *order)
+        return rows.repartitionByRange(max(shares, tasks, rows.rdd.getNumPartitions()), *order)
     if shares > 1 and 2 * rows.rdd.getNumPartitions() <= shares:
         return rows.repartition(shares, *keys)
     return rows

@@ -81,8 +81,11 @@ def books_from_messages(messages: DataFrame) -> DataFrame:
         sent = F.col("_sent")[side]
         return F.col(side).isNotNull() | sent.isNull() | F.is_variant_null(sent)
 
+    # Size estimates miss a column that a generator adds, yet shrink when it is dropped. Loads are
+    # dealt by their size, so this wide column comes from a projection.
+    parsed = messages.withColumn("_sent", parse_object("payload", schemas.PAYLOAD))
     decoded = computed_once(
-        computed_once(messages, _sent=parse_object("payload", schemas.PAYLOAD)),
+        computed_once(parsed, _sent=F.col("_sent")),
         ts=parse_iso("_sent.timestamp"),
         **{side: decode_feed_side(f"_sent.{side}") for side in SIDES},
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthline.jobs.ingest import ingest_snapshots
 from depthline.plans.shaping import BYTES_PER_TASK, tasks_needed
 from depthline.queries import ingestion, signals, statement_of, storage, streams
 from depthline.sources.landed import DataFolder
@@ -118,3 +119,24 @@ def test_a_row_group_that_spans_many_splits_is_ingested_in_small_shares(load_man
     configure("spark.sql.files.maxPartitionBytes", 512)
     store = load_many_books(ingestion.ingest_snapshots)
     assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
+
+
+def test_a_row_group_that_spans_many_splits_is_refused_in_small_shares(load_many_books, configure):
+    configure("spark.sql.files.maxPartitionBytes", 512)
+    store = load_many_books(ingestion.rejected_snapshots)
+    assert largest_group(store.quarantine.read(), F.input_file_name()) < ROWS / 20
+
+
+def test_lines_without_number_symbol_or_time_are_refused_in_small_shares(
+    spark, tmp_path, configure
+):
+    # Corrupted feed lines, made up for the test.
+    lines = sorted(f"connection lost, attempt {n}" for n in range(ROWS))
+    source = tmp_path / "snapshots.jsonl"
+    source.write_text("\n".join(lines))
+    configure(BYTES_PER_TASK, source.stat().st_size // (SHARES // 4))
+    store = Store(spark, str(tmp_path / "store"))
+    ingest_snapshots(store, str(source), "json")
+    refused = store.quarantine.read()
+    assert largest_group(refused, F.input_file_name()) < ROWS / 10
+    assert values_of(refused, "payload", "reason") == [(line, "malformed") for line in lines]
