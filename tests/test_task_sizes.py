@@ -15,6 +15,7 @@ from depthline.sources.landed import DataFolder
 from depthline.sources.store import Store
 from tests.building import rollup, snapshot, tick, write_tables
 from tests.comparing import assert_same_rows, run_sql, values_of
+from tests.crashing import crash_after_write
 
 ROWS = 1200
 SHARES = 40
@@ -140,3 +141,20 @@ def test_lines_without_number_symbol_or_time_are_refused_in_small_shares(
     refused = store.quarantine.read()
     assert largest_group(refused, F.input_file_name()) < ROWS / 10
     assert values_of(refused, "payload", "reason") == [(line, "malformed") for line in lines]
+
+
+def test_a_large_file_among_small_ones_is_streamed_in_small_shares_despite_a_crash(
+    spark, tmp_path, configure
+):
+    books = [snapshot(seq, seq, asks=[(101, 1)] if seq % 3 else []) for seq in range(ROWS)]
+    data = write_tables(tmp_path, book_snapshots=books)
+    for redelivered in books[:SHARES]:
+        write_tables(tmp_path, book_snapshots=[redelivered])
+    configure("spark.sql.files.maxPartitionBytes", 1 << 20)
+    configure(BYTES_PER_TASK, stored_bytes(tmp_path, "book_snapshots") // (SHARES // 2))
+    store = Store(spark, str(tmp_path / "store")).create()
+    query = streams.stream_ticks
+    with crash_after_write():
+        query(spark, data, folder=store.root)
+    assert_same_rows(query(spark, data, folder=store.root), run_sql(statement_of(query), data))
+    assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
