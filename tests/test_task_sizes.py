@@ -158,3 +158,22 @@ def test_a_large_file_among_small_ones_is_streamed_in_small_shares_despite_a_cra
         query(spark, data, folder=store.root)
     assert_same_rows(query(spark, data, folder=store.root), run_sql(statement_of(query), data))
     assert largest_group(store.ticks.read(), F.input_file_name()) < ROWS / 10
+
+
+def test_a_feed_with_a_stuck_clock_is_tracked_in_small_shares_and_in_order(
+    spark, tmp_path, configure
+):
+    books = [
+        snapshot(seq, 7200, asks=[(101 + seq % 7, 1)], received=7200 + seq / 10)
+        for seq in reversed(range(ROWS))
+    ]
+    data = write_tables(
+        tmp_path, book_snapshots=books, stored_ticks=[tick(1)], stored_rollups=[rollup(0)]
+    )
+    configure(BYTES_PER_TASK, stored_bytes(tmp_path, "book_snapshots") // (SHARES // 2))
+    store = Store(spark, str(tmp_path / "store"))
+    query = storage.tracker_run
+    assert_same_rows(query(spark, data, folder=store.root), run_sql(statement_of(query), data))
+    ticks = store.ticks.read()
+    assert largest_group(ticks, F.input_file_name()) < ROWS / 10
+    assert values_of(ticks, "tick_id", "source_id") == list(enumerate(range(ROWS), start=2))
