level_changes: sort and pair ticks as text, in small shares

Symptom: level_changes spilled to disk on large tick tables, because a fixed number of tasks sorted every tick with its levels already parsed into decimals, about four times the size of their text.
Evidence: on 1.1 million ticks both sorting stages took 273 MB in a task and the query shuffled 211 MB; that input is too small to spill.
Fix: shuffle, sort and pair the JSON text, in as many tasks as the input needs, and only then parse the two versions of each side whose text changed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2452 -> 2503 s, shuffle 1.73 -> 0.86 GB, spill 2.41 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 77 -> 39 s, peak JVM execution memory of a task 1023 -> 143 MB; at 6 GB of input CPU 13277 -> 13308 s, shuffle 10.34 -> 4.94 GB, spill 11.01 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 122 -> 90 s, peak JVM execution memory of a task 1258 -> 638 MB; with hot keys, at 1 GB of input CPU 2766 -> 2874 s, shuffle 2.13 -> 1.06 GB, spill 2.41 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 80 -> 60 s, peak JVM execution memory of a task 1091 -> 176 MB.

@@ -20,7 +20,7 @@ from depthline.functions.levels import (
     running_sums,
 )
 from depthline.functions.times import minute_bucket
-from depthline.plans.shaping import computed_once
+from depthline.plans.shaping import computed_once, shuffled_once, tasks_needed
 from depthline.plans.timeline import SLICE, TICK_ORDER, with_previous
 from depthline.schemas import AMOUNT, ROLLUP_KEY, SIDE
 
@@ -80,6 +80,9 @@ def level_changes(ticks: DataFrame) -> DataFrame:
     """The prices that appeared, vanished or changed size from each tick to the next.
 
     A price too large for its decimal column is left out, and such a size shows as null.
+
+    Parsed levels take about four times the memory of their text. So ticks are sorted and paired
+    as text, and only then are the two versions of a side parsed, if their texts differ.
     """
 
     def levels(side: str) -> Column:
@@ -97,13 +100,16 @@ def level_changes(ticks: DataFrame) -> DataFrame:
             old["size"].alias("old_size"), new["size"].alias("new_size"), kind.alias("change_kind")
         )
 
-    books = TICK_ORDER.sliced(ticks.select("symbol", *TICK_ORDER.order, *SIDES))
-    parsed = computed_once(with_readable_depth(books), **{side: levels(side) for side in SIDES})
-    changes = F.map_zip_with(by_price("old"), by_price("new"), change)
-    return (
-        with_previous(parsed, TICK_ORDER, *SIDES)
+    sliced = TICK_ORDER.sliced(ticks.select("symbol", *TICK_ORDER.order, *SIDES))
+    books = shuffled_once(with_readable_depth(sliced), SLICE, "symbol", tasks=tasks_needed(ticks))
+    differing = (
+        with_previous(books, TICK_ORDER, *SIDES)
         .select("tick_id", "symbol", each_side(old=("previous.bids", "previous.asks"), new=SIDES))
         .where(F.col("old") != F.col("new"))
+    )
+    changes = F.map_zip_with(by_price("old"), by_price("new"), change)
+    return (
+        computed_once(differing, old=levels("old"), new=levels("new"))
         .select("tick_id", "side", "symbol", F.explode(changes).alias("price", "change"))
         .select("tick_id", "side", "price", "symbol", "change.*")
         .where(F.col("change_kind").isNotNull())

@@ -132,6 +132,11 @@ def test_looking_for_crowded_minutes_does_not_read_the_depth_again(large_plan, c
     assert sorted("bids" in scan for scan in scans) == [False, True]
 
 
+def test_level_changes_hold_no_parsed_levels_in_a_shuffle_sort_or_window(large_plan):
+    above_parsing, _ = large_plan("level_changes").rsplit("regexp_extract_all", 1)
+    assert not re.search("Exchange|Sort|Window", above_parsing)
+
+
 def test_json_is_parsed_once_per_row(large_plan):
     assert large_plan("merge_feeds").count("from_json") == 1
     assert large_plan("level_changes").count("regexp_extract_all") == 2

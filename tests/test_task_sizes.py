@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from depthline.jobs.ingest import ingest_snapshots
 from depthline.plans.shaping import BYTES_PER_TASK, tasks_needed
-from depthline.queries import ingestion, signals, statement_of, storage, streams
+from depthline.queries import depth, ingestion, signals, statement_of, storage, streams
 from depthline.sources.landed import DataFolder
 from depthline.sources.store import Store
 from tests.building import rollup, snapshot, tick, write_tables
@@ -68,6 +68,14 @@ def test_trailing_statistics_are_sorted_in_small_shares(spark, many_ticks):
     assert_same_rows(stats, run_sql(statement_of(query), many_ticks))
 
 
+def test_level_changes_are_found_in_small_shares(spark, many_ticks):
+    query = depth.level_changes
+    changes = query(spark, many_ticks)
+    # The first tick of each minute meets its predecessor in a task of its symbol.
+    assert largest_group(changes, F.spark_partition_id()) < changes.count() / 5
+    assert_same_rows(changes, run_sql(statement_of(query), many_ticks))
+
+
 def test_forward_moves_are_looked_up_in_small_shares(spark, many_ticks, capsys):
     query = signals.imbalance_forward_moves
     moves = query(spark, many_ticks)

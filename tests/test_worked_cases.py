@@ -99,6 +99,25 @@ def test_levels_appear_vanish_and_change_size(spark):
     ]
 
 
+def test_level_changes_pass_over_flawed_ticks_copies_and_other_spellings(spark):
+    # Made up for the test: missing, cut-off and oversized depth among readable ticks.
+    rows = [
+        tick(1, 0, bids="[[5, 1], [4, 2]]"),
+        *(tick(2 + n, 10, bids=bids) for n, bids in enumerate([None, "", "[]", "[[5, 9"])),
+        tick(6, None, bids="[[9, 9]]"),
+        tick(7, 20, symbol=None, bids="[[9, 9]]"),
+        tick(8, 30, bids="[[4.0,1],[5e0,1.00],[4,1]]"),
+        *[tick(9, 70, bids="[[5, 1e30], [4, 2], [1e30, 1]]")] * 2,
+        tick(10, 80, bids="[[5, 2e30]]"),
+    ]
+    changes = depth.level_changes(frame(spark, "stored_ticks", rows))
+    assert values_of(changes, *changes.drop("symbol").columns) == [
+        (9, "bid", 5, 1, None, "resized"),
+        (10, "bid", 4, 2, None, "removed"),
+    ]
+    assert depth.level_changes(frame(spark, "stored_ticks", [])).isEmpty()
+
+
 def test_a_message_is_readable_whatever_the_size_of_its_further_numbers(spark):
     # Made up for the test: the last three payloads are flawed.
     levels = ["[1,2,1e400]", f"[0.1,2e0,{10**20}]", '[1,2,"3"]', "[1,2,null]", "[1,2],[]"]
