@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from depthline.functions.json_text import encode_side
 from depthline.functions.levels import SIDES
 from depthline.operators.ticks import screen_books, split_screened
-from depthline.plans.shaping import consecutive_numbers, dealt_by
+from depthline.plans.shaping import Numbering, consecutive_numbers, dealt_by
 from depthline.session import cached, concurrently
 from depthline.sources.feeds import read_books, read_message_books
 from depthline.sources.files import Folder
@@ -19,15 +19,16 @@ from depthline.sources.table import Added, Load
 from depthline.streaming.runner import start_stream
 
 
-def append_ticks(store: Store, ticks: DataFrame, load: Load) -> Added:
+def append_ticks(store: Store, ticks: DataFrame, load: Load, ids: Numbering | None = None) -> Added:
     """Append ticks with their kept levels as JSON, under ids above all that the table has had.
 
-    The number of a tick's book, which a redelivery repeats, stays in ``source_id``.
+    The number of a tick's book, which a redelivery repeats, stays in ``source_id``. A caller that
+    has already numbered the ticks from the table's ``next_serial`` on passes that as ``ids``.
     """
-    tick_id = consecutive_numbers(ticks, store.ticks.next_serial)
-    numbered = ticks.sortWithinPartitions("source_id").withColumn("tick_id", tick_id)
+    ids = ids or consecutive_numbers(ticks, store.ticks.next_serial)
+    numbered = ticks.sortWithinPartitions("source_id").withColumn("tick_id", ids.column)
     encoded = numbered.withColumns({side: encode_side(side) for side in SIDES})
-    return store.ticks.append(encoded, load)
+    return store.ticks.append(encoded, load, next_serial=ids.end)
 
 
 def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
@@ -43,9 +44,11 @@ def ingest_books(store: Store, books: DataFrame, load: Load) -> Added:
     dealt = dealt_by(books, *tie, order=("source_id", *tie, F.xxhash64("received_at", text)))
     with cached(screen_books(dealt)) as screened:
         ticks, refused = split_screened(screened)
+        # This count fills the cache. Writers that both found it empty would both screen the books.
+        ids = consecutive_numbers(ticks, store.ticks.next_serial)
         added, _ = concurrently(
             store.spark,
-            lambda: append_ticks(store, ticks, load),
+            lambda: append_ticks(store, ticks, load, ids),
             lambda: store.quarantine.append(refused, load),
         )
     return added

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,21 @@ def shuffled_once(rows: DataFrame, *keys: str, tasks: int = 1) -> DataFrame:
     return computed_once(shuffled, **others)
 
 
-def consecutive_numbers(rows: DataFrame, first: int) -> Column:
-    """A column that numbers these rows from ``first`` on, one partition after another."""
+class Numbering(NamedTuple):
+    """A column that numbers some rows, and the first number that it leaves unused."""
+
+    column: Column
+    end: int
+
+
+def consecutive_numbers(rows: DataFrame, first: int) -> Numbering:
+    """Count these rows, to number them from ``first`` on, one partition after another."""
     part = F.spark_partition_id()
     counts = dict(rows.select(part.alias("part")).groupBy("part").count().collect())
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
     within = F.monotonically_increasing_id() % (1 << 33)
-    return F.lit(list(accumulate(sizes, initial=first)))[part] + within
+    starts = F.lit(list(accumulate(sizes, initial=first)))
+    return Numbering(starts[part] + within, first + sum(counts.values()))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -169,9 +169,15 @@ class Table:
         text = self._current().complete_since
         return datetime.fromisoformat(text) if text else None
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> Added:
-        """Add rows without a shuffle. A repeated load adds nothing and reports its first result."""
-        return self._append(lambda _: rows, load)
+    def append(
+        self, rows: DataFrame, load: Load | None = None, next_serial: int | None = None
+    ) -> Added:
+        """Add rows without a shuffle. A repeated load adds nothing and reports its first result.
+
+        ``next_serial`` is an id above all in the rows. Without it, a table with a ``serial``
+        column reads the new rows back to find one.
+        """
+        return self._append(lambda _: rows, load, next_serial)
 
     def append_new(self, rows: DataFrame, load: Load | None = None) -> Added:
         """Add one row for each key that is not stored yet. Rows with one key must be copies.
@@ -296,12 +302,17 @@ class Table:
         part = replace(version, folders=folders)
         return Added(self._scan(part, part.periods), part.periods)
 
-    def _append(self, rows_for: Callable[[_Version], DataFrame], load: Load | None) -> Added:
+    def _append(
+        self,
+        rows_for: Callable[[_Version], DataFrame],
+        load: Load | None,
+        next_serial: int | None = None,
+    ) -> Added:
         version = self._current()
         if version.has(load):
             return self.last_added(load.writer)
         version = self._compacted(version)
-        return self._added(version, self._write(version, rows_for(version), load))
+        return self._added(version, self._write(version, rows_for(version), load, next_serial))
 
     def _compacted(self, version: _Version) -> _Version:
         """Merge the files of partitions that many small appends have built, except the newest."""
@@ -314,7 +325,12 @@ class Table:
         return self._current()
 
     def _write(
-        self, base: _Version, rows: DataFrame, load: Load | None, rebalance: bool = False
+        self,
+        base: _Version,
+        rows: DataFrame,
+        load: Load | None,
+        next_serial: int | None = None,
+        rebalance: bool = False,
     ) -> list[str]:
         """Write rows to a new folder and publish it together with the folders of ``base``."""
         layout = self.layout
@@ -330,8 +346,10 @@ class Table:
         )
         folders = self._files.written_in(write)
         if layout.serial and folders:
-            (highest,) = self._added(base, folders).rows.agg(F.max(layout.serial)).first()
-            base = replace(base, next_serial=max(base.next_serial, (highest or 0) + 1))
+            if next_serial is None:
+                (highest,) = self._added(base, folders).rows.agg(F.max(layout.serial)).first()
+                next_serial = (highest or 0) + 1
+            base = replace(base, next_serial=max(base.next_serial, next_serial))
         loads = {load.writer: (load.number, write)} if load else {}
         self._publish(
             replace(base, folders=base.folders + folders, last_loads=base.last_loads | loads)
