@@ -15,10 +15,11 @@ from depthline.operators.rollups import (
     with_measures,
     with_rollup_ids,
 )
+from depthline.plans.shaping import shuffled_once
 from depthline.schemas import ROLLUP_KEY
 from depthline.session import concurrently
 from depthline.sources.store import Store
-from depthline.sources.table import READER_GRACE
+from depthline.sources.table import READER_GRACE, Period
 
 
 def recompute_rollups(store: Store, since: datetime) -> None:
@@ -32,12 +33,14 @@ def recompute_rollups(store: Store, since: datetime) -> None:
     store.rollups.upsert(with_measures(parts), merge=upsert_rollups)
 
 
-def fold_ticks(store: Store, ticks: DataFrame) -> None:
+def fold_ticks(store: Store, ticks: DataFrame, hours: set[Period] | None = None) -> None:
     """Merge the ticks that were stored last into their minutes' rollups, and read no other tick.
 
     A rollup knows the highest id that it counts, so doing this twice or after a backfill is
     harmless. Minutes from before the rollup table is complete are left alone, and so is a rollup
     that was taken over without its parts, if its ticks are gone.
+
+    ``hours`` are the partitions that the ticks went to, if known. Their rollups lie in the same.
     """
     minute, together = F.col("minute_bucket"), Window.partitionBy(*ROLLUP_KEY)
     beyond_repair = F.col("tick_count").isNull() & (minute < F.lit(store.ticks.complete_since))
@@ -48,7 +51,7 @@ def fold_ticks(store: Store, ticks: DataFrame) -> None:
         counted = F.max(F.when(~is_new, F.col("last_tick_id"))).over(together)
         is_open = ~F.bool_or(beyond_repair.eqNullSafe(True)).over(together)
         rows = with_rollup_ids(stored).unionByName(parts, allowMissingColumns=True)
-        rows = rows.withColumns(
+        rows = shuffled_once(rows, *ROLLUP_KEY).withColumns(
             {
                 "revised": newest.isNotNull() & (counted.isNull() | (counted < newest)) & is_open,
                 "stored_id": F.max("rollup_id").over(together),
@@ -66,7 +69,10 @@ def fold_ticks(store: Store, ticks: DataFrame) -> None:
     parts = rollup_parts(ticks, MINUTE, _highest_id("tick_id"))
     if since := store.rollups.complete_since:
         parts = parts.where(minute >= F.lit(since))
-    store.rollups.upsert(parts, merge=merge)
+        if hours:
+            first_hour = store.rollups.layout.period_of(since)
+            hours = {hour for hour in hours - {None} if hour >= first_hour}
+    store.rollups.upsert(parts, merge=merge, periods=hours)
 
 
 def refresh_rollups(store: Store, as_of: datetime) -> None:

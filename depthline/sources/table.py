@@ -199,10 +199,12 @@ class Table:
         updates: DataFrame,
         load: Load | None = None,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        periods: Collection[Period] | None = None,
     ) -> None:
         """Rewrite the partitions that ``updates`` touch as ``merge(stored, updates)``.
 
-        By default an update replaces the stored row with its key, or is added.
+        By default an update replaces the stored row with its key, or is added. ``periods`` must
+        hold all those partitions. Without it, the updates are cached and read first to find them.
         """
         merge = merge or partial(upsert_rows, key=self.layout.key)
         version = self._current()
@@ -210,22 +212,28 @@ class Table:
             return
         if not version.folders:
             self.rewrite((), lambda nothing: merge(nothing, updates), load)
-            return
-        with cached(updates):
-            if periods := self._periods_of(updates):
-                self.rewrite(periods, lambda stored: merge(stored, updates), load)
+        elif periods is None:
+            with cached(updates):
+                if periods := self._periods_of(updates):
+                    self.rewrite(periods, lambda stored: merge(stored, updates), load)
+        elif periods:
+            self.rewrite(periods, lambda stored: merge(stored, updates), load)
 
     def rewrite(
         self,
         periods: Collection[Period],
         change: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
+        next_serial: int | None = None,
     ) -> None:
-        """Swap the rows of some partitions for ``change(rows)``, in one step."""
+        """Swap the rows of some partitions for ``change(rows)``, in one step.
+
+        ``next_serial`` is as in :meth:`append`.
+        """
         version = self._current()
         if not version.has(load):
             changed = change(self._scan(version, periods))
-            self._write(version.without(periods), changed, load, rebalance=True)
+            self._write(version.without(periods), changed, load, next_serial, rebalance=True)
 
     def expire(self, cutoff: datetime) -> None:
         """Remove the rows before ``cutoff``.
@@ -242,7 +250,7 @@ class Table:
         if not folders or self.read(periods=edge).where(~survives).isEmpty():
             return
         if self._files.made.issuperset(folders):
-            self.rewrite(edge, lambda stored: stored.where(survives))
+            self.rewrite(edge, lambda rows: rows.where(survives), next_serial=version.next_serial)
         else:
             version, cutoffs = self._current(), dict.fromkeys(folders, cutoff.isoformat())
             self._publish(replace(version, cutoffs=version.cutoffs | cutoffs))
@@ -321,7 +329,7 @@ class Table:
         scattered = [period for period, count in writes.items() if count > self.layout.max_writes]
         if not scattered:
             return version
-        self.rewrite(scattered, lambda stored: stored)
+        self.rewrite(scattered, lambda stored: stored, next_serial=version.next_serial)
         return self._current()
 
     def _write(

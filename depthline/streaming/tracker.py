@@ -60,7 +60,8 @@ def start_tracker(
 
     def track(books: DataFrame, load: Load) -> None:
         with store.writing:
-            fold_ticks(store, ingest_books(store, books, load).rows)
+            added = ingest_books(store, books, load)
+            fold_ticks(store, added.rows, added.periods)
             purge_if_due()
 
     books = read_books(store.spark, source, fmt, streaming=True)

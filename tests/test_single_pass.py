@@ -1,16 +1,20 @@
 """Jobs on a store do not read or compute again what they already know."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from depthline.jobs import ingest
 from depthline.operators.ticks import tick_metrics
-from depthline.queries import streams
+from depthline.queries import storage, streams
 from depthline.session import concurrently
 from depthline.sources.feeds import books_from_snapshots
-from depthline.sources.store import Store
-from depthline.sources.table import Load
-from tests.building import frame, snapshot, tick, write_tables
+from depthline.sources.store import TICK_TABLE, Store
+from depthline.sources.table import Load, Table
+from depthline.streaming.tracker import run_tracker
+from tests.building import at, frame, rollup, snapshot, tick, write_tables
 from tests.comparing import values_of
 
 
@@ -77,3 +81,69 @@ def test_appended_ticks_are_numbered_above_ids_that_came_from_elsewhere(spark, s
         added = ingest.append_ticks(store, tick_metrics(books), Load("feed"))
         assert values_of(added.rows, "tick_id") == [42, 43]
         assert store.ticks.next_serial == 44
+
+
+def test_merging_files_and_purging_keep_the_next_id_without_reading_ticks_back(
+    spark, tmp_path, files_consulted
+):
+    table = Table(spark, str(tmp_path), replace(TICK_TABLE, max_writes=1))
+    for tick_id, second in enumerate([40, 50, 4000, None, 10], start=1):
+        table.append(frame(spark, "stored_ticks", [tick(tick_id, second)]), next_serial=tick_id + 1)
+    assert len(table.read().inputFiles()) == 4
+    table.expire(at(30))
+    assert values_of(table.read(), "tick_id") == [1, 2, 3, 4]
+    assert table.next_serial == 6
+    assert not files_consulted
+
+
+def test_the_tracker_merges_a_batch_with_one_scan_of_its_ticks_and_one_of_their_rollups(
+    store, tmp_path, configure, monkeypatch, capsys, files_consulted
+):
+    source = f"{write_tables(tmp_path, book_snapshots=[snapshot(1, 5)])}/book_snapshots.parquet"
+    run_tracker(source, store, lambda: at(10), stopped_at=at(7200))
+    write_tables(tmp_path, book_snapshots=[snapshot(2, 6)])
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    configure("spark.sql.adaptive.enabled", False)
+    run_tracker(source, store, lambda: at(7200))
+    assert values_of(store.rollups.read(), "tick_count", "last_tick_id") == [(2, 2)]
+    assert plans[-1].count("FileScan") == 2
+    assert "InMemoryTableScan" not in plans[-1]
+    assert not [file for file in files_consulted if store.root in file]
+
+
+def test_the_tracker_counts_copies_and_leaves_odd_and_older_rollups_alone(spark, store, tmp_path):
+    rollups = [
+        rollup(100, price=1),
+        rollup(100, price=2),
+        rollup(100, symbol=None, price=3),
+        *[rollup(101, price=4)] * 2,
+        rollup(-45, price=5),
+        rollup(-90, price=6),
+    ]
+    books = [
+        *[snapshot(1, 6060)] * 2,
+        snapshot(2, None, bids=[(103, 1)], asks=[(104, 1)], received=6061),
+        snapshot(3, None),
+        snapshot(4, 6000, symbol=None),
+        snapshot(5, -45 * 60),
+        snapshot(6, -90 * 60),
+    ]
+    data = write_tables(tmp_path, book_snapshots=books, stored_ticks=[], stored_rollups=rollups)
+    storage.tracker_run(spark, data, folder=store.root)
+    write_tables(tmp_path, book_snapshots=[snapshot(7, 6000, asks=[])])
+    tracked = storage.tracker_run(spark, data, folder=store.root)
+    assert values_of(tracked, "minute_bucket", "symbol", "avg_micro_price") == [
+        (at(-90 * 60), "A", 6),
+        (at(-45 * 60), "A", 5),
+        (at(6000), None, 3),
+        (at(6000), "A", 1),
+        (at(6000), "A", 2),
+        (at(6060), "A", 101.5),
+    ]
