level_changes: look for repeated prices without hashing decimals

Symptom: level_changes keeps its tasks small by parsing both versions of a changed side, and that step takes most of its CPU.
Evidence: the parsing stage took 88 CPU seconds against 11 for the scan, and a profile showed it hashing every decimal price only to learn that none repeats.
Fix: compare a side's prices as doubles first, and merge on exact decimals only if two of them collide.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2452 -> 2503 s, shuffle 1.73 -> 0.86 GB, spill 2.41 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 77 -> 39 s, peak JVM execution memory of a task 1023 -> 143 MB; at 6 GB of input CPU 13277 -> 13308 s, shuffle 10.34 -> 4.94 GB, spill 11.01 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 122 -> 90 s, peak JVM execution memory of a task 1258 -> 638 MB; with hot keys, at 1 GB of input CPU 2766 -> 2874 s, shuffle 2.13 -> 1.06 GB, spill 2.41 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 80 -> 60 s, peak JVM execution memory of a task 1091 -> 176 MB.

@@ -125,12 +125,11 @@ def merge_equal_prices(side: ColumnOrName, number_type: str = "double") -> Colum
                 lambda total, entry: (total + entry["size"]).try_cast(number_type),
             )
 
-        # array_distinct tells -0.0 from 0.0, which are one price.
-        nonzero = F.array_distinct(F.array_remove(levels["price"], zero))
-        has_zero = F.array_contains(levels["price"], zero)
-        prices = F.when(has_zero, F.array_append(nonzero, zero)).otherwise(nonzero)
+        prices = _distinct_prices(levels, number_type)
         summed = F.transform(prices, lambda price: level(price, size_at(price)))
-        return F.when(F.array_size(prices) == F.array_size(levels), levels).otherwise(summed)
+        # Decimals are slow to hash, and prices that all differ as doubles need no merging.
+        as_doubles = _distinct_prices(levels, "double")
+        return F.when(F.array_size(as_doubles) == F.array_size(levels), levels).otherwise(summed)
 
     return let(side, merged)
 
@@ -145,3 +144,10 @@ def each_side(**columns: tuple[ColumnOrName, ColumnOrName]) -> Column:
         for index, label in enumerate(("bid", "ask"))
     ]
     return F.inline(F.array(*rows))
+
+
+def _distinct_prices(levels: Column, number_type: str) -> Column:
+    prices, zero = levels["price"].cast(f"array<{number_type}>"), F.lit(0).cast(number_type)
+    # array_distinct tells -0.0 from 0.0, which are one price.
+    nonzero = F.array_distinct(F.array_remove(prices, zero))
+    return F.when(F.array_contains(prices, zero), F.array_append(nonzero, zero)).otherwise(nonzero)

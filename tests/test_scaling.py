@@ -137,6 +137,10 @@ def test_level_changes_hold_no_parsed_levels_in_a_shuffle_sort_or_window(large_p
     assert not re.search("Exchange|Sort|Window", above_parsing)
 
 
+def test_level_changes_look_for_repeated_prices_without_hashing_decimals(large_plan):
+    assert "array_distinct(array_remove(cast(" in large_plan("level_changes")
+
+
 def test_json_is_parsed_once_per_row(large_plan):
     assert large_plan("merge_feeds").count("from_json") == 1
     assert large_plan("level_changes").count("regexp_extract_all") == 2

@@ -11,7 +11,7 @@ from depthline.operators.ticks import tick_metrics
 from depthline.plans.intervals import copied_to_slices
 from depthline.plans.timeline import TICK_ORDER
 from depthline.sources.feeds import books_from_messages, merge_feeds
-from tests.building import INFINITY, at, frame, side, snapshot, tick
+from tests.building import INFINITY, at, exact, frame, side, snapshot, tick
 from tests.comparing import rows_of, values_of
 from tests.test_ticks import BOOKS
 
@@ -118,6 +118,14 @@ def test_level_changes_pass_over_flawed_ticks_copies_and_other_spellings(spark):
     assert depth.level_changes(frame(spark, "stored_ticks", [])).isEmpty()
 
 
+def test_level_changes_tell_apart_prices_that_are_one_double(spark):
+    low, high = "1000000000000.00000001", "1000000000000.00000002"
+    sides = [f"[[{low}, 1], [{high}, 2], [0, 1], [-0.0, 1]]", f"[[{low}, 1], [{high}, 3], [0, 2]]"]
+    rows = [tick(n, n, bids=bids) for n, bids in enumerate(sides)]
+    changes = depth.level_changes(frame(spark, "stored_ticks", rows))
+    assert values_of(changes, "price", "old_size", "new_size") == [(exact(high), 2, 3)]
+
+
 def test_a_message_is_readable_whatever_the_size_of_its_further_numbers(spark):
     # Made up for the test: the last three payloads are flawed.
     levels = ["[1,2,1e400]", f"[0.1,2e0,{10**20}]", '[1,2,"3"]', "[1,2,null]", "[1,2],[]"]
